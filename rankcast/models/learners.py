@@ -1,0 +1,143 @@
+"""Two ways to fit many settings on many folds and forecast each fold's validation rows.
+
+MLlib needs one pass over the cluster for every level of every tree, about 700,000 passes for the
+default search. ``ShardedLearner`` needs one shuffle for all of it, and is the default.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import product
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankcast.functions.shipping import ship_with_tasks
+from rankcast.models import shard_trees
+from rankcast.models.forecaster import Forecaster
+from rankcast.models.settings import Setting
+from rankcast.operators.features import LABEL, Features
+from rankcast.operators.joins import stack
+from rankcast.operators.splits import Folds
+from rankcast.schemas import PAIR_KEY
+from rankcast.session import concurrently
+from rankcast.sources.workspace import materialize
+
+MIN_SHARDS = 2
+MAX_PARTITIONS = 100_000
+
+ship_with_tasks(shard_trees)
+
+
+class Learner(Protocol):
+    def forecast(
+        self, features: Features, folds: Folds, settings: Sequence[Setting], seed: int
+    ) -> DataFrame:
+        """Per ``candidate`` (from 1) and validation row: ``fold``, keys, label and ``predicted``."""
+
+
+class WholeTableLearner:
+    """One MLlib model for each setting and fold. Suits a few settings with few trees."""
+
+    def forecast(
+        self, features: Features, folds: Folds, settings: Sequence[Setting], seed: int
+    ) -> DataFrame:
+        def fit_and_score(trial: tuple[tuple[int, Setting], int]) -> DataFrame:
+            (candidate, setting), fold = trial
+            model = Forecaster.fit(features, folds.train(fold), setting, seed)
+            trial_key = (f"{candidate} AS candidate", f"{fold} AS fold")
+            scored = model.predict(folds.valid(fold))
+            return materialize(scored.selectExpr(*trial_key, *PAIR_KEY, LABEL, "predicted"))
+
+        trials = product(enumerate(settings, 1), range(folds.n_folds))
+        return stack(concurrently(folds.rows.sparkSession, fit_and_score, trials))
+
+
+@dataclass(frozen=True)
+class ShardedLearner:
+    """Divide and average: boosted trees on each shard of the rows, several shards to a forecast.
+
+    Every training row goes to one shard of about ``shard_rows`` rows at most, chosen by its key, so
+    no entrant or race can make a shard hot. Every row to forecast goes to ``voters`` shards, chosen
+    by its inputs, and gets the mean of their forecasts. Work thus grows in step with the data,
+    while a task's memory does not grow at all.
+    """
+
+    shard_rows: int = 50_000
+    voters: int = 3
+
+    def forecast(
+        self, features: Features, folds: Folds, settings: Sequence[Setting], seed: int
+    ) -> DataFrame:
+        n_shards = max(MIN_SHARDS, math.ceil(folds.n_train(folds.n_folds) / self.shard_rows))
+        # With few shards, the settings are dealt out over several tasks per shard to fill the cores.
+        cores = folds.rows.sparkSession.sparkContext.defaultParallelism
+        hands = _deal(settings, min(len(settings), math.ceil(2 * cores / n_shards)))
+        tasks = self._task_rows(features, folds, n_shards, len(hands))
+        forecasts = tasks.selectExpr(*PAIR_KEY, LABEL, "0 fold", "0 candidate", "0D predicted")
+        return (
+            tasks.repartitionById(min(n_shards * len(hands), MAX_PARTITIONS), "task")
+            .groupBy("task")
+            .applyInArrow(_task(hands, folds.n_folds, seed), forecasts.schema.toNullable())
+            .groupBy("candidate", "fold", *PAIR_KEY, LABEL)
+            .agg(F.expr("avg(predicted) AS predicted"))
+        )
+
+    def _task_rows(self, features: Features, folds: Folds, n_shards: int, n_hands: int) -> DataFrame:
+        """A copy of each row for every task that trains on it or forecasts it."""
+        home = f"pmod(xxhash64({', '.join(PAIR_KEY)}), {n_shards})"
+        voter = f"(pmod(xxhash64(numbers, team_index), {n_shards}) + copy) % {n_shards}"
+        n_voters = min(self.voters, n_shards)
+        copies = f"int(valid_fold = {folds.n_folds - 1}), if(valid_fold < 0, 0, {n_voters})"
+        return (
+            features.layout.with_team_index(folds.rows)
+            .select(*PAIR_KEY, LABEL, "valid_fold", "team_index", features.layout.numbers().alias("numbers"))
+            .selectExpr("*", f"explode(sequence({copies})) AS copy")
+            .selectExpr("*", f"explode(sequence(0, {n_hands - 1})) AS hand")
+            .selectExpr("*", f"int(hand * {n_shards} + if(copy = 0, {home}, {voter})) AS task")
+            .withColumn("shard", F.col("task") % n_shards)
+        )
+
+
+def _deal(settings: Sequence[Setting], n_hands: int) -> list[dict[int, dict]]:
+    """Share numbered settings out so that each hand has about the same work."""
+
+    def work(setting: Setting) -> float:
+        return setting.n_trees * 1.4**setting.max_depth
+
+    hands: list[dict[int, Setting]] = [{} for _ in range(n_hands)]
+    for candidate, setting in sorted(enumerate(settings, 1), key=lambda pair: -work(pair[1])):
+        min(hands, key=lambda hand: sum(map(work, hand.values())))[candidate] = setting
+    return [{number: setting._asdict() for number, setting in hand.items()} for hand in hands]
+
+
+def _task(hands: list[dict[int, dict]], n_folds: int, seed: int):
+    def run(rows: pa.Table) -> pa.Table:
+        # A fixed row order makes a retried task give the very same forecasts.
+        rows = rows.sort_by([(name, "ascending") for name in (*PAIR_KEY, "copy")]).combine_chunks()
+        trains, valid_fold = rows["copy"].to_numpy() == 0, rows["valid_fold"].to_numpy()
+        folds = [
+            (train, np.flatnonzero(~trains & (valid_fold == fold)))
+            for fold in range(n_folds)
+            if len(train := np.flatnonzero(trains & (valid_fold < fold)))
+        ]
+        if not folds:
+            return pa.table({})
+        numbers = rows["numbers"].chunk(0).flatten().to_numpy().reshape(len(rows), -1)
+        teams = rows["team_index"].fill_null(-1).to_numpy()
+        shard = shard_trees.Shard(numbers, teams, rows[LABEL].to_numpy(), folds)
+        scored = rows.select([*PAIR_KEY, LABEL, "valid_fold"]).rename_columns({"valid_fold": "fold"})
+        scored = scored.take(np.concatenate([score for _, score in folds]))
+        results = []
+        for candidate, setting in hands[rows["hand"][0].as_py()].items():
+            rng = np.random.default_rng([seed, candidate, rows["shard"][0].as_py()])
+            # Single precision leaves spare bits, so votes add up exactly in any order.
+            predicted = shard.forecast(rng, **setting).astype(np.float32).astype(np.float64)
+            numbered = scored.append_column("candidate", [np.full(len(scored), candidate, np.int32)])
+            results.append(numbered.append_column("predicted", [predicted]))
+        return pa.concat_tables(results)
+
+    return run

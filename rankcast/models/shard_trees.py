@@ -1,0 +1,131 @@
+"""What one task of a sharded search does: boost trees on its shard, and forecast its other rows.
+
+Folds are stacked and grown side by side, each from a root of its own. Rows to forecast travel down
+the trees with the training rows, so no tree is kept. A residual and a count of one are held as one
+complex number, which lets a single pass sum both.
+"""
+
+import numpy as np
+
+BINS = 32
+# Shrinks leaves with few rows towards zero (Chen and Guestrin, 2016).
+LEAF_PENALTY = 1.0
+
+# The last bin of the first feature: a split there sends every row left.
+_ALL = BINS - 1
+
+
+class Shard:
+    """A shard's rows, binned once for all settings. A slot is one feature's bin, or one team."""
+
+    def __init__(
+        self,
+        numbers: np.ndarray,
+        teams: np.ndarray,
+        labels: np.ndarray,
+        folds: list[tuple[np.ndarray, np.ndarray]],
+    ):
+        """``folds`` lists each fold's training rows and rows to forecast; team -1 is no team."""
+        train, score = zip(*folds, strict=True)
+        rows = np.concatenate(train + score)
+        self.n_folds = len(folds)
+        self.fold = np.repeat(np.tile(np.arange(self.n_folds), 2), [len(r) for r in train + score])
+        self.labels = labels[np.concatenate(train)]
+
+        bins = np.empty((numbers.shape[1], len(rows)), np.intp)
+        for fold, own in enumerate(train):
+            members = self.fold == fold
+            for feature, column in enumerate(numbers.T):
+                bins[feature, members] = np.searchsorted(_edges(column[own]), column[rows[members]])
+        known, team = np.unique(teams[rows], return_inverse=True)
+
+        self.n_numeric = len(bins)
+        self.is_split = np.append(np.ones(self.n_numeric * BINS, bool), known >= 0)
+        slots = np.vstack([bins, team]) + BINS * np.arange(self.n_numeric + 1)[:, None]
+        self.slots = slots[:, : len(self.labels)].copy()
+        above = (bins[:, None, :] > np.arange(BINS)[:, None]).reshape(-1, len(rows))
+        self.goes_right = np.vstack([above, team != np.arange(len(known))[:, None]])
+
+    def forecast(
+        self,
+        rng: np.random.Generator,
+        n_trees: int,
+        learning_rate: float,
+        max_depth: int,
+        row_fraction: float,
+        feature_fraction: float,
+        min_split_gain: float,
+    ) -> np.ndarray:
+        """Forecasts for the rows to forecast, fold after fold."""
+        n_train = len(self.labels)
+        own_fold = self.fold[:n_train]
+        predicted = (np.bincount(own_fold, self.labels) / np.bincount(own_fold))[self.fold]
+        widths = [BINS] * self.n_numeric + [1] * (len(self.is_split) - self.n_numeric * BINS)
+        bag = np.arange(n_train)
+        for _ in range(n_trees):
+            if row_fraction < 1:
+                bag = np.flatnonzero(rng.random(n_train, np.float32) < row_fraction)
+            offered = rng.permutation(len(widths)) < feature_fraction * len(widths)
+            allowed = np.repeat(offered, widths) & self.is_split
+            weights = (self.labels - predicted[:n_train]).take(bag).astype(np.complex64) + 1j
+            totals, leaf = self._grow(bag, weights, allowed, max_depth, min_split_gain)
+            predicted += (learning_rate * totals.real / (totals.imag + LEAF_PENALTY)).take(leaf)
+        return predicted[n_train:]
+
+    def _grow(
+        self, bag: np.ndarray, weights: np.ndarray, allowed: np.ndarray, depth: int, min_gain: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Grow a tree per fold, level by level. Return each node's totals and each row's leaf."""
+        node, row_no = self.fold, np.arange(len(self.fold))
+        sums = self._left_sums(bag, node.take(bag), weights, self.n_folds)
+        totals, growing = sums[:, _ALL], np.arange(self.n_folds)
+        for level in range(1, depth + 1):
+            whole = totals[growing]
+            best = ((_score(sums) + _score(whole[:, None] - sums)) * allowed).argmax(axis=1)
+            left = sums[np.arange(len(best)), best]
+            right = whole - left
+            pays = _score(left) + _score(right) - _score(whole) > min_gain
+            split = np.flatnonzero(pays & allowed[best] & (left.imag > 0) & (right.imag > 0))
+            if not len(split):
+                break
+            left, right = left[split], right[split]
+            lefts = len(totals) + 2 * np.arange(len(split))
+            moves_to, slot = np.arange(len(totals)), np.full(len(totals), _ALL)
+            moves_to[growing[split]], slot[growing[split]] = lefts, best[split]
+            node = moves_to.take(node) + self.goes_right.take((slot * len(node)).take(node) + row_no)
+            totals = np.append(totals, np.column_stack([left, right]))
+            if level < depth:
+                # Only the smaller child is summed; the other is its parent less that.
+                on_right = right.imag < left.imag
+                place = np.full(len(totals), -1)
+                place[lefts + on_right] = np.arange(len(split))
+                places = place.take(node.take(bag))
+                within = np.flatnonzero(places >= 0)
+                smaller = self._left_sums(bag[within], places[within], weights[within], len(split))
+                sums = np.vstack([smaller, sums[split] - smaller])
+                growing = np.append(lefts + on_right, lefts + ~on_right)
+        return totals, node
+
+    def _left_sums(
+        self, rows: np.ndarray, nodes: np.ndarray, weights: np.ndarray, n_nodes: int
+    ) -> np.ndarray:
+        """For each node and slot, the totals of the rows that a split there sends left."""
+        sums = np.zeros((n_nodes, len(self.is_split)), np.complex64)
+        cells = self.slots.take(rows, axis=1)
+        cells += nodes * sums.shape[1]
+        for feature_cells in cells:
+            np.add.at(sums.reshape(-1), feature_cells, weights)
+        numeric = sums[:, : self.n_numeric * BINS].reshape(n_nodes, -1, BINS)
+        np.cumsum(numeric, axis=2, out=numeric)
+        return sums
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    distinct = np.unique(values)
+    if len(distinct) <= BINS:
+        return distinct[:-1]
+    return np.unique(np.quantile(values, np.arange(1, BINS) / BINS, method="lower"))
+
+
+def _score(totals: np.ndarray) -> np.ndarray:
+    return totals.real**2 / (totals.imag + LEAF_PENALTY)
