@@ -19,10 +19,8 @@ from rankcast.sources.files import Location
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import enable_checkpoints
 
-# Training partitions follow from the row count alone, which keeps MLlib's sampling repeatable.
-ROWS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 4
-TREES_PER_CHECKPOINT = 25
+MAX_PARTITION_ROWS = 2_000_000
+TREES_PER_CHECKPOINT = 10
 
 _VECTOR = "_inputs"
 
@@ -50,10 +48,9 @@ class Forecaster:
             raise NotEnoughDataError("Cannot fit a model: there are no training rows")
         enable_checkpoints(train.sparkSession)
         layout = replace(features.layout, numeric=tuple(numeric))
-        n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
         examples = (
             layout.with_team_index(train)
-            .repartition(n_partitions, *PAIR_KEY)
+            .repartition(_n_partitions(n_rows), *PAIR_KEY)
             .sortWithinPartitions(*PAIR_KEY)
             .select(LABEL, array_to_vector(layout.vector()).alias(_VECTOR))
         )
@@ -102,6 +99,15 @@ class Forecaster:
         return indexed.withColumn(_VECTOR, array_to_vector(self.layout.vector())).drop("team_index")
 
 
+def _n_partitions(n_rows: int) -> int:
+    """Partitions to train on. They follow from the row count alone, so that a fit is repeatable.
+
+    A fit is hundreds of short jobs. Their overhead grows with the number of partitions and their
+    work with the size of one, so both grow alike until a partition is full.
+    """
+    return max(2, math.ceil(math.sqrt(n_rows) / 50), math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+
 def _estimator(setting: Setting, seed: int, n_rows: int) -> GBTRegressor:
     # MLlib fits each tree to twice the residual, so the step is halved and gains are four times
     # as large. It measures a gain per row, so the threshold is exact for a split of all rows.

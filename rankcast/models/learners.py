@@ -61,9 +61,9 @@ class ShardedLearner:
     """Divide and average: boosted trees on each shard of the rows, several shards to a forecast.
 
     Every training row goes to one shard of about ``shard_rows`` rows at most, chosen by its key, so
-    no entrant or race can make a shard hot. Every row to forecast goes to ``voters`` shards, chosen
-    by its inputs, and gets the mean of their forecasts. Work thus grows in step with the data,
-    while a task's memory does not grow at all.
+    no entrant or race can make a shard hot. Every row to forecast goes to ``voters`` shards and gets
+    the mean of their forecasts. Work thus grows in step with the data, while a task's memory does
+    not grow at all.
     """
 
     shard_rows: int = 50_000
@@ -87,18 +87,18 @@ class ShardedLearner:
         )
 
     def _task_rows(self, features: Features, folds: Folds, n_shards: int, n_hands: int) -> DataFrame:
-        """A copy of each row for every task that trains on it or forecasts it."""
+        """A copy of each row for every task that trains on it (copy 0) or forecasts it."""
+        numbers = features.layout.numbers().alias("numbers")
         home = f"pmod(xxhash64({', '.join(PAIR_KEY)}), {n_shards})"
-        voter = f"(pmod(xxhash64(numbers, team_index), {n_shards}) + copy) % {n_shards}"
         n_voters = min(self.voters, n_shards)
         copies = f"int(valid_fold = {folds.n_folds - 1}), if(valid_fold < 0, 0, {n_voters})"
         return (
             features.layout.with_team_index(folds.rows)
-            .select(*PAIR_KEY, LABEL, "valid_fold", "team_index", features.layout.numbers().alias("numbers"))
+            .select(*PAIR_KEY, LABEL, "valid_fold", "team_index", numbers)
             .selectExpr("*", f"explode(sequence({copies})) AS copy")
             .selectExpr("*", f"explode(sequence(0, {n_hands - 1})) AS hand")
-            .selectExpr("*", f"int(hand * {n_shards} + if(copy = 0, {home}, {voter})) AS task")
-            .withColumn("shard", F.col("task") % n_shards)
+            .selectExpr("*", f"pmod({home} + copy, {n_shards}) AS shard")
+            .selectExpr("*", f"int(hand * {n_shards} + shard) AS task")
         )
 
 

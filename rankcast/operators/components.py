@@ -26,14 +26,18 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to its least neighbour."""
-    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    least = _least_neighbours(links).withColumnRenamed("high", "low")
     return links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.expr("min(low) AS least"))
-    return _downward(links.join(least, "high").selectExpr("if(low = least, high, low) a", "least b"))
+    tied = links.join(_least_neighbours(links), "high")
+    return _downward(tied.selectExpr("if(low = least, high, low) AS a", "least AS b"))
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return materialize(links.groupBy("high").agg(F.expr("min(low) AS least")))
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -2,7 +2,8 @@
 
 No join here carries a broadcast hint. Spark broadcasts a side only when its measured size is below
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution splits
-the partitions of hot keys.
+the partitions of hot keys. It does so only where both sides come straight from a shuffle, which is
+why an aggregate that is joined to many rows on its own key is materialized first.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

@@ -36,7 +36,7 @@ def entrant_name_groups(quali: DataFrame, race: DataFrame) -> DataFrame:
     members = connected_components(_links(strays.join(spellings, "entrant")))
     groups = members.groupBy("root").agg(F.expr("count(*) AS group_size"))
     groups = groups.join(spellings.selectExpr("node AS root", "entrant AS canonical"), "root")
-    grouped = members.join(spellings, "node").join(groups, "root")
+    grouped = members.join(spellings, "node").join(materialize(groups), "root")
     return grouped.select("entrant", "canonical", "n_rows", "group_size")
 
 
@@ -63,4 +63,4 @@ def _links(strays: DataFrame) -> DataFrame:
     hubs = entries.groupBy(*bucket).agg(
         F.expr("min(node) AS hub"), F.expr("min(raced) != max(raced) AS from_both")
     )
-    return entries.join(hubs.where("from_both"), bucket).select("node", "hub")
+    return entries.join(materialize(hubs.where("from_both")), bucket).select("node", "hub")

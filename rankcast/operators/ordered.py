@@ -108,8 +108,8 @@ def fill_gaps(
     groups = _Groups(rows, keys, order, _hot_groups(rows, keys))
     so_far, whole = groups.window.rowsBetween(_START, 0), groups.window.rowsBetween(_START, _END)
     last = {name: F.last(value, True).over(so_far) for name, value in values.items()}
+    first = {name: F.first(value, True).over(whole) for name, value in values.items()}
     if groups.sliced is None:
-        first = {name: F.first(value, True).over(whole) for name, value in values.items()}
         return rows.withColumns({name: F.coalesce(last[name], first[name]) for name in values})
 
     place = F.struct(*(F.expr(f"struct(isnull({term}), {term})") for term in order))
@@ -122,7 +122,7 @@ def fill_gaps(
         earliest = F.first(f"_first_{name}", True).over(groups.slices.rowsBetween(_START, _END))
         carried.append(F.coalesce(earlier, earliest).alias(name))
     rows = groups.carrying(groups.per_slice().agg(*ends), F.struct(*carried))
-    filled = {name: F.coalesce(last[name], F.col(_CARRY)[name]) for name in values}
+    filled = {name: F.coalesce(last[name], F.col(_CARRY)[name], first[name]) for name in values}
     return rows.withColumns(filled).drop(_SLICE, _CARRY)
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast import racing
-from rankcast.operators.html_tables import count_tables
+from rankcast.operators.html_tables import count_tables, each_table, parse_pages
 from rankcast.schemas import ENTRY
+from rankcast.sources.tables import spread
 
 SUCCEEDED = "status = 200"
 # Fetches of one address, from oldest to newest.
@@ -43,6 +44,18 @@ def listed_pages(entries: DataFrame, pages: DataFrame) -> DataFrame:
     return current_pages(pages).join(entries, "url", "semi")
 
 
+def parsed_fetches(pages: DataFrame, with_cells: bool = True) -> DataFrame:
+    """The tables of each successful fetch. Copies go after parsing, so no HTML is shuffled."""
+    fetches = pages.where(SUCCEEDED).select("page_id", "url", "html")
+    return parse_pages(spread(fetches), with_cells).dropDuplicates(["page_id"])
+
+
+def table_catalog(pages: DataFrame) -> DataFrame:
+    """Every table of every successful fetch, with its section heading and its header texts."""
+    tables = each_table(parsed_fetches(pages, with_cells=False))
+    return tables.select("page_id", "table_no", "url", "heading", "headers")
+
+
 def page_outcomes(entries: DataFrame, pages: DataFrame) -> DataFrame:
     """For every entry, whether its page is ``missing``, ``failed``, has ``no_tables`` or is ok."""
     fetches = pages.groupBy("url").agg(

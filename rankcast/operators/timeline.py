@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankcast.operators.ordered import Numbered, number_rows
 from rankcast.schemas import PAIR_KEY, RACE_KEY
+from rankcast.sources.workspace import materialize
 
 ON_TIMELINE = "season IS NOT NULL AND event IS NOT NULL"
 # Rows lacking season or event are equal in both terms, and come after all others.
@@ -37,4 +38,4 @@ def with_race_date(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     """The rows whose race has a date, with that ``race_date``; of several, the latest holds."""
     listed = schedule.where("race_date IS NOT NULL")
     dates = listed.groupBy(*RACE_KEY).agg(F.expr("max(race_date) AS race_date"))
-    return rows.join(dates, list(RACE_KEY))
+    return rows.join(materialize(dates), list(RACE_KEY))

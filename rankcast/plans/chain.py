@@ -18,9 +18,8 @@ from rankcast.operators.features import LABEL, Features
 from rankcast.operators.forecast_errors import ERROR_METRICS, with_rounded
 from rankcast.operators.joins import stack_kinds
 from rankcast.operators.ranking import RATES, scorecard
-from rankcast.operators.reconcile import alias_table
 from rankcast.operators.splits import hold_out
-from rankcast.plans.clean import write_clean_extracted
+from rankcast.plans.clean import load_aliases, write_clean_extracted
 from rankcast.plans.extract import RAW_ORDER, RAW_ORDER_SCHEMA, extract, read_extracted
 from rankcast.plans.progress import Progress
 from rankcast.plans.reports import publish
@@ -93,7 +92,7 @@ class Chain:
             # An empty file tells the next stage that nothing was found, and displaces a stale one.
             extract(calendar, pages, outputs, self.url_pattern, write_empty=True)
             progress.finish("raw")
-        aliases = load(spark, self.aliases, "header_aliases") if self.aliases else alias_table(spark)
+        aliases = load_aliases(spark, self.aliases)
 
         def clean_table(kind: str) -> DataFrame:
             stage = f"clean_{kind}"

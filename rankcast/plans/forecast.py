@@ -77,10 +77,10 @@ def forecast_upcoming(
 
     ``panel`` is the numeric panel of the two tables, from which entrants get their current form.
     """
-    run = race.select(*RACE_KEY).distinct()
+    run = materialize(race.select(*RACE_KEY).distinct())
     waiting = quali.where(ON_TIMELINE).join(run, list(RACE_KEY), "anti")
     starters = quali_features(waiting).where("start_pos IS NOT NULL")
-    scored = model.predict(starters.join(current_form(panel), "entrant", "left"))
+    scored = model.predict(starters.join(materialize(current_form(panel)), "entrant", "left"))
     scored = scored.select("src_order", *RESULT_KEY, "start_pos", *FORM_COLUMNS, "predicted")
     order = {"predicted_rank": ("predicted", "entrant", "src_order")}
     ranked = with_row_numbers(materialize(scored), RACE_KEY, order)

@@ -11,6 +11,7 @@ from rankcast.operators.timeline import ON_TIMELINE
 from rankcast.racing import FORM_LENGTH
 from rankcast.schemas import PAIR_KEY, RACE_KEY, RESULT_KEY
 from rankcast.sources.files import Location
+from rankcast.sources.workspace import materialize
 
 _RESULT = (*PAIR_KEY, *RESULT_KEY, *MEASURES.values())
 _ORDER = (*RACE_KEY, *PAIR_KEY)
@@ -61,7 +62,7 @@ class FormHistory:
         if season <= self.complete_through:
             return
         results = panel.where(f"{ON_TIMELINE} AND season = {season}").select(*_RESULT)
-        careers = stored.join(results.select("entrant").distinct(), "entrant", "semi")
+        careers = stored.join(materialize(results.select("entrant").distinct()), "entrant", "semi")
         recent = last_rows(careers, ["entrant"], _ORDER, FORM_LENGTH).drop("age")
         formed = _formed(results.unionByName(recent)).where(f"season = {season}")
         formed.drop("season").write.parquet(f"{self._folder}/season={season}", mode="overwrite")

@@ -47,6 +47,11 @@ def read_csv(
     return rows.select(*(_restored(field, verbatim) for field in declared))
 
 
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names of a CSV file or folder."""
+    return tuple(spark.read.options(**_DIALECT).csv(path).columns)
+
+
 def through_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as CSV and return them as written, so that they are computed only once."""
     write_csv(rows, path)

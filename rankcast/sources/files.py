@@ -6,14 +6,15 @@ from pyspark.sql import SparkSession
 
 from rankcast.errors import MissingInputError, RankcastError
 
-_OUTPUT_PREFIXES = ("part-", "_", ".")
+_OUTPUT_NAMES = ("part-*", "_*", ".*")
 
 
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -22,8 +23,16 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def count(self, *patterns: str) -> int:
+        """How many names in this folder match one of the glob patterns."""
+        names = self._hadoop.GlobFilter(f"{{{','.join(patterns)}}}")
+        return len(self._fs.listStatus(self._path, names)) if self.exists() else 0
+
     def names(self) -> list[str]:
-        """Names in this folder, a file's own name, or nothing if the path does not exist."""
+        """The names in a small folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
@@ -44,11 +53,10 @@ class Location:
             raise MissingInputError(f"Missing input: {what} not found at {self}")
         return self
 
-    def require_replaceable(self, *prefixes: str) -> None:
+    def require_replaceable(self, *also: str) -> None:
         """Refuse to overwrite anything but an earlier Spark output, as after a mistyped path."""
-        for name in self.names():
-            if not name.startswith(_OUTPUT_PREFIXES + prefixes):
-                raise RankcastError(f"Not overwriting {self}: {name} is not part of an output")
+        if (n_names := self.count("*")) and n_names > self.count(*_OUTPUT_NAMES, *also):
+            raise RankcastError(f"Not overwriting {self}: it holds more than an earlier output")
 
 
 class OwnFolder(Location):

@@ -33,7 +33,7 @@ def load(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def is_csv(location: Location) -> bool:
     """Whether a file, or the files of a folder, are named as CSV."""
-    return any(name.endswith((".csv", ".csv.gz")) for name in location.names())
+    return location.count("*.csv", "*.csv.gz") > 0
 
 
 def stream(
@@ -46,9 +46,9 @@ def stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    parent, _, own_name = str(location).rpartition("/")
-    if location.names() == [own_name]:
+    if location.is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+        parent, _, own_name = str(location).rpartition("/")
         return reader.parquet(f"{parent}/{{{own_name}}}")
     return reader.parquet(path)
 

@@ -1,12 +1,15 @@
-"""Building small tables, and comparing results."""
+"""Finding the test tables, and comparing results."""
 
+import csv
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.schemas import TABLES
 
@@ -29,6 +32,39 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def records(folder: str, name: str) -> list[dict]:
+    """The rows of a table in ``folder``, read without Spark."""
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def csv_lines(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header that all files of a CSV output share, and their other lines; read without Spark."""
+    headers, lines = set(), []
+    for part in folder.glob("part-*.csv"):
+        with part.open(encoding="utf-8", newline="") as text:
+            header, *rest = csv.reader(text)
+        headers.add(tuple(header))
+        lines += rest
+    (header,) = headers
+    return list(header), lines
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def tuples(rows: DataFrame | Iterable) -> list[tuple]:
     """Rows as sorted plain tuples, nulls last."""
     plain = [_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]

@@ -1,0 +1,64 @@
+"""The in-task booster against trees grown by trying every split."""
+
+import numpy as np
+import pytest
+
+from rankcast.models.settings import Setting
+from rankcast.models.shard_trees import LEAF_PENALTY, Shard
+
+
+def leaf_values(inputs, residuals, train, rows, depth, min_gain):
+    """The value that one tree, grown on ``train``, gives each of ``rows``; both are masks."""
+
+    def score(mask):
+        return residuals[mask].sum() ** 2 / (mask.sum() + LEAF_PENALTY)
+
+    sides = [column <= cut for column in inputs.T for cut in np.unique(column[train])[:-1]]
+    gains = [score(train & left) + score(train & ~left) - score(train) for left in sides]
+    if not depth or max(gains, default=0) <= min_gain:
+        return rows * residuals[train].sum() / (train.sum() + LEAF_PENALTY)
+    left = sides[np.argmax(gains)]
+    return sum(
+        leaf_values(inputs, residuals, train & side, rows & side, depth - 1, min_gain)
+        for side in (left, ~left)
+    )
+
+
+@pytest.mark.parametrize(
+    "setting", [Setting(8, 0.3, 3), Setting(5, 1.0, 1), Setting(8, 0.3, 4, min_split_gain=60.0)]
+)
+def test_equals_exhaustive_boosting(setting):
+    rng = np.random.default_rng(0)
+    numbers = rng.integers(0, 6, (900, 3)).astype(float)
+    numbers[::7, 2] = 999
+    teams = rng.integers(-1, 4, 900)
+    labels = numbers[:, 0] * (numbers[:, 1] > 2) + 3 * (teams == 2) + rng.normal(size=900)
+    row = np.arange(900)
+    folds = [(row[:500], row[500:700]), (row[:700], row[700:])]
+
+    inputs = np.column_stack([numbers, teams[:, None] == np.arange(4)])
+    expected = []
+    for train, score in folds:
+        predicted = np.full(900, labels[train].mean())
+        limits = (setting.max_depth, setting.min_split_gain)
+        for _ in range(setting.n_trees):
+            step = leaf_values(inputs, labels - predicted, np.isin(row, train), row >= 0, *limits)
+            predicted += setting.learning_rate * step
+        expected += list(predicted[score])
+    forecasts = Shard(numbers, teams, labels, folds).forecast(rng, **setting._asdict())
+    assert forecasts == pytest.approx(expected, abs=1e-4)
+
+
+def test_sampled_trees_learn_a_smooth_signal():
+    rng = np.random.default_rng(1)
+    numbers = rng.uniform(0, 6, (3000, 4))
+    labels, row = 5 * np.sin(numbers[:, 0]) + numbers[:, 1], np.arange(3000)
+    shard = Shard(numbers, np.full(3000, -1), labels, [(row[:2500], row[2500:])])
+    forecasts = shard.forecast(rng, **Setting(100, 0.1, 5, 0.7, 0.7, 0.1)._asdict())
+    assert np.std(forecasts - labels[2500:]) < 0.12 * np.std(labels)
+
+
+def test_a_single_training_row_is_forecast_for_all():
+    shard = Shard(np.eye(2), np.array([0, 1]), np.array([7.0, 1.0]), [(np.array([0]), np.array([1]))])
+    setting = Setting(row_fraction=0.5, feature_fraction=0.5)
+    assert list(shard.forecast(np.random.default_rng(0), **setting._asdict())) == [7.0]
