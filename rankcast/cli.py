@@ -94,6 +94,7 @@ _OPTIONS = {
     "job": {"choices": _FOLLOWERS},
     "name": {"choices": _QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
 }
+_CHAIN = "--calendar --pages --output --aliases --url-pattern"
 _SEARCH = "--quali --race --output --space --candidates --folds --seed --shard-rows --bleed"
 
 log = logging.getLogger(__name__)
@@ -123,8 +124,8 @@ def _parser() -> ArgumentParser:
         "backtest": (_backtest, f"{_SEARCH} --holdout --fit-on-past"),
         "train": (_train, "--quali --race --model --setting --seed"),
         "forecast": (_forecast, "--quali --race --model --output"),
-        "results": (_results, "--calendar --pages --output --aliases --url-pattern"),
-        "report": (_report, "--calendar --pages --output --aliases --url-pattern --holdout --setting"),
+        "results": (_results, _CHAIN),
+        "report": (_report, f"{_CHAIN} --holdout --setting"),
         "follow": (_follow, "job --input --output --every"),
         "follow-pages": (_follow_pages, "--calendar --pages --output --url-pattern --every"),
         "follow-raw": (_follow_raw, "--kind --input --output --aliases --every"),
@@ -167,20 +168,20 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Search for the best boosted-tree setting over all seasons."""
-    table = Features.build(**_clean_tables(spark, args), bleed=args.bleed)
+    table = Features.build(_panel(spark, args), bleed=args.bleed)
     forecast.tune(table, table.labelled, _search(args), args.output)
 
 
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Tune and fit on past seasons, then forecast and judge one season."""
     fit_before = args.holdout if args.fit_on_past else None
-    table = Features.build(**_clean_tables(spark, args), fit_before=fit_before, bleed=args.bleed)
+    table = Features.build(_panel(spark, args), fit_before=fit_before, bleed=args.bleed)
     forecast.backtest(table, _search(args), args.output, args.holdout)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model on all results and save it."""
-    table = Features.build(**_clean_tables(spark, args))
+    table = Features.build(_panel(spark, args))
     Forecaster.fit(table, table.labelled, Setting(**args.setting), args.seed).save(args.model)
 
 
@@ -211,7 +212,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 def _follow_pages(spark: SparkSession, args: Namespace) -> None:
     """Keep the raw results current as page fetches arrive."""
     entries = expand_calendar(load(spark, args.calendar, "event_calendar"), args.url_pattern)
-    _keep_current(LiveExtraction(entries, args.output), stream(spark, args.pages, "event_pages"), args)
+    job = LiveExtraction(entries, args.output)
+    _keep_current(job, stream(spark, args.pages, "event_pages"), args)
 
 
 def _follow_raw(spark: SparkSession, args: Namespace) -> None:
@@ -222,7 +224,8 @@ def _follow_raw(spark: SparkSession, args: Namespace) -> None:
 
 def _follow_sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep the panel current as qualifying and race results arrive."""
-    quali, race = stream(spark, args.quali, "quali_results"), stream(spark, args.race, "race_results")
+    quali = stream(spark, args.quali, "quali_results")
+    race = stream(spark, args.race, "race_results")
     _keep_current(LivePanel(spark, args.output), LivePanel.source(quali, race), args)
 
 
@@ -236,6 +239,10 @@ def _clean_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     return {kind: clean.load_clean(spark, path, kind) for kind, path in paths.items()}
 
 
+def _panel(spark: SparkSession, args: Namespace) -> DataFrame:
+    return numeric_panel(**_clean_tables(spark, args))
+
+
 def _search(args: Namespace) -> Search:
     learner = ShardedLearner(args.shard_rows) if args.shard_rows else WholeTableLearner()
     return Search(args.space, args.candidates, args.folds, args.seed, learner)

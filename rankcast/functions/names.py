@@ -1,9 +1,12 @@
 """Comparing spellings of a name. Spark has no Unicode normalisation, so this step is Python."""
 
 import unicodedata
-from hashlib import blake2b
 from itertools import accumulate
 
+# A polynomial hash with a modulus this large does not collide in practice.
+_PRIME = 2**127 - 1
+_BASE = 0x1E3779B97F4A7C15F39CC0605CEDC835
+
 
 def fold(name: str) -> str:
     """The name's letters and digits, in lower case and without accents."""
@@ -12,19 +15,19 @@ def fold(name: str) -> str:
 
 
 def wildcard_patterns(name: str) -> list[bytes]:
-    """Digests of the folded name with one wildcard put over, or between, its characters.
+    """Hashes of the folded name with one wildcard put over, or between, its characters.
 
-    Two names share a pattern exactly when their folded forms are at most one edit apart. Digests of
-    the text before and after the wildcard are chained, so the cost is linear in the name's length.
+    Two names share a pattern exactly when their folded forms are at most one edit apart. All
+    hashes follow from one running sum, so the cost is linear in the length of the name.
     """
     folded = fold(name)
     if not folded:
         return []
-    before = list(accumulate(folded, _extend, initial=_extend(b"", "")))
-    after = list(accumulate(reversed(folded), _extend, initial=_extend(b"", "")))[::-1]
-    cuts = [*zip(before, after, strict=True), *zip(before, after[1:], strict=False)]
-    return [_extend(head + tail, "") for head, tail in cuts]
-
-
-def _extend(digest: bytes, char: str) -> bytes:
-    return blake2b(digest + char.encode(), digest_size=16).digest()
+    # The wildcard counts as code point 1, so its term is the bare power of its place.
+    powers = list(accumulate(folded, lambda power, _: power * _BASE % _PRIME, initial=1))
+    terms = [ord(char) * power for char, power in zip(folded, powers)]
+    heads = list(accumulate(terms, initial=0))
+    whole = heads[-1]
+    over = [whole - term + power for term, power in zip(terms, powers)]
+    between = [head + power + (whole - head) * _BASE for head, power in zip(heads, powers)]
+    return [(pattern % _PRIME).to_bytes(16) for pattern in over + between]

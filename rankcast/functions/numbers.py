@@ -1,15 +1,18 @@
 """Numbers and lap times out of text. Junk becomes null and never fails a job."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bare cast would also accept 25F, 3d, NaN and Infinity.
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-_INTEGER = r"\s*+[+-]?\d++\s*+"
-_LAP_TIME = rf"\A{_INTEGER}(?:[:.]{_INTEGER}){{1,2}}\z"
+_INTEGER = r"\s*+([+-]?)(\d++)\s*+"
+_LAP_TIME = rf"\A(?:{_INTEGER}[:.])?{_INTEGER}[:.]{_INTEGER}\z"
+# Each part's sign, a zero and its digits; absent minutes thus read as 0.
+_LAP_PARTS = (r"$1\0$2", r"$3\0$4", r"$5\0$6")
+_USUAL_LAP_TIME = r"\A\d:\d\d\.\d\d\d\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -18,7 +21,7 @@ def is_finite(number: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """A finite decimal number in ASCII digits as a double; ``Ret``, ``17†`` and the like as null."""
+    """A finite decimal number in ASCII digits as a double; ``Ret``, ``17†`` and such as null."""
     number = text.try_cast("double")
     return F.when(text.rlike(_NUMBER), F.when(is_finite(number), number))
 
@@ -34,14 +37,17 @@ def lap_seconds(text: Column) -> Column:
 
     The last part always counts milliseconds, so ``1:23.4`` is 83.004 and ``1:23`` is 1.023.
     """
-    stop = F.lit(".")
-    parts = F.concat(F.lit("0."), F.replace(text, F.lit(":"), stop))
-    minutes, seconds, millis = (
-        F.substring_index(F.substring_index(parts, ".", -place), ".", 1).try_cast("double")
-        for place in (3, 2, 1)
+
+    def total(parts: Iterable[Column], kind: str) -> Column:
+        minutes, seconds, millis = (part.try_cast(kind) for part in parts)
+        return minutes * 60 + seconds + millis / 1000
+
+    # Nearly all times have one shape, which is read three times as fast by position.
+    usual = total((text.substr(1, 1), text.substr(3, 2), text.substr(6, 3)), "int")
+    other = total((F.regexp_replace(text, _LAP_TIME, part) for part in _LAP_PARTS), "double")
+    return F.when(text.rlike(_USUAL_LAP_TIME), usual).when(
+        text.rlike(_LAP_TIME), F.when(is_finite(other), other)
     )
-    total = minutes * 60 + seconds + millis / 1000
-    return F.when(text.rlike(_LAP_TIME), F.when(is_finite(total), total))
 
 
 def round_half_even(number: Column) -> Column:

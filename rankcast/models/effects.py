@@ -65,7 +65,10 @@ def entrant_team_effects(labelled: DataFrame, penalty: float = PENALTY) -> DataF
     slack = TOLERANCE * (sizes + penalty)
     effects = _conjugate_gradients(apply_system, target, sizes + penalty - overlap, slack)
     entrants = careers.withColumn("cars", _cars(effects)).selectExpr(
-        "'entrant' AS role", "entrant AS name", "n_rows", "(career_excess - cars) / weight AS effect"
+        "'entrant' AS role",
+        "entrant AS name",
+        "n_rows",
+        "(career_excess - cars) / weight AS effect",
     )
     teams = layout.teams.select(
         F.lit("team"),

@@ -36,8 +36,9 @@ def walk_forward(features: Features, setting: Setting = DEFAULT_SETTING) -> Data
 
     ``n_train`` and ``train_mean`` describe the rows that a forecast's model learned from.
     """
-    labelled = features.labelled.where("season IS NOT NULL")
-    seasons = sorted(labelled.groupBy("season").agg(F.count("*"), F.sum(LABEL)).take(MAX_SEASONS + 1))
+    labelled = features.fitted().labelled.where("season IS NOT NULL")
+    totals = labelled.groupBy("season").agg(F.count("*"), F.sum(LABEL))
+    seasons = sorted(totals.take(MAX_SEASONS + 1))
     if len(seasons) > MAX_SEASONS:
         raise RankcastError(f"Cannot fit a model for each of more than {MAX_SEASONS} seasons")
 
@@ -57,7 +58,7 @@ def form_ablation(
     features: Features, season: int = HOLDOUT_SEASON, setting: Setting = DEFAULT_SETTING
 ) -> DataFrame:
     """Forecast ``season`` with and without the form features, and give both errors on every row."""
-    train, test = hold_out(features.labelled, season)
+    train, test = hold_out(features.fitted().labelled, season)
     informed, blind = concurrently(
         train.sparkSession,
         lambda numeric: Forecaster.fit(features, train, setting, numeric=numeric),

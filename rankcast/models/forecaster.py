@@ -10,12 +10,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.errors import NotEnoughDataError
+from rankcast.errors import MissingInputError, NotEnoughDataError
 from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, FeatureLayout, Features
 from rankcast.operators.medians import impute
 from rankcast.schemas import PAIR_KEY
-from rankcast.sources.files import Location
+from rankcast.sources.ledger import Ledger
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import enable_checkpoints
 
@@ -75,24 +75,28 @@ class Forecaster:
         return names.join(known, "feature_index", "left").fillna(0.0, ["importance"])
 
     def save(self, folder: str) -> None:
-        """Replace the model stored in ``folder``."""
+        """Store this model in ``folder`` as its newest version; earlier versions stay."""
         spark = self.layout.teams.sparkSession
-        Location(spark, folder).require_replaceable("trees", "teams", "numeric")
-        self.trees.write().overwrite().save(f"{folder}/trees")
-        self.layout.teams.write.parquet(f"{folder}/teams", mode="overwrite")
         inputs = [(at, name, self.medians.get(name)) for at, name in enumerate(self.layout.numeric)]
         numeric = local_rows(spark, inputs, "feature_index int, name string, median double")
-        numeric.coalesce(1).write.parquet(f"{folder}/numeric", mode="overwrite")
+        versions = Ledger(spark, folder)
+        with versions.attempt(len(versions.names) + 1) as version:
+            self.trees.save(f"{folder}/{version}/trees")
+            self.layout.teams.write.parquet(f"{folder}/{version}/teams")
+            numeric.write.parquet(f"{folder}/{version}/numeric")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forecaster:
-        """The model that ``save`` stored in ``folder``."""
-        Location(spark, f"{folder}/numeric").require("saved model")
-        numeric = sorted(spark.read.parquet(f"{folder}/numeric").collect())
-        teams = spark.read.parquet(f"{folder}/teams")
+        """The newest model that was saved whole in ``folder``."""
+        versions = Ledger(spark, folder)
+        if versions.last is None:
+            raise MissingInputError(f"Missing input: no model is saved in {folder}")
+        path = f"{folder}/{versions.names[versions.last]}"
+        numeric = sorted(spark.read.parquet(f"{path}/numeric").collect())
+        teams = spark.read.parquet(f"{path}/teams")
         layout = FeatureLayout(teams, teams.count(), tuple(row.name for row in numeric))
         medians = {row.name: row.median for row in numeric if row.median is not None}
-        return cls(GBTRegressionModel.load(f"{folder}/trees"), layout, medians)
+        return cls(GBTRegressionModel.load(f"{path}/trees"), layout, medians)
 
     def _with_vector(self, rows: DataFrame) -> DataFrame:
         indexed = self.layout.with_team_index(impute(rows, self.medians).drop("n_imputed"))

@@ -36,7 +36,7 @@ class Learner(Protocol):
     def forecast(
         self, features: Features, folds: Folds, settings: Sequence[Setting], seed: int
     ) -> DataFrame:
-        """Per ``candidate`` (from 1) and validation row: ``fold``, keys, label and ``predicted``."""
+        """Per ``candidate`` (from 1) and validation row: ``fold``, keys, label, ``predicted``."""
 
 
 class WholeTableLearner:
@@ -61,7 +61,7 @@ class ShardedLearner:
     """Divide and average: boosted trees on each shard of the rows, several shards to a forecast.
 
     Every training row goes to one shard of about ``shard_rows`` rows at most, chosen by its key, so
-    no entrant or race can make a shard hot. Every row to forecast goes to ``voters`` shards and gets
+    no entrant or race can make a shard hot. Each row to forecast goes to ``voters`` shards and gets
     the mean of their forecasts. Work thus grows in step with the data, while a task's memory does
     not grow at all.
     """
@@ -73,7 +73,7 @@ class ShardedLearner:
         self, features: Features, folds: Folds, settings: Sequence[Setting], seed: int
     ) -> DataFrame:
         n_shards = max(MIN_SHARDS, math.ceil(folds.n_train(folds.n_folds) / self.shard_rows))
-        # With few shards, the settings are dealt out over several tasks per shard to fill the cores.
+        # With few shards, the settings are dealt out to several tasks per shard to fill the cores.
         cores = folds.rows.sparkSession.sparkContext.defaultParallelism
         hands = _deal(settings, min(len(settings), math.ceil(2 * cores / n_shards)))
         tasks = self._task_rows(features, folds, n_shards, len(hands))
@@ -86,7 +86,9 @@ class ShardedLearner:
             .agg(F.expr("avg(predicted) AS predicted"))
         )
 
-    def _task_rows(self, features: Features, folds: Folds, n_shards: int, n_hands: int) -> DataFrame:
+    def _task_rows(
+        self, features: Features, folds: Folds, n_shards: int, n_hands: int
+    ) -> DataFrame:
         """A copy of each row for every task that trains on it (copy 0) or forecasts it."""
         numbers = features.layout.numbers().alias("numbers")
         home = f"pmod(xxhash64({', '.join(PAIR_KEY)}), {n_shards})"
@@ -129,14 +131,15 @@ def _task(hands: list[dict[int, dict]], n_folds: int, seed: int):
         numbers = rows["numbers"].chunk(0).flatten().to_numpy().reshape(len(rows), -1)
         teams = rows["team_index"].fill_null(-1).to_numpy()
         shard = shard_trees.Shard(numbers, teams, rows[LABEL].to_numpy(), folds)
-        scored = rows.select([*PAIR_KEY, LABEL, "valid_fold"]).rename_columns({"valid_fold": "fold"})
+        scored = rows.select([*PAIR_KEY, LABEL]).append_column("fold", rows["valid_fold"])
         scored = scored.take(np.concatenate([score for _, score in folds]))
         results = []
         for candidate, setting in hands[rows["hand"][0].as_py()].items():
             rng = np.random.default_rng([seed, candidate, rows["shard"][0].as_py()])
             # Single precision leaves spare bits, so votes add up exactly in any order.
             predicted = shard.forecast(rng, **setting).astype(np.float32).astype(np.float64)
-            numbered = scored.append_column("candidate", [np.full(len(scored), candidate, np.int32)])
+            number = np.full(len(scored), candidate, np.int32)
+            numbered = scored.append_column("candidate", [number])
             results.append(numbered.append_column("predicted", [predicted]))
         return pa.concat_tables(results)
 

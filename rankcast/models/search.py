@@ -60,7 +60,8 @@ class Search:
         )
         scores = materialize(with_best_candidate(scores))
         best = scores.where("is_best").first()
-        return SearchResult(scores, Setting(*(best[name] for name in Setting._fields)), best.mean_r2)
+        setting = Setting(*(best[name] for name in Setting._fields))
+        return SearchResult(scores, setting, best.mean_r2)
 
 
 def with_best_candidate(scores: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ class Shard:
             lefts = len(totals) + 2 * np.arange(len(split))
             moves_to, slot = np.arange(len(totals)), np.full(len(totals), _ALL)
             moves_to[growing[split]], slot[growing[split]] = lefts, best[split]
-            node = moves_to.take(node) + self.goes_right.take((slot * len(node)).take(node) + row_no)
+            goes_right = self.goes_right.take((slot * len(node)).take(node) + row_no)
+            node = moves_to.take(node) + goes_right
             totals = np.append(totals, np.column_stack([left, right]))
             if level < depth:
                 # Only the smaller child is summed; the other is its parent less that.
@@ -111,10 +112,9 @@ class Shard:
     ) -> np.ndarray:
         """For each node and slot, the totals of the rows that a split there sends left."""
         sums = np.zeros((n_nodes, len(self.is_split)), np.complex64)
-        cells = self.slots.take(rows, axis=1)
-        cells += nodes * sums.shape[1]
-        for feature_cells in cells:
-            np.add.at(sums.reshape(-1), feature_cells, weights)
+        flat, starts = sums.reshape(-1), nodes * sums.shape[1]
+        for slots in self.slots:
+            np.add.at(flat, starts + slots.take(rows), weights)
         numeric = sums[:, : self.n_numeric * BINS].reshape(n_nodes, -1, BINS)
         np.cumsum(numeric, axis=2, out=numeric)
         return sums

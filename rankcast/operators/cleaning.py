@@ -52,7 +52,7 @@ def repair(kept: DataFrame, kind: str, order: Sequence[str] = SOURCE_ORDER) -> D
 
 
 def repair_log(kept: DataFrame, kind: str, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """One row per value that ``repair`` fills in, with its ``rule`` and its ``donor`` row's order."""
+    """One row per value that ``repair`` fills in, with its ``rule`` and its ``donor``'s order."""
     own = f"struct({', '.join(order)})"
 
     def entry(field: str) -> str:
@@ -94,8 +94,8 @@ def _with_proposals(kept: DataFrame, kind: str, order: Sequence[str]) -> DataFra
     """Add a struct ``_<field>`` with the ``value`` that each repaired field takes if it is null."""
     donor = f"struct({', '.join(order)}) AS donor"
     offers = {
-        f"_{field}": F.when(_known(*FILL_GROUP, field), F.expr(f"struct({field} AS value, {donor})"))
-        for field in FILLED_FIELDS
+        f"_{name}": F.when(_known(*FILL_GROUP, name), F.expr(f"struct({name} AS value, {donor})"))
+        for name in FILLED_FIELDS
     }
     proposed = fill_gaps(kept, FILL_GROUP, order, offers)
     if kind != QUALI:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from rankcast.operators.form import FORM_COLUMNS, PREVIOUS_COLUMNS, with_bleeding_form, with_form
 from rankcast.operators.medians import exact_medians, impute
 from rankcast.operators.ordered import number_rows
-from rankcast.operators.panel import numeric_panel
 from rankcast.operators.timeline import ON_TIMELINE
 from rankcast.racing import SENTINEL
+from rankcast.session import concurrently
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import materialize
 
@@ -56,7 +56,7 @@ class FeatureLayout:
 
     def vector(self) -> Column:
         """All inputs as a list, for rows that have their ``team_index``."""
-        indicators = f"transform(array_repeat(0, {self.n_teams}), (_, i) -> double(i <=> team_index))"
+        indicators = f"transform(array_repeat(0, {self.n_teams}), (_, i) -> int(i <=> team_index))"
         return F.concat(self.numbers(), F.expr(indicators))
 
     def each_input(self, rows: DataFrame) -> DataFrame:
@@ -97,12 +97,17 @@ class Features:
 
     @classmethod
     def build(
-        cls, quali: DataFrame, race: DataFrame, fit_before: int | None = None, bleed: bool = False
+        cls, panel: DataFrame, fit_before: int | None = None, bleed: bool = False
     ) -> Features:
-        """Derive the features of two clean tables; ``bleed`` selects ``with_bleeding_form``."""
-        formed = (with_bleeding_form if bleed else with_form)(numeric_panel(quali, race))
+        """Add form to a numeric panel; ``bleed`` selects ``with_bleeding_form``."""
+        formed = with_bleeding_form(panel) if bleed else with_form(panel)
         return cls(materialize(formed.drop(*PREVIOUS_COLUMNS)), fit_before)
 
+    def fitted(self) -> Features:
+        """These features with medians and teams fitted now, side by side, for models to share."""
+        concurrently(self.panel.sparkSession, partial(getattr, self), ("medians", "layout"))
+        return self
+
     @cached_property
     def medians(self) -> dict[str, float]:
         return exact_medians(self._fitting_rows, FORM_COLUMNS)

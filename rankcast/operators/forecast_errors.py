@@ -100,8 +100,7 @@ def compare_forecasters(scored: DataFrame) -> DataFrame:
         .agg(F.expr(f"max_by({_ERROR}, forecast_id) AS error"))
     )
     one, other = (
-        filings.selectExpr(*RESULT_KEY, f"forecaster AS forecaster_{side}", f"error AS error_{side}")
-        for side in "ab"
+        filings.toDF(*RESULT_KEY, f"forecaster_{side}", f"error_{side}") for side in "ab"
     )
     return (
         one.join(other, list(RESULT_KEY))

@@ -63,7 +63,7 @@ def current_form(panel: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
 
 
 def team_form(panel: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
-    """Each team's result in each race, all its cars together, and its form over the races before."""
+    """Each team's result in each race, all its cars together, and its form going into it."""
     races = (
         panel.where(f"{ON_TIMELINE} AND team IS NOT NULL")
         .groupBy("team", *RACE_KEY)

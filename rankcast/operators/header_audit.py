@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.headers import flatten_header, path_name
-from rankcast.operators.reconcile import with_field, with_sources
+from rankcast.operators.reconcile import layout_columns, with_field, with_sources
 from rankcast.schemas import ALL_FIELDS, ENTRY_KEY
 
 
@@ -32,7 +32,7 @@ def synonym_conflicts(
     """The rows and fields whose synonymous columns disagree: the value kept, and the first lost."""
     by_field = ", ".join(f"'{field}', sources.{field}" for field in fields)
     return (
-        with_sources(raw, aliases, fields)
+        with_sources(raw, layout_columns(raw), aliases, fields)
         .selectExpr("*", f"stack({len(fields)}, {by_field}) AS (field, places)")
         .where("size(places) > 1")
         .selectExpr("*", "get(filter(places, at -> cells[at] != cells[places[0]]), 0) AS lost")

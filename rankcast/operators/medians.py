@@ -4,9 +4,13 @@ Spark's ``median`` gathers every distinct value in one task, and MLlib's ``Imput
 and does not average the two middle values, so neither serves for exact imputation at scale.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, groupby
+from operator import itemgetter
+from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rankcast.operators.ordered import with_running_total
@@ -14,22 +18,20 @@ from rankcast.sources.workspace import materialize
 
 # Quantile sketches are off by at most one rank in this many.
 SKETCH_ACCURACY = 10_000
+# Means of a few places take few distinct values. Up to this many are ranked without another job.
+MAX_LISTED_VALUES = 20_000
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The median of each column that has a value, found by ranking its distinct values."""
-    counts = materialize(_values(rows, columns).dropna().groupBy("feature", "value").count())
-    sizes = counts.groupBy("feature").agg(F.expr("sum(count) AS size"))
-    middle = (
-        with_running_total(counts, ["feature"], ["value"], "count", "up_to")
-        .join(sizes, "feature")
-        .where("2 * up_to >= size AND 2 * (up_to - count) <= size")
-    )
+    counts = _values(rows, columns).dropna().groupBy("feature", "value").count()
+    listed = counts.take(MAX_LISTED_VALUES + 1)
+    if len(listed) <= MAX_LISTED_VALUES:
+        middle = _middle_of_few(listed)
+    else:
+        middle = _middle_of_many(materialize(counts))
     # One value of a column lies in the middle, or two meet there.
-    found: dict[str, list[float]] = {}
-    for feature, value in middle.select("feature", "value").collect():
-        found.setdefault(feature, []).append(value)
-    return {feature: sum(values) / len(values) for feature, values in found.items()}
+    return {name: fmean(value for _, value in found) for name, found in _by_feature(middle)}
 
 
 def impute(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
@@ -40,7 +42,7 @@ def impute(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's exact count and estimated median, from one pass and sketches of bounded size."""
+    """Each column's exact count and estimated median, from one pass and small sketches."""
     return (
         _values(rows, columns)
         .groupBy("feature")
@@ -51,6 +53,29 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _middle_of_few(counts: list[Row]) -> list[tuple[str, float]]:
+    """Each feature's middle values, given how often every value occurs."""
+    middle = []
+    for feature, counted in _by_feature(counts):
+        _, values, sizes = zip(*counted)
+        up_to = list(accumulate(sizes))
+        ranks = {(up_to[-1] + 1) // 2, up_to[-1] // 2 + 1}
+        middle += [(feature, values[bisect_left(up_to, rank)]) for rank in ranks]
+    return middle
+
+
+def _middle_of_many(counts: DataFrame) -> list[Row]:
+    """The same for any number of values, by a distributed running total of their counts."""
+    sizes = counts.groupBy("feature").agg(F.expr("sum(count) AS size"))
+    ranked = with_running_total(counts, ["feature"], ["value"], "count", "up_to")
+    middle = ranked.join(sizes, "feature").where("size BETWEEN 2 * (up_to - count) AND 2 * up_to")
+    return middle.select("feature", "value").collect()
+
+
+def _by_feature(rows: Iterable[tuple]) -> Iterator[tuple[str, Iterator[tuple]]]:
+    return groupby(sorted(rows), key=itemgetter(0))
+
+
 def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns' values in long form. A row of nulls makes each appear even without rows."""
     nulls = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(columns))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from rankcast.functions import names
 from rankcast.functions.shipping import ship_with_tasks
 from rankcast.operators.components import connected_components
+from rankcast.operators.joins import join_null_safe
 from rankcast.operators.ordered import number_rows
-from rankcast.operators.panel import unmatched_results
+from rankcast.operators.panel import join_sessions, unmatched_results
 from rankcast.schemas import RACE, RACE_KEY, RESULT_KEY
+from rankcast.sources.tables import spread
 from rankcast.sources.workspace import materialize
 
 ship_with_tasks(names)
@@ -33,13 +35,25 @@ def entrant_name_groups(quali: DataFrame, race: DataFrame) -> DataFrame:
     suspects = uses.join(strays.select("entrant").distinct(), "entrant", "semi")
     # Numbered in this order, the least node of a component is its canonical spelling.
     spellings = number_rows(suspects, ["-n_rows", "entrant"], "node").rows
-    members = connected_components(_links(strays.join(spellings, "entrant")))
+    members = connected_components(_links(spread(strays).join(spellings, "entrant")))
     groups = members.groupBy("root").agg(F.expr("count(*) AS group_size"))
     groups = groups.join(spellings.selectExpr("node AS root", "entrant AS canonical"), "root")
     grouped = members.join(spellings, "node").join(materialize(groups), "root")
     return grouped.select("entrant", "canonical", "n_rows", "group_size")
 
 
+def recovered_pairs(quali: DataFrame, race: DataFrame) -> DataFrame:
+    """The panel rows that are gained by joining the unmatched rows on their canonical names."""
+    spellings = materialize(entrant_name_groups(quali, race).select("entrant", "canonical"))
+
+    def renamed_strays(rows: DataFrame, other: DataFrame) -> DataFrame:
+        known = rows.dropna(subset=list(RACE_KEY)).join(spellings, "entrant")
+        strays = join_null_safe(known, other.select(*RESULT_KEY).distinct(), RESULT_KEY, "anti")
+        return strays.drop("entrant").withColumnRenamed("canonical", "entrant")
+
+    return join_sessions(renamed_strays(quali, race), renamed_strays(race, quali))
+
+
 def _links(strays: DataFrame) -> DataFrame:
     """Edges that connect the same names as all links would, without listing pairs.
 

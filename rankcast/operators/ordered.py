@@ -104,7 +104,7 @@ def with_previous(
 def fill_gaps(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add each named value, its nulls taken from the nearest earlier row, else the nearest later."""
+    """Add each named value, nulls taken from the nearest earlier row, else the nearest later."""
     groups = _Groups(rows, keys, order, _hot_groups(rows, keys))
     so_far, whole = groups.window.rowsBetween(_START, 0), groups.window.rowsBetween(_START, _END)
     last = {name: F.last(value, True).over(so_far) for name, value in values.items()}

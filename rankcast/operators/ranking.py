@@ -94,7 +94,7 @@ def scorecard(
     tie_break: Sequence[str] = (),
     forecast: str = "predicted",
 ) -> DataFrame:
-    """Errors and ranking accuracy of each group; races are ordered by the expression ``forecast``."""
+    """Errors and ranking accuracy of each group; the expression ``forecast`` orders a race."""
     hits = race_hits(with_ranks(scored, by, tie_break, forecast), by)
     halves = stack([regression_metrics(scored, by), ranking_accuracy(hits, by)])
     figures = ("n_rows", "n_events", *ERROR_METRICS, *HITS, *RATES)

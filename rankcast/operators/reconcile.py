@@ -5,16 +5,15 @@ headers, their layout. Names are therefore resolved once per layout, and each ro
 by position, so no row is ever exploded and regrouped.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast import racing
 from rankcast.functions.headers import flatten_header, path_name
 from rankcast.functions.text import null_if_missing
-from rankcast.operators.exports import accepted_records, header_origins, without_repeated_headers
-from rankcast.operators.html_tables import each_cell
+from rankcast.operators.exports import accepted_records, file_columns, header_origins
 from rankcast.schemas import ALL_FIELDS, ENTRY_KEY, KINDS, RACE_KEY, TABLES
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import materialize
@@ -39,29 +38,32 @@ def with_field(named: DataFrame, aliases: DataFrame, name: str) -> DataFrame:
     return named.join(known, ["kind", name], "left")
 
 
+def layout_columns(raw: DataFrame) -> DataFrame:
+    """The ``header`` and its flat ``name`` at each ``index`` of each layout of scraped rows."""
+    layouts = raw.select("kind", "headers").distinct()
+    columns = layouts.select("*", F.posexplode("headers").alias("index", "header"))
+    return columns.withColumn("name", flatten_header(F.col("header")))
+
+
 def with_sources(
     raw: DataFrame,
+    columns: DataFrame,
     aliases: DataFrame,
     fields: Sequence[str] = ALL_FIELDS,
-    name_of: Callable[[Column], Column] = flatten_header,
-    origins: DataFrame | None = None,
+    precedence: str = "index",
 ) -> DataFrame:
     """Add ``sources``: for each field, the positions of the row's values for it, best first.
 
-    Missing-value tokens in ``cells`` become null. The leftmost column is best, unless ``origins``
-    gives each kind and ``header`` a ``first_seen``; then the header seen first is.
+    ``columns`` names each ``index`` of each layout. Of several that feed one field, the least in
+    ``precedence`` is best, then the leftmost. Missing-value tokens in ``cells`` become null.
     """
-    layouts = raw.select("kind", "headers").distinct()
-    columns = layouts.select("*", F.posexplode("headers").alias("index", "header"))
-    columns = with_field(columns.withColumn("name", name_of(F.col("header"))), aliases, "name")
-    rank = "struct(index)"
-    if origins is not None:
-        columns, rank = columns.join(origins, ["kind", "header"]), "struct(first_seen, index)"
+    rank = f"struct({precedence} AS precedence, index)"
     feeds = (
         F.expr(f"sort_array(collect_list(if(field = '{field}', {rank}, NULL))).index AS {field}")
         for field in fields
     )
-    plans = materialize(columns.groupBy("kind", "headers").agg(F.struct(*feeds).alias("sources")))
+    layouts = with_field(columns, aliases, "name").groupBy("kind", "headers")
+    plans = materialize(layouts.agg(F.struct(*feeds).alias("sources")))
     filled = (
         F.expr(f"filter(sources.{field}, at -> get(cells, at) IS NOT NULL) AS {field}")
         for field in fields
@@ -78,21 +80,30 @@ def reconcile_scraped(
 ) -> DataFrame:
     """Give each field of scraped rows its leftmost value."""
     keyed = raw.withColumns({key: null_if_missing(F.col(key)) for key in RACE_KEY})
-    return _pick(with_sources(keyed, aliases, fields), fields)
+    return _pick(with_sources(keyed, layout_columns(raw), aliases, fields), fields)
 
 
 def reconcile_extracted(
     raw: DataFrame, aliases: DataFrame, fields: Sequence[str] = ALL_FIELDS
 ) -> DataFrame:
-    """Give each field of extracted rows the value under the header that the calendar meets first."""
-    origins = (
-        each_cell(raw)
-        .groupBy("kind", F.expr("header_path AS header"))
-        .agg(F.min(F.struct(*ENTRY_KEY, "col_no")).alias("first_seen"))
+    """Give each field of extracted rows the value under the header that the calendar meets first.
+
+    Here ``headers`` is the JSON text of the header paths, and is parsed only once per layout.
+    """
+    path = F.from_json("headers", "array<array<string>>")[F.col("index")]
+    filled = "array_compact(transform(cells, (cell, at) -> if(cell = '', NULL, at))) AS filled"
+    columns = materialize(
+        raw.groupBy("kind", "headers", F.expr(filled))
+        .agg(F.min(F.struct(*ENTRY_KEY)).alias("entry"))
+        .select("*", F.explode("filled").alias("index"))
+        .groupBy("kind", "headers", "index")
+        .agg(F.expr("min(entry) AS entry"))
+        .withColumns({"header": path, "name": path_name(path)})
     )
-    rows = raw.withColumnRenamed("header_paths", "headers")
-    rows = rows.withColumn("season", F.expr("string(season)"))
-    return _pick(with_sources(rows, aliases, fields, path_name, origins), fields)
+    origins = columns.groupBy("kind", "header").agg(F.expr("min(struct(entry, index)) first_seen"))
+    columns = columns.join(origins, ["kind", "header"])
+    rows = raw.withColumn("season", F.expr("string(season)"))
+    return _pick(with_sources(rows, columns, aliases, fields, "first_seen"), fields)
 
 
 def reconcile_exported(records: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -100,11 +111,18 @@ def reconcile_exported(records: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Season and event are fields like the others here, since exports hold them among their columns.
     """
-    provenance = alias_table(aliases.sparkSession, dict.fromkeys(KINDS, racing.PROVENANCE_SPELLINGS))
+    spellings = dict.fromkeys(KINDS, racing.PROVENANCE_SPELLINGS)
+    provenance = alias_table(aliases.sparkSession, spellings)
     aliases = aliases.join(provenance, ["kind", "spelling"], "anti").unionByName(provenance)
-    rows = without_repeated_headers(accepted_records(records))
-    fields = (*RACE_KEY, *ALL_FIELDS)
-    return _pick(with_sources(rows, aliases, fields, origins=header_origins(records)), fields)
+    columns = (
+        file_columns(records)
+        .drop("file_id")
+        .distinct()
+        .join(header_origins(records), ["kind", "header"])
+        .withColumn("name", flatten_header(F.col("header")))
+    )
+    rows, fields = accepted_records(records), (*RACE_KEY, *ALL_FIELDS)
+    return _pick(with_sources(rows, columns, aliases, fields, "first_seen"), fields)
 
 
 def _pick(sourced: DataFrame, fields: Sequence[str]) -> DataFrame:

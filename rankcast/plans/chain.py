@@ -17,6 +17,7 @@ from rankcast.models.settings import DEFAULT_SETTING, Setting
 from rankcast.operators.features import LABEL, Features
 from rankcast.operators.forecast_errors import ERROR_METRICS, with_rounded
 from rankcast.operators.joins import stack_kinds
+from rankcast.operators.panel import numeric_panel
 from rankcast.operators.ranking import RATES, scorecard
 from rankcast.operators.splits import hold_out
 from rankcast.plans.clean import load_aliases, write_clean_extracted
@@ -51,13 +52,13 @@ class Chain:
         return stack_kinds(tables)
 
     def report(self) -> DataFrame:
-        """Extract, clean and forecast the holdout season, and return one row of accuracy figures."""
+        """Extract, clean and forecast the holdout season; return one row of accuracy figures."""
         progress = self._start()
         tables = {
             kind: rows.withColumn("src_order", F.struct(*RAW_ORDER))
             for kind, rows in self._clean_tables(progress).items()
         }
-        features = Features.build(tables[QUALI], tables[RACE])
+        features = Features.build(numeric_panel(tables[QUALI], tables[RACE]))
         train, test = hold_out(features.labelled, self.holdout)
         trained, tested = concurrently(self.spark, LabelSummary.of, (train, test))
         forecasts = self._forecasts(progress, features, bool(trained.n_rows and tested.n_rows))

@@ -42,7 +42,7 @@ def load_aliases(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def load_clean(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A clean table from Parquet or from any of these jobs, with its source order as ``src_order``."""
+    """A clean table from Parquet or from any of these jobs, its source order as ``src_order``."""
     name = f"{kind}_results"
     header = csv_header(spark, path) if is_csv(Location(spark, path).require(name)) else ()
     for order, declared in _OTHER_ORDERS.items():

@@ -2,83 +2,78 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rankcast.errors import RankcastError
+from rankcast.errors import MissingInputError
 from rankcast.operators.form import FORM_COLUMNS, MEASURES, with_form
 from rankcast.operators.ordered import last_rows
 from rankcast.operators.timeline import ON_TIMELINE
 from rankcast.racing import FORM_LENGTH
 from rankcast.schemas import PAIR_KEY, RACE_KEY, RESULT_KEY
-from rankcast.sources.files import Location
+from rankcast.sources.ledger import Ledger
 from rankcast.sources.workspace import materialize
 
 _RESULT = (*PAIR_KEY, *RESULT_KEY, *MEASURES.values())
 _ORDER = (*RACE_KEY, *PAIR_KEY)
 _SCHEMA = ", ".join(
-    ["quali_order bigint, race_order bigint, season int, event string, entrant string"]
+    ["quali_order bigint, race_order bigint, season int, event string, entrant string, load string"]
     + [f"{name} double" for name in (*MEASURES.values(), *FORM_COLUMNS)]
 )
 
 
 class FormHistory:
-    """Results with their form, as Parquet partitioned by season.
+    """Results with their form, as Parquet partitioned by season and by the load that wrote them.
 
-    A marker names the season through which the table is complete. It is left only after that
-    season is written, so an unfinished season is never read, and is simply written again.
+    Only finished loads are read, so a season whose load stopped is simply added again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
+        self._loads = Ledger(spark, folder)
 
     @property
-    def complete_through(self) -> int | None:
-        """The last season stored; None before ``create``."""
-        markers = Location(self._spark, f"{self._folder}/_complete").names()
-        return max(map(int, markers), default=None)
+    def last_season(self) -> int:
+        """The season through which the table is complete."""
+        if self._loads.last is None:
+            raise MissingInputError(f"Missing input: no form table was created in {self._folder}")
+        return self._loads.last
 
     def read(self) -> DataFrame:
         """All rows of the finished seasons."""
-        through = self.complete_through
-        if through is None:
-            raise RankcastError(f"There is no form table in {self._folder}")
-        stored = self._spark.read.schema(StructType.fromDDL(_SCHEMA)).parquet(self._folder)
-        return stored.where(f"season <= {through}").select(*_RESULT, *FORM_COLUMNS)
+        finished = F.col("load").isin(*self._loads.names.values())
+        stored = self._spark.read.schema(_SCHEMA).parquet(self._folder)
+        return stored.where(finished).select(*_RESULT, *FORM_COLUMNS)
 
     def create(self, panel: DataFrame, before: int) -> None:
         """Store the seasons before ``before`` in one go, unless the table exists already."""
-        if self.complete_through is None:
-            Location(self._spark, self._folder).require_replaceable("season=")
-            formed = _formed(panel.where(f"{ON_TIMELINE} AND season < {before}"))
-            formed.write.parquet(self._folder, mode="overwrite", partitionBy="season")
-            self._mark(before - 1)
+        if self._loads.last is None:
+            self._store(_formed(panel.where(f"{ON_TIMELINE} AND season < {before}")), before - 1)
 
     def add_season(self, panel: DataFrame, season: int) -> None:
         """Store one more season of ``panel``; a season that is stored already is left as it is.
 
         Of the stored rows, only the last few of each entrant in the new season are used.
         """
-        stored = self.read().select(*_RESULT)
-        if season <= self.complete_through:
+        if season <= self.last_season:
             return
         results = panel.where(f"{ON_TIMELINE} AND season = {season}").select(*_RESULT)
-        careers = stored.join(materialize(results.select("entrant").distinct()), "entrant", "semi")
+        entrants = materialize(results.select("entrant").distinct())
+        careers = self.read().select(*_RESULT).join(entrants, "entrant", "semi")
         recent = last_rows(careers, ["entrant"], _ORDER, FORM_LENGTH).drop("age")
-        formed = _formed(results.unionByName(recent)).where(f"season = {season}")
-        formed.drop("season").write.parquet(f"{self._folder}/season={season}", mode="overwrite")
-        self._mark(season)
+        self._store(_formed(results.unionByName(recent)).where(f"season = {season}"), season)
 
     def catch_up(self, panel: DataFrame) -> None:
         """Add every season of ``panel`` that is later than those stored, in ascending order."""
         while True:
-            later = panel.where(f"{ON_TIMELINE} AND season > {self.complete_through}")
+            later = panel.where(f"{ON_TIMELINE} AND season > {self.last_season}")
             (season,) = later.agg(F.min("season")).first()
             if season is None:
                 return
             self.add_season(panel, season)
 
-    def _mark(self, season: int) -> None:
-        Location(self._spark, f"{self._folder}/_complete/{season}").touch()
+    def _store(self, formed: DataFrame, through: int) -> None:
+        with self._loads.attempt(through) as load:
+            rows = formed.withColumn("load", F.lit(load))
+            rows.write.partitionBy("season", "load").parquet(self._folder, mode="append")
 
 
 def _formed(results: DataFrame) -> DataFrame:

@@ -89,9 +89,10 @@ REPAIRS = f"""{_STEPS}
 SELECT kind, src_order, field, donor.text AS new_value,
        CASE WHEN donor.row < src_order THEN 'forward' ELSE 'backward' END AS rule,
        donor.row AS donor_src_order
-FROM (SELECT kind, src_order, 'car_no' AS field, car_no_donor AS donor FROM kept WHERE car_no IS NULL
+FROM (SELECT kind, src_order, 'car_no' field, car_no_donor donor FROM kept WHERE car_no IS NULL
       UNION ALL SELECT kind, src_order, 'team', team_donor FROM kept WHERE team IS NULL)
 WHERE donor IS NOT NULL
 UNION ALL
-SELECT kind, src_order, 'pos', place, 'place', NULL FROM kept WHERE pos IS NULL AND place IS NOT NULL
+SELECT kind, src_order, 'pos', place, 'place', NULL
+FROM kept WHERE pos IS NULL AND place IS NOT NULL
 """

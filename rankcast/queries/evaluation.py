@@ -16,7 +16,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forecast's place in its race's actual and predicted order, and its rounded prediction."""
+    """Each forecast's place in its race's actual and predicted order, and its rounded value."""
     ranked = forecast_errors.with_rounded(_ranked(spark, data_dir))
     return ranked.drop("finish_pos", "predicted")
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.operators.exports import RECORD_KEY, record_cells
+from rankcast.operators.exports import RECORD_KEY, read_records, record_cells, rejected_records
 from rankcast.operators.joins import stack_kinds
 from rankcast.plans.clean import scan_exports, write_clean_exports, write_stacked_exports
 from rankcast.queries import inputs
 from rankcast.schemas import ALL_FIELDS, KINDS, RACE_KEY, clean_schema
 from rankcast.session import concurrently
 from rankcast.sources.csv_files import read_csv, write_csv
-from rankcast.sources.tables import read_table
+from rankcast.sources.tables import read_table, spread
 from rankcast.sources.workspace import scratch_path
 
 
@@ -19,6 +19,11 @@ def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_cells(scan_exports(exports, scratch_path(spark, "exports")))
 
 
+def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the exported files that cannot be read, with the reason."""
+    return rejected_records(read_records(spread(read_table(spark, data_dir, "raw_exports"))))
+
+
 def union_drifting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each kind's files as one wide table, and describe the columns that it gets."""
     exports = read_table(spark, data_dir, "raw_exports")

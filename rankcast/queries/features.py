@@ -23,9 +23,12 @@ from rankcast.sources.workspace import materialize
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table that tuning and forecasting share."""
-    features = inputs.features(spark, data_dir)
-    numbered = with_event_seq(features.labelled, features.panel)
-    return numbered.select(*PAIR_KEY, *RESULT_KEY, "team", "event_seq", *NUMERIC_FEATURES, LABEL)
+    return _feature_table(Features.build(inputs.panel(spark, data_dir)))
+
+
+def build_features_bleed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table with form that runs on between entrants, to match figures made that way."""
+    return _feature_table(Features.build(inputs.panel(spark, data_dir), bleed=True))
 
 
 def one_hot_team(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +59,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_safe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form and team index of training and holdout rows, fitted on the training seasons alone."""
     needed = f"{ON_TIMELINE} AND season <= {HOLDOUT_SEASON}"
-    tables = {kind: rows.where(needed) for kind, rows in inputs.results(spark, data_dir).items()}
-    features = Features.build(**tables, fit_before=HOLDOUT_SEASON)
+    panel = inputs.placings(spark, data_dir, "start_pos", "team").where(needed)
+    features = Features.build(panel, fit_before=HOLDOUT_SEASON).fitted()
     rows = features.layout.with_team_index(features.labelled).withColumn("split", split_name())
     return rows.select(*PAIR_KEY, *RESULT_KEY, "split", *FORM_COLUMNS, "team_index")
 
@@ -78,3 +81,8 @@ def expanding_folds_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = inputs.panel(spark, data_dir).where(LABELLED)
     folds = race_folds(labelled, read_table(spark, data_dir, "event_schedule"))
     return folds.members().select("fold", *RACE_KEY, "race_date", "role", "n_rows")
+
+
+def _feature_table(features: Features) -> DataFrame:
+    numbered = with_event_seq(features.labelled, features.panel)
+    return numbered.select(*PAIR_KEY, *RESULT_KEY, "team", "event_seq", *NUMERIC_FEATURES, LABEL)

@@ -1,6 +1,6 @@
 """The queries on the model's input in DuckDB SQL."""
 
-from rankcast.queries.form_sql import ENTRANT_FORM, IMPUTED_FORM, RACE_DATES
+from rankcast.queries.form_sql import ENTRANT_FORM, IMPUTED_BLEEDING_FORM, IMPUTED_FORM, RACE_DATES
 from rankcast.queries.panel_sql import NUMERIC_PANEL, PANEL
 
 _NUMERIC = """quali_pos, start_pos, q1_s, q2_s, q3_s, grid_penalty, gap_12, gap_23,
@@ -8,12 +8,16 @@ _NUMERIC = """quali_pos, start_pos, q1_s, q2_s, q3_s, grid_penalty, gap_12, gap_
 _FOLDS = "(SELECT range::INT AS fold FROM range(5))"
 _FOLD_START = "n - (5 - fold) * (n // 6)"
 
-FEATURES = f"""
+_LABELLED = f"""
 SELECT quali_order, race_order, season, event, entrant, team, event_seq, {_NUMERIC}, finish_pos
-FROM ({NUMERIC_PANEL}) JOIN ({IMPUTED_FORM}) USING (quali_order, race_order)
+FROM ({NUMERIC_PANEL}) JOIN imputed USING (quali_order, race_order)
 WHERE finish_pos IS NOT NULL AND start_pos IS NOT NULL
 """
 
+FEATURES = f"WITH imputed AS ({IMPUTED_FORM}) {_LABELLED}"
+
+BLEEDING_FEATURES = f"WITH imputed AS ({IMPUTED_BLEEDING_FORM}) {_LABELLED}"
+
 TEAM_INDICATORS = rf"""
 SELECT quali_order, race_order, team,
        CASE WHEN team IS NOT NULL THEN dense_rank() OVER (ORDER BY team) - 1 END::INT AS team_index,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.operators import form
-from rankcast.operators.form import FORM_COLUMNS, MEASURES, PREVIOUS_COLUMNS
+from rankcast.operators.form import FORM_COLUMNS, PREVIOUS_COLUMNS
 from rankcast.operators.medians import approximate_medians, exact_medians, impute
 from rankcast.operators.timeline import DATE_ORDER, with_race_date
 from rankcast.plans.form_history import FormHistory
@@ -18,17 +18,19 @@ _ROW = (*PAIR_KEY, *RESULT_KEY)
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entrant's previous result, and the means over the previous three, across seasons."""
-    return form.with_form(_results(spark, data_dir)).select(*_ROW, *PREVIOUS_COLUMNS, *FORM_COLUMNS)
+    formed = form.with_form(inputs.placings(spark, data_dir))
+    return formed.select(*_ROW, *PREVIOUS_COLUMNS, *FORM_COLUMNS)
 
 
 def rolling_form_bleed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form whose three-row mean runs on from one entrant into the next, to match older figures."""
-    return form.with_bleeding_form(_results(spark, data_dir)).select(*_ROW, *FORM_COLUMNS)
+    return form.with_bleeding_form(inputs.placings(spark, data_dir)).select(*_ROW, *FORM_COLUMNS)
 
 
 def rolling_form_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form in true date order, so that no later race leaks into it. Undated races are left out."""
-    dated = with_race_date(_results(spark, data_dir), read_table(spark, data_dir, "event_schedule"))
+    schedule = read_table(spark, data_dir, "event_schedule")
+    dated = with_race_date(inputs.placings(spark, data_dir), schedule)
     return form.with_form(dated, (*DATE_ORDER, *PAIR_KEY)).select(*_ROW, "race_date", *FORM_COLUMNS)
 
 
@@ -39,23 +41,19 @@ def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form with its gaps filled by each column's exact median."""
-    formed = materialize(form.with_form(_results(spark, data_dir)).select(*PAIR_KEY, *FORM_COLUMNS))
+    formed = materialize(rolling_form(spark, data_dir).select(*PAIR_KEY, *FORM_COLUMNS))
     return impute(formed, exact_medians(formed, FORM_COLUMNS))
 
 
 def approx_form_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the three form medians, for panels on which exact ones cost too much."""
-    return approximate_medians(form.with_form(_results(spark, data_dir)), FORM_COLUMNS)
+    return approximate_medians(rolling_form(spark, data_dir), FORM_COLUMNS)
 
 
 def append_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored form table of the training seasons, with each later season added to it in turn."""
-    results = materialize(_results(spark, data_dir))
+    results = materialize(inputs.placings(spark, data_dir))
     history = FormHistory(spark, scratch_path(spark, "form"))
     history.create(results, before=HOLDOUT_SEASON)
     history.catch_up(results)
     return history.read().select(*_ROW, *FORM_COLUMNS)
-
-
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.panel(spark, data_dir).select(*_ROW, *MEASURES.values())

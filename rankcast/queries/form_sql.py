@@ -48,7 +48,7 @@ FROM (SELECT team, season, event,
 WINDOW recent AS (PARTITION BY team ORDER BY season, event {_THREE_BEFORE})
 """
 
-IMPUTED_FORM = f"""
+_IMPUTED = """
 SELECT quali_order, race_order,
        coalesce(f.form_finish, median(f.form_finish) OVER ()) AS form_finish,
        coalesce(f.form_points, median(f.form_points) OVER ()) AS form_points,
@@ -56,9 +56,12 @@ SELECT quali_order, race_order,
        (f.form_finish IS NULL AND count(f.form_finish) OVER () > 0)::INT
        + (f.form_points IS NULL AND count(f.form_points) OVER () > 0)::INT
        + (f.form_quali IS NULL AND count(f.form_quali) OVER () > 0)::INT AS n_imputed
-FROM ({ENTRANT_FORM}) f
 """
 
+IMPUTED_FORM = f"{_IMPUTED} FROM ({ENTRANT_FORM}) f"
+
+IMPUTED_BLEEDING_FORM = f"{_IMPUTED} FROM ({BLEEDING_FORM}) f"
+
 FORM_HISTORY = f"""
 SELECT {_ROW}, form_finish, form_points, form_quali
 FROM ({ENTRANT_FORM}) WHERE season IS NOT NULL AND event IS NOT NULL

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.operators.features import Features
+from rankcast.operators.form import MEASURES
 from rankcast.operators.joins import stack_kinds
 from rankcast.operators.pages import expand_calendar
 from rankcast.operators.panel import numeric_panel
-from rankcast.schemas import KINDS, QUALI, RACE
+from rankcast.schemas import KINDS, PAIR_KEY, QUALI, RACE, RESULT_KEY
 from rankcast.sources.tables import read_table
 
 
@@ -35,6 +36,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric_panel(**results(spark, data_dir))
 
 
+def placings(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """The panel cut down to its keys and to what form is made of; lap times are not even read."""
+    return panel(spark, data_dir).select(*PAIR_KEY, *RESULT_KEY, *MEASURES.values(), *also)
+
+
 def features(spark: SparkSession, data_dir: str) -> Features:
-    """The features of the two clean tables."""
-    return Features.build(**results(spark, data_dir))
+    """The features of the two clean tables, ready to be encoded."""
+    return Features.build(panel(spark, data_dir)).fitted()

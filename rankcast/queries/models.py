@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankcast.models import baselines, effects, experiments
 from rankcast.models.forecaster import Forecaster
 from rankcast.models.search import Search
-from rankcast.operators.features import LABELLED
+from rankcast.operators.features import LABELLED, Features
 from rankcast.operators.splits import hold_out
 from rankcast.plans import forecast
 from rankcast.queries import inputs
@@ -14,12 +14,12 @@ from rankcast.sources.workspace import scratch_path
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how well recent form alone and the starting grid alone forecast the result."""
-    return baselines.baseline_scores(inputs.features(spark, data_dir).labelled)
+    return baselines.baseline_scores(_form_and_grid(spark, data_dir))
 
 
 def blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five blends of starting grid and recent form on expanding folds, with the best one marked."""
-    return baselines.blend_scores(inputs.features(spark, data_dir).labelled)
+    return baselines.blend_scores(_form_and_grid(spark, data_dir))
 
 
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,7 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def entrant_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each entrant and each team is worth, with the other held equal."""
     return effects.entrant_team_effects(inputs.panel(spark, data_dir).where(LABELLED))
+
+
+def _form_and_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Features.build(inputs.placings(spark, data_dir, "start_pos")).labelled

@@ -6,7 +6,8 @@ from rankcast.queries.features_sql import FEATURES, ROW_FOLDS
 BASELINE_SCORES = f"""
 WITH scored AS (
     SELECT * FROM (
-        SELECT *, unnest(['form', 'grid']) AS baseline, unnest([form_finish, start_pos]) AS predicted
+        SELECT *, unnest(['form', 'grid']) AS baseline,
+               unnest([form_finish, start_pos]) AS predicted
         FROM ({FEATURES}))
     WHERE event_seq IS NOT NULL AND predicted IS NOT NULL
 ), hits AS (

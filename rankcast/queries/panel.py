@@ -33,6 +33,11 @@ def entrant_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_groups.entrant_name_groups(**inputs.results(spark, data_dir))
 
 
+def recovered_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that the join loses only to spelling, under the entrant's usual name."""
+    return name_groups.recovered_pairs(**inputs.results(spark, data_dir))
+
+
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions, grid places and points as numbers; retirements and junk are null."""
     rows = stack_kinds(inputs.results(spark, data_dir))

@@ -56,7 +56,8 @@ FROM ({NUMBERS}) JOIN ({LAP_SECONDS}) t USING (src_order) WHERE kind = 'quali'
 """
 
 NUMBERED_RACES = f"""
-SELECT season, event, row_number() OVER (ORDER BY season, event) - 1 AS event_seq, count(*) AS n_rows
+SELECT season, event, row_number() OVER (ORDER BY season, event) - 1 AS event_seq,
+       count(*) AS n_rows
 FROM ({PANEL}) WHERE season IS NOT NULL AND event IS NOT NULL GROUP BY season, event
 """
 

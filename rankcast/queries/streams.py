@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.queries import inputs
-from rankcast.schemas import QUALI
+from rankcast.schemas import QUALI, RACE
 from rankcast.sources.tables import stream, table_path
 from rankcast.sources.workspace import scratch_path
 from rankcast.streaming.cleaning import LiveCleaning
@@ -30,6 +30,12 @@ def stream_clean_quali(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_stream(spark, data_dir, "raw_quali"))
 
 
+def stream_clean_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean race table, kept current as scraped rows arrive."""
+    job = LiveCleaning(inputs.aliases(spark, data_dir), RACE, scratch_path(spark, "clean_race"))
+    return job.catch_up(_stream(spark, data_dir, "raw_race"))
+
+
 def stream_join_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel, kept current as qualifying and race results arrive on two streams."""
     quali, race = (_stream(spark, data_dir, name) for name in ("quali_results", "race_results"))

@@ -21,7 +21,8 @@ def number(text: str) -> str:
 
 def seconds(text: str) -> str:
     """The lap time ``text`` in seconds, or null."""
-    a, b, c = (f"try_cast(regexp_split_to_array({text}, '[:.]')[{at}] AS DOUBLE)" for at in (1, 2, 3))
+    parts = f"regexp_split_to_array({text}, '[:.]')"
+    a, b, c = (f"try_cast({parts}[{at}] AS DOUBLE)" for at in (1, 2, 3))
     return f"""CASE
         WHEN regexp_full_match({text}, '{_INTEGER}[:.]{_INTEGER}') THEN {a} + {b} / 1000
         WHEN regexp_full_match({text}, '{_INTEGER}([:.]{_INTEGER}){{2}}')

@@ -9,6 +9,7 @@ RESULT_KEY = (*RACE_KEY, "entrant")
 PAIR_KEY = ("quali_order", "race_order")
 ENTRY_KEY = ("calendar_pos", "season_pos")
 ENTRY = (*ENTRY_KEY, *RACE_KEY)
+CELL = ("row_no", "col_no", "header_path", "cell_text")
 
 # The text fields of a clean table of each kind, and of both together.
 FIELDS = {

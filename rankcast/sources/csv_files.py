@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from rankcast.errors import RankcastError
 from rankcast.functions.text import null_if_missing
 from rankcast.sources.files import Location
 
 # Files with quoted line breaks cannot be split on reading, so each is kept to one task's worth.
 ROWS_PER_FILE = 1_000_000
 
+_OUTPUT_NAMES = ("part-*.csv", "_SUCCESS", "_temporary", ".*.crc")
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -22,8 +24,13 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV output at ``path``. Text is kept as it is; lists and structs become JSON."""
-    Location(rows.sparkSession, path).require_replaceable()
+    """Replace the CSV output at ``path``. Text is kept as it is; lists and structs become JSON.
+
+    A path that holds anything but an earlier CSV output is taken for a mistake, and left alone.
+    """
+    target = Location(rows.sparkSession, path)
+    if target.count("*") > target.count(*_OUTPUT_NAMES):
+        raise RankcastError(f"Not overwriting {target}: it holds more than an earlier CSV output")
     nested = {field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)}
     flat = rows.withColumns(nested) if nested else rows
     flat.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)

@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 
 from rankcast.errors import MissingInputError, RankcastError
 
-_OUTPUT_NAMES = ("part-*", "_*", ".*")
-
 
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
@@ -53,11 +51,6 @@ class Location:
             raise MissingInputError(f"Missing input: {what} not found at {self}")
         return self
 
-    def require_replaceable(self, *also: str) -> None:
-        """Refuse to overwrite anything but an earlier Spark output, as after a mistyped path."""
-        if (n_names := self.count("*")) and n_names > self.count(*_OUTPUT_NAMES, *also):
-            raise RankcastError(f"Not overwriting {self}: it holds more than an earlier output")
-
 
 class OwnFolder(Location):
     """A folder that this run creates. Only such folders are ever removed."""

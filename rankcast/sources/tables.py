@@ -39,7 +39,7 @@ def is_csv(location: Location) -> bool:
 def stream(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in a folder, or one Parquet file, as a stream of table ``name``."""
+    """The Parquet files arriving in a folder, or one such file, as a stream of table ``name``."""
     location = Location(spark, path).require(name)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:

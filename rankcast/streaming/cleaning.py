@@ -29,7 +29,9 @@ class LiveCleaning(IncrementalJob):
         super().__init__(aliases.sparkSession, folder)
         self._aliases, self._kind = aliases, kind
         # For each grouping, the fields whose repair depends on the other rows of the group.
-        self._repairs = {FILL_GROUP: FILLED_FIELDS} | ({RACE_KEY: ("pos",)} if kind == QUALI else {})
+        self._repairs = {FILL_GROUP: FILLED_FIELDS}
+        if kind == QUALI:
+            self._repairs[RACE_KEY] = ("pos",)
         self._repaired = [field for fields in self._repairs.values() for field in fields]
         texts = ", ".join(f"{name} string" for name in (*RACE_KEY, *FIELDS[kind]))
         own = ", ".join(f"{field}: string" for field in self._repaired)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rankcast.operators.extraction import raw_results
 from rankcast.operators.html_tables import choose_tables, count_tables, each_cell, parse_pages
 from rankcast.operators.pages import SUCCEEDED, listed_pages
-from rankcast.schemas import ENTRY
+from rankcast.schemas import CELL, ENTRY
 from rankcast.sources.tables import spread
 from rankcast.sources.workspace import materialize
 from rankcast.streaming.job import IncrementalJob
@@ -44,11 +44,11 @@ class LiveExtraction(IncrementalJob):
 
     def result(self) -> DataFrame:
         cells = each_cell(raw_results(self._entries, self.store.read(self.PAGES)))
-        return cells.select("kind", *ENTRY, "page_id", "row_no", "col_no", "header_path", "cell_text")
+        return cells.select("kind", *ENTRY, "page_id", *CELL)
 
 
 class FetchHealth(IncrementalJob):
-    """Daily counts of fetches that failed, had no tables, or were usable; each fetch counts once."""
+    """Daily counts of fetches that failed, had no tables, or were usable; each counts once."""
 
     COUNTS = {
         "n_fetches": "true",

@@ -47,7 +47,7 @@ class IncrementalJob(ABC):
         if self.store.n_batches and not Location(self.spark, self._checkpoint).exists():
             raise RankcastError(f"Stored batches would be confused: {self._checkpoint} is missing")
         writer = stream.writeStream.option("checkpointLocation", self._checkpoint)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
         return writer.foreachBatch(self.merge).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

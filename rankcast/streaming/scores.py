@@ -84,6 +84,7 @@ def _merged(parts: DataFrame) -> DataFrame:
     """Add up the at most four parts of each total, moving deviations to the common mean."""
     total = Window.partitionBy(*_BY)
     mean = F.expr("sum(n_rows * mean_finish)").over(total) / F.sum("n_rows").over(total)
+    deviation = F.expr("squared_deviation + n_rows * pow(mean_finish - mean, 2)")
     sums = (*_COUNTS, "absolute_error", "squared_error")
     return (
         parts.withColumn("mean", mean)
@@ -91,7 +92,7 @@ def _merged(parts: DataFrame) -> DataFrame:
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in sums),
             F.expr("max(mean) AS mean_finish"),
-            F.expr("sum(squared_deviation + n_rows * pow(mean_finish - mean, 2)) squared_deviation"),
+            F.sum(deviation).alias("squared_deviation"),
             F.expr("min(best_finish) AS best_finish"),
             F.expr("max(worst_finish) AS worst_finish"),
         )

@@ -11,7 +11,6 @@ logarithmic number of times.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from rankcast.operators.joins import join_null_safe
 from rankcast.operators.ordered import last_rows
 from rankcast.session import concurrently
-from rankcast.sources.files import Location
+from rankcast.sources.ledger import Ledger
 from rankcast.sources.tables import local_rows
 
 FAN_IN = 8
@@ -43,15 +42,15 @@ class Table:
 
 
 class Store:
-    """The tables in ``folder`` as of the last complete batch. One job writes to it at a time."""
+    """The tables in ``folder`` as of the last complete batch."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._batches = Location(spark, f"{folder}/_batches").names()
+        self._batches = Ledger(spark, folder)
 
     @property
     def n_batches(self) -> int:
-        return len(self._batches)
+        return len(self._batches.names)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of ``table``."""
@@ -62,35 +61,37 @@ class Store:
 
         Those columns include ``looked_up_by``, and are the same in all versions of a row.
         """
-        if not self._batches:
+        if not self.n_batches:
             return self.read(table)
         (buckets,) = wanted.agg(F.collect_set(table.bucket())).first()
         nearby = self._versions(table).where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
-        return self._current(table, join_null_safe(nearby, wanted.distinct(), wanted.columns, "semi"))
+        found = join_null_safe(nearby, wanted.distinct(), wanted.columns, "semi")
+        return self._current(table, found)
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         """Store the next batch, given the new and revised rows of every table."""
         number = self.n_batches
-        name = f"{number:012d}-{uuid4().hex}"
         folded = self._folders(since=number + 1 - _span(number + 1))
 
-        def write(table: Table) -> None:
+        def write(table: Table, name: str) -> None:
             earlier = self._versions(table, folded)
             rows = changes[table].withColumns({"_batch": F.lit(number), "_bucket": table.bucket()})
             rows = earlier.union(rows.select(*earlier.columns))
             if folded:
                 rows = _newest(table, rows).hint("rebalance", "_bucket")
-            rows.sortWithinPartitions("_bucket").write.parquet(f"{self._folder}/{table.name}/{name}")
+            rows.sortWithinPartitions("_bucket").write.parquet(self._path(table, name))
 
-        concurrently(self._spark, write, changes)
-        Location(self._spark, f"{self._folder}/_batches/{name}").touch()
-        self._batches.append(name)
+        with self._batches.attempt(number) as name:
+            concurrently(self._spark, lambda table: write(table, name), changes)
+
+    def _path(self, table: Table, name: str) -> str:
+        return f"{self._folder}/{table.name}/{name}"
 
     def _folders(self, since: int = 0) -> list[str]:
         """The fewest folders that hold the batches from number ``since`` on."""
         folders, end = [], self.n_batches
         while end > since:
-            folders.append(self._batches[end - 1])
+            folders.append(self._batches.names[end - 1])
             end -= _span(end)
         return folders
 
@@ -99,7 +100,7 @@ class Store:
         folders = self._folders() if folders is None else folders
         if not folders:
             return local_rows(self._spark, [], schema)
-        paths = (f"{self._folder}/{table.name}/{folder}" for folder in folders)
+        paths = (self._path(table, folder) for folder in folders)
         return self._spark.read.schema(schema).parquet(*paths)
 
     def _current(self, table: Table, versions: DataFrame) -> DataFrame:

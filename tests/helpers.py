@@ -38,7 +38,7 @@ def records(folder: str, name: str) -> list[dict]:
 
 
 def csv_lines(folder: Path) -> tuple[list[str], list[list[str]]]:
-    """The header that all files of a CSV output share, and their other lines; read without Spark."""
+    """The header that all files of a CSV output share, and their other lines."""
     headers, lines = set(), []
     for part in folder.glob("part-*.csv"):
         with part.open(encoding="utf-8", newline="") as text:

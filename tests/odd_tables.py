@@ -26,12 +26,13 @@ ARROW_TYPES = {
 SEASONS = [2021, 2022, 2023, 2024, 2025, None]
 # The last two names sort differently by code point and by UTF-16 unit.
 EVENTS = ["Alfa", "Zeta", "Água", None, "Ａrena", "\U0001d400rena"]
+POSTPONED = date(2030, 1, 1)
 GUEST = "Convidado"
 ENTRANTS = ["Ana Lima", "Bo", "Caio d'Sá", "Édi", "Zoe", "ana lima", "Ana  Límas", "Bob", "", None]
 TEAMS = ["Azul", "azul", "Azul[a]", "Azul<a]", "Ébano", "", None]
 NUMBERS = ["Ret", "17†", "3.0", " +3 ", "3d", "1_0", "NaN", "１", "1e1", ".5", "1e999", "", None]
 LAP_TIMES = ["53.900", "1.23.456", "1:23.4", "1:23", "1:23,456", " 1 : -2 . 3 ", "83", "", None]
-AWKWARD = [' a, "b" ', "line\nbreak", "c\r\nd", "back\\", "N/A", "#1", "﻿x", "\r", '"', " "]
+AWKWARD = [' a, "b" ', "line\nbreak", "c\r\nd", "back\\", "N/A", "#1", "\ufeffx", "\r", '"', " "]
 HEADERS = {
     "race": [
         ["Pos.", "Nº", "Piloto", "Equipe", "Voltas", "Tempo/retirada", "Tempo/Retirada", "Pontos"],
@@ -72,7 +73,7 @@ def write_table(folder: Path, name: str, rows: list[tuple], file_name: str | Non
     """Write ``rows`` as a Parquet file with the declared schema of the table ``name``."""
     columns = [column.split() for column in TABLES[name].split(", ")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, folder / f"{file_name or name}.parquet")
 
@@ -138,7 +139,8 @@ def _cells(rng, headers):
 
 
 def _season_text(rng):
-    return _mostly(rng, "2023", ["2023.0", " 2023", "2024", "2023.5", "3e9", "2023–24", "N/A", None])
+    others = ["2023.0", " 2023", "2024", "2023.5", "3e9", "2023–24", "N/A", None]
+    return _mostly(rng, "2023", others)
 
 
 def _raw_rows(rng, kind):
@@ -155,7 +157,7 @@ def _exports(rng):
     files = [
         ("race", None),
         ("race", ""),
-        ("quali", "﻿Only,Header\r\n\r\n"),
+        ("quali", "\ufeffOnly,Header\r\n\r\n"),
         ("race", 'Pos,Piloto,,Ano,GP\n1,a"b,c\rd\n\n""\n,,,,\n2,"x"y,3,4,5,6\n3,"Cut, off\n4,Bo'),
     ]
     for kind in KINDS * 6:
@@ -166,7 +168,7 @@ def _exports(rng):
         for _ in range(12):
             cells = [*_cells(rng, fields), _season_text(rng), rng.choice(EVENTS)]
             writer.writerow(_mostly(rng, cells, [cells, cells[:4], [*cells, "extra"], []]))
-        files.append((kind, rng.choice(["", "﻿"]) + text.getvalue()))
+        files.append((kind, rng.choice(["", "\ufeff"]) + text.getvalue()))
     return _with_ids(rng, files + files[-2:])
 
 
@@ -207,14 +209,15 @@ def _pages(rng):
     rows += [fetch("Tricky", end + 1, 503, ""), fetch("tricky", end + 2, 200, _result_page(rng))]
     for event in ("Taça_Alfa", "Zeta%s"):
         for season in (2021, 2022, 2023, *[2024] * 9):
-            rows.append(fetch(event, season, _mostly(rng, 200, [200, 304, None]), _result_page(rng)))
+            status = _mostly(rng, 200, [200, 304, None])
+            rows.append(fetch(event, season, status, _result_page(rng)))
     stored = _with_ids(rng, rows)
     return stored + rng.sample(stored, 8)
 
 
 def _schedule(rng):
     return [
-        (event, season, _mostly(rng, date(season, rng.randrange(3, 6), 1), [None, date(2030, 1, 1)]))
+        (event, season, _mostly(rng, date(season, rng.randrange(3, 6), 1), [None, POSTPONED]))
         for season in filter(None, SEASONS)
         for event in filter(None, EVENTS)
         for _ in range(rng.choice([0, 1, 1, 2]))

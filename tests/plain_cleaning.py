@@ -15,7 +15,8 @@ def present(text):
 
 def aliases_of(folder):
     """The field of each (kind, spelling)."""
-    return {(row["kind"], row["spelling"]): row["field"] for row in records(folder, "header_aliases")}
+    aliases = records(folder, "header_aliases")
+    return {(row["kind"], row["spelling"]): row["field"] for row in aliases}
 
 
 def level_name(levels):
@@ -40,7 +41,7 @@ def first_values(pairs):
 
 
 def cleaned(rows, kind):
-    """(key, season, event, *fields) of the rows kept, given {key: {field: text}} in source order."""
+    """(key, season, event, *fields) of the rows kept, given {key: {field: text}} in order."""
     kept = [
         (key, row)
         for key, row in rows.items()

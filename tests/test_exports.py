@@ -19,7 +19,7 @@ END = "end of file"
 def files(folder):
     """Each file's id, kind, header, accepted records by number, and rejected numbers."""
     for row in sorted(records(folder, "raw_exports"), key=lambda row: row["file_id"]):
-        text = (row["csv_text"] or "").removeprefix("﻿")
+        text = (row["csv_text"] or "").removeprefix("\ufeff")
         # The reader would end a record at a lone carriage return, so those are hidden from it.
         text = text.replace("\r", "\0").replace("\0\n", "\r\n")
         lines = csv.reader(io.StringIO(f"{text}\n{END}", newline=""))
@@ -74,6 +74,7 @@ def test_stacked_files_keep_exact_headers_and_rejects_are_reported(spark, odd, t
     _, reported = csv_lines(tmp_path / "rejected_records")
     rejected = [(file_id, row_no) for file_id, *_, numbers in files(odd) for row_no in numbers]
     assert_same([(int(line[0]), int(line[1])) for line in reported], rejected)
+    assert_same(exports.rejected_csv_records(spark, odd).select("file_id", "row_no"), rejected)
 
 
 def test_too_many_headers_are_written_as_lists(spark, odd, tmp_path, monkeypatch):

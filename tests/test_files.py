@@ -43,7 +43,8 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "table"), [(cleaning.clean_race, "raw_race"), (features.build_features, "quali_results")]
+    ("query", "table"),
+    [(cleaning.clean_race, "raw_race"), (features.build_features, "quali_results")],
 )
 def test_missing_input_is_named(spark, tmp_path, query, table):
     with pytest.raises(MissingInputError, match=f"{table} not found"):

@@ -23,7 +23,7 @@ def check(spark):
 def test_numbers(check):
     sevens = dict.fromkeys(["7", "07", "+7", "7.0", "7.", "7e0", " 7\t\n", "70E-1"], 7)
     junk = ["Ret", "17†", "25F", "3d", "1_0", "NaN", "Infinity", "12,5", "７", "1e999", "0x1p3"]
-    check(to_number, sevens | {"12.5": 12.5, "-.5": -0.5}, [*junk, "7 ", ".", "1e", "", None])
+    check(to_number, sevens | {"12.5": 12.5, "-.5": -0.5}, [*junk, "7\u00a0", ".", "1e", "", None])
 
 
 def test_seasons(check):
@@ -34,7 +34,8 @@ def test_seasons(check):
 def test_lap_times(check):
     times = dict.fromkeys(["1:23.456", "1.23.456", "1:23:456", " 1 : 23 . +456 "], 83.456)
     times |= {"53.377": 53.377, "1:23.4": 83.004, "1:23": 1.023, f"{10**20}.0": 1e20}
-    check(lap_seconds, times, ["83", "1:02:03.456", "1:23,456", "1:23.456*", "1:.4", "no", "", None])
+    junk = ["83", "1:02:03.456", "1:23,456", "1:23.456*", "1:.4", "no time", "", None]
+    check(lap_seconds, times | {"-1:30.-500": -30.5}, [*junk, "9" * 400 + ".0"])
 
 
 def test_rounding_goes_to_even(check):

@@ -13,6 +13,7 @@ from rankcast.plans.form_history import FormHistory
 from rankcast.plans.progress import Progress
 from rankcast.queries import inputs
 from rankcast.queries.form_sql import FORM_HISTORY
+from rankcast.sources.files import Location
 from rankcast.sources.tables import read_table, table_path
 from rankcast.sources.workspace import materialize
 from tests.helpers import assert_matches_sql, csv_lines
@@ -63,7 +64,8 @@ def test_wide_files_are_cleaned_from_the_command_line(spark, tmp_path):
 def test_queries_and_streams_run_from_the_command_line(spark, odd, tmp_path):
     assert run("query", "season_split", data=odd, output=tmp_path) == 0
     assert len(csv_lines(tmp_path / "season_split")[1]) == 4
-    assert run("follow", "form", input=table_path(odd, "race_results"), output=tmp_path / "form") == 0
+    results = table_path(odd, "race_results")
+    assert run("follow", "form", input=results, output=tmp_path / "form") == 0
     assert parts(tmp_path, "form/entrants/*")
 
 
@@ -122,14 +124,14 @@ def test_form_history_redoes_only_the_unfinished_season(spark, odd, tmp_path, mo
     history = FormHistory(spark, str(tmp_path))
     history.create(panel, before=2024)
     history.add_season(panel.where("season = 2024"), 2024)
-    finished = parts(tmp_path, "season=*")
+    finished = parts(tmp_path, "season=*/*")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FormHistory, "_mark", stop)
+        patch.setattr(Location, "touch", stop)
         history.add_season(panel.where("entrant = 'Bo'"), 2025)
     assert history.read().where("season = 2025").isEmpty()
 
     history.create(panel, before=2024)
     history.add_season(panel, 2024)
     history.catch_up(panel)
-    assert parts(tmp_path, "season=*") - parts(tmp_path, "season=2025") == finished
+    assert finished and finished == parts(tmp_path, "season=*/*") - parts(tmp_path, "season=2025/*")
     assert_matches_sql(history.read().drop("finish_pos", "points", "quali_pos"), FORM_HISTORY, odd)

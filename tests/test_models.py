@@ -132,7 +132,8 @@ def test_importances(features, model):
 
 def test_saved_model_forecasts_upcoming_races(spark, odd, tmp_path):
     table = inputs.features(spark, odd)
-    fitted = Forecaster.fit(table, table.labelled.withColumn("finish_pos", F.col("start_pos")), QUICK)
+    learnable = table.labelled.withColumn("finish_pos", F.col("start_pos"))
+    fitted = Forecaster.fit(table, learnable, QUICK)
     for _ in range(2):
         fitted.save(str(tmp_path / "model"))
     loaded = Forecaster.load(spark, str(tmp_path / "model"))
@@ -147,13 +148,14 @@ def test_saved_model_forecasts_upcoming_races(spark, odd, tmp_path):
         FROM quali_results JOIN ({QUALI_FEATURES}) USING (src_order)
         ANTI JOIN race_results USING (season, event)
         LEFT JOIN (
-            SELECT entrant, avg(finish_pos) AS finish, avg(points) AS points, avg(quali_pos) AS quali
+            SELECT entrant, avg(finish_pos) finish, avg(points) points, avg(quali_pos) quali
             FROM (FROM ({NUMERIC_PANEL}) WHERE event_seq IS NOT NULL QUALIFY row_number() OVER (
                 PARTITION BY entrant ORDER BY (event_seq, quali_order, race_order) DESC) <= 3)
             GROUP BY entrant
         ) USING (entrant)
         WHERE season IS NOT NULL AND event IS NOT NULL AND start_pos IS NOT NULL"""
-    assert_same([row[:8] for row in rows], database(odd).execute(upcoming, table.medians).fetchall())
+    expected = database(odd).execute(upcoming, table.medians).fetchall()
+    assert_same([row[:8] for row in rows], expected)
     assert correlation([row.start_pos for row in rows], [row.predicted for row in rows]) > 0.9
     ranks = defaultdict(list)
     for row in sorted(rows, key=lambda r: (r.predicted, r.entrant is None, r.entrant, r.src_order)):
@@ -169,9 +171,8 @@ def test_search_is_repeatable_and_picks_the_best_mean(features):
     assert_same([(r.candidate, r.fold, r.n_train, r.n_valid) for r in rows], expected)
     assert result.best.n_trees == 30 and result.mean_r2 == max(row.mean_r2 for row in rows) > 0.4
     assert result.mean_r2 == pytest.approx(fmean(row.r2 for row in rows if row.is_best))
-    assert sorted(QUICK_SEARCH.run(features, features.labelled.repartition(3)).scores.collect()) == (
-        sorted(rows)
-    )
+    again = QUICK_SEARCH.run(features, features.labelled.repartition(3))
+    assert sorted(again.scores.collect()) == sorted(rows)
 
 
 def test_sharded_learner_is_as_accurate_as_mllib(features):
@@ -204,7 +205,8 @@ def test_backtest_and_its_reports(features, tmp_path):
     train, test = hold_out(features.labelled)
     assert_same([row[:2] for row in rows], test.select(*PAIR_KEY))
     assert all(row.predicted_round == round(row.predicted) for row in rows)
-    assert rows[0].rmse == pytest.approx(rmse(rows)) and rmse(rows) < rmse_of_training_mean(features)
+    assert rows[0].rmse == pytest.approx(rmse(rows))
+    assert rmse(rows) < rmse_of_training_mean(features)
 
     names, (figures,) = csv_lines(tmp_path / "metrics")
     events = sorted({row.event for row in rows})

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from rankcast.functions.names import fold, wildcard_patterns
 from rankcast.operators.components import connected_components
-from rankcast.queries.panel import entrant_name_groups
+from rankcast.queries.panel import entrant_name_groups, recovered_pairs
+from rankcast.queries.panel_sql import UNMATCHED_RESULTS
 from rankcast.sources.tables import local_rows
-from tests.helpers import assert_same, records
+from tests.helpers import assert_same, database, records
 
 
 def folded(name):
@@ -55,7 +56,7 @@ def expected_groups(folder):
 
 
 def test_folding():
-    assert fold("Ｊosé  d'Ávila-2†") == fold("José DAVILA 2") == "josedavila2"
+    assert fold("Ｊosé  d'Ávila-2†") == fold("Jose\u0301 DAVILA 2") == "josedavila2"
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -69,6 +70,17 @@ def test_groups(spark, folder):
     assert_same(entrant_name_groups(spark, folder), expected_groups(folder))
 
 
+def test_recovered_pairs(spark, odd):
+    usual = {name: canonical for name, canonical, *_ in expected_groups(odd)}
+    sides = defaultdict(lambda: {"quali": [], "race": []})
+    for kind, order, season, event, name, _ in database(odd).sql(UNMATCHED_RESULTS).fetchall():
+        if name in usual and None not in (season, event):
+            sides[season, event, usual[name]][kind].append(order)
+    expected = [(*pair, *key) for key, rows in sides.items() for pair in product(*rows.values())]
+    assert expected
+    assert_same([row[:5] for row in recovered_pairs(spark, odd).collect()], expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(2).sample(range(100), 100)
     edges = [*pairwise(chain), *((300, spoke) for spoke in range(200, 260))]

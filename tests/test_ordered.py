@@ -105,7 +105,9 @@ def test_numbering_no_rows(spark):
     assert (numbered.size, numbered.rows.collect()) == (0, [])
 
 
-def test_exact_medians(spark, tiny_slices):
+@pytest.mark.parametrize("max_listed", [1000, 10])
+def test_exact_medians(spark, tiny_slices, monkeypatch, max_listed):
+    monkeypatch.setattr("rankcast.operators.medians.MAX_LISTED_VALUES", max_listed)
     rng = random.Random(5)
     columns = {
         "even": [1.0, 2.0, 3.0, 10.0],

@@ -44,12 +44,19 @@ def all_tables(folder):
 
 
 def test_catalog(spark, folder):
-    expected = [(f["page_id"], t.table_no, f["url"], t.heading, t.headers) for f, t in all_tables(folder)]
+    expected = [
+        (fetch["page_id"], table.table_no, fetch["url"], table.heading, table.headers)
+        for fetch, table in all_tables(folder)
+    ]
     assert_same(pages.html_table_catalog(spark, folder), expected)
 
 
 def test_cells(spark, folder):
-    expected = [(f["page_id"], t.table_no, *cell) for f, t in all_tables(folder) for cell in t.cells]
+    expected = [
+        (fetch["page_id"], table.table_no, *cell)
+        for fetch, table in all_tables(folder)
+        for cell in table.cells
+    ]
     assert_same(pages.html_table_cells(spark, folder), expected)
 
 
@@ -73,7 +80,7 @@ def test_outcomes(spark, odd):
             n_tables = len(tables_of(page["html"]))
             outcome = ("ok" if n_tables else "no_tables", 200, len(tried), n_tables)
         else:
-            outcome = ("failed", tried[-1], len(tried), None) if tried else ("missing", None, 0, None)
+            outcome = ("failed" if tried else "missing", (tried or [None])[-1], len(tried), None)
         expected.append((*entry, url, *outcome))
     assert_same(pages.page_outcomes(spark, odd), expected)
 
@@ -132,7 +139,8 @@ def test_clean_tables_from_pages(spark, folder):
         rows = {}
         for ((*listing, season, event), row_no), found in cells.items():
             ranked = sorted(found, key=lambda cell: ranks[cell[0]])
-            pairs = [(aliases.get((kind, plain_cleaning.level_name(p))), text) for p, text in ranked]
+            names = [(plain_cleaning.level_name(path), text) for path, text in ranked]
+            pairs = [(aliases.get((kind, name)), text) for name, text in names]
             known = {"season": str(season), "event": event}
             rows[*listing, row_no] = plain_cleaning.first_values(pairs) | known
         expected += [(kind, *key, *rest) for key, *rest in plain_cleaning.cleaned(rows, kind)]
@@ -151,7 +159,8 @@ def test_streamed_extraction(spark, odd):
 def test_streamed_fetch_health(spark, odd):
     days = defaultdict(Counter)
     for fetch in fetches(odd):
-        outcome = "failed" if fetch["status"] != 200 else "ok" if tables_of(fetch["html"]) else "none"
+        content = "ok" if tables_of(fetch["html"]) else "none"
+        outcome = content if fetch["status"] == 200 else "failed"
         days[fetch["fetched_at"].date()][outcome] += 1
     expected = [(day, n.total(), n["failed"], n["none"], n["ok"]) for day, n in days.items()]
     assert_same(streams.stream_fetch_health(spark, odd), expected)
@@ -160,4 +169,4 @@ def test_streamed_fetch_health(spark, odd):
 def test_invalid_utf8_does_not_fail_the_job(spark):
     # A made-up page with a byte that no UTF-8 text contains.
     page = spark.sql("SELECT concat('<table class=wikitable><td>a', string(X'FF')) AS html")
-    assert parse_pages(page).first().tables[0].rows == [["a�"]]
+    assert parse_pages(page).first().tables[0].rows == [["a\ufffd"]]

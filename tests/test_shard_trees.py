@@ -59,6 +59,7 @@ def test_sampled_trees_learn_a_smooth_signal():
 
 
 def test_a_single_training_row_is_forecast_for_all():
-    shard = Shard(np.eye(2), np.array([0, 1]), np.array([7.0, 1.0]), [(np.array([0]), np.array([1]))])
+    fold = (np.array([0]), np.array([1]))
+    shard = Shard(np.eye(2), np.array([0, 1]), np.array([7.0, 1.0]), [fold])
     setting = Setting(row_fraction=0.5, feature_fraction=0.5)
     assert list(shard.forecast(np.random.default_rng(0), **setting._asdict())) == [7.0]
