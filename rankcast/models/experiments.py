@@ -1,25 +1,25 @@
 """Questions about one setting of the model, each answered on seasons that it was not fitted on."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.errors import RankcastError
 from rankcast.models.baselines import LabelSummary
 from rankcast.models.forecaster import Forecaster
-from rankcast.models.settings import DEFAULT_SETTING, Setting
+from rankcast.models.learners import DEFAULT_LEARNER, Learner
+from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, QUALI_FEATURES, Features
 from rankcast.operators.forecast_errors import with_rounded
-from rankcast.operators.joins import stack
-from rankcast.operators.splits import hold_out
+from rankcast.operators.splits import Folds, hold_out, season_folds
 from rankcast.racing import HOLDOUT_SEASON
 from rankcast.schemas import PAIR_KEY, RESULT_KEY
 from rankcast.session import concurrently
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import materialize
 
-MAX_SEASONS = 1_000
-
-_RESULT = (*PAIR_KEY, *RESULT_KEY, LABEL)
+# What a forecast is reported with.
+RESULT = (*PAIR_KEY, *RESULT_KEY, LABEL)
 
 
 def holdout_forecasts(
@@ -28,30 +28,36 @@ def holdout_forecasts(
     """Fit on the seasons before ``season`` and forecast it."""
     train, test = hold_out(features.labelled, season)
     scored = Forecaster.fit(features, train, setting).predict(test)
-    return with_rounded(scored.select(*_RESULT, "predicted"))
+    return with_rounded(scored.select(*RESULT, "predicted"))
 
 
-def walk_forward(features: Features, setting: Setting = DEFAULT_SETTING) -> DataFrame:
+def walk_forward(
+    features: Features, setting: Setting = DEFAULT_SETTING, learner: Learner = DEFAULT_LEARNER
+) -> DataFrame:
     """Forecast every season but the first, each by a model of the seasons before it.
 
     ``n_train`` and ``train_mean`` describe the rows that a forecast's model learned from.
     """
-    labelled = features.fitted().labelled.where("season IS NOT NULL")
-    totals = labelled.groupBy("season").agg(F.count("*"), F.sum(LABEL))
-    seasons = sorted(totals.take(MAX_SEASONS + 1))
-    if len(seasons) > MAX_SEASONS:
-        raise RankcastError(f"Cannot fit a model for each of more than {MAX_SEASONS} seasons")
+    folds = season_folds(features.labelled)
+    totals = sorted(folds.rows.groupBy("valid_fold").sum(LABEL).collect())
+    pasts = [
+        (fold, folds.n_train(fold), total / folds.n_train(fold))
+        for fold, total in enumerate(accumulate(total for _, total in totals))
+    ]
+    past = local_rows(folds.rows.sparkSession, pasts, "fold int, n_train bigint, train_mean double")
+    scored = fold_forecasts(features, folds, setting, learner).join(past, "fold")
+    return scored.select(*RESULT, "n_train", "train_mean", "predicted")
 
-    def forecast(index: int) -> DataFrame:
-        n_train = sum(size for _, size, _ in seasons[:index])
-        train_mean = sum(total for _, _, total in seasons[:index]) / n_train
-        scored = holdout_forecasts(features, seasons[index].season, setting)
-        return scored.selectExpr(
-            *_RESULT, f"{n_train}L AS n_train", f"{train_mean}D AS train_mean", "predicted"
-        )
 
-    nothing = labelled.limit(0).selectExpr(*_RESULT, "0L n_train", "0D train_mean", "0D predicted")
-    return stack([nothing, *concurrently(labelled.sparkSession, forecast, range(1, len(seasons)))])
+def fold_forecasts(
+    features: Features, folds: Folds, setting: Setting, learner: Learner, seed: int = SEED
+) -> DataFrame:
+    """Each validation row with its ``fold`` and a forecast resting on all that fold trains on."""
+    results = folds.rows.where("valid_fold >= 0").selectExpr(*RESULT, "valid_fold AS fold")
+    if not any(folds.stretches[1:]):
+        return results.withColumn("predicted", F.lit(None).cast("double"))
+    scored = learner.using_all_of(folds).forecast(features, folds, [setting], seed)
+    return results.join(scored.select(*PAIR_KEY, "predicted"), list(PAIR_KEY))
 
 
 def form_ablation(
@@ -65,7 +71,7 @@ def form_ablation(
         (NUMERIC_FEATURES, QUALI_FEATURES),
     )
     both = blind.predict(informed.predict(test, "predicted_with"), "predicted_without")
-    scored = materialize(both.select(*_RESULT, "predicted_with", "predicted_without"))
+    scored = materialize(both.select(*RESULT, "predicted_with", "predicted_without"))
     errors = {
         f"rmse_{side}": scored.selectExpr(f"sqrt(avg(pow({LABEL} - predicted_{side}, 2)))").scalar()
         for side in ("with", "without")

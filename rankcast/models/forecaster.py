@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.errors import MissingInputError, NotEnoughDataError
+from rankcast.errors import MissingInputError, NotEnoughDataError, RankcastError
 from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, FeatureLayout, Features
 from rankcast.operators.medians import impute
@@ -19,6 +19,8 @@ from rankcast.sources.ledger import Ledger
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import enable_checkpoints
 
+# MLlib keeps a value per row and indicator, set or not.
+MAX_INDICATORS = 10_000
 MAX_PARTITION_ROWS = 2_000_000
 TREES_PER_CHECKPOINT = 10
 
@@ -46,6 +48,8 @@ class Forecaster:
         n_rows = train.count()
         if not n_rows:
             raise NotEnoughDataError("Cannot fit a model: there are no training rows")
+        if features.layout.n_teams > MAX_INDICATORS:
+            raise RankcastError(f"Cannot fit a model: there are over {MAX_INDICATORS} team names")
         enable_checkpoints(train.sparkSession)
         layout = replace(features.layout, numeric=tuple(numeric))
         examples = (
@@ -109,7 +113,7 @@ def _n_partitions(n_rows: int) -> int:
     A fit is hundreds of short jobs. Their overhead grows with the number of partitions and their
     work with the size of one, so both grow alike until a partition is full.
     """
-    return max(2, math.ceil(math.sqrt(n_rows) / 50), math.ceil(n_rows / MAX_PARTITION_ROWS))
+    return max(2, math.ceil(math.sqrt(n_rows) / 100), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 def _estimator(setting: Setting, seed: int, n_rows: int) -> GBTRegressor:

@@ -5,7 +5,7 @@ default search. ``ShardedLearner`` needs one shuffle for all of it, and is the d
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import Protocol
@@ -19,51 +19,62 @@ from rankcast.functions.shipping import ship_with_tasks
 from rankcast.models import shard_trees
 from rankcast.models.forecaster import Forecaster
 from rankcast.models.settings import Setting
-from rankcast.operators.features import LABEL, Features
+from rankcast.operators.features import LABEL, FeatureLayout, Features
 from rankcast.operators.joins import stack
 from rankcast.operators.splits import Folds
 from rankcast.schemas import PAIR_KEY
 from rankcast.session import concurrently
 from rankcast.sources.workspace import materialize
 
-MIN_SHARDS = 2
+# The settings that one task fits, by candidate number.
+Workload = dict[int, Setting]
+
+TASKS_PER_CORE = 2
 MAX_PARTITIONS = 100_000
 
 ship_with_tasks(shard_trees)
 
 
 class Learner(Protocol):
+    """Something that fits boosted trees."""
+
     def forecast(
         self, features: Features, folds: Folds, settings: Sequence[Setting], seed: int
     ) -> DataFrame:
         """Per ``candidate`` (from 1) and validation row: ``fold``, keys, label, ``predicted``."""
 
+    def using_all_of(self, folds: Folds) -> "Learner":
+        """This learner if each of its forecasts rests on all training rows, else one that does."""
+
 
 class WholeTableLearner:
-    """One MLlib model for each setting and fold. Suits a few settings with few trees."""
+    """One MLlib model for each setting and fold. Suits a few settings."""
 
     def forecast(
         self, features: Features, folds: Folds, settings: Sequence[Setting], seed: int
     ) -> DataFrame:
-        def fit_and_score(trial: tuple[tuple[int, Setting], int]) -> DataFrame:
-            (candidate, setting), fold = trial
-            model = Forecaster.fit(features, folds.train(fold), setting, seed)
+        def fit_and_score(trial: tuple[int, int]) -> DataFrame:
+            candidate, fold = trial
+            model = Forecaster.fit(features, folds.train(fold), settings[candidate - 1], seed)
             trial_key = (f"{candidate} AS candidate", f"{fold} AS fold")
             scored = model.predict(folds.valid(fold))
             return materialize(scored.selectExpr(*trial_key, *PAIR_KEY, LABEL, "predicted"))
 
-        trials = product(enumerate(settings, 1), range(folds.n_folds))
-        return stack(concurrently(folds.rows.sparkSession, fit_and_score, trials))
+        trials = product(range(1, len(settings) + 1), range(folds.n_folds))
+        return stack(concurrently(features.fitted().panel.sparkSession, fit_and_score, trials))
+
+    def using_all_of(self, folds: Folds) -> Learner:
+        return self
 
 
 @dataclass(frozen=True)
 class ShardedLearner:
     """Divide and average: boosted trees on each shard of the rows, several shards to a forecast.
 
-    Every training row goes to one shard of about ``shard_rows`` rows at most, chosen by its key, so
+    Each training row goes to one shard of about ``shard_rows`` rows at most, chosen by its key, so
     no entrant or race can make a shard hot. Each row to forecast goes to ``voters`` shards and gets
     the mean of their forecasts. Work thus grows in step with the data, while a task's memory does
-    not grow at all.
+    not grow at all. Data that fits into one shard gets plain boosted trees.
     """
 
     shard_rows: int = 50_000
@@ -72,54 +83,65 @@ class ShardedLearner:
     def forecast(
         self, features: Features, folds: Folds, settings: Sequence[Setting], seed: int
     ) -> DataFrame:
-        n_shards = max(MIN_SHARDS, math.ceil(folds.n_train(folds.n_folds) / self.shard_rows))
-        # With few shards, the settings are dealt out to several tasks per shard to fill the cores.
+        n_shards = self._n_shards(folds)
+        # With few shards, each gets several tasks with a part of the settings, to fill the cores.
         cores = folds.rows.sparkSession.sparkContext.defaultParallelism
-        hands = _deal(settings, min(len(settings), math.ceil(2 * cores / n_shards)))
-        tasks = self._task_rows(features, folds, n_shards, len(hands))
-        forecasts = tasks.selectExpr(*PAIR_KEY, LABEL, "0 fold", "0 candidate", "0D predicted")
+        workloads = _share_out(settings, math.ceil(TASKS_PER_CORE * cores / n_shards))
+        tasks = self._shard(features.layout, folds, n_shards).selectExpr(
+            "*", f"explode(sequence(0, {len(workloads) - 1})) AS workload"
+        )
+        votes = tasks.selectExpr(*PAIR_KEY, LABEL, "0 AS fold", "0 AS candidate", "0D AS predicted")
         return (
-            tasks.repartitionById(min(n_shards * len(hands), MAX_PARTITIONS), "task")
+            tasks.withColumn("task", F.expr(f"int(workload * {n_shards} + shard)"))
+            .repartitionById(min(n_shards * len(workloads), MAX_PARTITIONS), "task")
             .groupBy("task")
-            .applyInArrow(_task(hands, folds.n_folds, seed), forecasts.schema.toNullable())
+            .applyInArrow(_voting(workloads, folds.n_folds, seed), votes.schema.toNullable())
             .groupBy("candidate", "fold", *PAIR_KEY, LABEL)
             .agg(F.expr("avg(predicted) AS predicted"))
         )
 
-    def _task_rows(
-        self, features: Features, folds: Folds, n_shards: int, n_hands: int
-    ) -> DataFrame:
-        """A copy of each row for every task that trains on it (copy 0) or forecasts it."""
-        numbers = features.layout.numbers().alias("numbers")
-        home = f"pmod(xxhash64({', '.join(PAIR_KEY)}), {n_shards})"
-        n_voters = min(self.voters, n_shards)
-        copies = f"int(valid_fold = {folds.n_folds - 1}), if(valid_fold < 0, 0, {n_voters})"
+    def using_all_of(self, folds: Folds) -> Learner:
+        return self if self._n_shards(folds) <= self.voters else WholeTableLearner()
+
+    def _n_shards(self, folds: Folds) -> int:
+        return math.ceil(folds.size / self.shard_rows)
+
+    def _shard(self, layout: FeatureLayout, folds: Folds, n_shards: int) -> DataFrame:
+        """Copy 0 of a row goes to the ``shard`` that trains on it, the others to its voters."""
+        first_copy = f"if(valid_fold < {folds.n_folds - 1}, 0, 1)"
+        last_copy = f"if(valid_fold < 0, 0, {min(self.voters, n_shards)})"
+        home = F.pmod(F.xxhash64(*PAIR_KEY), n_shards)
         return (
-            features.layout.with_team_index(folds.rows)
-            .select(*PAIR_KEY, LABEL, "valid_fold", "team_index", numbers)
-            .selectExpr("*", f"explode(sequence({copies})) AS copy")
-            .selectExpr("*", f"explode(sequence(0, {n_hands - 1})) AS hand")
-            .selectExpr("*", f"pmod({home} + copy, {n_shards}) AS shard")
-            .selectExpr("*", f"int(hand * {n_shards} + shard) AS task")
+            layout.with_team_index(folds.rows)
+            .select(*PAIR_KEY, LABEL, "valid_fold", "team_index", layout.numbers().alias("numbers"))
+            .selectExpr("*", f"explode(sequence({first_copy}, {last_copy})) AS copy")
+            .withColumn("shard", F.pmod(home + F.col("copy"), n_shards))
         )
 
 
-def _deal(settings: Sequence[Setting], n_hands: int) -> list[dict[int, dict]]:
-    """Share numbered settings out so that each hand has about the same work."""
+DEFAULT_LEARNER = ShardedLearner()
+
 
-    def work(setting: Setting) -> float:
-        return setting.n_trees * 1.4**setting.max_depth
+def _share_out(settings: Sequence[Setting], n_workloads: int) -> list[Workload]:
+    """Number the settings, and give each in turn, the costliest first, to the lightest workload."""
 
-    hands: list[dict[int, Setting]] = [{} for _ in range(n_hands)]
-    for candidate, setting in sorted(enumerate(settings, 1), key=lambda pair: -work(pair[1])):
-        min(hands, key=lambda hand: sum(map(work, hand.values())))[candidate] = setting
-    return [{number: setting._asdict() for number, setting in hand.items()} for hand in hands]
+    def cost(setting: Setting) -> float:
+        return setting.n_trees * (setting.max_depth + 1)
 
+    workloads: list[Workload] = [{} for _ in range(min(n_workloads, len(settings)))]
+    for candidate, setting in sorted(enumerate(settings, 1), key=lambda pair: -cost(pair[1])):
+        lightest = min(workloads, key=lambda workload: sum(map(cost, workload.values())))
+        lightest[candidate] = setting
+    return workloads
 
-def _task(hands: list[dict[int, dict]], n_folds: int, seed: int):
-    def run(rows: pa.Table) -> pa.Table:
+
+def _voting(workloads: list[Workload], n_folds: int, seed: int) -> Callable[[pa.Table], pa.Table]:
+    """The task that fits one workload on one shard, and forecasts the rows it is to vote on."""
+    plain = [{number: s._asdict() for number, s in workload.items()} for workload in workloads]
+
+    def vote(rows: pa.Table) -> pa.Table:
         # A fixed row order makes a retried task give the very same forecasts.
-        rows = rows.sort_by([(name, "ascending") for name in (*PAIR_KEY, "copy")]).combine_chunks()
+        rows = rows.sort_by([(name, "ascending") for name in (*PAIR_KEY, "copy")])
         trains, valid_fold = rows["copy"].to_numpy() == 0, rows["valid_fold"].to_numpy()
         folds = [
             (train, np.flatnonzero(~trains & (valid_fold == fold)))
@@ -128,19 +150,19 @@ def _task(hands: list[dict[int, dict]], n_folds: int, seed: int):
         ]
         if not folds:
             return pa.table({})
-        numbers = rows["numbers"].chunk(0).flatten().to_numpy().reshape(len(rows), -1)
+        numbers = rows["numbers"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         teams = rows["team_index"].fill_null(-1).to_numpy()
         shard = shard_trees.Shard(numbers, teams, rows[LABEL].to_numpy(), folds)
+
         scored = rows.select([*PAIR_KEY, LABEL]).append_column("fold", rows["valid_fold"])
         scored = scored.take(np.concatenate([score for _, score in folds]))
-        results = []
-        for candidate, setting in hands[rows["hand"][0].as_py()].items():
+        votes = []
+        for candidate, setting in plain[rows["workload"][0].as_py()].items():
             rng = np.random.default_rng([seed, candidate, rows["shard"][0].as_py()])
-            # Single precision leaves spare bits, so votes add up exactly in any order.
+            # Single precision leaves spare bits, so that votes add up exactly in any order.
             predicted = shard.forecast(rng, **setting).astype(np.float32).astype(np.float64)
-            number = np.full(len(scored), candidate, np.int32)
-            numbered = scored.append_column("candidate", [number])
-            results.append(numbered.append_column("predicted", [predicted]))
-        return pa.concat_tables(results)
+            numbered = scored.append_column("candidate", [np.full(len(scored), candidate, "int32")])
+            votes.append(numbered.append_column("predicted", [predicted]))
+        return pa.concat_tables(votes)
 
-    return run
+    return vote

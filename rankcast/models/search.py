@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.models.learners import Learner, ShardedLearner
+from rankcast.models.learners import DEFAULT_LEARNER, Learner
 from rankcast.models.settings import (
     N_CANDIDATES,
     SEARCH_SPACE,
@@ -21,6 +21,8 @@ from rankcast.operators.splits import N_FOLDS, row_folds
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import materialize
 
+_TRIAL = ["candidate", "fold"]
+
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -39,21 +41,27 @@ class Search:
     n_candidates: int = N_CANDIDATES
     n_folds: int = N_FOLDS
     seed: int = SEED
-    learner: Learner = field(default_factory=ShardedLearner)
+    learner: Learner = DEFAULT_LEARNER
 
     def run(self, features: Features, rows: DataFrame) -> SearchResult:
         """Search on ``rows``, a part of the labelled ``features``."""
         folds = row_folds(rows, self.n_folds)
         settings = draw_settings(self.space, self.n_candidates, self.seed)
         forecasts = self.learner.forecast(features, folds, settings, self.seed)
-        numbered = [(number, *setting) for number, setting in enumerate(settings, 1)]
-        candidates = local_rows(rows.sparkSession, numbered, f"candidate int, {SETTING_SCHEMA}")
-        scores = regression_metrics(forecasts, ["candidate", "fold"]).join(candidates, "candidate")
+        trials = local_rows(
+            rows.sparkSession,
+            [
+                (candidate, fold, *setting, folds.n_train(fold))
+                for candidate, setting in enumerate(settings, 1)
+                for fold in range(self.n_folds)
+            ],
+            f"candidate int, fold int, {SETTING_SCHEMA}, n_train bigint",
+        )
+        scores = regression_metrics(forecasts, _TRIAL).join(trials, _TRIAL)
         scores = scores.selectExpr(
-            "candidate",
-            "fold",
+            *_TRIAL,
             *Setting._fields,
-            f"{folds.n_opening}L + fold * {folds.n_valid}L AS n_train",
+            "n_train",
             "n_rows AS n_valid",
             # The last digits of a sum depend on how its rows were split.
             "round(r2, 10) AS r2",

@@ -15,7 +15,7 @@ from rankcast.operators.timeline import ON_TIMELINE
 from rankcast.racing import SENTINEL
 from rankcast.session import concurrently
 from rankcast.sources.tables import local_rows
-from rankcast.sources.workspace import materialize
+from rankcast.sources.workspace import materialize_steps
 
 LABEL = "finish_pos"
 LABELLED = "finish_pos IS NOT NULL AND start_pos IS NOT NULL"
@@ -100,8 +100,9 @@ class Features:
         cls, panel: DataFrame, fit_before: int | None = None, bleed: bool = False
     ) -> Features:
         """Add form to a numeric panel; ``bleed`` selects ``with_bleeding_form``."""
-        formed = with_bleeding_form(panel) if bleed else with_form(panel)
-        return cls(materialize(formed.drop(*PREVIOUS_COLUMNS)), fit_before)
+        form = with_bleeding_form if bleed else with_form
+        formed = materialize_steps(panel.sparkSession, lambda: form(panel).drop(*PREVIOUS_COLUMNS))
+        return cls(formed, fit_before)
 
     def fitted(self) -> Features:
         """These features with medians and teams fitted now, side by side, for models to share."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.errors import NotEnoughDataError
+from rankcast.errors import NotEnoughDataError, RankcastError
 from rankcast.operators.features import LABELLED
 from rankcast.operators.ordered import Numbered, number_rows
 from rankcast.operators.timeline import DATE_ORDER, index_timeline, with_race_date
@@ -14,6 +14,7 @@ from rankcast.schemas import RACE_KEY
 from rankcast.sources.tables import local_rows
 
 N_FOLDS = 5
+MAX_SEASONS = 1_000
 SPLITS = ("train", "test", "unused", "unlabelled")
 
 
@@ -43,26 +44,26 @@ def split_sizes(panel: DataFrame, holdout: int = HOLDOUT_SEASON) -> DataFrame:
 
 @dataclass(frozen=True)
 class Folds:
-    """Expanding folds: each validates on one of the last equal stretches, and trains on all before.
+    """Expanding folds: each validates on one stretch of a sequence, and trains on all before it.
 
     ``rows`` holds every member once. Its ``valid_fold`` is the fold that validates on it, or -1 in
-    the opening stretch; it trains in all folds after that one.
+    the opening stretch; it trains in all folds after that one. ``stretches`` counts the members of
+    the opening stretch and then those of each fold's own.
     """
 
     rows: DataFrame
-    n_folds: int
-    n_opening: int
-    n_valid: int
+    stretches: tuple[int, ...]
 
-    @classmethod
-    def of_holdout(cls, train: DataFrame, test: DataFrame) -> "Folds":
-        """A single fold that validates on ``test``."""
-        rows = train.withColumn("valid_fold", F.lit(-1))
-        rows = rows.unionByName(test.withColumn("valid_fold", F.lit(0)))
-        return cls(rows, 1, train.count(), test.count())
+    @property
+    def n_folds(self) -> int:
+        return len(self.stretches[1:])
+
+    @property
+    def size(self) -> int:
+        return sum(self.stretches)
 
     def n_train(self, fold: int) -> int:
-        return self.n_opening + fold * self.n_valid
+        return sum(self.stretches[: fold + 1])
 
     def train(self, fold: int) -> DataFrame:
         return self.rows.where(f"valid_fold < {fold}")
@@ -77,6 +78,24 @@ class Folds:
         return self.rows.selectExpr("*", folds).withColumn("role", role).drop("valid_fold")
 
 
+def holdout_fold(labelled: DataFrame, season: int = HOLDOUT_SEASON) -> Folds:
+    """A single fold, which validates on ``season``."""
+    rows = labelled.where(f"season <= {season}")
+    rows = rows.withColumn("valid_fold", F.expr(f"if(season < {season}, -1, 0)"))
+    sizes = rows.selectExpr("count_if(valid_fold < 0)", "count_if(valid_fold = 0)").first()
+    return Folds(rows, tuple(sizes))
+
+
+def season_folds(labelled: DataFrame) -> Folds:
+    """A fold for every season but the first. Rows without a season are left out."""
+    seasons = labelled.where("season IS NOT NULL").groupBy("season").count()
+    sizes = dict(sorted(seasons.take(MAX_SEASONS + 1)))
+    if len(sizes) > MAX_SEASONS:
+        raise RankcastError(f"Cannot cut a fold for each of more than {MAX_SEASONS} seasons")
+    folds = local_rows(labelled.sparkSession, enumerate(sizes, -1), "valid_fold int, season int")
+    return Folds(labelled.join(folds, "season"), tuple(sizes.values()))
+
+
 def row_folds(labelled: DataFrame, n_folds: int = N_FOLDS) -> Folds:
     """Folds of rows along the timeline, numbered afresh as ``row_idx``. A bound may cut a race."""
     return _cut(index_timeline(labelled), "row_idx", n_folds, "labelled rows")
@@ -97,4 +116,4 @@ def _cut(members: Numbered, index: str, n_folds: int, what: str) -> Folds:
     n_opening = members.size - n_folds * n_valid
     valid_fold = f"if({index} < {n_opening}, -1, int(({index} - {n_opening}) div {n_valid}))"
     rows = members.rows.withColumn("valid_fold", F.expr(valid_fold))
-    return Folds(rows, n_folds, n_opening, n_valid)
+    return Folds(rows, (n_opening, *[n_valid] * n_folds))

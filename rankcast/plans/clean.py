@@ -25,7 +25,7 @@ from rankcast.session import concurrently
 from rankcast.sources.csv_files import csv_header, read_csv, through_csv, write_csv
 from rankcast.sources.files import Location
 from rankcast.sources.tables import is_csv, load, spread
-from rankcast.sources.workspace import materialize
+from rankcast.sources.workspace import materialize, scratch_scope
 
 # A stacked table with more columns is written with lists of headers and cells instead.
 MAX_WIDE_COLUMNS = 2_000
@@ -54,13 +54,15 @@ def load_clean(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def write_clean_scraped(raw: DataFrame, aliases: DataFrame, kind: str, path: str) -> DataFrame:
     """Clean scraped rows into the CSV table at ``path``, and return it."""
-    return through_csv(clean_scraped(raw, aliases, kind), path)
+    with scratch_scope(raw.sparkSession):
+        return through_csv(clean_scraped(raw, aliases, kind), path)
 
 
 def write_clean_extracted(raw: DataFrame, aliases: DataFrame, kind: str, path: str) -> DataFrame:
     """Clean the rows of the extraction job into the CSV table at ``path``, and return it."""
-    reconciled = reconcile_extracted(materialize(raw), aliases, FIELDS[kind])
-    return through_csv(clean(materialize(reconciled), kind, RAW_ORDER), path)
+    with scratch_scope(raw.sparkSession):
+        reconciled = reconcile_extracted(materialize(raw), aliases, FIELDS[kind])
+        return through_csv(clean(materialize(reconciled), kind, RAW_ORDER), path)
 
 
 def load_export_files(spark: SparkSession, path: str, kind: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.models.experiments import walk_forward
+from rankcast.models.experiments import fold_forecasts, walk_forward
 from rankcast.models.forecaster import Forecaster
 from rankcast.models.search import Search, SearchResult
 from rankcast.models.settings import DEFAULT_SETTING, Setting
@@ -14,7 +14,7 @@ from rankcast.operators.joins import join_null_safe
 from rankcast.operators.measures import quali_features
 from rankcast.operators.ordered import with_row_numbers
 from rankcast.operators.ranking import RATES, leading_rows, scorecard, with_ranks
-from rankcast.operators.splits import Folds, hold_out
+from rankcast.operators.splits import hold_out, holdout_fold
 from rankcast.operators.timeline import ON_TIMELINE
 from rankcast.plans.reports import publish
 from rankcast.racing import HOLDOUT_SEASON
@@ -41,19 +41,16 @@ def backtest(
     hits and totals, and the actual and predicted top five of the ``first_race``. The forecasts are
     returned with the six metrics on every row.
     """
-    train, test = hold_out(features.labelled, holdout)
-    results = test.select(*PAIR_KEY, *RESULT_KEY, LABEL)
-    split = Folds.of_holdout(train, test)
-    scored = results.withColumn("predicted", F.lit(None).cast("double"))
-    if split.n_valid:
-        best = tune(features, train, search, folder).best
-        predicted = search.learner.forecast(features, split, [best], search.seed)
-        scored = results.join(predicted.select(*PAIR_KEY, "predicted"), list(PAIR_KEY))
+    split = holdout_fold(features.labelled, holdout)
+    n_train, n_test = split.stretches
+    train, _ = hold_out(features.labelled, holdout)
+    best = tune(features, train, search, folder).best if n_test else DEFAULT_SETTING
+    scored = fold_forecasts(features, split, best, search.learner, search.seed).drop("fold")
     forecasts = through_csv(with_rounded(scored), f"{folder}/forecasts")
 
     metrics = scorecard(forecasts, tie_break=PAIR_KEY).withColumnRenamed("n_rows", "n_test")
     totals = ("3 * n_events AS podium_places", "10 * n_events AS top10_places")
-    metrics = metrics.selectExpr(f"{split.n_opening}L AS n_train", "*", *totals)
+    metrics = metrics.selectExpr(f"{n_train}L AS n_train", "*", *totals)
     figures = publish(metrics, folder, "metrics").first()
     publish(_first_race_leaders(forecasts), folder, "first_race")
     return forecasts.withColumns(

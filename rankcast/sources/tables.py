@@ -60,7 +60,11 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan too small to split by itself; leave others unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Share costly work on few bytes among all cores. Large inputs are left unshuffled.
+
+    The size is that of ``scan``, the plain table that ``rows`` come from, or else of ``rows``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * n_splits <= cores else rows

@@ -15,7 +15,7 @@ from rankcast.models.learners import ShardedLearner, WholeTableLearner
 from rankcast.models.search import Search, with_best_candidate
 from rankcast.models.settings import SEARCH_SPACE, Setting, draw_settings
 from rankcast.operators.features import NUMERIC_FEATURES, Features
-from rankcast.operators.splits import Folds, hold_out, race_folds, row_folds
+from rankcast.operators.splits import Folds, hold_out, holdout_fold, race_folds, row_folds
 from rankcast.plans import forecast
 from rankcast.queries import inputs
 from rankcast.queries.panel_sql import NUMERIC_PANEL, QUALI_FEATURES
@@ -176,7 +176,7 @@ def test_search_is_repeatable_and_picks_the_best_mean(features):
 
 
 def test_sharded_learner_is_as_accurate_as_mllib(features):
-    split = Folds.of_holdout(*hold_out(features.labelled))
+    split = holdout_fold(features.labelled)
     whole, *sharded = (
         learner.forecast(features, split, [QUICK], seed=42).collect()
         for learner in (WholeTableLearner(), ShardedLearner(), ShardedLearner(shard_rows=150))
@@ -186,15 +186,21 @@ def test_sharded_learner_is_as_accurate_as_mllib(features):
         assert rmse(forecasts) < 1.1 * rmse(whole)
 
 
+def test_final_fit_turns_to_mllib_once_not_every_shard_votes(features):
+    split, few_shards = holdout_fold(features.labelled), ShardedLearner()
+    assert few_shards.using_all_of(split) is few_shards
+    assert isinstance(ShardedLearner(shard_rows=150).using_all_of(split), WholeTableLearner)
+
+
 def test_a_fold_learns_nothing_from_its_own_or_later_rows(features):
-    folds = row_folds(features.labelled)
+    folds, learner = row_folds(features.labelled), ShardedLearner(shard_rows=200)
     spoiled = {
         "finish_pos": F.expr("if(valid_fold >= 2, 99, finish_pos)"),
         "q1_s": F.expr("if(valid_fold > 2, row_idx, q1_s)"),
     }
-    other = Folds(folds.rows.withColumns(spoiled), folds.n_folds, folds.n_opening, folds.n_valid)
+    other = Folds(folds.rows.withColumns(spoiled), folds.stretches)
     honest, tempted = (
-        ShardedLearner().forecast(features, cut, [QUICK], 42).where("fold <= 2").drop("finish_pos")
+        learner.forecast(features, cut, [QUICK], seed=42).where("fold <= 2").drop("finish_pos")
         for cut in (folds, other)
     )
     assert_same(tempted, honest)
@@ -239,6 +245,13 @@ def test_walk_forward(features, tmp_path):
     assert [line[0] for line in csv_lines(tmp_path / "season_metrics")[1]] == ["2023", "2024"]
 
 
+def test_walk_forward_with_mllib_repeats_the_single_holdout(features):
+    recent = Features(features.panel.where("season BETWEEN 2022 AND 2024"))
+    walked = experiments.walk_forward(recent, QUICK, WholeTableLearner()).where("season = 2023")
+    single = experiments.holdout_forecasts(recent, 2023, QUICK)
+    assert_same(walked.drop("n_train", "train_mean"), single.drop("predicted_round"))
+
+
 def test_ablation_hides_form_from_one_model(features):
     twins = features.panel.where("season = 2024").withColumns(
         {"race_order": -F.col("race_order"), "form_finish": F.lit(40.0), "form_quali": F.lit(40.0)}
