@@ -18,7 +18,7 @@ from rankcast.operators.features import Features
 from rankcast.operators.pages import expand_calendar, table_catalog
 from rankcast.operators.panel import numeric_panel
 from rankcast.operators.splits import N_FOLDS
-from rankcast.plans import clean, forecast
+from rankcast.plans import clean, forecast, loading
 from rankcast.plans.chain import Chain
 from rankcast.plans.extract import extract, read_extracted
 from rankcast.plans.reports import publish
@@ -73,9 +73,10 @@ _OPTIONS = {
     "--kind": {"required": True, "choices": KINDS},
     "--kinds": {"nargs": "+", "choices": KINDS, "default": KINDS},
     "--layout": {
-        "choices": ("extracted", "scraped", "wide"),
+        "choices": ("extracted", "scraped", "wide", "exports"),
         "default": "extracted",
-        "help": "output of extract (default), rows with lists of headers and cells, or wide CSV",
+        "help": "the output of extract (default); rows with lists of headers and cells; "
+        "one wide CSV table; or many CSV files, each with a header of its own",
     },
     "--holdout": {"type": int, "default": racing.HOLDOUT_SEASON, "help": "season to forecast"},
     "--bleed": {"action": "store_true", "help": "let form run on from one entrant into the next"},
@@ -154,7 +155,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Turn raw rows of one kind into its clean table."""
-    aliases, path = clean.load_aliases(spark, args.aliases), f"{args.output}/clean_{args.kind}"
+    aliases, path = loading.load_aliases(spark, args.aliases), f"{args.output}/clean_{args.kind}"
     if args.layout == "extracted":
         raw = read_extracted(spark, args.input, args.kind)
         clean.write_clean_extracted(raw, aliases, args.kind, path)
@@ -162,8 +163,9 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
         raw = load(spark, args.input, f"raw_{args.kind}")
         clean.write_clean_scraped(raw, aliases, args.kind, path)
     else:
-        files = clean.load_export_files(spark, args.input, args.kind)
-        clean.write_clean_exports(files, aliases, args.output, [args.kind])
+        read = loading.load_wide_table if args.layout == "wide" else loading.load_export_files
+        records = read(spark, args.input, args.kind)
+        clean.write_clean_exports(records, aliases, args.output, [args.kind])
 
 
 def _tune(spark: SparkSession, args: Namespace) -> None:
@@ -218,7 +220,7 @@ def _follow_pages(spark: SparkSession, args: Namespace) -> None:
 
 def _follow_raw(spark: SparkSession, args: Namespace) -> None:
     """Keep a clean table current as scraped rows arrive."""
-    job = LiveCleaning(clean.load_aliases(spark, args.aliases), args.kind, args.output)
+    job = LiveCleaning(loading.load_aliases(spark, args.aliases), args.kind, args.output)
     _keep_current(job, stream(spark, args.input, f"raw_{args.kind}"), args)
 
 
@@ -236,7 +238,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _clean_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     paths = {QUALI: args.quali, RACE: args.race}
-    return {kind: clean.load_clean(spark, path, kind) for kind, path in paths.items()}
+    return {kind: loading.load_clean(spark, path, kind) for kind, path in paths.items()}
 
 
 def _panel(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Numbers and lap times out of text. Junk becomes null and never fails a job."""
+"""Numbers and lap times out of text. Junk becomes null and never fails a job.
+
+These functions take the name of a column.
+"""
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -8,55 +10,72 @@ from pyspark.sql import functions as F
 
 # A bare cast would also accept 25F, 3d, NaN and Infinity.
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+
 _INTEGER = r"\s*+([+-]?)(\d++)\s*+"
 _LAP_TIME = rf"\A(?:{_INTEGER}[:.])?{_INTEGER}[:.]{_INTEGER}\z"
-# Each part's sign, a zero and its digits; absent minutes thus read as 0.
+# Each part as its sign, a zero and its digits, so that absent minutes read as 0.
 _LAP_PARTS = (r"$1\0$2", r"$3\0$4", r"$5\0$6")
+# Nearly all times look like 1:23.456, which is read three times as fast by position.
 _USUAL_LAP_TIME = r"\A\d:\d\d\.\d\d\d\z"
+_USUAL_LAP_PARTS = ((1, 1), (3, 2), (6, 3))
 
 
-def is_finite(number: Column) -> Column:
-    """False for NaN, which Spark sorts above infinity, and for both infinities."""
-    return F.abs(number) < math.inf
+def is_finite(number: str) -> Column:
+    """Whether a number is neither NaN nor infinite."""
+    return F.expr(_is_finite(number))
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> Column:
     """A finite decimal number in ASCII digits as a double; ``Ret``, ``17†`` and such as null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER), F.when(is_finite(number), number))
+    return F.expr(_number(text))
 
 
-def to_season(text: Column) -> Column:
+def to_season(text: str) -> Column:
     """A whole number such as ``2014`` or ``2014.0`` as an integer, anything else as null."""
-    number = to_number(text)
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    number = _number(text)
+    return F.expr(f"CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS int) END")
 
 
-def lap_seconds(text: Column) -> Column:
+def lap_seconds(text: str) -> Column:
     """Seconds in ``[minutes:]seconds.milliseconds``, where colon and full stop are alike.
 
     The last part always counts milliseconds, so ``1:23.4`` is 83.004 and ``1:23`` is 1.023.
     """
-
-    def total(parts: Iterable[Column], kind: str) -> Column:
-        minutes, seconds, millis = (part.try_cast(kind) for part in parts)
-        return minutes * 60 + seconds + millis / 1000
-
-    # Nearly all times have one shape, which is read three times as fast by position.
-    usual = total((text.substr(1, 1), text.substr(3, 2), text.substr(6, 3)), "int")
-    other = total((F.regexp_replace(text, _LAP_TIME, part) for part in _LAP_PARTS), "double")
-    return F.when(text.rlike(_USUAL_LAP_TIME), usual).when(
-        text.rlike(_LAP_TIME), F.when(is_finite(other), other)
+    usual = (f"substr({text}, {start}, {length})" for start, length in _USUAL_LAP_PARTS)
+    other = (f"regexp_replace({text}, r'{_LAP_TIME}', r'{part}')" for part in _LAP_PARTS)
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_USUAL_LAP_TIME}' THEN {_seconds(usual, "int")}
+                 WHEN {text} RLIKE r'{_LAP_TIME}' THEN {_if_finite(_seconds(other, "double"))}
+            END"""
     )
 
 
-def round_half_even(number: Column) -> Column:
+def round_half_even(number: str) -> Column:
     """The nearest whole number, 1.5 and 2.5 both giving 2. Adding zero turns -0.0 into 0.0."""
-    return F.rint(number) + 0.0
+    return F.expr(f"rint({number}) + 0D")
 
 
-def mean_of_present(values: Sequence[str]) -> Column:
-    """Mean of those of the named columns that are not null; null if all are."""
-    total = " + ".join(f"coalesce({value}, 0D)" for value in values)
-    count = " + ".join(f"int({value} IS NOT NULL)" for value in values)
+def mean_of_present(numbers: Sequence[str]) -> Column:
+    """Mean of those numbers that are not null; null if all are."""
+    total = " + ".join(f"coalesce({number}, 0D)" for number in numbers)
+    count = " + ".join(f"int({number} IS NOT NULL)" for number in numbers)
     return F.expr(f"try_divide({total}, {count})")
+
+
+def _is_finite(number: str) -> str:
+    # Spark sorts NaN above infinity.
+    return f"abs({number}) < double('Infinity')"
+
+
+def _if_finite(number: str) -> str:
+    return f"CASE WHEN {_is_finite(number)} THEN {number} END"
+
+
+def _number(text: str) -> str:
+    number = _if_finite(f"try_cast({text} AS double)")
+    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {number} END"
+
+
+def _seconds(parts: Iterable[str], kind: str) -> str:
+    minutes, seconds, millis = (f"try_cast({part} AS {kind})" for part in parts)
+    return f"{minutes} * 60 + {seconds} + {millis} / 1000"

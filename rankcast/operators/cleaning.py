@@ -71,7 +71,7 @@ def as_clean_table(
     repaired: DataFrame, kind: str, order: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
     """The fixed columns of a clean table, with the season as an integer."""
-    season = to_season(F.col("season")).alias("season")
+    season = to_season("season").alias("season")
     return repaired.select(*order, season, "event", *FIELDS[kind])
 
 

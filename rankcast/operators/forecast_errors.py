@@ -28,12 +28,12 @@ MOMENTS = {
 
 def scorable(forecasts: DataFrame) -> DataFrame:
     """The forecasts whose prediction and outcome are both finite numbers."""
-    return forecasts.where(is_finite(F.col("finish_pos")) & is_finite(F.col("predicted")))
+    return forecasts.where(is_finite("finish_pos") & is_finite("predicted"))
 
 
 def with_rounded(scored: DataFrame) -> DataFrame:
     """Add ``predicted_round``, the nearest whole place; halves go to the even one."""
-    return scored.withColumn("predicted_round", round_half_even(F.col("predicted")))
+    return scored.withColumn("predicted_round", round_half_even("predicted"))
 
 
 def error_moments(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,11 +5,11 @@ A null result takes up one of the places looked back over, but stays out of the
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import mean_of_present
-from rankcast.operators.ordered import last_rows, with_moving_means, with_previous
+from rankcast.operators.ordered import last_rows, with_previous, with_previous_overall
 from rankcast.operators.timeline import ON_TIMELINE, RACE_ORDER
 from rankcast.racing import FORM_LENGTH
 from rankcast.schemas import PAIR_KEY, RACE_KEY
@@ -49,9 +49,18 @@ def with_bleeding_form(panel: DataFrame, length: int = FORM_LENGTH) -> DataFrame
     An entrant's first rows then take in results of whoever sorts just before. This is for matching
     figures that were computed that way; ``with_form`` is the sound measure.
     """
-    lagged = with_form(panel, length=1).drop(*FORM_COLUMNS)
-    sources = dict(zip(FORM_COLUMNS, PREVIOUS_COLUMNS, strict=True))
-    return with_moving_means(lagged, ("entrant", *CAREER_ORDER), sources, length)
+    history = [f"previous_{back}" for back in range(length, 0, -1)]
+    successors = [*(f"{row}.entrant" for row in history[1:]), "entrant"]
+
+    def mean_of_lagged(source: str) -> Column:
+        # The last result of a career is nobody's previous result, so it never enters a mean.
+        pairs = zip(history, successors, strict=True)
+        return mean_of_present([f"if({a}.entrant = {b}, {a}.{source}, NULL)" for a, b in pairs])
+
+    columns = ["entrant", *MEASURES.values()]
+    rows = with_previous_overall(materialize(panel), ("entrant", *CAREER_ORDER), columns, length)
+    means = {f"form_{name}": mean_of_lagged(source) for name, source in MEASURES.items()}
+    return rows.withColumns(means).drop(*history)
 
 
 def current_form(panel: DataFrame, length: int = FORM_LENGTH) -> DataFrame:

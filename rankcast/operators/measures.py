@@ -16,12 +16,12 @@ LAP_FIELDS = ("q1", "q2", "q3")
 
 def coerce_numbers(results: DataFrame, fields: Sequence[str] = NUMBER_FIELDS) -> DataFrame:
     """Replace text fields by their numbers; retirements and junk become null."""
-    return results.withColumns({field: to_number(F.col(field)) for field in fields})
+    return results.withColumns({field: to_number(field) for field in fields})
 
 
 def with_lap_seconds(quali: DataFrame, fields: Sequence[str] = LAP_FIELDS) -> DataFrame:
     """Add ``<field>_s``, each lap time in seconds."""
-    return quali.withColumns({f"{field}_s": lap_seconds(F.col(field)) for field in fields})
+    return quali.withColumns({f"{field}_s": lap_seconds(field) for field in fields})
 
 
 def quali_features(quali: DataFrame, sentinel: float = racing.SENTINEL) -> DataFrame:
@@ -46,11 +46,11 @@ def unparsed_values(results: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct texts that conversion turns into null, by kind and field, with their counts."""
     rows = stack_kinds(results)
     fields = [field for field in (*NUMBER_FIELDS, *LAP_FIELDS) if field in rows.columns]
-    text = F.col("raw_text")
-    value = F.when(F.col("field").isin(*LAP_FIELDS), lap_seconds(text)).otherwise(to_number(text))
+    is_time = F.col("field").isin(*LAP_FIELDS)
+    value = F.when(is_time, lap_seconds("raw_text")).otherwise(to_number("raw_text"))
     return (
         rows.unpivot(["kind", "src_order"], fields, "field", "raw_text")
-        .where(text.isNotNull() & value.isNull())
+        .where(F.isnotnull("raw_text") & value.isNull())
         .groupBy("kind", "field", "raw_text")
         .agg(F.expr("count(*) AS n_rows"), F.expr("min(src_order) AS first_src_order"))
     )

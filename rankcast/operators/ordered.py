@@ -101,6 +101,27 @@ def with_previous(
     return rows.withColumns(previous).drop(_SLICE, _CARRY)
 
 
+def with_previous_overall(
+    rows: DataFrame, order: Sequence[str], columns: Sequence[str], n: int
+) -> DataFrame:
+    """The same as ``with_previous``, with the whole table as one sequence.
+
+    The sequence is cut into blocks, and the last rows of each block are lent to the next.
+    """
+    size = max(_hot_group_rows(rows), n)
+    home = f"_index div {size}"
+    block = Window.partitionBy("_block").orderBy("_index")
+    values = F.struct(*columns)
+    previous = {f"previous_{back}": F.lag(values, back).over(block) for back in range(1, n + 1)}
+    return (
+        number_rows(rows, order, "_index")
+        .rows.selectExpr("*", f"explode(sequence({home}, (_index + {n}) div {size})) AS _block")
+        .withColumns(previous)
+        .where(f"_block = {home}")
+        .drop("_block", "_index")
+    )
+
+
 def fill_gaps(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
@@ -126,26 +147,6 @@ def fill_gaps(
     return rows.withColumns(filled).drop(_SLICE, _CARRY)
 
 
-def with_moving_means(
-    rows: DataFrame, order: Sequence[str], sources: Mapping[str, str], n: int
-) -> DataFrame:
-    """Add each named mean of a column over this row and the ``n - 1`` before, across the table.
-
-    The sequence is cut into blocks, and the last rows of each block are lent to the next.
-    """
-    size = max(_hot_group_rows(rows), n)
-    home = f"_index div {size}"
-    blocks = F.explode(F.expr(f"sequence({home}, (_index + {n - 1}) div {size})"))
-    frame = Window.partitionBy("_block").orderBy("_index").rowsBetween(1 - n, 0)
-    return (
-        number_rows(rows, order, "_index")
-        .rows.withColumn("_block", blocks)
-        .withColumns({name: F.avg(source).over(frame) for name, source in sources.items()})
-        .where(f"_block = {home}")
-        .drop("_block", "_index")
-    )
-
-
 class _Groups:
     """The groups of a table, the hot ones among them cut into slices."""
 

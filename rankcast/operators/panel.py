@@ -49,8 +49,8 @@ def numeric_panel(quali: DataFrame, race: DataFrame) -> DataFrame:
     outcomes = race.select(
         F.expr("src_order AS race_order"),
         *RESULT_KEY,
-        to_number(F.col("pos")).alias("finish_pos"),
-        to_number(F.col("points")).alias("points"),
+        to_number("pos").alias("finish_pos"),
+        to_number("points").alias("points"),
     )
     starts = quali_features(quali).withColumnRenamed("src_order", "quali_order")
     return join_null_safe(starts, outcomes, RESULT_KEY)

@@ -20,8 +20,9 @@ from rankcast.operators.joins import stack_kinds
 from rankcast.operators.panel import numeric_panel
 from rankcast.operators.ranking import RATES, scorecard
 from rankcast.operators.splits import hold_out
-from rankcast.plans.clean import load_aliases, write_clean_extracted
-from rankcast.plans.extract import RAW_ORDER, RAW_ORDER_SCHEMA, extract, read_extracted
+from rankcast.plans.clean import write_clean_extracted
+from rankcast.plans.extract import RAW_ORDER, RAW_ORDER_SCHEMA, Extraction, read_extracted
+from rankcast.plans.loading import load_aliases
 from rankcast.plans.progress import Progress
 from rankcast.plans.reports import publish
 from rankcast.schemas import KINDS, PAIR_KEY, QUALI, RACE, RESULT_KEY, clean_schema
@@ -86,13 +87,14 @@ class Chain:
 
     def _clean_tables(self, progress: Progress) -> dict[str, DataFrame]:
         spark = self.spark
-        if progress.is_due("raw"):
+        if due := [kind for kind in KINDS if progress.is_due(f"raw_{kind}")]:
             calendar = load(spark, self.calendar, "event_calendar")
             pages = load(spark, self.pages, "event_pages")
-            outputs = {kind: progress.path(f"raw_{kind}") for kind in KINDS}
-            # An empty file tells the next stage that nothing was found, and displaces a stale one.
-            extract(calendar, pages, outputs, self.url_pattern, write_empty=True)
-            progress.finish("raw")
+            extraction = Extraction(calendar, pages, due, self.url_pattern)
+            for kind in due:
+                # Written even if empty, or cleaning would read the file of an earlier run.
+                extraction.write(kind, progress.path(f"raw_{kind}"))
+                progress.finish(f"raw_{kind}")
         aliases = load_aliases(spark, self.aliases)
 
         def clean_table(kind: str) -> DataFrame:

@@ -3,55 +3,31 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rankcast.operators.cleaning import clean, clean_scraped
 from rankcast.operators.exports import (
     RECORD_KEY,
     accepted_records,
     describe_union,
-    read_records,
     rejected_records,
     widen,
 )
 from rankcast.operators.joins import stack_kinds
-from rankcast.operators.ordered import number_rows
-from rankcast.operators.reconcile import alias_table, reconcile_exported, reconcile_extracted
-from rankcast.plans.extract import RAW_ORDER, RAW_ORDER_SCHEMA
+from rankcast.operators.reconcile import reconcile_exported, reconcile_extracted
+from rankcast.plans.extract import RAW_ORDER
 from rankcast.plans.reports import publish
-from rankcast.schemas import FIELDS, KINDS, clean_schema
+from rankcast.schemas import FIELDS, KINDS
 from rankcast.session import concurrently
-from rankcast.sources.csv_files import csv_header, read_csv, through_csv, write_csv
-from rankcast.sources.files import Location
-from rankcast.sources.tables import is_csv, load, spread
+from rankcast.sources.csv_files import through_csv, write_csv
 from rankcast.sources.workspace import materialize, scratch_scope
 
 # A stacked table with more columns is written with lists of headers and cells instead.
 MAX_WIDE_COLUMNS = 2_000
 
-# The columns that hold source order in clean tables which have no ``src_order``.
-_OTHER_ORDERS = {RAW_ORDER: RAW_ORDER_SCHEMA, RECORD_KEY: "file_id bigint, row_no int"}
-
 log = logging.getLogger(__name__)
 
 
-def load_aliases(spark: SparkSession, path: str | None) -> DataFrame:
-    """The table of header spellings at ``path``; without one, the built-in spellings."""
-    return load(spark, path, "header_aliases") if path else alias_table(spark)
-
-
-def load_clean(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A clean table from Parquet or from any of these jobs, its source order as ``src_order``."""
-    name = f"{kind}_results"
-    header = csv_header(spark, path) if is_csv(Location(spark, path).require(name)) else ()
-    for order, declared in _OTHER_ORDERS.items():
-        if header[: len(order)] == order:
-            rows = read_csv(spark, path, clean_schema(kind, declared))
-            return rows.select(F.struct(*order).alias("src_order"), "*").drop(*order)
-    return load(spark, path, name)
-
-
 def write_clean_scraped(raw: DataFrame, aliases: DataFrame, kind: str, path: str) -> DataFrame:
     """Clean scraped rows into the CSV table at ``path``, and return it."""
     with scratch_scope(raw.sparkSession):
@@ -65,40 +41,29 @@ def write_clean_extracted(raw: DataFrame, aliases: DataFrame, kind: str, path: s
         return through_csv(clean(materialize(reconciled), kind, RAW_ORDER), path)
 
 
-def load_export_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """CSV files with any headers in the form of ``raw_exports``, numbered in order of their paths.
-
-    Each file becomes one row, so this suits many files of moderate size, not a single huge one.
-    """
-    Location(spark, path).require("exported CSV files")
-    files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
-    numbered = number_rows(files, ["file_path"], "file_id", start=1).rows
-    return numbered.selectExpr("file_id", f"'{kind}' AS kind", "value AS csv_text")
-
-
-def scan_exports(exports: DataFrame, folder: str) -> DataFrame:
-    """Split exported files into records, and report those rejected in ``folder``."""
-    records = materialize(read_records(spread(exports)))
+def with_rejects_reported(records: DataFrame, folder: str) -> DataFrame:
+    """Report the rejected among CSV records in ``folder``, and return all, split only once."""
+    records = materialize(records)
     publish(rejected_records(records), folder, "rejected_records")
     return records
 
 
 def write_clean_exports(
-    exports: DataFrame, aliases: DataFrame, folder: str, kinds: Sequence[str] = KINDS
+    records: DataFrame, aliases: DataFrame, folder: str, kinds: Sequence[str] = KINDS
 ) -> DataFrame:
-    """Clean exported files into ``clean_<kind>`` in ``folder``, and return those tables stacked."""
-    reconciled = materialize(reconcile_exported(scan_exports(exports, folder), aliases))
+    """Clean CSV records into ``clean_<kind>`` in ``folder``, and return those tables stacked."""
+    reconciled = materialize(reconcile_exported(with_rejects_reported(records, folder), aliases))
 
     def write(kind: str) -> DataFrame:
         cleaned = clean(reconciled.where(f"kind = '{kind}'"), kind, RECORD_KEY)
         return through_csv(cleaned, f"{folder}/clean_{kind}")
 
-    return stack_kinds(dict(zip(kinds, concurrently(exports.sparkSession, write, kinds))))
+    return stack_kinds(dict(zip(kinds, concurrently(records.sparkSession, write, kinds))))
 
 
-def write_stacked_exports(exports: DataFrame, folder: str) -> DataFrame:
-    """Stack exported files into one wide ``raw_<kind>`` each, and describe their columns."""
-    records = scan_exports(exports, folder)
+def write_stacked_exports(records: DataFrame, folder: str) -> DataFrame:
+    """Stack CSV records into one wide ``raw_<kind>`` each, and describe their columns."""
+    records = with_rejects_reported(records, folder)
     columns = materialize(describe_union(records))
 
     def write(kind: str) -> None:
@@ -111,5 +76,5 @@ def write_stacked_exports(exports: DataFrame, folder: str) -> DataFrame:
             stacked = widen(records.where(own), [column.header for column in listed])
         write_csv(stacked, f"{folder}/raw_{kind}")
 
-    concurrently(exports.sparkSession, write, KINDS)
+    concurrently(records.sparkSession, write, KINDS)
     return columns

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.errors import MissingInputError
+from rankcast.errors import MissingInputError, RankcastError
 from rankcast.operators.form import FORM_COLUMNS, MEASURES, with_form
 from rankcast.operators.ordered import last_rows
 from rankcast.operators.timeline import ON_TIMELINE
@@ -54,7 +54,9 @@ class FormHistory:
         Of the stored rows, only the last few of each entrant in the new season are used.
         """
         if season <= self.last_season:
-            return
+            if season in self._loads.names or season < min(self._loads.names):
+                return
+            raise RankcastError(f"Cannot add {season}: the form of later seasons is stored already")
         results = panel.where(f"{ON_TIMELINE} AND season = {season}").select(*_RESULT)
         entrants = materialize(results.select("entrant").distinct())
         careers = self.read().select(*_RESULT).join(entrants, "entrant", "semi")

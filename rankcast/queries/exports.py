@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.operators.exports import RECORD_KEY, read_records, record_cells, rejected_records
 from rankcast.operators.joins import stack_kinds
-from rankcast.plans.clean import scan_exports, write_clean_exports, write_stacked_exports
+from rankcast.plans.clean import with_rejects_reported, write_clean_exports, write_stacked_exports
 from rankcast.queries import inputs
 from rankcast.schemas import ALL_FIELDS, KINDS, RACE_KEY, clean_schema
 from rankcast.session import concurrently
@@ -15,26 +15,26 @@ from rankcast.sources.workspace import scratch_path
 
 def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the exported files as text, under its own header; bad records are reported."""
-    exports = read_table(spark, data_dir, "raw_exports")
-    return record_cells(scan_exports(exports, scratch_path(spark, "exports")))
+    records = _records(spark, data_dir)
+    return record_cells(with_rejects_reported(records, scratch_path(spark, "exports")))
 
 
 def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the exported files that cannot be read, with the reason."""
-    return rejected_records(read_records(spread(read_table(spark, data_dir, "raw_exports"))))
+    return rejected_records(_records(spark, data_dir))
 
 
 def union_drifting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each kind's files as one wide table, and describe the columns that it gets."""
-    exports = read_table(spark, data_dir, "raw_exports")
-    return write_stacked_exports(exports, scratch_path(spark, "exports"))
+    records = _records(spark, data_dir)
+    return write_stacked_exports(records, scratch_path(spark, "exports"))
 
 
 def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the two clean tables of all exported files."""
-    exports = read_table(spark, data_dir, "raw_exports")
+    records = _records(spark, data_dir)
     folder = scratch_path(spark, "exports")
-    cleaned = write_clean_exports(exports, inputs.aliases(spark, data_dir), folder)
+    cleaned = write_clean_exports(records, inputs.aliases(spark, data_dir), folder)
     return cleaned.select(*RECORD_KEY, "kind", *RACE_KEY, *ALL_FIELDS)
 
 
@@ -44,3 +44,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(spark, lambda kind: write_csv(tables[kind], f"{folder}/{kind}"), KINDS)
     loaded = {kind: read_csv(spark, f"{folder}/{kind}", clean_schema(kind)) for kind in KINDS}
     return stack_kinds(loaded).select("kind", "src_order", *RACE_KEY, *ALL_FIELDS)
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_records(spread(read_table(spark, data_dir, "raw_exports")))

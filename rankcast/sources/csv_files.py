@@ -55,8 +55,25 @@ def read_csv(
 
 
 def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names of a CSV file or folder."""
-    return tuple(spark.read.options(**_DIALECT).csv(path).columns)
+    """The header of a CSV file or folder. It is read as data, or Spark would rename its repeats."""
+    first = spark.read.options(**_DIALECT).csv(path, header=False, multiLine=True).first()
+    return tuple(name or "" for name in first or ())
+
+
+def read_csv_by_position(spark: SparkSession, path: str, n_columns: int) -> DataFrame:
+    """Each record's ``cells`` as text, whether it is ``too_long``, its ``file_path`` and ``line``.
+
+    ``line`` rises through a file, but has gaps.
+    """
+    names = [f"cell_{at}" for at in range(n_columns)]
+    schema = ", ".join(f"{name} string" for name in (*names, "surplus"))
+    records = spark.read.options(**_DIALECT).csv(path, schema, multiLine=True)
+    return records.selectExpr(
+        f"array({', '.join(names)}) AS cells",
+        "surplus IS NOT NULL AS too_long",
+        "_metadata.file_path",
+        "monotonically_increasing_id() AS line",
+    )
 
 
 def through_csv(rows: DataFrame, path: str) -> DataFrame:

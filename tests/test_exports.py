@@ -5,6 +5,7 @@ import io
 import json
 from collections import Counter
 
+from rankcast.operators.exports import read_records
 from rankcast.plans import clean
 from rankcast.queries import exports
 from rankcast.schemas import KINDS
@@ -64,7 +65,7 @@ def test_union(spark, odd):
 
 
 def test_stacked_files_keep_exact_headers_and_rejects_are_reported(spark, odd, tmp_path):
-    clean.write_stacked_exports(read_table(spark, odd, "raw_exports"), str(tmp_path))
+    clean.write_stacked_exports(read_records(read_table(spark, odd, "raw_exports")), str(tmp_path))
     for kind in KINDS:
         headers, rows = stacked(odd, kind)
         written_header, lines = csv_lines(tmp_path / f"raw_{kind}")
@@ -79,7 +80,7 @@ def test_stacked_files_keep_exact_headers_and_rejects_are_reported(spark, odd, t
 
 def test_too_many_headers_are_written_as_lists(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(clean, "MAX_WIDE_COLUMNS", 3)
-    clean.write_stacked_exports(read_table(spark, odd, "raw_exports"), str(tmp_path))
+    clean.write_stacked_exports(read_records(read_table(spark, odd, "raw_exports")), str(tmp_path))
     _, lines = csv_lines(tmp_path / "raw_race")
     written = {
         (int(file_id), int(row_no)): dict(reversed(list(zip(*map(json.loads, lists)))))

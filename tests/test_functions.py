@@ -14,12 +14,16 @@ from rankcast.sources.tables import local_rows
 def check(spark):
     def compare(function, expected, nulls=(), kind="string"):
         cases = expected | dict.fromkeys(nulls)
-        rows = local_rows(spark, zip(cases), f"value {kind}").select(function(F.col("value")))
+        rows = local_rows(spark, zip(cases), f"value {kind}").select(function("value"))
         assert dict(zip(cases, (row[0] for row in rows.collect()), strict=True)) == cases
 
     return compare
 
 
+def on_column(function):
+    return lambda name: function(F.col(name))
+
+
 def test_numbers(check):
     sevens = dict.fromkeys(["7", "07", "+7", "7.0", "7.", "7e0", " 7\t\n", "70E-1"], 7)
     junk = ["Ret", "17†", "25F", "3d", "1_0", "NaN", "Infinity", "12,5", "７", "1e999", "0x1p3"]
@@ -45,11 +49,11 @@ def test_rounding_goes_to_even(check):
 
 def test_missing_tokens_match_exactly(check):
     kept = {text: text for text in [" ", " NA", "na", "none", "0"]}
-    check(null_if_missing, kept, ["", "NA", "#N/A N/A", "<NA>", None])
+    check(on_column(null_if_missing), kept, ["", "NA", "#N/A N/A", "<NA>", None])
 
 
 def test_shapes(check):
-    check(text_shape, {"1:23.456": "9:99.999", "Ana Límà": "a a", "+1 volta": "+9 a"})
+    check(on_column(text_shape), {"1:23.456": "9:99.999", "Ana Límà": "a a", "+1 volta": "+9 a"})
 
 
 def test_tuple_headers(check):
@@ -65,12 +69,12 @@ def test_tuple_headers(check):
         r"('x', 'a\xa0bº\U0001f3c1\n\\n\q$1')": "a\xa0bº\U0001f3c1\n\\n\\q$1",
         r"('x', '\ud800')": r"\ud800",
     }
-    check(flatten_header, flattened | {header: header for header in unchanged}, [None])
+    check(on_column(flatten_header), flattened | {header: header for header in unchanged}, [None])
 
 
 def test_header_paths(check):
     paths = {("Tempos", "Q1"): "Q1", ("Ano", ""): "Ano", ("Pos",): "Pos", (): ""}
-    check(path_name, paths, kind="array<string>")
+    check(on_column(path_name), paths, kind="array<string>")
 
 
 def test_table_signatures(check):
@@ -82,5 +86,5 @@ def test_table_signatures(check):
         (): False,
     }
     qualis = {("Driver", "Q1", "Q2"): True, ("Pilotos", "Q1", "Q2", "Q3"): False}
-    check(racing.SIGNATURES["race"].matches, races, kind="array<string>")
-    check(racing.SIGNATURES["quali"].matches, qualis, kind="array<string>")
+    check(on_column(racing.SIGNATURES["race"].matches), races, kind="array<string>")
+    check(on_column(racing.SIGNATURES["quali"].matches), qualis, kind="array<string>")

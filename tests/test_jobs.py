@@ -5,7 +5,7 @@ import json
 import pytest
 
 from rankcast.cli import main
-from rankcast.errors import MissingInputError
+from rankcast.errors import MissingInputError, RankcastError
 from rankcast.models.settings import Setting
 from rankcast.plans import chain
 from rankcast.plans.extract import extract
@@ -49,18 +49,36 @@ def test_stages_hand_over_from_the_command_line(spark, sample, tmp_path, caplog)
     assert "best_setting" in caplog.text and "winner_rate" in caplog.text
 
 
-def test_wide_files_are_cleaned_from_the_command_line(spark, tmp_path):
+def test_exported_files_are_cleaned_from_the_command_line(spark, tmp_path):
     wide = tmp_path / "wide"
     wide.mkdir()
     (wide / "a.csv").write_text("Pos.,Piloto,Equipe,Ano,GP\n1,Ana,Azul,2024.0,Alfa\n", "utf-8-sig")
     (wide / "b.csv").write_text("Driver,Ano,GP,Q1\nAna,2024.0,Alfa,53.900\n")
-    assert run("clean", kind="quali", layout="wide", input=wide, output=tmp_path / "out") == 0
+    assert run("clean", kind="quali", layout="exports", input=wide, output=tmp_path / "out") == 0
     assert sorted(csv_lines(tmp_path / "out/clean_quali")[1]) == [
         ["1", "1", "2024", "Alfa", "1", "", "Ana", "Azul", "", "", "", ""],
         ["2", "1", "2024", "Alfa", "2", "", "Ana", "Azul", "53.900", "", "", ""],
     ]
 
 
+def test_wide_table_is_cleaned_from_the_command_line(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(
+        "Pos.,Piloto,Tempo/retirada,Tempo/Retirada,Equipe,Ano,\"('GP', '')\"\r\n"
+        '1,Ana,N/A,"+1, ""x""\n y",,2024,Alfa\r\n'
+        "2,Bo,1,2,3,4,5,too many\r\n\r\n"
+        "Pos.,Piloto\r\n"
+        "3,Ana,Motor,other,Azul,2024\r\n",
+        "utf-8-sig",
+    )
+    out = tmp_path / "out"
+    assert run("clean", kind="race", layout="wide", input=tmp_path / "raw.csv", output=out) == 0
+    assert sorted(csv_lines(out / "clean_race")[1]) == [
+        ["1", "1", "2024", "Alfa", "1", "", "Ana", "Azul", "", '+1, "x"\n y', "", ""],
+        ["1", "4", "2024", "", "3", "", "Ana", "Azul", "", "Motor", "", ""],
+    ]
+    assert csv_lines(out / "rejected_records")[1] == [["1", "2", "race", "too_many_fields"]]
+
+
 def test_queries_and_streams_run_from_the_command_line(spark, odd, tmp_path):
     assert run("query", "season_split", data=odd, output=tmp_path) == 0
     assert len(csv_lines(tmp_path / "season_split")[1]) == 4
@@ -100,7 +118,7 @@ def test_chain_goes_on_after_its_last_finished_stage(spark, sample, tmp_path, mo
 
 
 def test_chain_stops_if_a_finished_output_is_gone(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(chain, "extract", lambda *_args, **_options: None)
+    monkeypatch.setattr(chain.Extraction, "write", lambda *_args: None)
     calendar, pages = (table_path(odd, name) for name in ("event_calendar", "event_pages"))
     with pytest.raises(MissingInputError, match="raw_race"):
         chain.Chain(spark, calendar, pages, None, str(tmp_path)).results()
@@ -119,6 +137,14 @@ def test_only_an_unfinished_run_on_the_same_inputs_is_resumed(spark, tmp_path):
     assert start("a").is_due("raw")
 
 
+def test_form_history_refuses_a_season_that_was_passed_over(spark, odd, tmp_path):
+    panel, history = inputs.panel(spark, odd), FormHistory(spark, str(tmp_path))
+    history.create(panel, before=2021)
+    history.add_season(panel, 2022)
+    with pytest.raises(RankcastError, match="Cannot add 2021"):
+        history.add_season(panel, 2021)
+
+
 def test_form_history_redoes_only_the_unfinished_season(spark, odd, tmp_path, monkeypatch):
     panel = materialize(inputs.panel(spark, odd))
     history = FormHistory(spark, str(tmp_path))

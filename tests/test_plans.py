@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from rankcast.operators.ordered import last_rows
 from rankcast.queries import cleaning, evaluation, features, form, pages, panel
 from tests.helpers import settings
 
@@ -58,5 +59,10 @@ def test_only_needed_columns_are_read(plans_of):
     assert scans == ["struct<season:int,event:string,entrant:string>"] * 2
 
 
+def test_last_rows_are_trimmed_before_the_shuffle(spark, capsys):
+    last_rows(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 3).explain()
+    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", capsys.readouterr().out, re.DOTALL)
+
+
 def test_both_ranks_and_the_hits_share_one_shuffle(plans_of):
     assert plans_of(evaluation.event_hits).count("Exchange") == 1
