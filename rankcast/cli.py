@@ -3,7 +3,7 @@
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,7 @@ from rankcast.queries import (
 )
 from rankcast.schemas import KINDS, QUALI, RACE
 from rankcast.session import build_session
+from rankcast.sources.csv_files import write_csv
 from rankcast.sources.tables import load, stream
 from rankcast.streaming.cleaning import LiveCleaning
 from rankcast.streaming.fetches import FetchHealth, LiveExtraction
@@ -59,6 +60,15 @@ _FOLLOWERS = {
     "scores": (LiveScores, "past_forecasts"),
 }
 
+
+def settings_json(text: str) -> dict:
+    """A JSON object whose keys are all names of boosted-tree settings."""
+    given = dict(json.loads(text))
+    if unknown := sorted(given.keys() - Setting._fields):
+        raise ArgumentTypeError(f"{', '.join(unknown)} not among {', '.join(Setting._fields)}")
+    return given
+
+
 _OPTIONS = {
     "--calendar": {"required": True, "help": "Parquet table of events and their seasons"},
     "--pages": {"required": True, "help": "Parquet table of stored page fetches"},
@@ -81,8 +91,12 @@ _OPTIONS = {
     "--holdout": {"type": int, "default": racing.HOLDOUT_SEASON, "help": "season to forecast"},
     "--bleed": {"action": "store_true", "help": "let form run on from one entrant into the next"},
     "--fit-on-past": {"action": "store_true", "help": "medians and teams from training seasons"},
-    "--setting": {"type": json.loads, "default": {}, "help": 'JSON, as {"n_trees": 300}'},
-    "--space": {"type": json.loads, "default": SEARCH_SPACE, "help": 'JSON, as {"max_depth": [3]}'},
+    "--setting": {"type": settings_json, "default": {}, "help": 'JSON, as {"n_trees": 300}'},
+    "--space": {
+        "type": settings_json,
+        "default": SEARCH_SPACE,
+        "help": 'JSON, as {"max_depth": [3, 5]}; settings left out keep their default',
+    },
     "--candidates": {"type": int, "default": N_CANDIDATES, "help": "settings to try"},
     "--folds": {"type": int, "default": N_FOLDS, "help": "expanding validation folds"},
     "--seed": {"type": int, "default": SEED},
@@ -92,10 +106,12 @@ _OPTIONS = {
         "help": "training rows per shard; 0 fits every model on the whole table with MLlib",
     },
     "--every": {"help": 'keep running at this interval, as "1 minute" (default: catch up and end)'},
+    "--export": {"help": "after catching up, write the job's whole result here as CSV"},
     "job": {"choices": _FOLLOWERS},
     "name": {"choices": _QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
 }
 _CHAIN = "--calendar --pages --output --aliases --url-pattern"
+_FOLLOW = "--output --every --export"
 _SEARCH = "--quali --race --output --space --candidates --folds --seed --shard-rows --bleed"
 
 log = logging.getLogger(__name__)
@@ -127,10 +143,10 @@ def _parser() -> ArgumentParser:
         "forecast": (_forecast, "--quali --race --model --output"),
         "results": (_results, _CHAIN),
         "report": (_report, f"{_CHAIN} --holdout --setting"),
-        "follow": (_follow, "job --input --output --every"),
-        "follow-pages": (_follow_pages, "--calendar --pages --output --url-pattern --every"),
-        "follow-raw": (_follow_raw, "--kind --input --output --aliases --every"),
-        "follow-sessions": (_follow_sessions, "--quali --race --output --every"),
+        "follow": (_follow, f"job --input {_FOLLOW}"),
+        "follow-pages": (_follow_pages, f"--calendar --pages --url-pattern {_FOLLOW}"),
+        "follow-raw": (_follow_raw, f"--kind --input --aliases {_FOLLOW}"),
+        "follow-sessions": (_follow_sessions, f"--quali --race {_FOLLOW}"),
         "query": (_query, "name --data --output"),
     }
     for name, (run, options) in commands.items():
@@ -252,3 +268,5 @@ def _search(args: Namespace) -> Search:
 
 def _keep_current(job: IncrementalJob, source: DataFrame, args: Namespace) -> None:
     job.start(source, args.every).awaitTermination()
+    if args.export:
+        write_csv(job.result(), args.export)

@@ -3,7 +3,7 @@
 These functions take the name of a column.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 # A bare cast would also accept 25F, 3d, NaN and Infinity.
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-_INTEGER = r"\s*+([+-]?)(\d++)\s*+"
-_LAP_TIME = rf"\A(?:{_INTEGER}[:.])?{_INTEGER}[:.]{_INTEGER}\z"
-# Each part as its sign, a zero and its digits, so that absent minutes read as 0.
-_LAP_PARTS = (r"$1\0$2", r"$3\0$4", r"$5\0$6")
+# An integer with more digits than this would make a lap time infinite.
+_INTEGER = r"\s*+[+-]?(?>0*\d{1,300})\s*+"
+_LAP_TIME = rf"\A{_INTEGER}(?:[:.]{_INTEGER}){{1,2}}\z"
 # Nearly all times look like 1:23.456, which is read three times as fast by position.
 _USUAL_LAP_TIME = r"\A\d:\d\d\.\d\d\d\z"
-_USUAL_LAP_PARTS = ((1, 1), (3, 2), (6, 3))
 
 
 def is_finite(number: str) -> Column:
@@ -41,12 +39,14 @@ def lap_seconds(text: str) -> Column:
 
     The last part always counts milliseconds, so ``1:23.4`` is 83.004 and ``1:23`` is 1.023.
     """
-    usual = (f"substr({text}, {start}, {length})" for start, length in _USUAL_LAP_PARTS)
-    other = (f"regexp_replace({text}, r'{_LAP_TIME}', r'{part}')" for part in _LAP_PARTS)
+    usual = (f"int(substr({text}, {start}, {size}))" for start, size in ((1, 1), (3, 2), (6, 3)))
+    # The leading zero stands in for absent minutes.
+    parts = f"concat('0.', replace({text}, ':', '.'))"
+    tails = (f"substring_index({parts}, '.', -{n_parts})" for n_parts in (3, 2, 1))
+    other = (f"double(substring_index({tail}, '.', 1))" for tail in tails)
     return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_USUAL_LAP_TIME}' THEN {_seconds(usual, "int")}
-                 WHEN {text} RLIKE r'{_LAP_TIME}' THEN {_if_finite(_seconds(other, "double"))}
-            END"""
+        f"""CASE WHEN {text} RLIKE r'{_USUAL_LAP_TIME}' THEN {_seconds(*usual)}
+                 WHEN {text} RLIKE r'{_LAP_TIME}' THEN {_seconds(*other)} END"""
     )
 
 
@@ -67,15 +67,10 @@ def _is_finite(number: str) -> str:
     return f"abs({number}) < double('Infinity')"
 
 
-def _if_finite(number: str) -> str:
-    return f"CASE WHEN {_is_finite(number)} THEN {number} END"
-
-
 def _number(text: str) -> str:
-    number = _if_finite(f"try_cast({text} AS double)")
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {number} END"
+    number = f"try_cast({text} AS double)"
+    return f"if({text} RLIKE r'{_NUMBER}', if({_is_finite(number)}, {number}, NULL), NULL)"
 
 
-def _seconds(parts: Iterable[str], kind: str) -> str:
-    minutes, seconds, millis = (f"try_cast({part} AS {kind})" for part in parts)
+def _seconds(minutes: str, seconds: str, millis: str) -> str:
     return f"{minutes} * 60 + {seconds} + {millis} / 1000"

@@ -21,7 +21,7 @@ PENALTY = 10.0
 TOLERANCE = 1e-4
 MAX_STEPS = 1_000
 # One number per team travels with each task, as the coefficients of any linear model do.
-MAX_TEAMS = 1_000_000
+MAX_TEAMS = 100_000
 
 
 def entrant_team_effects(labelled: DataFrame, penalty: float = PENALTY) -> DataFrame:

@@ -36,9 +36,10 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def fingerprint(self) -> str:
-        """Text that changes when files under this path are added, removed or rewritten."""
+        """Text that changes when this file is rewritten, or this folder's files change in size."""
         content = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
+        # Object stores keep no time for a folder, and report the present one.
+        modified = self._fs.getFileStatus(self._path).getModificationTime() if self.is_file() else 0
         return f"{self} {content.getFileCount()} {content.getLength()} {modified}"
 
     def touch(self) -> None:

@@ -82,9 +82,16 @@ def test_wide_table_is_cleaned_from_the_command_line(spark, tmp_path):
 def test_queries_and_streams_run_from_the_command_line(spark, odd, tmp_path):
     assert run("query", "season_split", data=odd, output=tmp_path) == 0
     assert len(csv_lines(tmp_path / "season_split")[1]) == 4
-    results = table_path(odd, "race_results")
-    assert run("follow", "form", input=results, output=tmp_path / "form") == 0
+    results, export = table_path(odd, "race_results"), tmp_path / "export"
+    assert run("follow", "form", input=results, output=tmp_path / "form", export=export) == 0
     assert parts(tmp_path, "form/entrants/*")
+    assert "Convidado" in [line[0] for line in csv_lines(export)[1]]
+
+
+def test_a_mistyped_setting_is_named_before_any_work(capsys):
+    with pytest.raises(SystemExit):
+        run("train", quali="q", race="r", model="m", setting='{"trees": 3}')
+    assert "trees not among n_trees" in capsys.readouterr().err
 
 
 def test_missing_input_ends_the_command_with_a_message(spark, tmp_path, caplog):

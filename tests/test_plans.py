@@ -1,12 +1,19 @@
 """Physical plans keep the properties that large data depends on."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrameWriter
 
+from rankcast.functions import markup, names
+from rankcast.models.learners import shard_trees
 from rankcast.operators.ordered import last_rows
-from rankcast.queries import cleaning, evaluation, features, form, pages, panel
+from rankcast.operators.panel import join_sessions
+from rankcast.queries import cleaning, evaluation, features, form, inputs, pages, panel
+from rankcast.schemas import FIELDS
 from tests.helpers import settings
 
 PYTHON = "MapInArrow|EvalPython|InPandas|FlatMapGroups"
@@ -64,5 +71,37 @@ def test_last_rows_are_trimmed_before_the_shuffle(spark, capsys):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", capsys.readouterr().out, re.DOTALL)
 
 
+def test_number_parsing_stays_small_enough_for_the_jvm_to_compile(spark, sample, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        inputs.panel(spark, sample).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_a_hot_null_key_is_split_in_the_session_join(spark, capsys):
+    def results(kind, n_rows, nameless):
+        key = (f"if({nameless}, NULL, 2024) AS season", "string(NULL) AS event")
+        name = f"if({nameless}, NULL, string(id))"
+        fields = (f"{name if f == 'entrant' else 'md5(string(id))'} AS {f}" for f in FIELDS[kind])
+        return spark.range(n_rows, numPartitions=8).selectExpr("id AS src_order", *key, *fields)
+
+    small_sizes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(spark, small_sizes):
+        pairs = join_sessions(results("quali", 9000, "id = 0"), results("race", 9000, "id % 3 = 0"))
+        assert len(pairs.collect()) == 9000
+        pairs.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("helper", [markup.read_tables, names.wildcard_patterns, shard_trees.Shard])
+def test_task_helpers_load_where_the_package_is_absent(helper):
+    load = "import pickle, sys; sys.modules['rankcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helper), check=True)
+
+
 def test_both_ranks_and_the_hits_share_one_shuffle(plans_of):
     assert plans_of(evaluation.event_hits).count("Exchange") == 1
