@@ -17,16 +17,16 @@ from rankcast.operators.ranking import RATES, leading_rows, scorecard, with_rank
 from rankcast.operators.splits import hold_out, holdout_fold
 from rankcast.operators.timeline import ON_TIMELINE
 from rankcast.plans.reports import publish
-from rankcast.racing import HOLDOUT_SEASON
+from rankcast.racing import HOLDOUT_SEASON, TOP_PLACES
 from rankcast.schemas import PAIR_KEY, RACE_KEY, RESULT_KEY
-from rankcast.sources.csv_files import through_csv
+from rankcast.sources.csv_files import through_csv, write_csv
 from rankcast.sources.workspace import materialize
 
 
 def tune(features: Features, rows: DataFrame, search: Search, folder: str) -> SearchResult:
     """Search for settings on ``rows``; report ``search_scores`` and the ``best_setting``."""
     result = search.run(features, rows)
-    through_csv(result.scores, f"{folder}/search_scores")
+    write_csv(result.scores, f"{folder}/search_scores")
     best = result.scores.where("is_best AND fold = 0")
     publish(best.select("candidate", *Setting._fields, "mean_r2"), folder, "best_setting")
     return result
@@ -49,7 +49,7 @@ def backtest(
     forecasts = through_csv(with_rounded(scored), f"{folder}/forecasts")
 
     metrics = scorecard(forecasts, tie_break=PAIR_KEY).withColumnRenamed("n_rows", "n_test")
-    totals = ("3 * n_events AS podium_places", "10 * n_events AS top10_places")
+    totals = (f"{k} * n_events AS {name}_places" for name, k in TOP_PLACES.items())
     metrics = metrics.selectExpr(f"{n_train}L AS n_train", "*", *totals)
     figures = publish(metrics, folder, "metrics").first()
     publish(_first_race_leaders(forecasts), folder, "first_race")
