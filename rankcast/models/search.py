@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankcast.errors import RankcastError
 from rankcast.models.learners import DEFAULT_LEARNER, Learner
 from rankcast.models.settings import (
     N_CANDIDATES,
@@ -67,6 +68,9 @@ class Search:
             "round(r2, 10) AS r2",
         )
         scores = materialize(with_best_candidate(scores))
+        (n_scored,) = scores.agg(F.sum("n_valid")).first()
+        if n_scored != len(settings) * sum(folds.stretches[1:]):
+            raise RankcastError("Some rows got no forecast: the shards are too small for the folds")
         best = scores.where("is_best").first()
         setting = Setting(*(best[name] for name in Setting._fields))
         return SearchResult(scores, setting, best.mean_r2)

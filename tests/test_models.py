@@ -8,7 +8,7 @@ from statistics import correlation, fmean
 import pytest
 from pyspark.sql import functions as F
 
-from rankcast.errors import NotEnoughDataError
+from rankcast.errors import NotEnoughDataError, RankcastError
 from rankcast.models import experiments
 from rankcast.models.forecaster import Forecaster
 from rankcast.models.learners import ShardedLearner, WholeTableLearner
@@ -82,6 +82,12 @@ def test_six_rows_are_enough_to_search(features):
     assert_same(scores.select("n_train", "n_valid", "r2"), [(n, 1, None) for n in range(1, 6)])
 
 
+def test_a_search_never_scores_only_some_of_its_rows(features):
+    search = Search({"n_trees": (1,)}, learner=ShardedLearner(shard_rows=1, voters=1))
+    with pytest.raises(RankcastError, match="shards are too small"):
+        search.run(features, features.labelled.orderBy(*PAIR_KEY).limit(12))
+
+
 def test_sparse_inputs_are_those_of_the_vector(spark, odd):
     table = inputs.features(spark, odd)
     dense = table.layout.with_team_index(table.labelled).select(*PAIR_KEY, table.layout.vector())
