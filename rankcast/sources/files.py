@@ -46,6 +46,14 @@ class Location:
         """Create an empty marker file; unlike a file with content, it cannot be half written."""
         self._fs.createNewFile(self._path)
 
+    def write(self, content: bytes) -> None:
+        """Create a small file; an existing one is never replaced."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def require(self, what: str) -> Location:
         """Stop with a clear message unless this input exists."""
         if not self.exists():

@@ -5,7 +5,9 @@ the loss of executors, lets later passes read single columns, and tells the plan
 so that it is broadcast only when it really is small.
 """
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,8 +21,10 @@ from rankcast.errors import RankcastError
 from rankcast.sources.files import Location, OwnFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_shipped: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -53,6 +57,34 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
         return _written(steps(), path, spark)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as that query ends.
+
+    Otherwise they stay until a garbage collection, and a job of many steps needs room for all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package, whether or not it is installed on them."""
+    if spark.sparkContext.applicationId in _shipped:
+        return
+    package, archive = Path(__file__).parent.parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{_run_folder(spark, _shared_folder(spark))}/code-{uuid4().hex}.zip"
+    Location(spark, path).write(archive.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _shipped.add(spark.sparkContext.applicationId)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Point Spark's own checkpoints, which MLlib uses between trees, at the shared folder."""
     current = spark.sparkContext.getCheckpointDir()
