@@ -73,11 +73,12 @@ def near_links(items: DataFrame, max_distance: int, page_size: int = PAGE_SIZE)
 
 
 def gray_rank(code: Column) -> Column:
-    """The place of a bit pattern in the reflected Gray code. The code is a cycle, so sign is moot."""
-    shifts = F.lit([1, 2, 4, 8, 16, 32])
-    return F.aggregate(
-        shifts, code, lambda rank, n: rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, n))
-    )
+    """The place of a bit pattern in the reflected Gray code, a cycle in which sign is moot."""
+
+    def fold(rank: Column, shift: Column) -> Column:
+        return rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, shift))
+
+    return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), code, fold)
 
 
 def shard_masks(n_items: int, max_distance: int) -> list[int]:

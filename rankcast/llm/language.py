@@ -66,7 +66,7 @@ class _Example(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size, 8 MB, is fixed. Logits are scaled by ``sharpness * n / (n + doubt)`` for n words."""
+    """Always 8 MB. The logits of n words are scaled by ``sharpness * n / (n + doubt)``."""
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
@@ -127,7 +127,7 @@ class LanguageModel:
     def _chances(self, logits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         return _softmax(logits * (self.sharpness * n_words / (n_words + self.doubt))[:, None])
 
-    def _calibrated(self, examples: Sequence[_Example], settings: LanguageSettings) -> LanguageModel:
+    def _calibrated(self, examples: list[_Example], settings: LanguageSettings) -> LanguageModel:
         truth, is_whole, n_words = map(np.array, list(zip(*examples, strict=True))[:3])
         logits = np.array([e.shares @ self.embeddings[e.buckets] for e in examples]) @ self.output
         # Smoothed targets (Platt, 1999) keep a flawless held-back set from claiming certainty.
@@ -176,7 +176,7 @@ def _bags(batch: pa.RecordBatch) -> dict:
     for row in np.flatnonzero(words.sizes).tolist():
         whole = words.codes[words.offsets[row] : words.offsets[row + 1]]
         starts = np.linspace(0, len(whole), len(_EXCERPT_WORDS) + 2, dtype=int)[1:-1]
-        excerpts = [whole[start : start + n] for start, n in zip(starts, _EXCERPT_WORDS, strict=True)]
+        excerpts = [whole[at : at + n] for at, n in zip(starts, _EXCERPT_WORDS, strict=True)]
         for part, codes in enumerate([whole, *excerpts]):
             found = buckets[:, ranges(offsets[codes], lengths[codes])]
             distinct, counts = np.unique(found[found != _NO_NGRAM], return_counts=True)
@@ -188,7 +188,7 @@ def _bags(batch: pa.RecordBatch) -> dict:
 
 
 def _ngram_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the n-gram of each length at each place of ``<word><word>...``, and the offsets."""
+    """Buckets by n-gram length and place in ``<word><word>...``, and where each word starts."""
     spelled = "".join(pc.binary_join_element_wise("<", vocabulary.cast("string"), ">", "").tolist())
     characters = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(vocabulary).to_numpy() + 2

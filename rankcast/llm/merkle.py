@@ -104,7 +104,7 @@ def _unmatched(tree: Column, other: Column) -> Column:
 
 
 def _absent(nodes: Column, hashes: Column) -> Column:
-    """The nodes whose hash is not among ``hashes``, by binary search so that long texts stay fast."""
+    """The nodes whose hash is not among ``hashes``, by binary search to keep long texts fast."""
 
     def is_absent(ordered: Column, wanted: Column) -> Column:
         def advance(place: Column, power: Column) -> Column:

@@ -30,7 +30,8 @@ _SEQUENCES_PER_PART = 32
 # A shard is sized for at most so many parts, however short they are.
 _PARTS_PER_SHARD = 8192
 _PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "doc_id long, start long, length long, doc_tokens long,"
+    " sequence_id long, offset long, ids binary"
 )
 
 
@@ -63,7 +64,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     schema = "doc_id long, start long, doc_tokens long, topic long, load long, ids binary"
     parts = materialize(map_slices(texts_of(docs), tokenize, schema))
     counts = _corpus_counts(parts, n_terms)
-    statistics = CorpusStatistics.of(counts["holders"], counts["parts"].sum(), counts["tokens"].sum())
+    n_parts, n_tokens = counts["parts"].sum(), counts["tokens"].sum()
+    statistics = CorpusStatistics.of(counts["holders"], n_parts, n_tokens)
 
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, statistics, settings)
@@ -74,7 +76,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
 
 def retrieval_order(
     index: Bm25Index, lengths: np.ndarray, sequence_tokens: int, query_terms: int
-) -> list[int]:
+) -> np.ndarray:
     """The order in which documents are laid down, to be cut every ``sequence_tokens``."""
     order, unused, filled = [], np.ones(len(lengths), bool), 0
 
@@ -91,7 +93,7 @@ def retrieval_order(
             while filled < sequence_tokens and len(order) < len(lengths):
                 filled += place(np.where(unused, scores, -1).argmax())
         filled %= sequence_tokens
-    return order
+    return np.array(order)
 
 
 def _tokenize(
@@ -127,8 +129,8 @@ def _corpus_counts(parts: DataFrame, n_terms: int) -> dict[str, np.ndarray]:
 
     names = ("holders", "parts", "tokens", "load")
     schema = ", ".join(f"{name} long" for name in ("number", *names))
-    partial_sums = map_slices(parts.select("topic", "load", "ids"), count, schema, by="ids")
-    sums = partial_sums.groupBy("number").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    by_slice = map_slices(parts.select("topic", "load", "ids"), count, schema, by="ids")
+    sums = by_slice.groupBy("number").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     counts = {name: np.zeros(n_terms, np.int64) for name in names}
     for name, values in counts.items():
         values[sums["number"].to_numpy()] = sums[name].to_numpy()
@@ -147,11 +149,13 @@ def _with_shard(parts: DataFrame, loads: np.ndarray, shard_tokens: int) -> DataF
     return parts.join(stretches, "topic").selectExpr(shard, "doc_id", "start", "doc_tokens", "ids")
 
 
-def _pack_shard(shard: pa.Table, statistics: CorpusStatistics, settings: PackingSettings) -> pa.Table:
+def _pack_shard(
+    shard: pa.Table, statistics: CorpusStatistics, settings: PackingSettings
+) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     ids, lengths = _from_bytes(shard["ids"].combine_chunks(), len(statistics.idf))
     index = Bm25Index(ids, lengths, statistics)
-    order = np.array(retrieval_order(index, lengths, settings.sequence_tokens, settings.query_terms))
+    order = retrieval_order(index, lengths, settings.sequence_tokens, settings.query_terms)
     bounds = offsets_of(lengths[order])
     cuts = np.union1d(bounds, np.arange(0, bounds[-1], settings.sequence_tokens))
     places = np.searchsorted(bounds, cuts[:-1], side="right") - 1

@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rankcast.errors import RankcastError
-from rankcast.llm.arrays import as_lists, offsets_of, owners, ranges, scramble, spanning_links, unite
+from rankcast.llm.arrays import (
+    as_lists,
+    offsets_of,
+    owners,
+    ranges,
+    scramble,
+    spanning_links,
+    unite,
+)
 from rankcast.llm.batches import map_slices, sizes_of
 from rankcast.llm.spans import SPAN, SPAN_SCHEMA, shingles_of
 from rankcast.llm.words import WordHashes
@@ -105,7 +113,9 @@ def paragraph_clusters(
     return materialize_steps(texts.sparkSession, steps)
 
 
-def _signatures(batch: pa.RecordBatch, min_words: int, shingle_words: int, banding: Banding) -> dict:
+def _signatures(
+    batch: pa.RecordBatch, min_words: int, shingle_words: int, banding: Banding
+) -> dict:
     lines = pc.split_pattern(batch["text"], "\n")
     hashes, n_lines = WordHashes(lines.flatten()), sizes_of(lines)
     long_lines = np.flatnonzero(hashes.sizes >= min_words)
@@ -113,7 +123,7 @@ def _signatures(batch: pa.RecordBatch, min_words: int, shingle_words: int, bandi
     sizes = hashes.sizes[long_lines]
     counts = sizes - shingle_words + 1
     buckets = banding.buckets(hashes.of(ranges(starts, counts), shingle_words), counts)
-    contents = (hashes.each[start : start + size] for start, size in zip(starts, sizes, strict=True))
+    contents = (hashes.each[at : at + size] for at, size in zip(starts, sizes, strict=True))
     return {
         "doc_id": batch["doc_id"].take(rows),
         "first_word": starts - hashes.offsets[offsets_of(n_lines)[rows]],
@@ -126,7 +136,7 @@ def _signatures(batch: pa.RecordBatch, min_words: int, shingle_words: int, bandi
 def _pivot_groups(distinct: DataFrame) -> DataFrame:
     """``pivot`` and ``node``, such that any two paragraphs that collide share a pivot."""
     entries = distinct.selectExpr("explode(buckets) AS bucket", "node", "n_copies")
-    crowds = entries.groupBy("bucket").agg(F.expr("sum(n_copies) AS crowd"), F.expr("count(*) AS n"))
+    crowds = entries.groupBy("bucket").agg(F.expr("sum(n_copies) crowd"), F.expr("count(*) n"))
     shared = materialize(crowds.where("n > 1").drop("n"))
     own = Window.partitionBy("node")
     # Paragraphs that tie on both terms are in the same buckets, so either makes the same groups.
@@ -143,16 +153,16 @@ def _verified_links(
         members.where("node != pivot")
         .join(sets, "node")
         .join(sets.selectExpr("node AS pivot", "shingles AS central"), "pivot")
-        .selectExpr("*", "size(shingles) AS size", "size(array_intersect(shingles, central)) AS both")
-        .selectExpr(
-            "pivot", "node", "size", f"both / (size + size(central) - both) >= {similarity}D AS alike"
-        )
+        .withColumn("size", F.size("shingles"))
+        .withColumn("common", F.size(F.array_intersect("shingles", "central")))
+        .withColumn("alike", F.expr("common / (size + size(central) - common)") >= similarity)
+        .select("pivot", "node", "size", "alike")
     )
     tiles = _tiles(compared, block_paragraphs).join(sets, "node")
     tiles = tiles.selectExpr("pivot", "explode(tiles) AS tile", "struct(node, shingles) AS member")
     tiles = tiles.groupBy("pivot", "tile").agg(F.collect_list("member").alias("members"))
     verify = partial(_links_in_tiles, similarity=similarity)
-    others = map_slices(tiles.select("members"), verify, "a long, b long", by="members", size=10_000)
+    others = map_slices(tiles, verify, "a long, b long", by="members", size=10_000)
     return compared.where("alike").select("pivot", "node").union(others)
 
 

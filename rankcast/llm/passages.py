@@ -23,15 +23,16 @@ from rankcast.sources.workspace import materialize, materialize_steps
 
 
 def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
-    """Spans that cover exactly the windows of ``min_words`` found in a document with a lesser id."""
+    """Spans that cover just those windows of ``min_words`` that a lesser ``doc_id`` has too."""
 
     def steps() -> DataFrame:
         runs = _with_first_holder(_colliding_runs(texts, min_words))
         edges = runs.where("varied AND doc_id = first_holder")
-        windows = shingles_of(texts, edges, "minhash", min_words)
-        windows = materialize(windows).selectExpr("*", "posexplode(shingles) AS (step, content)")
-        windows = windows.selectExpr(
-            "doc_id", "first_word + step AS first_word", f"{min_words} AS n_words", "minhash", "content"
+        windows = (
+            materialize(shingles_of(texts, edges, "minhash", min_words))
+            .selectExpr("*", "posexplode(shingles) AS (step, content)")
+            .withColumns({"first_word": F.expr("first_word + step"), "n_words": F.lit(min_words)})
+            .drop("shingles", "step")
         )
         found = _with_first_holder(windows).unionByName(runs.drop("varied"))
         return found.where("doc_id > first_holder").select(*SPAN)

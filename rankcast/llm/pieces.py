@@ -1,8 +1,9 @@
 """Encoding documents with a SentencePiece vocabulary by streaming Viterbi, and decoding them.
 
 The SentencePiece library only reads the model file and normalises text. For a unigram model the ids
-are the library's own. A BPE model stores ranks and no probabilities, so Zipf's law supplies those:
-the ids are then valid and decode to the same text, but need not be those that merging would give.
+are the library's own. A BPE model stores ranks and no probabilities, so there the best cut is the one
+with the fewest pieces, and then the commonest. It decodes to the same text as the cut that merging
+gives and is no longer, but its ids can differ.
 """
 
 import math
@@ -28,11 +29,11 @@ _SPACE, _UNKNOWN, _UNKNOWN_PENALTY = "▁", " ⁇ ", 10.0
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, the whole text's ``ids``, ``n_pieces``, and whether they decode to it (``lossless``).
+    """``doc_id``, the whole text's ``ids``, ``n_pieces``, and ``lossless`` if they decode to it.
 
     There is a row for every row that has an id. Null and empty texts have no pieces. Text is lost
-    only to the model's normalisation, which reads a literal ``▁`` as a space, or where the model has
-    no byte pieces for unknown characters.
+    only to the model's normalisation, which reads a literal ``▁`` as a space, or where the model
+    has no byte pieces for unknown characters.
     """
     encode = partial(_encode, model=Path(model_path).read_bytes())
     schema = "doc_id long, ids array<int>, n_pieces long, lossless boolean"
@@ -64,7 +65,7 @@ class PieceCodec:
                 spellings.append(text.replace(_SPACE, " ").encode())
                 if not reader.is_unused(number):
                     pieces.append((text, number, reader.get_score(number)))
-        self.pieces = _with_probabilities(pieces)
+        self.pieces = _additive(pieces)
         rarest = min(score for _, _, score in self.pieces)
         self.viterbi = StreamingViterbi(self.pieces, self._fallback, rarest - _UNKNOWN_PENALTY)
         self._spellings = pa.array(spellings, pa.binary())
@@ -80,7 +81,7 @@ class PieceCodec:
         normal = map(self._model.normalize, texts.to_pylist())
         if not self._by_word:
             return pa.array(map(self._segment, normal), pa.list_(pa.int32()))
-        apart = [text.replace(_SPACE, f" {_SPACE}").replace(f"{_SPACE} ", _SPACE) for text in normal]
+        apart = [t.replace(_SPACE, f" {_SPACE}").replace(f"{_SPACE} ", _SPACE) for t in normal]
         return self._cache.ids_of(Words.of_lists(pc.split_pattern(pa.array(apart, "string"), " ")))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -105,13 +106,12 @@ class PieceCodec:
         return [self._byte_ids[byte] for byte in character.encode()]
 
 
-def _with_probabilities(pieces: list[tuple[str, int, float]]) -> list[tuple[str, int, float]]:
-    """Whole-number scores are the ranks of a BPE model, whose pieces are stored in that order."""
+def _additive(pieces: list[tuple[str, int, float]]) -> list[tuple[str, int, float]]:
+    """Pieces with scores that can be summed. Whole numbers are the ranks of a BPE model."""
     if not all(score.is_integer() for _, _, score in pieces):
         return pieces
-    total = sum(1 / rank for rank in range(1, len(pieces) + 1))
     ranked = enumerate(pieces, 1)
-    return [(text, number, -math.log(rank * total)) for rank, (text, number, _) in ranked]
+    return [(text, number, -1 - math.log(rank) / 1000) for rank, (text, number, _) in ranked]
 
 
 @lru_cache(maxsize=1)

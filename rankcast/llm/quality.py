@@ -74,7 +74,7 @@ def quality_report(
     rules: Sequence[Rule] = DEFAULT_RULES,
     stop_words: Mapping[str, str] = STOP_WORDS,
 ) -> Column:
-    """A struct of all ``COUNTS``, the measures of the ``failed_rules``, and ``kept`` if none failed.
+    """A struct of all ``COUNTS``, the ``failed_rules`` by measure, and ``kept`` if none failed.
 
     Words lie between ASCII white space, and only lines with a word count. A null text is empty, a
     ratio of nothing is 0, and a measure that equals its threshold passes.
@@ -126,7 +126,7 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting makes equals adjacent."""
+    """How many words lie in a three-word window that occurs twice. Equal ones sort together."""
 
     def covered(windows: Column) -> Column:
         def places(window: Column, rank: Column) -> Column:

@@ -39,7 +39,9 @@ PAYLOAD_HEADERS = (
     "transfer-encoding",
 )
 
-_IS_FULL = "record_type = 'response' AND status = 200 AND payload IS NOT NULL AND truncated IS NOT TRUE"
+_IS_FULL = (
+    "record_type = 'response' AND status = 200 AND payload IS NOT NULL AND truncated IS NOT TRUE"
+)
 _IS_REVISIT = (
     "record_type = 'revisit' AND endswith(profile, '/server-not-modified')"
     " OR record_type IN ('revisit', 'response') AND status = 304"
@@ -75,7 +77,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     resolved = F.col("outcome") == "resolved"
     # An unresolved revisit asks for its own number, which finds nothing and makes no hot null key.
     wanted = F.when(resolved, F.col("response.capture")).otherwise(F.col("capture"))
-    stored = captures.where("is_full").selectExpr("capture AS wanted", "headers AS stored", "payload")
+    stored = captures.where("is_full").selectExpr("capture wanted", "headers stored", "payload")
     return (
         revisits.withColumn("wanted", wanted)
         .join(stored, "wanted", "left")
@@ -152,6 +154,7 @@ def _end_to_end(headers: Column) -> Column:
 
 
 def _without(headers: Column, names: Column) -> Column:
-    return bind(
-        names, lambda names: F.filter(headers, lambda h: ~F.array_contains(names, F.lower(h["name"])))
-    )
+    def others(names: Column) -> Column:
+        return F.filter(headers, lambda header: ~F.array_contains(names, F.lower(header["name"])))
+
+    return bind(names, others)

@@ -38,8 +38,8 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row that has an id.
 
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the least
-    ``doc_id`` reachable over links. No link is missed. Copies are folded into one fingerprint before
-    the search, so their number does not matter; texts without words are copies of each other.
+    ``doc_id`` reachable over links. No link is missed. Copies are folded into one fingerprint
+    before the search, however many they are; texts without words are copies of each other.
     """
 
     def steps() -> DataFrame:

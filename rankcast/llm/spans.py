@@ -25,7 +25,7 @@ _CUT_TEXT = "struct<text: string, cuts: array<struct<start: int, end: int>>>"
 
 
 def shingles_of(texts: DataFrame, spans: DataFrame, tag: str, shingle_words: int) -> DataFrame:
-    """Each span's ``doc_id``, ``first_word`` and long column ``tag``, with its hashed ``shingles``."""
+    """Each span's ``doc_id``, ``first_word`` and long column ``tag``, and hashed ``shingles``."""
     wanted = F.collect_list(F.struct("first_word", "n_words", tag)).alias("spans")
     found = texts.join(spans.groupBy("doc_id").agg(wanted), "doc_id")
     schema = f"doc_id long, first_word int, {tag} long, shingles array<long>"

@@ -23,7 +23,7 @@ def repeated_spans(
 ) -> DataFrame:
     """What should go, as ``doc_id``, ``first_word`` and ``n_words``. Spans may overlap.
 
-    Lines of at least ``min_words`` are linked where their shingles reach the Jaccard ``similarity``,
+    Lines of at least ``min_words`` are linked if their shingles reach the Jaccard ``similarity``,
     and each cluster keeps its earliest line, by ``doc_id`` and then position. Apart from that, any
     ``min_words`` words in a row go if a document with a lesser id has them. White space and the
     case of A to Z make no difference.
@@ -46,7 +46,7 @@ def remove_repeats(docs: DataFrame, **settings) -> DataFrame:
 
 
 def removal_report(docs: DataFrame, **settings) -> DataFrame:
-    """``doc_id`` and ``text`` as ``remove_repeats`` leaves them, ``removed_chars`` and the ``cuts``."""
+    """``doc_id`` and ``text`` as ``remove_repeats`` leaves them, ``removed_chars``, ``cuts``."""
     removed = "aggregate(cuts, 0L, (total, cut) -> total + cut.end - cut.start) AS removed_chars"
     cut = cut_spans(docs.select("doc_id", "text"), repeated_spans(docs, **settings))
     return cut.selectExpr("doc.doc_id", "text", removed, "size(cuts) AS n_cuts", "cuts")

@@ -120,7 +120,8 @@ class ToxicityModel:
             schema = "doc_id long, toxic int, n_words long, columns array<int>, values array<float>"
             described = map_slices(examples, partial(_describe, terms=terms), schema).toArrow()
             swaps = _swap_effects(examples, terms, settings)
-        *weights, bias, length_weight = _minimise(described.sort_by("doc_id"), swaps, terms, settings)
+        described = described.sort_by("doc_id")
+        *weights, bias, length_weight = _minimise(described, swaps, terms, settings)
         used = np.flatnonzero(weights)
         return cls(tuple(terms[at] for at in used), np.array(weights)[used], bias, length_weight)
 
@@ -157,8 +158,8 @@ def _terms_of(vocabulary: pa.Array) -> Iterator[pa.Array]:
     lengths = pc.utf8_length(vocabulary)
     yield vocabulary
     for length in _STEM_LENGTHS:
-        ending = pc.if_else(pc.greater_equal(lengths, length), "-", None)
-        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), ending, "")
+        mark = pc.if_else(pc.greater_equal(lengths, length), "-", None)
+        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), mark, "")
 
 
 def _features(words: Words, terms: Sequence[str]) -> _Sparse:
@@ -206,7 +207,7 @@ def _describe(batch: pa.RecordBatch, terms: Sequence[str]) -> dict:
     return own | _features(words, terms).to_lists()
 
 
-def _swap_effects(examples: DataFrame, terms: Sequence[str], settings: ToxicitySettings) -> pa.Table:
+def _swap_effects(examples: DataFrame, terms: list[str], settings: ToxicitySettings) -> pa.Table:
     """The distinct changes that swaps make to a sentence's features, and the weight of each."""
     groups = [line.lower().split() for line in settings.identity_terms]
     names = "|".join(re.escape(term) for group in groups for term in group)

@@ -46,7 +46,7 @@ def judge_urls(
     """
     if default not in VERDICTS:
         raise RankcastError(f"The default verdict must be one of {VERDICTS}")
-    rules = rules.select("verdict", ascii_lower("host").alias("host"), or_empty("path").alias("path"))
+    rules = rules.withColumns({"host": ascii_lower("host"), "path": or_empty("path")})
     shapes, n_rules = _shapes(rules)
     keys = _keys("url", shapes)
     universe = rows.select(F.explode(keys).alias("key"))
@@ -68,7 +68,8 @@ def _shapes(rules: DataFrame) -> tuple[list[list[int]], int]:
         & F.col("host").rlike(r"^[^/?#]+\z")
         & F.col("path").rlike(r"^(/|\z)")
     )
-    shapes = rules.groupBy(valid, F.size(F.split("host", r"\.")), F.length("path")).count().collect()
+    n_labels = F.size(F.split("host", r"\."))
+    shapes = rules.groupBy(valid, n_labels, F.length("path")).count().collect()
     if not all(is_valid for is_valid, *_ in shapes):
         raise RankcastError(
             f"A rule needs a verdict out of {VERDICTS}, a host, and a path that is empty or "

@@ -20,7 +20,7 @@ def url_host(url: Column | str) -> Column:
 
 
 def url_path(url: Column | str) -> Column:
-    """What follows the host up to ``?`` or ``#``; empty if the address is null or has no ``://``."""
+    """What follows the host up to ``?`` or ``#``; empty for null or where there is no ``://``."""
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
@@ -28,7 +28,7 @@ def canonical_url(url: Column | str) -> Column:
     """One spelling for the addresses of one resource; null unless there are a scheme and a host.
 
     Scheme and host are put in lower case. User, default port, fragment and tracking parameters go,
-    an empty path becomes ``/``, escapes are normalised, and the other parameters are sorted by name.
+    an empty path becomes ``/``, escapes are normalised, and parameters are sorted by name.
     """
     pattern = r"^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#>\s]+)([^?#>]*)\??([^#>]*)"
     scheme, host, path, query = (F.regexp_extract(F.trim(url), pattern, n) for n in (1, 2, 3, 4))
@@ -42,9 +42,9 @@ def canonical_url(url: Column | str) -> Column:
 
 def _sorted_parameters(query: Column) -> Column:
     """Parameters of one name keep their order, which may carry meaning."""
-    kept = F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike(TRACKING_PARAMETERS))
+    kept = F.filter(F.split(query, "&"), lambda part: ~part.rlike(f"^$|{TRACKING_PARAMETERS}"))
     keyed = F.transform(
-        kept, lambda part, place: F.struct(F.substring_index(part, "=", 1), place, part.alias("text"))
+        kept, lambda part, at: F.struct(F.substring_index(part, "=", 1), at, part.alias("text"))
     )
     return F.array_join(F.sort_array(keyed)["text"], "&")
 
