@@ -18,7 +18,7 @@ from rankcast.errors import RankcastError
 from rankcast.llm.arrays import as_lists, owners
 from rankcast.llm.batches import sizes_of, sliced_function
 from rankcast.llm.bloom_cascade import BloomCascade
-from rankcast.llm.expressions import ascii_lower, bind, or_empty
+from rankcast.llm.expressions import ascii_lower, or_empty
 from rankcast.llm.urls import url_host, url_path
 
 RULES_SCHEMA = "verdict string, host string, path string"
@@ -48,15 +48,14 @@ def judge_urls(
         raise RankcastError(f"The default verdict must be one of {VERDICTS}")
     rules = rules.withColumns({"host": ascii_lower("host"), "path": or_empty("path")})
     shapes, n_rules = _shapes(rules)
-    keys = _keys("url", shapes)
+    rows, keys = rows.withColumns({"host": url_host("url"), "path": url_path("url")}), _keys(shapes)
     universe = rows.select(F.explode(keys).alias("key"))
     listed = rules.select(F.concat("host", "path").alias("key"), "verdict")
     n_parts = max(1, math.ceil(n_rules / rules_per_cascade))
     parts = (listed.where(f"pmod(xxhash64(key), {n_parts}) = {n}") for n in range(n_parts))
     winner = F.array_max(F.concat(*(_fitting(keys, part, universe) for part in parts)))
     blocks = F.coalesce(F.col("rule.blocks"), F.lit(default == "block"))
-    judged = rows.withColumns({"host": url_host("url"), "path": url_path("url"), "rule": winner})
-    return judged.withColumns(
+    return rows.withColumn("rule", winner).withColumns(
         {"rule": F.col("rule.rule"), "verdict": F.when(blocks, "block").otherwise("allow")}
     )
 
@@ -78,15 +77,9 @@ def _shapes(rules: DataFrame) -> tuple[list[list[int]], int]:
     return sorted([labels, chars] for _, labels, chars, _ in shapes), sum(row[3] for row in shapes)
 
 
-def _keys(url: str, shapes: Sequence[list[int]]) -> Column:
-    def keys(parts: Column) -> Column:
-        def key(shape: Column) -> Column:
-            ending = F.call_function("substring_index", parts["host"], F.lit("."), -shape[0])
-            return F.concat(ending, F.left(parts["path"], shape[1]))
-
-        return F.transform(F.from_json(F.lit(str(shapes)), "array<array<int>>"), key)
-
-    return bind(F.struct(url_host(url).alias("host"), url_path(url).alias("path")), keys)
+def _keys(shapes: Sequence[list[int]]) -> Column:
+    keys = (f"substring_index(host, '.', -{n}) || left(path, {chars})" for n, chars in shapes)
+    return F.expr(f"array({', '.join(keys)})").cast("array<string>")
 
 
 def _fitting(keys: Column, listed: DataFrame, universe: DataFrame) -> Column:
