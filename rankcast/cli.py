@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rankcast import racing
 from rankcast.errors import RankcastError
 from rankcast.models.forecaster import Forecaster
-from rankcast.models.learners import ShardedLearner, WholeTableLearner
 from rankcast.models.search import Search
 from rankcast.models.settings import N_CANDIDATES, SEARCH_SPACE, SEED, Setting
 from rankcast.operators.features import Features
 from rankcast.operators.pages import expand_calendar, table_catalog
 from rankcast.operators.panel import numeric_panel
 from rankcast.operators.splits import N_FOLDS
+from rankcast.operators.timeline import ON_TIMELINE
 from rankcast.plans import clean, forecast, loading
 from rankcast.plans.chain import Chain
 from rankcast.plans.extract import extract, read_extracted
+from rankcast.plans.form_history import FormHistory
 from rankcast.plans.reports import publish
+from rankcast.plans.review import review_races
 from rankcast.queries import (
     cleaning,
     evaluation,
@@ -33,10 +35,11 @@ from rankcast.queries import (
     panel,
     streams,
 )
-from rankcast.schemas import KINDS, QUALI, RACE
+from rankcast.schemas import KINDS, PAIR_KEY, QUALI, RACE
 from rankcast.session import build_session
 from rankcast.sources.csv_files import write_csv
 from rankcast.sources.tables import load, stream
+from rankcast.sources.workspace import materialize
 from rankcast.streaming.cleaning import LiveCleaning
 from rankcast.streaming.fetches import FetchHealth, LiveExtraction
 from rankcast.streaming.job import IncrementalJob
@@ -88,6 +91,7 @@ _OPTIONS = {
         "help": "the output of extract (default); rows with lists of headers and cells; "
         "one wide CSV table; or many CSV files, each with a header of its own",
     },
+    "--wide": {"action": "store_true", "help": "write a column for every header spelling"},
     "--holdout": {"type": int, "default": racing.HOLDOUT_SEASON, "help": "season to forecast"},
     "--bleed": {"action": "store_true", "help": "let form run on from one entrant into the next"},
     "--fit-on-past": {"action": "store_true", "help": "medians and teams from training seasons"},
@@ -100,11 +104,6 @@ _OPTIONS = {
     "--candidates": {"type": int, "default": N_CANDIDATES, "help": "settings to try"},
     "--folds": {"type": int, "default": N_FOLDS, "help": "expanding validation folds"},
     "--seed": {"type": int, "default": SEED},
-    "--shard-rows": {
-        "type": int,
-        "default": ShardedLearner.shard_rows,
-        "help": "training rows per shard; 0 fits every model on the whole table with MLlib",
-    },
     "--every": {"help": 'keep running at this interval, as "1 minute" (default: catch up and end)'},
     "--export": {"help": "after catching up, write the job's whole result here as CSV"},
     "job": {"choices": _FOLLOWERS},
@@ -112,7 +111,7 @@ _OPTIONS = {
 }
 _CHAIN = "--calendar --pages --output --aliases --url-pattern"
 _FOLLOW = "--output --every --export"
-_SEARCH = "--quali --race --output --space --candidates --folds --seed --shard-rows --bleed"
+_SEARCH = "--quali --race --output --space --candidates --folds --seed --bleed"
 
 log = logging.getLogger(__name__)
 
@@ -135,10 +134,15 @@ def _parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands: dict[str, tuple[Command, str]] = {
         "explore": (_explore, "--pages --output"),
-        "extract": (_extract, "--calendar --pages --output --kinds --url-pattern"),
+        "extract": (_extract, "--calendar --pages --output --kinds --url-pattern --wide"),
+        "stack": (_stack, "--kind --input --output"),
         "clean": (_clean, "--kind --input --output --layout --aliases"),
+        "audit": (_audit, "--quali --race --output"),
+        "features": (_features, "--quali --race --output --bleed"),
+        "form-history": (_form_history, "--quali --race --output"),
         "tune": (_tune, _SEARCH),
         "backtest": (_backtest, f"{_SEARCH} --holdout --fit-on-past"),
+        "walk-forward": (_walk_forward, "--quali --race --output --setting"),
         "train": (_train, "--quali --race --model --setting --seed"),
         "forecast": (_forecast, "--quali --race --model --output"),
         "results": (_results, _CHAIN),
@@ -166,7 +170,14 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     """Write the raw result rows of the calendar's pages."""
     calendar = load(spark, args.calendar, "event_calendar")
     outputs = {kind: f"{args.output}/raw_{kind}" for kind in args.kinds}
-    extract(calendar, load(spark, args.pages, "event_pages"), outputs, args.url_pattern)
+    extract(calendar, load(spark, args.pages, "event_pages"), outputs, args.url_pattern, args.wide)
+
+
+def _stack(spark: SparkSession, args: Namespace) -> None:
+    """Stack CSV files with drifting headers into one wide table, and describe its columns."""
+    records = loading.load_export_files(spark, args.input, args.kind)
+    columns = clean.write_stacked_exports(records, args.output, [args.kind])
+    publish(columns.orderBy("union_pos"), args.output, f"columns_{args.kind}")
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -184,6 +195,26 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
         clean.write_clean_exports(records, aliases, args.output, [args.kind])
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check every race for contradictions, and set the results of suspect ones aside for review."""
+    review_races(**_clean_tables(spark, args), folder=args.output)
+
+
+def _features(spark: SparkSession, args: Namespace) -> None:
+    """Write the labelled feature table that the model jobs learn from."""
+    publish(Features.build(_panel(spark, args), bleed=args.bleed).table(), args.output, "features")
+
+
+def _form_history(spark: SparkSession, args: Namespace) -> None:
+    """Store every result with its form; a later run adds only the seasons that are new."""
+    rows = materialize(_panel(spark, args))
+    order_types = [kind for _, kind in rows.select(*PAIR_KEY).dtypes]
+    history = FormHistory(spark, f"{args.output}/form_history", order_types)
+    (latest,) = rows.where(ON_TIMELINE).selectExpr("coalesce(max(season), 0)").first()
+    history.create(rows, before=latest)
+    history.catch_up(rows)
+
+
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Search for the best boosted-tree setting over all seasons."""
     table = Features.build(_panel(spark, args), bleed=args.bleed)
@@ -197,6 +228,12 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
     forecast.backtest(table, _search(args), args.output, args.holdout)
 
 
+def _walk_forward(spark: SparkSession, args: Namespace) -> None:
+    """Forecast and judge every season, each by a model of the seasons before it."""
+    table = Features.build(_panel(spark, args))
+    forecast.backtest_every_season(table, args.output, Setting(**args.setting))
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model on all results and save it."""
     table = Features.build(_panel(spark, args))
@@ -262,8 +299,7 @@ def _panel(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _search(args: Namespace) -> Search:
-    learner = ShardedLearner(args.shard_rows) if args.shard_rows else WholeTableLearner()
-    return Search(args.space, args.candidates, args.folds, args.seed, learner)
+    return Search(args.space, args.candidates, args.folds, args.seed)
 
 
 def _keep_current(job: IncrementalJob, source: DataFrame, args: Namespace) -> None:

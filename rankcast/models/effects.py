@@ -2,7 +2,8 @@
 
 Entrants grow with the data, teams hardly at all. Given the team effects, each entrant's effect has
 a closed form, so entrants are eliminated and stay on the executors. The small system that remains
-for the teams is solved by conjugate gradients, with one aggregation per step.
+for the teams is solved by conjugate gradients, with one aggregation per step. One number per team
+travels with each task, as the coefficients of any linear model do.
 """
 
 import json
@@ -20,8 +21,6 @@ PENALTY = 10.0
 # The largest imbalance per row that a team may be left with.
 TOLERANCE = 1e-4
 MAX_STEPS = 1_000
-# One number per team travels with each task, as the coefficients of any linear model do.
-MAX_TEAMS = 100_000
 
 
 def entrant_team_effects(labelled: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -35,8 +34,6 @@ def entrant_team_effects(labelled: DataFrame, penalty: float = PENALTY) -> DataF
         .agg(F.expr("count(*) AS n"), F.expr(f"sum({LABEL}) AS total"))
     )
     layout = FeatureLayout.fit(stints)
-    if layout.n_teams > MAX_TEAMS:
-        raise RankcastError(f"Cannot estimate effects of more than {MAX_TEAMS} teams")
     mean = stints.selectExpr("sum(total) / sum(n)").scalar()
     careers = materialize(
         layout.with_team_index(stints.withColumn("excess", F.col("total") - F.col("n") * mean))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rankcast.models.baselines import LabelSummary
 from rankcast.models.forecaster import Forecaster
-from rankcast.models.learners import DEFAULT_LEARNER, Learner
 from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, QUALI_FEATURES, Features
 from rankcast.operators.forecast_errors import with_rounded
+from rankcast.operators.joins import stack
 from rankcast.operators.splits import Folds, hold_out, season_folds
 from rankcast.racing import HOLDOUT_SEASON
 from rankcast.schemas import PAIR_KEY, RESULT_KEY
@@ -31,9 +31,7 @@ def holdout_forecasts(
     return with_rounded(scored.select(*RESULT, "predicted"))
 
 
-def walk_forward(
-    features: Features, setting: Setting = DEFAULT_SETTING, learner: Learner = DEFAULT_LEARNER
-) -> DataFrame:
+def walk_forward(features: Features, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """Forecast every season but the first, each by a model of the seasons before it.
 
     ``n_train`` and ``train_mean`` describe the rows that a forecast's model learned from.
@@ -45,19 +43,23 @@ def walk_forward(
         for fold, total in enumerate(accumulate(total for _, total in totals))
     ]
     past = local_rows(folds.rows.sparkSession, pasts, "fold int, n_train bigint, train_mean double")
-    scored = fold_forecasts(features, folds, setting, learner).join(past, "fold")
+    scored = fold_forecasts(features, folds, setting).join(past, "fold")
     return scored.select(*RESULT, "n_train", "train_mean", "predicted")
 
 
 def fold_forecasts(
-    features: Features, folds: Folds, setting: Setting, learner: Learner, seed: int = SEED
+    features: Features, folds: Folds, setting: Setting, seed: int = SEED
 ) -> DataFrame:
-    """Each validation row with its ``fold`` and a forecast resting on all that fold trains on."""
-    results = folds.rows.where("valid_fold >= 0").selectExpr(*RESULT, "valid_fold AS fold")
+    """Each validation row with its ``fold``, forecast by one model of all that fold trains on."""
+
+    def forecast(fold: int) -> DataFrame:
+        model = Forecaster.fit(features, folds.train(fold), setting, seed)
+        scored = model.predict(folds.valid(fold))
+        return materialize(scored.selectExpr(*RESULT, "valid_fold AS fold", "predicted"))
+
     if not any(folds.stretches[1:]):
-        return results.withColumn("predicted", F.lit(None).cast("double"))
-    scored = learner.using_all_of(folds).forecast(features, folds, [setting], seed)
-    return results.join(scored.select(*PAIR_KEY, "predicted"), list(PAIR_KEY))
+        return folds.rows.limit(0).selectExpr(*RESULT, "valid_fold AS fold", "0D AS predicted")
+    return stack(concurrently(features.fitted().panel.sparkSession, forecast, range(folds.n_folds)))
 
 
 def form_ablation(

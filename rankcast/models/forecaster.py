@@ -6,11 +6,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.errors import MissingInputError, NotEnoughDataError, RankcastError
+from rankcast.errors import MissingInputError, NotEnoughDataError
 from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, FeatureLayout, Features
 from rankcast.operators.medians import impute
@@ -19,9 +18,9 @@ from rankcast.sources.ledger import Ledger
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import enable_checkpoints
 
-# MLlib keeps a value per row and indicator, set or not.
-MAX_INDICATORS = 10_000
-MAX_PARTITION_ROWS = 2_000_000
+# Partitions follow from the row count alone, so that a fit is repeatable on any cluster.
+PARTITION_ROWS = 100_000
+MIN_PARTITIONS = 3
 TREES_PER_CHECKPOINT = 10
 
 _VECTOR = "_inputs"
@@ -48,16 +47,14 @@ class Forecaster:
         n_rows = train.count()
         if not n_rows:
             raise NotEnoughDataError("Cannot fit a model: there are no training rows")
-        if features.layout.n_teams > MAX_INDICATORS:
-            raise RankcastError(f"Cannot fit a model: there are over {MAX_INDICATORS} team names")
         enable_checkpoints(train.sparkSession)
         layout = replace(features.layout, numeric=tuple(numeric))
-        examples = (
+        dealt = (
             layout.with_team_index(train)
-            .repartition(_n_partitions(n_rows), *PAIR_KEY)
+            .repartition(max(MIN_PARTITIONS, math.ceil(n_rows / PARTITION_ROWS)), *PAIR_KEY)
             .sortWithinPartitions(*PAIR_KEY)
-            .select(LABEL, array_to_vector(layout.vector()).alias(_VECTOR))
         )
+        examples = layout.with_vector(dealt, _VECTOR).select(LABEL, _VECTOR)
         return cls(_estimator(setting, seed, n_rows).fit(examples), layout, features.medians)
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
@@ -104,16 +101,7 @@ class Forecaster:
 
     def _with_vector(self, rows: DataFrame) -> DataFrame:
         indexed = self.layout.with_team_index(impute(rows, self.medians).drop("n_imputed"))
-        return indexed.withColumn(_VECTOR, array_to_vector(self.layout.vector())).drop("team_index")
-
-
-def _n_partitions(n_rows: int) -> int:
-    """Partitions to train on. They follow from the row count alone, so that a fit is repeatable.
-
-    A fit is hundreds of short jobs. Their overhead grows with the number of partitions and their
-    work with the size of one, so both grow alike until a partition is full.
-    """
-    return max(2, math.ceil(math.sqrt(n_rows) / 100), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        return self.layout.with_vector(indexed, _VECTOR).drop("team_index")
 
 
 def _estimator(setting: Setting, seed: int, n_rows: int) -> GBTRegressor:

@@ -1,14 +1,20 @@
-"""Random search for boosted-tree settings, judged by R² on expanding folds."""
+"""Random search for boosted-tree settings, judged by R² on expanding folds.
+
+Every candidate is fitted once per fold, by MLlib, on all of that fold's training rows. MLlib makes
+a pass over the rows for each level of each tree, so the space and the number of candidates set the
+cost: about 700,000 passes for the default search, and 1,200 for the brief one.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.errors import RankcastError
-from rankcast.models.learners import DEFAULT_LEARNER, Learner
+from rankcast.models.forecaster import Forecaster
 from rankcast.models.settings import (
+    BRIEF_SPACE,
     N_CANDIDATES,
     SEARCH_SPACE,
     SEED,
@@ -19,10 +25,11 @@ from rankcast.models.settings import (
 from rankcast.operators.features import Features
 from rankcast.operators.forecast_errors import regression_metrics
 from rankcast.operators.splits import N_FOLDS, row_folds
+from rankcast.session import concurrently
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import materialize
 
-_TRIAL = ["candidate", "fold"]
+_SCORES = f"candidate int, fold int, {SETTING_SCHEMA}, n_train bigint, n_valid bigint, r2 double"
 
 
 @dataclass(frozen=True)
@@ -36,46 +43,37 @@ class SearchResult:
 
 @dataclass(frozen=True)
 class Search:
-    """What to try, how to validate it, and which learner does the fitting."""
+    """What to try, and how to validate it."""
 
     space: Mapping[str, Sequence[float]] = field(default_factory=SEARCH_SPACE.copy)
     n_candidates: int = N_CANDIDATES
     n_folds: int = N_FOLDS
     seed: int = SEED
-    learner: Learner = DEFAULT_LEARNER
 
     def run(self, features: Features, rows: DataFrame) -> SearchResult:
         """Search on ``rows``, a part of the labelled ``features``."""
         folds = row_folds(rows, self.n_folds)
         settings = draw_settings(self.space, self.n_candidates, self.seed)
-        forecasts = self.learner.forecast(features, folds, settings, self.seed)
-        trials = local_rows(
-            rows.sparkSession,
-            [
-                (candidate, fold, *setting, folds.n_train(fold))
-                for candidate, setting in enumerate(settings, 1)
-                for fold in range(self.n_folds)
-            ],
-            f"candidate int, fold int, {SETTING_SCHEMA}, n_train bigint",
-        )
-        scores = regression_metrics(forecasts, _TRIAL).join(trials, _TRIAL)
-        scores = scores.selectExpr(
-            *_TRIAL,
-            *Setting._fields,
-            "n_train",
-            "n_rows AS n_valid",
+
+        def score(trial: tuple[tuple[int, Setting], int]) -> tuple:
+            (candidate, setting), fold = trial
+            model = Forecaster.fit(features, folds.train(fold), setting, self.seed)
+            metrics = regression_metrics(model.predict(folds.valid(fold)))
             # The last digits of a sum depend on how its rows were split.
-            "round(r2, 10) AS r2",
-        )
-        scores = materialize(with_best_candidate(scores))
-        (n_scored,) = scores.agg(F.sum("n_valid")).first()
-        if n_scored != len(settings) * sum(folds.stretches[1:]):
-            raise RankcastError("Some rows got no forecast: the shards are too small for the folds")
+            n_valid, r2 = metrics.select("n_rows", F.round("r2", 10)).first()
+            return candidate, fold, *setting, folds.n_train(fold), n_valid, r2
+
+        spark = features.fitted().panel.sparkSession
+        trials = concurrently(spark, score, product(enumerate(settings, 1), range(self.n_folds)))
+        scores = materialize(with_best_candidate(local_rows(spark, trials, _SCORES)))
         best = scores.where("is_best").first()
         setting = Setting(*(best[name] for name in Setting._fields))
         return SearchResult(scores, setting, best.mean_r2)
 
 
+BRIEF_SEARCH = Search(BRIEF_SPACE, n_candidates=4)
+
+
 def with_best_candidate(scores: DataFrame) -> DataFrame:
     """Add each candidate's ``mean_r2`` over the folds and ``is_best``; the lower number wins ties.
 

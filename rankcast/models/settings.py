@@ -17,6 +17,8 @@ SEARCH_SPACE = {
     "feature_fraction": (0.7, 0.8, 0.9, 1.0),
     "min_split_gain": (0.0, 0.1, 0.2),
 }
+# Few and shallow trees, for a first look that takes minutes and not hours.
+BRIEF_SPACE = {"n_trees": (10, 20), "learning_rate": (0.2,), "max_depth": (3, 5)}
 
 SETTING_SCHEMA = (
     "n_trees int, learning_rate double, max_depth int, "

@@ -46,7 +46,7 @@ def repair(kept: DataFrame, kind: str, order: Sequence[str] = SOURCE_ORDER) -> D
     A position is the row's place within its race. Rows that belong to no group stay as they are.
     """
     proposed = _with_proposals(kept, kind, order)
-    fields = _repaired_fields(kind)
+    fields = repaired_fields(kind)
     repaired = proposed.withColumns({name: F.coalesce(name, f"_{name}.value") for name in fields})
     return repaired.select(*kept.columns)
 
@@ -62,7 +62,7 @@ def repair_log(kept: DataFrame, kind: str, order: Sequence[str] = SOURCE_ORDER)
         value = f"if({field} IS NULL, _{field}.value, NULL)"
         return f"struct('{field}' AS field, {value} AS new_value, {rule} AS rule, {donor} AS donor)"
 
-    entries = f"inline(array({', '.join(map(entry, _repaired_fields(kind)))}))"
+    entries = f"inline(array({', '.join(map(entry, repaired_fields(kind)))}))"
     logged = _with_proposals(kept, kind, order).selectExpr(*order, entries)
     return logged.where("new_value IS NOT NULL")
 
@@ -86,7 +86,8 @@ def clean_scraped(raw: DataFrame, aliases: DataFrame, kind: str) -> DataFrame:
     return clean(materialize(reconciled.drop("kind")), kind)
 
 
-def _repaired_fields(kind: str) -> tuple[str, ...]:
+def repaired_fields(kind: str) -> tuple[str, ...]:
+    """The fields that ``repair`` may fill in."""
     return (*FILLED_FIELDS, "pos") if kind == QUALI else FILLED_FIELDS
 
 

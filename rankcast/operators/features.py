@@ -5,14 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property, partial
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from rankcast.operators.form import FORM_COLUMNS, PREVIOUS_COLUMNS, with_bleeding_form, with_form
 from rankcast.operators.medians import exact_medians, impute
 from rankcast.operators.ordered import number_rows
-from rankcast.operators.timeline import ON_TIMELINE
+from rankcast.operators.timeline import ON_TIMELINE, with_event_seq
 from rankcast.racing import SENTINEL
+from rankcast.schemas import PAIR_KEY, RESULT_KEY
 from rankcast.session import concurrently
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import materialize_steps
@@ -54,19 +57,28 @@ class FeatureLayout:
         values = ", ".join(f"coalesce({name}, {SENTINEL}D)" for name in self.numeric)
         return F.expr(f"array({values})")
 
-    def vector(self) -> Column:
-        """All inputs as a list, for rows that have their ``team_index``."""
-        indicators = f"transform(array_repeat(0, {self.n_teams}), (_, i) -> int(i <=> team_index))"
-        return F.concat(self.numbers(), F.expr(indicators))
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add all inputs as a sparse MLlib vector, to rows that have their ``team_index``."""
+        n_numeric = len(self.numeric)
+        indices = f"array_append(sequence(0, {n_numeric - 1}), {n_numeric} + team_index)"
+        sparse = F.struct(
+            F.expr("0Y AS type"),
+            F.lit(self.width).alias("size"),
+            F.expr(f"array_compact({indices}) AS indices"),
+            self._values().alias("values"),
+        )
+        # SQL has no cast to a vector, but can read one from the JSON of its fields.
+        as_vector = StructType([StructField(name, VectorUDT())])
+        parsed = F.from_json(F.to_json(F.struct(sparse.alias(name))), as_vector)
+        return rows.withColumn(name, parsed[name])
 
     def each_input(self, rows: DataFrame) -> DataFrame:
         """The vector in sparse form: a row for each numeric feature and for the indicator set."""
         n_numeric = len(self.numeric)
-        values = F.concat(self.numbers(), F.expr("array_repeat(1D, int(team_index IS NOT NULL))"))
         index = f"if(feature_index < {n_numeric}, feature_index, {n_numeric} + team_index)"
         return (
             self.with_team_index(rows)
-            .select("*", F.posexplode(values).alias("feature_index", "feature_value"))
+            .select("*", F.posexplode(self._values()).alias("feature_index", "feature_value"))
             .withColumn("feature_index", F.expr(index))
         )
 
@@ -77,6 +89,9 @@ class FeatureLayout:
         index = F.col("team_index") + len(self.numeric)
         return numeric.union(self.teams.select(index, indicator_name(F.col("team"))))
 
+    def _values(self) -> Column:
+        return F.concat(self.numbers(), F.expr("array_repeat(1D, int(team_index IS NOT NULL))"))
+
 
 def indicator_name(team: Column) -> Column:
     """The name of a team's indicator, less the characters that some model formats reject."""
@@ -122,6 +137,11 @@ class Features:
         """The rows with a starting and a finishing place, missing form filled by its median."""
         return impute(self.panel.where(LABELLED), self.medians).drop("n_imputed", "points")
 
+    def table(self) -> DataFrame:
+        """The labelled rows as they are handed to others, each race numbered by ``event_seq``."""
+        rows = with_event_seq(self.labelled, self.panel)
+        return rows.select(*PAIR_KEY, *RESULT_KEY, "team", "event_seq", *NUMERIC_FEATURES, LABEL)
+
     @property
     def _fitting_rows(self) -> DataFrame:
         if self.fit_before is None:

@@ -39,7 +39,7 @@ def with_form(
     for name, source in measures.items():
         added[f"prev_{name}"] = F.when(owned, F.expr(f"previous_1.{source}"))
         added[f"form_{name}"] = F.when(owned, mean_of_present([f"{h}.{source}" for h in history]))
-    looking_back = with_previous(materialize(rows), [owner], order, list(measures.values()), length)
+    looking_back = with_previous(rows, [owner], order, list(measures.values()), length)
     return looking_back.withColumns(added).drop(*history)
 
 

@@ -1,9 +1,10 @@
 """Joins and unions shared by the other operators.
 
-No join here carries a broadcast hint. Spark broadcasts a side only when its measured size is below
-``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution splits
-the partitions of hot keys. It does so only where both sides come straight from a shuffle, which is
-why an aggregate that is joined to many rows on its own key is materialized first.
+Apart from a Bloom filter of fixed size, no join here carries a broadcast hint. Spark broadcasts a
+side only when its measured size is below ``spark.sql.autoBroadcastJoinThreshold``; beyond that it
+shuffles, and adaptive execution splits the partitions of hot keys. It does so only where both sides
+come straight from a shuffle, which is why an aggregate that is joined to many rows on its own key
+is materialized first.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,6 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankcast.sources.workspace import materialize
+
+# A tile of a key that repeats on both sides of a join pairs about so many rows of each.
+TILE_ROWS = 250
+# A Bloom filter has at most 2**21 words of 64 bits, which serve some 30 million keys well.
+_FILTER_WORD_BITS = 21
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,6 +30,52 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_repeating(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: Sequence[str]
+) -> DataFrame:
+    """A null-safe inner join that also spreads the keys which repeat on both sides.
+
+    Such a key has few rows but very many pairs, and adaptive execution looks only at the rows. So
+    each side's rows are dealt into blocks by its column in ``ids``, and any two blocks make a tile
+    that is joined on its own. Without such keys this is a plain join after one narrow count.
+    """
+    if left.groupBy(F.xxhash64(*keys)).count().where(f"count > {TILE_ROWS}").isEmpty():
+        return join_null_safe(left, right, keys)
+    n_blocks = F.expr(f"int(ceil(count(*) / {TILE_ROWS}))")
+    across = left.groupBy(*keys).agg(n_blocks.alias("_across")).where("_across > 1")
+    grids = join_null_safe(across, right.groupBy(*keys).agg(n_blocks.alias("_down")), keys)
+    grids = materialize(grids)
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            join_null_safe(rows, grids, keys)
+            .withColumn(own, F.pmod(F.hash(row_id), own))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+            .withColumn("_tile", F.struct(*grids.columns).cast(grids.schema))
+            .drop("_across", "_down")
+            # A stated number of partitions keeps Spark from merging the small tiles again.
+            .repartition(n_partitions, "_tile")
+        )
+
+    columns = tiled(left, ids[0], "_across", "_down")
+    tiles = columns.join(tiled(right, ids[1], "_down", "_across").drop(*keys), "_tile")
+    others = join_null_safe(join_null_safe(left, grids, keys, "anti"), right, keys)
+    return others.unionByName(tiles.drop("_tile"))
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others, without shuffling ``rows``.
+
+    The wanted keys are broadcast as a Bloom filter. More of them make it leakier but never larger.
+    """
+    word = F.expr(f"xxhash64({key}) >>> {64 - _FILTER_WORD_BITS}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in range(3)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), all_set).drop("_word", "_bits")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name; columns that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

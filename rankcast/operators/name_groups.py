@@ -1,16 +1,15 @@
 """Finding the spellings of one entrant that keep qualifying and race rows apart."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions import names
 from rankcast.functions.shipping import ship_with_tasks
 from rankcast.operators.components import connected_components
-from rankcast.operators.joins import join_null_safe
 from rankcast.operators.ordered import number_rows
 from rankcast.operators.panel import join_sessions, unmatched_results
-from rankcast.schemas import RACE, RACE_KEY, RESULT_KEY
+from rankcast.schemas import QUALI, RACE, RACE_KEY, RESULT_KEY
 from rankcast.sources.tables import spread
 from rankcast.sources.workspace import materialize
 
@@ -23,16 +22,8 @@ def entrant_name_groups(quali: DataFrame, race: DataFrame) -> DataFrame:
     An unmatched qualifying name and an unmatched race name of one race are linked if, once folded,
     they are at most one edit apart. Groups follow chains of links across races.
     """
-    strays = materialize(
-        unmatched_results(quali, race)
-        .where("reason = 'entrant_missing'")
-        .select("kind", *RESULT_KEY)
-        .dropna()
-        .distinct()
-    )
-    uses = quali.select("entrant").union(race.select("entrant"))
-    uses = uses.groupBy("entrant").agg(F.expr("count(*) AS n_rows"))
-    suspects = uses.join(strays.select("entrant").distinct(), "entrant", "semi")
+    strays = _strays(quali, race)
+    suspects = _uses(quali, race).join(strays.select("entrant").distinct(), "entrant", "semi")
     # Numbered in this order, the least node of a component is its canonical spelling.
     spellings = number_rows(suspects, ["-n_rows", "entrant"], "node").rows
     members = connected_components(_links(spread(strays).join(spellings, "entrant")))
@@ -43,35 +34,79 @@ def entrant_name_groups(quali: DataFrame, race: DataFrame) -> DataFrame:
 
 
 def recovered_pairs(quali: DataFrame, race: DataFrame) -> DataFrame:
-    """The panel rows that are gained by joining the unmatched rows on their canonical names."""
-    spellings = materialize(entrant_name_groups(quali, race).select("entrant", "canonical"))
+    """The panel rows that the join loses only to spelling, under the more used spelling.
 
-    def renamed_strays(rows: DataFrame, other: DataFrame) -> DataFrame:
-        known = rows.dropna(subset=list(RACE_KEY)).join(spellings, "entrant")
-        strays = join_null_safe(known, other.select(*RESULT_KEY).distinct(), RESULT_KEY, "anti")
-        return strays.drop("entrant").withColumnRenamed("canonical", "entrant")
+    Within a race, unmatched names that are equal once folded belong together. Of the others, two
+    that are one edit apart are paired only if neither is that near to any third.
+    """
 
-    return join_sessions(renamed_strays(quali, race), renamed_strays(race, quali))
+    @F.arrow_udf("string")
+    def fold(entrants: pa.Array) -> pa.Array:
+        return pa.array(map(names.fold, entrants.to_pylist()), pa.string())
 
+    strays = materialize(spread(_strays(quali, race)).withColumn("folded", fold("entrant")))
+    form, person = [*RACE_KEY, "folded"], [*RACE_KEY, "person"]
+    sides = F.expr(f"min(kind) = '{RACE}' AS raced"), F.expr("min(kind) != max(kind) AS paired")
+    forms = strays.where("folded != ''").groupBy(*form).agg(*sides)
+    equal = forms.where("paired").selectExpr(*form, "folded AS person")
+    people = equal.union(_sole_partners(forms.where("NOT paired")))
+    known = materialize(strays.join(people, form).join(_uses(quali, race), "entrant"))
+    usual = known.groupBy(*person).agg(F.expr("min(struct(-n_rows, entrant)).entrant AS usual"))
+    known = materialize(known.join(usual, person))
 
-def _links(strays: DataFrame) -> DataFrame:
-    """Edges that connect the same names as all links would, without listing pairs.
+    def renamed(rows: DataFrame, kind: str) -> DataFrame:
+        own = known.where(f"kind = '{kind}'").select(*RESULT_KEY, "usual")
+        return rows.join(own, list(RESULT_KEY)).withColumn("entrant", F.col("usual")).drop("usual")
+
+    return join_sessions(renamed(quali, QUALI), renamed(race, RACE))
+
+
+def _strays(quali: DataFrame, race: DataFrame) -> DataFrame:
+    """The names in a race of one table that the same race of the other table lacks."""
+    unmatched = unmatched_results(quali, race).where("reason = 'entrant_missing'")
+    return materialize(unmatched.select("kind", *RESULT_KEY).dropna().distinct())
+
+
+def _uses(quali: DataFrame, race: DataFrame) -> DataFrame:
+    entrants = quali.select("entrant").union(race.select("entrant"))
+    return entrants.groupBy("entrant").agg(F.expr("count(*) AS n_rows"))
 
-    All names of a race that share a wildcard pattern are within one edit of each other. If they
-    come from both tables they are connected, so each needs only an edge to the least of them.
-    """
 
+def _sole_partners(forms: DataFrame) -> DataFrame:
+    """Each ``folded`` name with just one near name in the other table, and the two together."""
+    entries = materialize(forms.select("*", _each_pattern("folded")))
+    offers = entries.groupBy(*RACE_KEY, "pattern", F.expr("NOT raced AS raced"))
+    offers = offers.agg(F.expr("min(folded) AS least"), F.expr("max(folded) AS greatest"))
+    return (
+        entries.join(materialize(offers), [*RACE_KEY, "pattern", "raced"])
+        .groupBy(*RACE_KEY, "folded")
+        .agg(F.expr("min(least) AS partner"), F.expr("min(least) = max(greatest) AS sole"))
+        .where("sole")
+        .selectExpr(*RACE_KEY, "folded", "array_join(sort_array(array(folded, partner)), ' ')")
+    )
+
+
+def _each_pattern(name: str) -> Column:
     @F.arrow_udf("array<binary>")
     def patterns(entrants: pa.Array) -> pa.Array:
         return pa.array(map(names.wildcard_patterns, entrants.to_pylist()), pa.list_(pa.binary()))
 
+    return F.explode(patterns(name)).alias("pattern")
+
+
+def _links(strays: DataFrame) -> DataFrame:
+    """Edges that connect the same names as all links would, without listing pairs.
+
+    All names of a race that share a wildcard pattern are within one edit of each other. If they
+    come from both tables they are connected, so each needs only an edge to the least of them.
+    """
     bucket = [*RACE_KEY, "pattern"]
     entries = materialize(
         strays.select(
             *RACE_KEY,
             "node",
             F.expr(f"kind = '{RACE}' AS raced"),
-            F.explode(patterns("entrant")).alias("pattern"),
+            _each_pattern("entrant"),
         )
     )
     hubs = entries.groupBy(*bucket).agg(

@@ -9,7 +9,7 @@ An order lists column names or SQL expressions, ascending with nulls last. Null
 other. The input is read more than once, so materialize it first if it is costly.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -81,16 +81,42 @@ def with_running_total(
     return groups.with_total(name, total.over(groups.window.rowsBetween(_START, 0)), total)
 
 
+def with_extremes_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extremes: Mapping[str, tuple[Callable[[str], Column], str]],
+) -> DataFrame:
+    """For each name, add the ``F.min`` or ``F.max`` of a column over the group's earlier rows."""
+    groups = _Groups(rows, keys, order, _hot_groups(rows, keys))
+    before = groups.window.rowsBetween(_START, -1)
+    added = {name: extreme(column).over(before) for name, (extreme, column) in extremes.items()}
+    if groups.sliced is not None:
+        ends, carried, earlier = [], [], groups.slices.rowsBetween(_START, -1)
+        for name, (extreme, column) in extremes.items():
+            ends.append(extreme(column).alias(name))
+            carried.append(extreme(name).over(earlier).alias(name))
+            either = F.least if extreme is F.min else F.greatest
+            added[name] = either(added[name], F.col(_CARRY)[name])
+        rows = groups.carrying(groups.per_slice().agg(*ends), F.struct(*carried))
+    return rows.withColumns(added).drop(_SLICE, _CARRY)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], n: int
 ) -> DataFrame:
-    """Add ``previous_1`` to ``previous_n``: structs of ``columns`` from the group's rows before."""
-    groups = _Groups(rows, keys, order, _hot_groups(rows, keys))
+    """Add ``previous_1`` to ``previous_n``: structs of ``columns`` from the group's rows before.
+
+    The input may be costly: only its keys are read twice, unless hot groups call for storing it.
+    """
+    is_hot = _hot_groups(rows, keys)
+    groups = _Groups(rows if is_hot is None else materialize(rows), keys, order, is_hot)
     values = F.struct(*columns)
     lags = {back: F.lag(values, back).over(groups.window) for back in range(1, n + 1)}
     if groups.sliced is not None:
         tails = last_rows(groups.sliced, groups.slice_key, order, n, "_age")
-        newest_first = F.sort_array(F.collect_list(F.struct("_age", values.alias("row"))))["row"]
+        aged = F.collect_list(F.struct("_age", values.alias("row")))
+        newest_first = F.array_sort(aged, lambda one, other: one["_age"] - other["_age"])["row"]
         tails = tails.groupBy(*groups.slice_key).agg(newest_first.alias("_tail"))
         # Every slice of a group holds at least one of its rows, so n slices reach far enough back.
         earlier = F.collect_list("_tail").over(groups.slices.rowsBetween(-n, -1))

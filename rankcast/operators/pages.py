@@ -1,12 +1,15 @@
 """From the calendar to the stored page that each of its entries should be read from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast import racing
 from rankcast.operators.html_tables import count_tables, each_table, parse_pages
+from rankcast.operators.joins import probably_among
 from rankcast.schemas import ENTRY
-from rankcast.sources.tables import spread
+from rankcast.sources.tables import spread_scan
 
 SUCCEEDED = "status = 200"
 # Fetches of one address, from oldest to newest.
@@ -47,7 +50,20 @@ def listed_pages(entries: DataFrame, pages: DataFrame) -> DataFrame:
 def parsed_fetches(pages: DataFrame, with_cells: bool = True) -> DataFrame:
     """The tables of each successful fetch. Copies go after parsing, so no HTML is shuffled."""
     fetches = pages.where(SUCCEEDED).select("page_id", "url", "html")
-    return parse_pages(spread(fetches), with_cells).dropDuplicates(["page_id"])
+    return parse_pages(spread_scan(fetches, "page_id"), with_cells).dropDuplicates(["page_id"])
+
+
+def read_fetches(
+    pages: DataFrame, wanted: DataFrame, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``read`` makes of each successful fetch whose ``page_id`` is ``wanted``, once.
+
+    HTML stays in the task that scanned it. Nearly all other fetches are skipped before ``read``;
+    the few that slip through, and copies, go after it.
+    """
+    fetches = spread_scan(pages.where(SUCCEEDED).drop("status"), "page_id")
+    found = read(probably_among(fetches, wanted, "page_id"))
+    return found.dropDuplicates(["page_id"]).join(wanted.select("page_id"), "page_id", "semi")
 
 
 def table_catalog(pages: DataFrame) -> DataFrame:
@@ -62,7 +78,7 @@ def page_outcomes(entries: DataFrame, pages: DataFrame) -> DataFrame:
         F.count_distinct("page_id").alias("n_fetches"),
         _of_newest(F.col("status")).alias("last_status"),
     )
-    tables = count_tables(listed_pages(entries, pages).select("url", "html"))
+    tables = current_pages(count_tables(pages)).select("url", "n_tables")
     return entries.join(fetches.join(tables, "url", "left"), "url", "left").selectExpr(
         *ENTRY,
         "url",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import to_number
-from rankcast.operators.joins import join_null_safe, stack_kinds
+from rankcast.operators.joins import join_null_safe, join_repeating, stack_kinds
 from rankcast.operators.measures import quali_features
 from rankcast.schemas import PAIR_KEY, QUALI, RACE, RACE_KEY, RESULT_KEY
 
@@ -33,10 +33,11 @@ PANEL_FIELDS = (
 
 def join_sessions(quali: DataFrame, race: DataFrame) -> DataFrame:
     """The panel with all values verbatim. Team and starting place are those of qualifying."""
-    pairs = join_null_safe(
+    pairs = join_repeating(
         quali.withColumnsRenamed(_QUALI_ROLES),
         race.drop("team").withColumnsRenamed(_RACE_ROLES),
         RESULT_KEY,
+        PAIR_KEY,
     )
     return pairs.select(*PAIR_KEY, *RESULT_KEY, *PANEL_FIELDS)
 
@@ -53,7 +54,7 @@ def numeric_panel(quali: DataFrame, race: DataFrame) -> DataFrame:
         to_number("points").alias("points"),
     )
     starts = quali_features(quali).withColumnRenamed("src_order", "quali_order")
-    return join_null_safe(starts, outcomes, RESULT_KEY)
+    return join_repeating(starts, outcomes, RESULT_KEY, PAIR_KEY)
 
 
 def unmatched_results(quali: DataFrame, race: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.errors import NotEnoughDataError, RankcastError
+from rankcast.errors import NotEnoughDataError
 from rankcast.operators.features import LABELLED
 from rankcast.operators.ordered import Numbered, number_rows
 from rankcast.operators.timeline import DATE_ORDER, index_timeline, with_race_date
@@ -14,7 +14,6 @@ from rankcast.schemas import RACE_KEY
 from rankcast.sources.tables import local_rows
 
 N_FOLDS = 5
-MAX_SEASONS = 1_000
 SPLITS = ("train", "test", "unused", "unlabelled")
 
 
@@ -58,10 +57,6 @@ class Folds:
     def n_folds(self) -> int:
         return len(self.stretches[1:])
 
-    @property
-    def size(self) -> int:
-        return sum(self.stretches)
-
     def n_train(self, fold: int) -> int:
         return sum(self.stretches[: fold + 1])
 
@@ -89,9 +84,7 @@ def holdout_fold(labelled: DataFrame, season: int = HOLDOUT_SEASON) -> Folds:
 def season_folds(labelled: DataFrame) -> Folds:
     """A fold for every season but the first. Rows without a season are left out."""
     seasons = labelled.where("season IS NOT NULL").groupBy("season").count()
-    sizes = dict(sorted(seasons.take(MAX_SEASONS + 1)))
-    if len(sizes) > MAX_SEASONS:
-        raise RankcastError(f"Cannot cut a fold for each of more than {MAX_SEASONS} seasons")
+    sizes = dict(sorted(seasons.collect()))
     folds = local_rows(labelled.sparkSession, enumerate(sizes, -1), "valid_fold int, season int")
     return Folds(labelled.join(folds, "season"), tuple(sizes.values()))
 

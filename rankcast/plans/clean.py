@@ -1,32 +1,21 @@
 """The cleaning jobs: raw rows of any origin in, the canonical CSV tables out."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from rankcast.operators.cleaning import clean, clean_scraped
-from rankcast.operators.exports import (
-    RECORD_KEY,
-    accepted_records,
-    describe_union,
-    rejected_records,
-    widen,
-)
+from rankcast.operators.exports import RECORD_KEY, describe_union, rejected_records
 from rankcast.operators.joins import stack_kinds
 from rankcast.operators.reconcile import reconcile_exported, reconcile_extracted
 from rankcast.plans.extract import RAW_ORDER
 from rankcast.plans.reports import publish
+from rankcast.plans.stacking import write_stacked
 from rankcast.schemas import FIELDS, KINDS
 from rankcast.session import concurrently
-from rankcast.sources.csv_files import through_csv, write_csv
+from rankcast.sources.csv_files import through_csv
 from rankcast.sources.workspace import materialize, scratch_scope
 
-# A stacked table with more columns is written with lists of headers and cells instead.
-MAX_WIDE_COLUMNS = 2_000
-
-log = logging.getLogger(__name__)
-
 
 def write_clean_scraped(raw: DataFrame, aliases: DataFrame, kind: str, path: str) -> DataFrame:
     """Clean scraped rows into the CSV table at ``path``, and return it."""
@@ -61,20 +50,14 @@ def write_clean_exports(
     return stack_kinds(dict(zip(kinds, concurrently(records.sparkSession, write, kinds))))
 
 
-def write_stacked_exports(records: DataFrame, folder: str) -> DataFrame:
+def write_stacked_exports(
+    records: DataFrame, folder: str, kinds: Sequence[str] = KINDS
+) -> DataFrame:
     """Stack CSV records into one wide ``raw_<kind>`` each, and describe their columns."""
     records = with_rejects_reported(records, folder)
-    columns = materialize(describe_union(records))
 
     def write(kind: str) -> None:
-        own = f"kind = '{kind}'"
-        listed = columns.where(own).orderBy("union_pos").take(MAX_WIDE_COLUMNS + 1)
-        if len(listed) > MAX_WIDE_COLUMNS:
-            log.warning("Too many %s headers for a column each; writing them as lists", kind)
-            stacked = accepted_records(records.where(own)).drop("kind")
-        else:
-            stacked = widen(records.where(own), [column.header for column in listed])
-        write_csv(stacked, f"{folder}/raw_{kind}")
-
-    concurrently(records.sparkSession, write, KINDS)
-    return columns
+        write_stacked(records.where(f"kind = '{kind}'"), f"{folder}/raw_{kind}")
+
+    concurrently(records.sparkSession, write, kinds)
+    return describe_union(records)

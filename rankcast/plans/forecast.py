@@ -45,7 +45,7 @@ def backtest(
     n_train, n_test = split.stretches
     train, _ = hold_out(features.labelled, holdout)
     best = tune(features, train, search, folder).best if n_test else DEFAULT_SETTING
-    scored = fold_forecasts(features, split, best, search.learner, search.seed).drop("fold")
+    scored = fold_forecasts(features, split, best, search.seed).drop("fold")
     forecasts = through_csv(with_rounded(scored), f"{folder}/forecasts")
 
     metrics = scorecard(forecasts, tie_break=PAIR_KEY).withColumnRenamed("n_rows", "n_test")

@@ -1,5 +1,7 @@
 """A stored form table that grows by one season at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from rankcast.sources.workspace import materialize
 _RESULT = (*PAIR_KEY, *RESULT_KEY, *MEASURES.values())
 _ORDER = (*RACE_KEY, *PAIR_KEY)
 _SCHEMA = ", ".join(
-    ["quali_order bigint, race_order bigint, season int, event string, entrant string, load string"]
+    ["season int, event string, entrant string, load string"]
     + [f"{name} double" for name in (*MEASURES.values(), *FORM_COLUMNS)]
 )
 
@@ -23,11 +25,16 @@ _SCHEMA = ", ".join(
 class FormHistory:
     """Results with their form, as Parquet partitioned by season and by the load that wrote them.
 
-    Only finished loads are read, so a season whose load stopped is simply added again.
+    Only finished loads are read, so a season whose load stopped is simply added again. The
+    ``order_types`` are those of the panel's ``quali_order`` and ``race_order``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, order_types: Sequence[str] = ("bigint", "bigint")
+    ):
         self._spark, self._folder = spark, folder
+        orders = map(" ".join, zip(PAIR_KEY, order_types, strict=True))
+        self._schema = ", ".join([*orders, _SCHEMA])
         self._loads = Ledger(spark, folder)
 
     @property
@@ -40,7 +47,7 @@ class FormHistory:
     def read(self) -> DataFrame:
         """All rows of the finished seasons."""
         finished = F.col("load").isin(*self._loads.names.values())
-        stored = self._spark.read.schema(_SCHEMA).parquet(self._folder)
+        stored = self._spark.read.schema(self._schema).parquet(self._folder)
         return stored.where(finished).select(*_RESULT, *FORM_COLUMNS)
 
     def create(self, panel: DataFrame, before: int) -> None:

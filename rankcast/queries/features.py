@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.operators.features import (
-    LABEL,
-    LABELLED,
-    NUMERIC_FEATURES,
-    FeatureLayout,
-    Features,
-    indicator_name,
-)
+from rankcast.operators import drift
+from rankcast.operators.features import LABEL, LABELLED, FeatureLayout, Features, indicator_name
 from rankcast.operators.form import FORM_COLUMNS
 from rankcast.operators.splits import race_folds, row_folds, split_name, split_sizes
-from rankcast.operators.timeline import ON_TIMELINE, with_event_seq
+from rankcast.operators.timeline import ON_TIMELINE
 from rankcast.queries import inputs
 from rankcast.racing import HOLDOUT_SEASON
 from rankcast.schemas import PAIR_KEY, RACE_KEY, RESULT_KEY
@@ -23,12 +17,17 @@ from rankcast.sources.workspace import materialize
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table that tuning and forecasting share."""
-    return _feature_table(Features.build(inputs.panel(spark, data_dir)))
+    return Features.build(inputs.panel(spark, data_dir)).table()
 
 
 def build_features_bleed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same table with form that runs on between entrants, to match figures made that way."""
-    return _feature_table(Features.build(inputs.panel(spark, data_dir), bleed=True))
+    return Features.build(inputs.panel(spark, data_dir), bleed=True).table()
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each season's inputs lie from all earlier ones, to tell when to fit afresh."""
+    return drift.feature_drift(Features.build(inputs.panel(spark, data_dir)).labelled)
 
 
 def one_hot_team(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +80,3 @@ def expanding_folds_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = inputs.panel(spark, data_dir).where(LABELLED)
     folds = race_folds(labelled, read_table(spark, data_dir, "event_schedule"))
     return folds.members().select("fold", *RACE_KEY, "race_date", "role", "n_rows")
-
-
-def _feature_table(features: Features) -> DataFrame:
-    numbered = with_event_seq(features.labelled, features.panel)
-    return numbered.select(*PAIR_KEY, *RESULT_KEY, "team", "event_seq", *NUMERIC_FEATURES, LABEL)

@@ -84,3 +84,29 @@ FROM (SELECT season, event, race_date, count(*) AS n_rows, count(*) OVER () AS n
       FROM ({FEATURES}) JOIN ({RACE_DATES}) USING (season, event) GROUP BY season, event, race_date)
 JOIN {_FOLDS} ON place < {_FOLD_START} + n // 6
 """
+
+SEASON_DRIFT = f"""
+WITH known AS (FROM ({FEATURES}) WHERE season IS NOT NULL),
+inputs AS (
+    UNPIVOT (SELECT season AS origin, round(coalesce(COLUMNS(* EXCLUDE season), 999), 6)
+             FROM (SELECT season, {_NUMERIC} FROM known))
+    ON COLUMNS(* EXCLUDE origin) INTO NAME feature VALUE number
+    UNION ALL BY NAME SELECT season AS origin, 'team' AS feature, team FROM known
+), sides AS (
+    SELECT *, count_if(origin = season) OVER whole AS n_rows,
+           count_if(origin < season) OVER whole AS n_before
+    FROM inputs JOIN (SELECT DISTINCT season FROM known) ON origin <= season
+    WINDOW whole AS (PARTITION BY season, feature)
+), shares AS (
+    SELECT season, feature, n_rows, n_before, number,
+           coalesce(number = 999, team IS NULL) AS missing,
+           count_if(origin = season) / n_rows AS here, count_if(origin < season) / n_before AS past
+    FROM sides WHERE n_before > 0 GROUP BY season, feature, n_rows, n_before, number, team
+)
+SELECT season, feature, n_rows::BIGINT AS n_rows, n_before::BIGINT AS n_before,
+       if(feature = 'team', sum(abs(here - past)) / 2, max(abs(ahead))) AS distance,
+       sum(if(missing, here, 0)) AS missing_share, sum(if(missing, past, 0)) AS missing_before
+FROM (SELECT *, sum(here - past) OVER (PARTITION BY season, feature ORDER BY number) AS ahead
+      FROM shares)
+GROUP BY season, feature, n_rows, n_before
+"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.models import baselines, effects, experiments
+from rankcast.models import baselines, chances, effects, experiments
 from rankcast.models.forecaster import Forecaster
-from rankcast.models.search import Search
+from rankcast.models.search import BRIEF_SEARCH
 from rankcast.operators.features import LABELLED, Features
 from rankcast.operators.splits import hold_out
 from rankcast.plans import forecast
@@ -22,16 +22,27 @@ def blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.blend_scores(_form_and_grid(spark, data_dir))
 
 
-def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifty random boosted-tree settings scored on five expanding folds over all seasons."""
-    features = inputs.features(spark, data_dir)
-    return forecast.tune(features, features.labelled, Search(), scratch_path(spark, "tune")).scores
+def tune_model_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four small boosted-tree settings scored on five expanding folds over all seasons.
+
+    The command ``tune`` searches any space, by default fifty settings of the full one.
+    """
+    features, folder = inputs.features(spark, data_dir), scratch_path(spark, "tune")
+    return forecast.tune(features, features.labelled, BRIEF_SEARCH, folder).scores
+
 
+def forecast_backtest_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout forecasts and six metrics, after the brief search and a fit on earlier seasons.
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout forecasts of a model tuned and fitted on earlier seasons, with their six metrics."""
+    The command ``backtest`` does the same after a search on any space.
+    """
     features = inputs.features(spark, data_dir)
-    return forecast.backtest(features, Search(), scratch_path(spark, "backtest"))
+    return forecast.backtest(features, BRIEF_SEARCH, scratch_path(spark, "backtest"))
+
+
+def finish_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holdout row's chances of winning, of the podium and the top ten, and its real rank."""
+    return chances.finish_chances(inputs.features(spark, data_dir))
 
 
 def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rankcast.operators import measures, name_groups, panel
 from rankcast.operators.joins import stack_kinds
 from rankcast.operators.timeline import index_timeline, number_races, with_event_seq
+from rankcast.plans.review import review_races
 from rankcast.queries import inputs
 from rankcast.schemas import PAIR_KEY, RESULT_KEY
 from rankcast.sources.tables import read_table
-from rankcast.sources.workspace import materialize
+from rankcast.sources.workspace import materialize, scratch_path
 
 _LAP_SECONDS = ("q1_s", "q2_s", "q3_s")
 
@@ -28,6 +29,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.duplicate_keys(**inputs.results(spark, data_dir))
 
 
+def audit_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race's contradictions in places, points and grid; suspect ones go to a review table."""
+    return review_races(**inputs.results(spark, data_dir), folder=scratch_path(spark, "audit"))
+
+
 def entrant_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of one entrant that keep rows from joining, each with the usual spelling."""
     return name_groups.entrant_name_groups(**inputs.results(spark, data_dir))

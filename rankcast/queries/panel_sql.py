@@ -73,3 +73,36 @@ SELECT quali_order, race_order, season, event, entrant, event_seq,
        row_number() OVER (ORDER BY event_seq, entrant, quali_order, race_order) - 1 AS row_idx
 FROM ({NUMERIC_PANEL})
 """
+
+RACE_AUDIT = f"""
+WITH results AS (
+    SELECT season, event, {number("pos")} AS place, {number("points")} AS score
+    FROM (SELECT DISTINCT * EXCLUDE (src_order) FROM race_results)
+    WHERE season IS NOT NULL AND event IS NOT NULL
+), placed AS (
+    FROM results WHERE place >= 1 AND place = floor(place)
+), places AS (
+    SELECT season, event, count(*) AS n_placed, count(*) FILTER (place = 1) AS n_winners,
+           count(DISTINCT place) FILTER (holders > 1) AS n_shared,
+           count(DISTINCT place) FILTER (place > 1 AND NOT follows) AS n_gaps,
+           count(*) FILTER (richer) AS n_points_conflicts
+    FROM placed p, LATERAL (
+        SELECT count_if(o.place = p.place) AS holders, bool_or(p.place - o.place = 1) AS follows,
+               bool_or(o.place < p.place AND o.score < p.score) AS richer
+        FROM placed o WHERE o.season = p.season AND o.event = p.event)
+    GROUP BY ALL
+), grids AS (
+    SELECT season, event, count(*) AS n_grid_conflicts
+    FROM (
+        SELECT season, event FROM quali_results q JOIN race_results r USING (season, event, entrant)
+        GROUP BY season, event, entrant
+        HAVING NOT bool_or({number("q.grid")} = {number("r.grid")}))
+    GROUP BY ALL
+), counts AS (
+    SELECT season, event, coalesce(COLUMNS('^n_'), 0)
+    FROM (SELECT DISTINCT season, event FROM results)
+    LEFT JOIN places USING (season, event) LEFT JOIN grids USING (season, event)
+)
+SELECT *, n_winners != 1 OR n_shared + n_gaps + n_points_conflicts + n_grid_conflicts > 0 AS suspect
+FROM counts
+"""

@@ -55,6 +55,13 @@ SPELLINGS = {
     },
 }
 
+# Headers of the ten columns in clean CSV files that come from elsewhere, in the tables' own order.
+_SHARED_HEADERS = ("Ano", "GP", "Pos", "No", "Piloto", "Construtor")
+CLEAN_HEADERS = {
+    RACE: (*_SHARED_HEADERS, "Voltas", "Tempo/Retirado", "Pontos", "Grid"),
+    QUALI: (*_SHARED_HEADERS, "Q1", "Q2", "Q3", "Grid"),
+}
+
 # The season that is forecast and judged; earlier seasons train.
 HOLDOUT_SEASON = 2024
 

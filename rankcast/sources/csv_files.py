@@ -60,19 +60,13 @@ def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(name or "" for name in first or ())
 
 
-def read_csv_by_position(spark: SparkSession, path: str, n_columns: int) -> DataFrame:
-    """Each record's ``cells`` as text, whether it is ``too_long``, its ``file_path`` and ``line``.
-
-    ``line`` rises through a file, but has gaps.
-    """
-    names = [f"cell_{at}" for at in range(n_columns)]
-    schema = ", ".join(f"{name} string" for name in (*names, "surplus"))
-    records = spark.read.options(**_DIALECT).csv(path, schema, multiLine=True)
-    return records.selectExpr(
-        f"array({', '.join(names)}) AS cells",
-        "surplus IS NOT NULL AS too_long",
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of each line of some files; ``file_path``, ``block`` and ``line`` order them."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path",
+        "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
+        "value AS text",
     )
 
 

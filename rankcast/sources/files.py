@@ -11,7 +11,7 @@ class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -36,11 +36,10 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def fingerprint(self) -> str:
-        """Text that changes when this file is rewritten, or this folder's files change in size."""
-        content = self._fs.getContentSummary(self._path)
-        # Object stores keep no time for a folder, and report the present one.
-        modified = self._fs.getFileStatus(self._path).getModificationTime() if self.is_file() else 0
-        return f"{self} {content.getFileCount()} {content.getLength()} {modified}"
+        """Text that changes with the name, length or modification time of any file at this path."""
+        files = self._spark.read.load(str(self), "binaryFile", recursiveFileLookup=True)
+        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        return " ".join(map(str, (self, *summary.first())))
 
     def touch(self) -> None:
         """Create an empty marker file; unlike a file with content, it cannot be half written."""

@@ -1,6 +1,7 @@
 """Input tables, always read with their declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +61,18 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Share costly work on few bytes among all cores. Large inputs are left unshuffled.
-
-    The size is that of ``scan``, the plain table that ``rows`` come from, or else of ``rows``.
-    """
+def spread(rows: DataFrame) -> DataFrame:
+    """Share costly work on few bytes among all cores. Large inputs are left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * n_splits <= cores else rows
+    return rows.repartition(cores) if _cores_per_split(rows) > 1 else rows
+
+
+def spread_scan(rows: DataFrame, key: str) -> DataFrame:
+    """The same without any shuffle: several tasks scan a small table, each for some of its keys."""
+    n_shares = _cores_per_split(rows)
+    shares = (rows.where(f"pmod(hash({key}), {n_shares}) = {n}") for n in range(n_shares))
+    return reduce(lambda some, more: some.union(more), shares) if n_shares > 1 else rows
+
+
+def _cores_per_split(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism // max(rows.rdd.getNumPartitions(), 1)

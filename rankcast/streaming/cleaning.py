@@ -1,6 +1,6 @@
 """Keeping a clean table current while its scraped rows arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.operators.cleaning import (
@@ -9,6 +9,7 @@ from rankcast.operators.cleaning import (
     as_clean_table,
     kept_rows,
     repair,
+    repaired_fields,
 )
 from rankcast.operators.joins import stack, stack_kinds
 from rankcast.operators.reconcile import reconcile_scraped
@@ -17,31 +18,43 @@ from rankcast.sources.workspace import materialize
 from rankcast.streaming.job import IncrementalJob
 from rankcast.streaming.store import Table
 
+# Stored rows are read in stretches of so many source positions.
+STRETCH_ROWS = 1024
+
 
 class LiveCleaning(IncrementalJob):
     """The clean table of one kind. A late row can revise repairs made to rows already stored.
 
-    Each stored row keeps its ``own`` values beside the repaired ones. A batch repairs afresh only
-    the groups that it adds a row to, and writes only the rows that come out different.
+    Each stored row keeps its ``own`` values beside the repaired ones. Two small tables tell in which
+    stretches a race has rows, and in which an entrant has rows or details to give. A batch repairs
+    afresh the races that it adds to and, of an entrant's season, only the stretches between the
+    neighbouring donors. It writes only the rows that come out different.
     """
 
+    CAREERS = Table(
+        "careers",
+        "season string, entrant string, stretch bigint, gives array<string>",
+        key=(*FILL_GROUP, "stretch", "gives"),
+        looked_up_by=FILL_GROUP,
+    )
+    RACES = Table(
+        "races", "season string, event string, stretch bigint", (*RACE_KEY, "stretch"), RACE_KEY
+    )
+
     def __init__(self, aliases: DataFrame, kind: str, folder: str):
         super().__init__(aliases.sparkSession, folder)
         self._aliases, self._kind = aliases, kind
-        # For each grouping, the fields whose repair depends on the other rows of the group.
-        self._repairs = {FILL_GROUP: FILLED_FIELDS}
-        if kind == QUALI:
-            self._repairs[RACE_KEY] = ("pos",)
-        self._repaired = [field for fields in self._repairs.values() for field in fields]
+        self._repaired = list(repaired_fields(kind))
         texts = ", ".join(f"{name} string" for name in (*RACE_KEY, *FIELDS[kind]))
         own = ", ".join(f"{field}: string" for field in self._repaired)
-        schema = f"src_order bigint, {texts}, own struct<{own}>"
-        self._table = Table("clean", schema, key=("src_order",), looked_up_by=("season",))
+        schema = f"src_order bigint, stretch bigint, {texts}, own struct<{own}>"
+        self._table = Table("clean", schema, key=("src_order",), looked_up_by=("stretch",))
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         raw = stack_kinds({self._kind: batch})
         rows = reconcile_scraped(raw, self._aliases, FIELDS[self._kind]).drop("kind")
-        return rows.withColumn("own", F.struct(*self._repaired))
+        stretch = F.expr(f"src_order div {STRETCH_ROWS}")
+        return rows.withColumns({"own": F.struct(*self._repaired), "stretch": stretch})
 
     def changes(self, arrived: DataFrame) -> dict[Table, DataFrame]:
         fresh = kept_rows(arrived)
@@ -51,24 +64,75 @@ class LiveCleaning(IncrementalJob):
             for field in self._repaired
         }
         revised = repair(rows, self._kind).withColumns(values)
-        return {self._table: revised.where(~F.struct(*self._repaired).eqNullSafe(F.col("stored")))}
+        revised = revised.where(~F.struct(*self._repaired).eqNullSafe(F.col("stored")))
+        changes = {self._table: revised, self.CAREERS: _careers(fresh)}
+        if self._kind == QUALI:
+            changes[self.RACES] = fresh.select(*RACE_KEY, "stretch").dropna().distinct()
+        return changes
 
     def result(self) -> DataFrame:
         return as_clean_table(self.store.read(self._table), self._kind)
 
     def _neighbours(self, fresh: DataFrame) -> DataFrame:
-        """The stored rows that share a group with a fresh row, as they were before any repair.
+        """The stored rows that bear on a fresh row or depend on one, as before any repair.
 
         ``stored`` holds their repaired values, and ``open`` names those that may change now.
         """
-        found = stack(
-            self.store.lookup(self._table, fresh.select(*group).dropna()).withColumn(
-                "open", F.lit(list(fields))
-            )
-            for group, fields in self._repairs.items()
-        )
+        careers = self.store.lookup(self.CAREERS, fresh.select(*FILL_GROUP).dropna())
+        wanted = [_within_reach(careers, _careers(fresh))]
+        if self._kind == QUALI:
+            races = self.store.lookup(self.RACES, fresh.select(*RACE_KEY).dropna())
+            wanted.append(races.withColumn("open", F.lit(["pos"])))
+        found = stack(map(self._rows_of, map(materialize, wanted)))
         once = found.groupBy(*found.drop("open").columns).agg(
             F.expr("flatten(collect_list(open)) AS open")
         )
         own = {field: F.col(f"own.{field}") for field in self._repaired}
         return materialize(once.withColumns({"stored": F.struct(*self._repaired), **own}))
+
+    def _rows_of(self, stretches: DataFrame) -> DataFrame:
+        places = stretches.drop("open")
+        return self.store.lookup(self._table, places).join(stretches, places.columns)
+
+
+def _careers(rows: DataFrame) -> DataFrame:
+    """The stretches in which each entrant has rows, and which details such a row ``gives``."""
+    gives = F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in FILLED_FIELDS)))
+    return rows.select(*FILL_GROUP, "stretch", gives.alias("gives")).dropna().distinct()
+
+
+def _within_reach(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stretches needed to repair fresh rows, each with the fields that are ``open`` there.
+
+    A fresh detail reaches forward to the next stored donor, and backward if no donor comes before.
+    A fresh row may take its details from the last stored donor before it, or from the very first.
+    """
+
+    def stretch_if(condition: str, name: str) -> Column:
+        return F.expr(f"max(if({condition}, stretch, NULL)) AS {name}")
+
+    marks = [stretch_if("fresh", "arrival")]
+    career = Window.partitionBy(*FILL_GROUP)
+    earlier = career.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    later = career.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    opened, lends = [], F.lit(False)
+    for field in FILLED_FIELDS:
+        new, old = f"new_{field}", f"old_{field}"
+        marks.append(stretch_if(f"fresh AND array_contains(gives, '{field}')", new))
+        marks.append(stretch_if(f"NOT fresh AND array_contains(gives, '{field}')", old))
+        last_new, last_old = F.max(new).over(earlier), F.max(old).over(earlier)
+        first_new, first_old = F.min(new).over(career), F.min(old).over(career)
+        forward = last_new == F.greatest(last_new, last_old)
+        backward = last_old.isNull() & (first_new == F.least(first_new, first_old))
+        opened.append(F.when(F.isnotnull("arrival") | forward | backward, field))
+        next_arrival = F.min("arrival").over(later)
+        is_nearest = next_arrival == F.least(next_arrival, F.min(old).over(later))
+        lends |= F.isnotnull(old) & (is_nearest | last_old.isNull())
+    both = stored.withColumn("fresh", F.lit(False)).union(fresh.withColumn("fresh", F.lit(True)))
+    return (
+        both.groupBy(*FILL_GROUP, "stretch")
+        .agg(*marks)
+        .withColumns({"open": F.array_compact(F.array(*opened)), "lends": lends})
+        .where("size(open) > 0 OR lends")
+        .select(*FILL_GROUP, "stretch", "open")
+    )

@@ -21,8 +21,8 @@ class LiveExtraction(IncrementalJob):
 
     PAGES = Table(
         "pages",
-        "url string, page_id bigint, fetched_at timestamp_ntz, tables array<struct<"
-        "kind: string, header_paths: array<array<string>>, rows: array<array<string>>>>",
+        "url string, page_id bigint, fetched_at timestamp_ntz, tables array<struct<kind: string, "
+        "col_nos: array<int>, header_paths: array<array<string>>, rows: array<array<string>>>>",
         key=("url",),
         looked_up_by=("url",),
     )
@@ -46,6 +46,10 @@ class LiveExtraction(IncrementalJob):
         cells = each_cell(raw_results(self._entries, self.store.read(self.PAGES)))
         return cells.select("kind", *ENTRY, "page_id", *CELL)
 
+    def skipped(self) -> DataFrame:
+        """The current pages that could not be read."""
+        return self.store.read(self.PAGES).where("tables IS NULL").select("url", "page_id")
+
 
 class FetchHealth(IncrementalJob):
     """Daily counts of fetches that failed, had no tables, or were usable; each counts once."""

@@ -2,34 +2,40 @@
 
 A batch writes only its new and revised rows, to a fresh folder per table, and then leaves one
 marker file. Folders without a marker are never read, so a stop cannot expose half a batch, and a
-batch that Spark delivers again is recognised by its marker. Nothing is overwritten or deleted.
+batch that Spark delivers again is recognised by its marker. Nothing is overwritten.
 
 Every eighth batch folds the seven before it into its own folder, every sixty-fourth the
 sixty-three before it, and so on. Reads therefore open few folders, and a row is rewritten only a
-logarithmic number of times.
+logarithmic number of times. Folded folders that the running job wrote itself are removed one fold
+later, which leaves readers eight batches to finish with them.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.operators.joins import join_null_safe
 from rankcast.operators.ordered import last_rows
 from rankcast.session import concurrently
+from rankcast.sources.files import OwnFolder
 from rankcast.sources.ledger import Ledger
 from rankcast.sources.tables import local_rows
 
 FAN_IN = 8
-N_BUCKETS = 1024
+# A lookup reads up to so many ranges of keys, to within a page of so many rows.
+LOOKUP_RANGES = 32
+PAGE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. A row replaces the earlier one with its ``key``; without a key, rows add up.
 
-    Files are sorted by a hash of ``looked_up_by``, so that lookups skip most of their pages.
+    Files are sorted by ``looked_up_by``, so that lookups skip the pages outside their key ranges.
     """
 
     name: str
@@ -37,9 +43,6 @@ class Table:
     key: Sequence[str]
     looked_up_by: Sequence[str]
 
-    def bucket(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64({', '.join(self.looked_up_by)}), {N_BUCKETS}))")
-
 
 class Store:
     """The tables in ``folder`` as of the last complete batch."""
@@ -47,6 +50,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._batches = Ledger(spark, folder)
+        self._written: dict[str, list[OwnFolder]] = {}
+        self._superseded: list[OwnFolder] = []
 
     @property
     def n_batches(self) -> int:
@@ -63,8 +68,7 @@ class Store:
         """
         if not self.n_batches:
             return self.read(table)
-        (buckets,) = wanted.agg(F.collect_set(table.bucket())).first()
-        nearby = self._versions(table).where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        nearby = self._versions(table).where(_in_ranges_of(wanted.select(*table.looked_up_by)))
         found = join_null_safe(nearby, wanted.distinct(), wanted.columns, "semi")
         return self._current(table, found)
 
@@ -73,16 +77,24 @@ class Store:
         number = self.n_batches
         folded = self._folders(since=number + 1 - _span(number + 1))
 
-        def write(table: Table, name: str) -> None:
+        def write(table: Table, name: str) -> OwnFolder:
             earlier = self._versions(table, folded)
-            rows = changes[table].withColumns({"_batch": F.lit(number), "_bucket": table.bucket()})
+            rows = changes[table].withColumn("_batch", F.lit(number))
             rows = earlier.union(rows.select(*earlier.columns))
             if folded:
-                rows = _newest(table, rows).hint("rebalance", "_bucket")
-            rows.sortWithinPartitions("_bucket").write.parquet(self._path(table, name))
+                rows = _newest(table, rows).repartitionByRange(*table.looked_up_by, *table.key)
+            folder = OwnFolder(self._spark, self._path(table, name))
+            writer = rows.sortWithinPartitions(*table.looked_up_by).write
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(str(folder), "append")
+            return folder
 
         with self._batches.attempt(number) as name:
-            concurrently(self._spark, lambda table: write(table, name), changes)
+            written = concurrently(self._spark, lambda table: write(table, name), changes)
+        self._written[name] = written
+        if folded:
+            for folder in self._superseded:
+                folder.remove()
+            self._superseded = [own for name in folded for own in self._written.pop(name, [])]
 
     def _path(self, table: Table, name: str) -> str:
         return f"{self._folder}/{table.name}/{name}"
@@ -96,7 +108,7 @@ class Store:
         return folders
 
     def _versions(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
-        schema = f"{table.schema}, _batch bigint, _bucket int"
+        schema = f"{table.schema}, _batch bigint"
         folders = self._folders() if folders is None else folders
         if not folders:
             return local_rows(self._spark, [], schema)
@@ -105,7 +117,24 @@ class Store:
 
     def _current(self, table: Table, versions: DataFrame) -> DataFrame:
         rows = _newest(table, versions) if len(self._folders()) > 1 else versions
-        return rows.drop("_batch", "_bucket")
+        return rows.drop("_batch")
+
+
+def _in_ranges_of(keys: DataFrame) -> Column:
+    """A filter that Parquet can push down, and that holds for all ``keys`` and few far from them."""
+
+    def within(name: str, bounds: Row) -> Column:
+        least, greatest, has_null = bounds
+        between = F.lit(False) if least is None else F.col(name).between(least, greatest)
+        return between | F.col(name).isNull() if has_null else between
+
+    names = keys.columns
+    bounds = (F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in names)
+    ranges = keys.distinct().repartitionByRange(LOOKUP_RANGES, *names)
+    test = F.lit(False)
+    for _, *found in ranges.groupBy(F.spark_partition_id()).agg(*bounds).collect():
+        test |= reduce(and_, map(within, names, found))
+    return test
 
 
 def _newest(table: Table, versions: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ def records(folder: str, name: str) -> list[dict]:
 
 
 def csv_lines(folder: Path) -> tuple[list[str], list[list[str]]]:
-    """The header that all files of a CSV output share, and their other lines."""
+    """The header that all files of a CSV output share, and their other lines in order."""
     headers, lines = set(), []
-    for part in folder.glob("part-*.csv"):
+    for part in sorted(folder.glob("part-*.csv")):
         with part.open(encoding="utf-8", newline="") as text:
             header, *rest = csv.reader(text)
         headers.add(tuple(header))

@@ -141,9 +141,11 @@ def _cells(table):
         for tag in ("thead", "tbody", "tfoot")
     )
     if not head:
-        while body and body[0] and all(cell.tag == "th" for cell in body[0]):
+        while body and all(cell.tag == "th" for cell in body[0]):
             head.append(body.pop(0))
-    rows, slots = head + body + foot, {}
+        while head and not head[-1]:
+            body.insert(0, head.pop())
+    rows, slots, levels = head + body + foot, {}, [h for h, row in enumerate(head) if row]
     for y, row in enumerate(rows):
         for cell in row:
             x = next(x for x in range(len(slots) + 1) if (y, x) not in slots)
@@ -151,7 +153,7 @@ def _cells(table):
                 for across in range(_span(cell, "colspan")):
                     slots.setdefault((y + down, x + across), " ".join(cell.shown().split()))
     return [
-        (y + 1 - len(head), x + 1, tuple(slots.get((h, x), "") for h in range(len(head))), text)
+        (y + 1 - len(head), x + 1, tuple(slots.get((h, x), "") for h in levels), text)
         for (y, x), text in sorted(slots.items())
         if y >= len(head) and text
     ]

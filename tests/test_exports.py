@@ -2,19 +2,25 @@
 
 import csv
 import io
-import json
+import random
 from collections import Counter
 
-from rankcast.operators.exports import read_records
+import pytest
+
+from rankcast.errors import RankcastError
+from rankcast.operators.exports import accepted_records, read_records, rejected_records
 from rankcast.plans import clean
+from rankcast.plans.loading import load_clean, load_wide_table
 from rankcast.queries import exports
-from rankcast.schemas import KINDS
-from rankcast.sources.tables import read_table
+from rankcast.schemas import KINDS, TABLES
+from rankcast.sources.csv_files import read_lines
+from rankcast.sources.tables import local_rows, read_table
 from tests import plain_cleaning
-from tests.helpers import assert_same, csv_lines, records
+from tests.helpers import assert_same, csv_lines, records, settings
 from tests.plain_cleaning import present
 
 END = "end of file"
+QUALI_HEADER = "Ano,GP,Pos,No,Piloto,Construtor,Q1,Q2,Q3,Grid\n"
 
 
 def files(folder):
@@ -69,24 +75,66 @@ def test_stacked_files_keep_exact_headers_and_rejects_are_reported(spark, odd, t
     for kind in KINDS:
         headers, rows = stacked(odd, kind)
         written_header, lines = csv_lines(tmp_path / f"raw_{kind}")
-        assert written_header == ["file_id", "row_no", *headers]
-        values = {key: [row.get(header) or "" for header in headers] for key, row in rows.items()}
-        assert_same(lines, [(*map(str, key), *line) for key, line in values.items()])
+        assert written_header == list(headers)
+        assert lines == [[row.get(header) or "" for header in headers] for row in rows.values()]
     _, reported = csv_lines(tmp_path / "rejected_records")
     rejected = [(file_id, row_no) for file_id, *_, numbers in files(odd) for row_no in numbers]
     assert_same([(int(line[0]), int(line[1])) for line in reported], rejected)
     assert_same(exports.rejected_csv_records(spark, odd).select("file_id", "row_no"), rejected)
 
 
-def test_too_many_headers_are_written_as_lists(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(clean, "MAX_WIDE_COLUMNS", 3)
-    clean.write_stacked_exports(read_records(read_table(spark, odd, "raw_exports")), str(tmp_path))
-    _, lines = csv_lines(tmp_path / "raw_race")
-    written = {
-        (int(file_id), int(row_no)): dict(reversed(list(zip(*map(json.loads, lists)))))
-        for file_id, row_no, *lists in lines
-    }
-    assert written == stacked(odd, "race")[1]
+def test_thousands_of_headers_get_a_column_each(spark, tmp_path):
+    headers, values = [f"h.{at}" for at in range(2_001)], [f"v{at}" for at in range(2_001)]
+    halves = slice(1_000), slice(1_000, None)
+    texts = [f"{','.join(headers[part])}\n{','.join(values[part])}" for part in halves]
+    exported = local_rows(spark, zip((1, 2), ["race"] * 2, texts), TABLES["raw_exports"])
+    clean.write_stacked_exports(read_records(exported), str(tmp_path))
+    lines = [values[:1_000] + [""] * 1_001, [""] * 1_000 + values[1_000:]]
+    assert csv_lines(tmp_path / "raw_race") == (headers, lines)
+
+
+def test_a_wide_table_rejects_what_an_exported_file_does(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text('Ano,GP,Pos\n2024,A,1,,x\n2024,A,2\n2024,A,"3\nmore')
+    table = load_wide_table(spark, str(tmp_path), "race")
+    problems = rejected_records(table).select("row_no", "problem")
+    assert_same(problems, [(1, "too_many_fields"), (3, "unclosed_quote")])
+    assert_same(accepted_records(table).select("row_no", "cells"), [(2, ["2024", "A", "2"])])
+
+
+def test_one_file_is_read_by_many_tasks_whatever_its_quotes(spark, tmp_path):
+    pieces = ["a", "é", ",", ",", '"', '""', ',"', "\n", "\n", "\r\n", "\r"]
+    text = "\ufeffa,b,c,d\n" + "".join(random.Random(1).choices(pieces, k=6_000)) + "\n"
+    (tmp_path / "raw.csv").write_bytes(text.encode())
+    whole = read_records(local_rows(spark, [(1, "race", text)], TABLES["raw_exports"]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
+        assert read_lines(spark, str(tmp_path)).select("block").distinct().count() > 10
+        split = load_wide_table(spark, str(tmp_path), "race")
+    assert_same(accepted_records(split), accepted_records(whole))
+    assert_same(rejected_records(split), rejected_records(whole))
+
+
+def test_clean_files_from_elsewhere_are_numbered_in_order(spark, tmp_path):
+    (tmp_path / "b.csv").write_text(f"{QUALI_HEADER}N/A,Beta,2,,nan\n", "utf-8-sig")
+    line = '2024,Alfa,1,07," Ana\nLima",Azul,53.900,,,1\n'
+    (tmp_path / "a.csv").write_text(QUALI_HEADER + line * 2, "utf-8-sig")
+    ana = (2024, "Alfa", "1", "07", " Ana\nLima", "Azul", "53.900", None, None, "1")
+    loaded = load_clean(spark, str(tmp_path), "quali")
+    assert loaded.dtypes == local_rows(spark, [], TABLES["quali_results"]).dtypes
+    assert_same(loaded, [(1, *ana), (2, *ana), (3, None, "Beta", "2", *[None] * 7)])
+
+
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        ("Ano,GP,Pos,No,Piloto,Construtor,Q1,Grid\n", "missing columns Q2, Q3"),
+        ("src_order,season,event,pos,car_no,entrant,team,q1,q2,q3\n", "missing columns grid"),
+        (f'{QUALI_HEADER}2024,"Alfa', "Record 1 .* is damaged"),
+    ],
+)
+def test_unusable_clean_files_are_refused_clearly(spark, tmp_path, text, message):
+    (tmp_path / "quali.csv").write_text(text)
+    with pytest.raises(RankcastError, match=message):
+        load_clean(spark, str(tmp_path / "quali.csv"), "quali")
 
 
 def test_cleaning(spark, folder):

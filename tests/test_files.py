@@ -1,5 +1,6 @@
 """Reading and writing files, and the shared work folder."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from rankcast.errors import MissingInputError, RankcastError
 from rankcast.queries import cleaning, features
 from rankcast.sources.csv_files import read_csv, through_csv, write_csv
+from rankcast.sources.files import Location
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import materialize, scratch_path
 from tests.helpers import assert_same, csv_lines
@@ -51,6 +53,16 @@ def test_missing_input_is_named(spark, tmp_path, query, table):
         query(spark, str(tmp_path))
 
 
+def test_a_correction_of_equal_length_changes_a_folders_fingerprint(spark, tmp_path):
+    folder, part = Location(spark, str(tmp_path)), tmp_path / "part"
+    part.write_text("Ana")
+    os.utime(part, (1, 1))
+    before = folder.fingerprint()
+    assert folder.fingerprint() == before
+    part.write_text("Zoe")
+    assert folder.fingerprint() != before
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     shared, files = spark.conf.get("spark.checkpoint.dir"), materialize(spark.range(3)).inputFiles()
     assert all(Path(file.removeprefix("file://")).is_relative_to(shared) for file in files)

@@ -1,5 +1,6 @@
 """Jobs as they are run: from the command line, a second time, and after a stop."""
 
+import csv
 import json
 
 import pytest
@@ -13,10 +14,12 @@ from rankcast.plans.form_history import FormHistory
 from rankcast.plans.progress import Progress
 from rankcast.queries import inputs
 from rankcast.queries.form_sql import FORM_HISTORY
+from rankcast.racing import CLEAN_HEADERS
+from rankcast.schemas import KINDS
 from rankcast.sources.files import Location
 from rankcast.sources.tables import read_table, table_path
 from rankcast.sources.workspace import materialize
-from tests.helpers import assert_matches_sql, csv_lines
+from tests.helpers import assert_matches_sql, csv_lines, records
 
 QUICK = Setting(n_trees=4, learning_rate=0.4, max_depth=2)
 
@@ -79,6 +82,52 @@ def test_wide_table_is_cleaned_from_the_command_line(spark, tmp_path):
     assert csv_lines(out / "rejected_records")[1] == [["1", "2", "race", "too_many_fields"]]
 
 
+def test_pages_are_explored_and_kept_wide_from_the_command_line(spark, odd, tmp_path):
+    calendar, pages = (table_path(odd, name) for name in ("event_calendar", "event_pages"))
+    assert run("explore", pages=pages, output=tmp_path) == 0
+    assert csv_lines(tmp_path / "tables")[1]
+    assert run("extract", "--wide", calendar=calendar, pages=pages, output=tmp_path) == 0
+    header, lines = csv_lines(tmp_path / "raw_race")
+    assert {"Ano", "GP", "Voltas"} <= set(header)
+    assert run("stack", kind="race", input=tmp_path / "raw_race", output=tmp_path / "again") == 0
+    again, stacked = csv_lines(tmp_path / "again/raw_race")
+    assert (again, len(stacked)) == (header, len(lines))
+
+
+def test_model_jobs_run_from_the_command_line(spark, sample, tmp_path):
+    tables = {kind: tmp_path / f"{kind}.csv" for kind in KINDS}
+    for kind, path in tables.items():
+        rows = sorted(tuple(row.values()) for row in records(sample, f"{kind}_results"))
+        seasons = (2021, 2022, 2023, 2024) if kind == "quali" else (2021, 2022, 2023)
+        with path.open("w", encoding="utf-8-sig", newline="") as file:
+            recent = (row[1:] for row in rows if row[1] in seasons)
+            csv.writer(file).writerows([CLEAN_HEADERS[kind], *recent])
+    setting, out = json.dumps(QUICK._asdict()), tmp_path / "out"
+
+    def column(output, name):
+        names, lines = csv_lines(out / output)
+        return {line[names.index(name)] for line in lines}
+
+    assert run("tune", **tables, output=out, space='{"n_trees": [1, 2]}', folds=2) == 0
+    assert column("search_scores", "n_trees") == {"1", "2"}
+    assert run("train", **tables, model=out / "model", setting=setting) == 0
+    assert run("forecast", **tables, model=out / "model", output=out) == 0
+    assert "2024" in column("forecasts", "season")
+    assert run("walk-forward", **tables, output=out, setting=setting) == 0
+    assert column("season_metrics", "season") == {"2022", "2023"}
+
+
+def test_tables_are_kept_from_the_command_line(spark, odd, tmp_path):
+    tables = {kind: table_path(odd, f"{kind}_results") for kind in KINDS}
+    for command in ("audit", "features", "form-history"):
+        assert run(command, **tables, output=tmp_path) == 0
+    suspects = {tuple(line[:2]) for line in csv_lines(tmp_path / "race_audit")[1] if "true" in line}
+    assert {tuple(line[1:3]) for line in csv_lines(tmp_path / "review")[1]} == suspects != set()
+    assert csv_lines(tmp_path / "features")[1]
+    history = FormHistory(spark, str(tmp_path / "form_history")).read()
+    assert_matches_sql(history.drop("finish_pos", "points", "quali_pos"), FORM_HISTORY, odd)
+
+
 def test_queries_and_streams_run_from_the_command_line(spark, odd, tmp_path):
     assert run("query", "season_split", data=odd, output=tmp_path) == 0
     assert len(csv_lines(tmp_path / "season_split")[1]) == 4

@@ -6,25 +6,28 @@ from operator import itemgetter
 from statistics import correlation, fmean
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rankcast.errors import NotEnoughDataError, RankcastError
+from rankcast.errors import NotEnoughDataError
 from rankcast.models import experiments
+from rankcast.models.chances import CHANCES, finish_chances
 from rankcast.models.forecaster import Forecaster
-from rankcast.models.learners import ShardedLearner, WholeTableLearner
 from rankcast.models.search import Search, with_best_candidate
 from rankcast.models.settings import SEARCH_SPACE, Setting, draw_settings
-from rankcast.operators.features import NUMERIC_FEATURES, Features
-from rankcast.operators.splits import Folds, hold_out, holdout_fold, race_folds, row_folds
+from rankcast.operators.features import NUMERIC_FEATURES, FeatureLayout, Features
+from rankcast.operators.splits import Folds, hold_out, race_folds, row_folds, season_folds
 from rankcast.plans import forecast
 from rankcast.queries import inputs
 from rankcast.queries.panel_sql import NUMERIC_PANEL, QUALI_FEATURES
 from rankcast.schemas import PAIR_KEY
+from rankcast.session import concurrently
 from rankcast.sources.tables import local_rows, read_table
-from tests.helpers import assert_same, csv_lines, database
+from tests.helpers import assert_same, csv_lines, data_dir, database
 
 QUICK = Setting(n_trees=6, learning_rate=0.4, max_depth=2)
 QUICK_SEARCH = Search({"n_trees": (1, 30), "max_depth": (2, 9), "row_fraction": (0.8,)}, 4, 3)
+ONE_TRIAL = Search({name: [value] for name, value in QUICK._asdict().items()}, n_folds=1)
 
 
 @pytest.fixture(scope="module")
@@ -82,19 +85,33 @@ def test_six_rows_are_enough_to_search(features):
     assert_same(scores.select("n_train", "n_valid", "r2"), [(n, 1, None) for n in range(1, 6)])
 
 
-def test_a_search_never_scores_only_some_of_its_rows(features):
-    search = Search({"n_trees": (1,)}, learner=ShardedLearner(shard_rows=1, voters=1))
-    with pytest.raises(RankcastError, match="shards are too small"):
-        search.run(features, features.labelled.orderBy(*PAIR_KEY).limit(12))
+def test_every_slice_of_the_training_rows_shapes_a_candidates_model(features):
+    def score(spoiled_slice):
+        spoiled = f"season < 2018 AND pmod(xxhash64(quali_order, race_order), 5) = {spoiled_slice}"
+        rows = features.labelled.withColumn("finish_pos", F.expr(f"if({spoiled}, 999, finish_pos)"))
+        return ONE_TRIAL.run(features, rows).mean_r2
+
+    honest, *others = concurrently(features.panel.sparkSession, score, range(-1, 5))
+    assert honest > 0.3 and len(set(others)) == 5 and max(others) < 0
+
+
+def test_very_many_teams_and_seasons_are_not_refused(spark, features):
+    teams = spark.range(10_001).selectExpr("string(id) AS team")
+    crowded = Features(features.panel)
+    vars(crowded)["layout"] = FeatureLayout.fit(teams)
+    rows = features.labelled.orderBy(*PAIR_KEY).limit(30).withColumn("team", F.lit("9999"))
+    assert Forecaster.fit(crowded, rows, Setting(1, max_depth=1)).trees.numFeatures == 10_012
+    assert season_folds(spark.range(1_002).selectExpr("int(id) AS season")).n_folds == 1_001
 
 
 def test_sparse_inputs_are_those_of_the_vector(spark, odd):
     table = inputs.features(spark, odd)
-    dense = table.layout.with_team_index(table.labelled).select(*PAIR_KEY, table.layout.vector())
+    indexed = table.layout.with_team_index(table.labelled)
+    dense = table.layout.with_vector(indexed, "vector").select(*PAIR_KEY, "vector")
     expected = [
         (*key, index, value)
         for *key, vector in dense.collect()
-        for index, value in enumerate(vector)
+        for index, value in enumerate(vector.toArray().tolist())
         if index < len(NUMERIC_FEATURES) or value
     ]
     sparse = table.layout.each_input(table.labelled)
@@ -181,32 +198,15 @@ def test_search_is_repeatable_and_picks_the_best_mean(features):
     assert sorted(again.scores.collect()) == sorted(rows)
 
 
-def test_sharded_learner_is_as_accurate_as_mllib(features):
-    split = holdout_fold(features.labelled)
-    whole, *sharded = (
-        learner.forecast(features, split, [QUICK], seed=42).collect()
-        for learner in (WholeTableLearner(), ShardedLearner(), ShardedLearner(shard_rows=150))
-    )
-    for forecasts in sharded:
-        assert_same([row[:5] for row in forecasts], [row[:5] for row in whole])
-        assert rmse(forecasts) < 1.1 * rmse(whole)
-
-
-def test_final_fit_turns_to_mllib_once_not_every_shard_votes(features):
-    split, few_shards = holdout_fold(features.labelled), ShardedLearner()
-    assert few_shards.using_all_of(split) is few_shards
-    assert isinstance(ShardedLearner(shard_rows=150).using_all_of(split), WholeTableLearner)
-
-
 def test_a_fold_learns_nothing_from_its_own_or_later_rows(features):
-    folds, learner = row_folds(features.labelled), ShardedLearner(shard_rows=200)
+    folds = row_folds(features.labelled)
     spoiled = {
         "finish_pos": F.expr("if(valid_fold >= 2, 99, finish_pos)"),
         "q1_s": F.expr("if(valid_fold > 2, row_idx, q1_s)"),
     }
     other = Folds(folds.rows.withColumns(spoiled), folds.stretches)
     honest, tempted = (
-        learner.forecast(features, cut, [QUICK], seed=42).where("fold <= 2").drop("finish_pos")
+        experiments.fold_forecasts(features, cut, QUICK).where("fold <= 2").drop("finish_pos")
         for cut in (folds, other)
     )
     assert_same(tempted, honest)
@@ -251,10 +251,10 @@ def test_walk_forward(features, tmp_path):
     assert [line[0] for line in csv_lines(tmp_path / "season_metrics")[1]] == ["2023", "2024"]
 
 
-def test_walk_forward_with_mllib_repeats_the_single_holdout(features):
+def test_walk_forward_repeats_the_single_holdout(features):
     recent = Features(features.panel.where("season BETWEEN 2022 AND 2024"))
-    walked = experiments.walk_forward(recent, QUICK, WholeTableLearner()).where("season = 2023")
-    single = experiments.holdout_forecasts(recent, 2023, QUICK)
+    walked = experiments.walk_forward(recent, QUICK).where("season = 2024")
+    single = experiments.holdout_forecasts(recent, 2024, QUICK)
     assert_same(walked.drop("n_train", "train_mean"), single.drop("predicted_round"))
 
 
@@ -282,3 +282,24 @@ def test_curve_ends_at_the_full_model(features, model):
 
 def test_curve_without_rows_has_no_errors(features):
     assert_same(experiments.boosting_curve(features, 1900, QUICK, 6), [(6, 0, 0, None, None, None)])
+
+
+def test_chances_add_up_rise_with_k_and_beat_even_odds(spark):
+    tiny_races = F.expr("if(race_order % 7 = 0, event || ' junior', event)")
+    panel = inputs.features(spark, data_dir("sf0.01")).panel
+    table = Features(panel.withColumn("event", tiny_races))
+    rows, races = finish_chances(table, setting=QUICK).collect(), defaultdict(list)
+    held_out = hold_out(table.labelled)[1].where("event IS NOT NULL")
+    order = Window.orderBy("finish_pos", F.asc_nulls_last("entrant"), *PAIR_KEY)
+    ranks = held_out.select(*PAIR_KEY, F.row_number().over(order.partitionBy("event")))
+    assert_same([(*row[:2], row.actual_rank) for row in rows], ranks)
+    for row in rows:
+        assert 0 <= row.p_win <= row.p_podium <= row.p_top10 <= 1
+        races[row.event].append(row)
+    for name, k in CHANCES.items():
+        for race in races.values():
+            assert sum(row[name] for row in race) == pytest.approx(min(k, len(race)))
+        error = fmean((row[name] - (row.actual_rank <= k)) ** 2 for row in rows)
+        even = fmean((min(k / row.n_field, 1) - (row.actual_rank <= k)) ** 2 for row in rows)
+        assert error < even
+    assert finish_chances(table, 2099, Setting(n_trees=1)).collect() == []

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 
 from rankcast.functions.names import fold, wildcard_patterns
 from rankcast.operators.components import connected_components
-from rankcast.queries.panel import entrant_name_groups, recovered_pairs
-from rankcast.queries.panel_sql import UNMATCHED_RESULTS
+from rankcast.operators.name_groups import recovered_pairs
+from rankcast.queries.panel import entrant_name_groups
+from rankcast.schemas import TABLES
 from rankcast.sources.tables import local_rows
-from tests.helpers import assert_same, database, records
+from tests.helpers import assert_same, records
 
 
 def folded(name):
@@ -70,15 +71,27 @@ def test_groups(spark, folder):
     assert_same(entrant_name_groups(spark, folder), expected_groups(folder))
 
 
-def test_recovered_pairs(spark, odd):
-    usual = {name: canonical for name, canonical, *_ in expected_groups(odd)}
-    sides = defaultdict(lambda: {"quali": [], "race": []})
-    for kind, order, season, event, name, _ in database(odd).sql(UNMATCHED_RESULTS).fetchall():
-        if name in usual and None not in (season, event):
-            sides[season, event, usual[name]][kind].append(order)
-    expected = [(*pair, *key) for key, rows in sides.items() for pair in product(*rows.values())]
-    assert expected
-    assert_same([row[:5] for row in recovered_pairs(spark, odd).collect()], expected)
+def test_only_unambiguous_spellings_are_paired(spark):
+    def results(kind, *rows):
+        padded = [(at, 2024, event, "1", None, name, *[None] * 5) for at, event, name in rows]
+        return local_rows(spark, padded, TABLES[f"{kind}_results"])
+
+    quali = results(
+        "quali",
+        *[(1, "Alfa", "Mario Lima"), (2, "Alfa", "Maria Lima"), (3, "Alfa", "Zoe Reis")],
+        *[(4, "Beta", "Mario Lima"), (5, "Beta", "Maria Lima"), (6, "Beta", "Zoe Reis")],
+        *[(7, "Gama", "Mario Lima"), (8, "Gama", "?"), (9, None, "Bo")],
+    )
+    race = results(
+        "race",
+        *[(11, "Alfa", "MARIO LIMA"), (12, "Alfa", "MARIA LIMA"), (13, "Alfa", "Zoé Rais")],
+        *[(14, "Beta", "Marie Lima"), (16, "Beta", "Zoe Reis")],
+        *[(17, "Gama", "mario lima"), (18, "Gama", "Maria Lima"), (20, "Gama", "!")],
+        (19, None, "BO"),
+    )
+    pairs = recovered_pairs(quali, race).select("quali_order", "race_order", "entrant")
+    names = {1: "Mario Lima", 2: "Maria Lima", 3: "Zoe Reis", 7: "Mario Lima"}
+    assert_same(pairs, [(at, at + 10, name) for at, name in names.items()])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

@@ -1,15 +1,20 @@
 """The page queries against a plain reading of the same pages."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
 
+from rankcast.functions import markup
 from rankcast.operators.html_tables import parse_pages
-from rankcast.queries import pages, streams
+from rankcast.queries import inputs, pages, streams
 from rankcast.schemas import KINDS
+from rankcast.sources.tables import stream
+from rankcast.streaming.fetches import LiveExtraction
 from tests import plain_cleaning
 from tests.helpers import assert_same, records
+from tests.odd_tables import write_table
 from tests.plain_html import result_cells, tables_of
 
 
@@ -170,3 +175,74 @@ def test_invalid_utf8_does_not_fail_the_job(spark):
     # A made-up page with a byte that no UTF-8 text contains.
     page = spark.sql("SELECT concat('<table class=wikitable><td>a', string(X'FF')) AS html")
     assert parse_pages(page).first().tables[0].rows == [["a\ufffd"]]
+
+
+def write_pages(folder, *pages):
+    """A calendar with one season for each of the made-up pages."""
+    address, moment = "https://wiki.example/wiki/Alfa_de_{}".format, datetime(2024, 1, 1)
+    rows = [(at, address(at), 200, moment, html) for at, html in enumerate(pages)]
+    write_table(folder, "event_pages", rows)
+    write_table(folder, "event_calendar", [(1, "Alfa", list(range(len(pages))))])
+    return str(folder)
+
+
+def test_no_page_fails_a_job_and_skipped_ones_are_reported(spark, tmp_path, monkeypatch, caplog):
+    def read_or_fail(html, *options, read=markup.read_tables):
+        if html.startswith("fail"):
+            raise RecursionError
+        return read(html, *options)
+
+    monkeypatch.setattr(markup, "read_tables", read_or_fail)
+    table = "<table class=wikitable>{}<tr><th>Piloto<th>Q1<th>Q2<tr><td>Ana{}".format
+    spans = "<td rowspan=1000 colspan=1000>" * 1_000 + "<tr>" * 999
+    awkward = [f"&#{'1' * 5000};{table('', '')}", table("<tr>", ""), table("", spans)]
+    folder = write_pages(tmp_path, table("", ""), *awkward, f"fail{table('', '')}")
+    expected = [(season, 1, 1, ["Piloto"], "Ana") for season in range(4)]
+    cell = ("season", "row_no", "col_no", "header_path", "cell_text")
+
+    assert_same(pages.extract_quali(spark, folder).select(*cell), expected)
+    assert "Skipped 1 unreadable pages" in caplog.text and "Alfa_de_4" in caplog.text
+    assert pages.html_table_cells(spark, folder).count() == 4
+    job = LiveExtraction(inputs.entries(spark, folder), f"{folder}/live")
+    streamed = job.catch_up(stream(spark, f"{folder}/event_pages.parquet", "event_pages"))
+    assert_same(streamed.select(*cell), expected)
+    assert_same(job.skipped().select("page_id"), [(4,)])
+
+
+def wide_fields(folder, kind):
+    tables, places, record_no = defaultdict(list), {}, 0
+    for entry, _, cell in extracted(folder, kind):
+        tables[entry].append(cell)
+    for (*_, season, event), cells in tables.items():
+        paths = {col: path or (str(col - 1),) for _, col, path, _ in cells}
+        seen, named = Counter(), {}
+        for col, path in sorted(paths.items()):
+            named[col] = (*path[:-1], f"{path[-1]}.{seen[path]}") if seen[path] else path
+            seen[path] += 1
+        named |= {name: (name, *[""] * (len(path) - 1)) for name in ("Ano", "GP")}
+        last = {path: col for col, path in named.items()}
+        headers = {c: repr(p) if len(p) > 1 else p[0] for c, p in named.items() if last[p] == c}
+        for header in headers.values():
+            places.setdefault(header, len(places) + 1)
+        for row_no in sorted({cell[0] for cell in cells}):
+            record_no += 1
+            texts = {col: text for row, col, _, text in cells if row == row_no}
+            for col, text in (texts | {"Ano": str(season), "GP": event}).items():
+                if col in headers:
+                    yield kind, record_no, places[headers[col]], headers[col], text
+
+
+def test_wide_tables(spark, odd):
+    expected = [field for kind in KINDS for field in wide_fields(odd, kind)]
+    assert_same(pages.pages_to_wide_csv(spark, odd), expected)
+
+
+def test_wide_table_with_clashing_quoted_and_missing_headers(spark, tmp_path):
+    start, row = "<table class=wikitable><tr><th>Piloto<th>Q1<th>Q2", "<tr>" + "<td>N/A<td>x" * 3
+    folder = write_pages(
+        tmp_path,
+        f"{start}<th>Q1<th>Q1.1<th>Ano{row}<tr><td>",
+        f"{start}<tr><th>d'A<th>\"a'<th>a\\b{row}",
+        f"{start}<td>, \"q\"{row}",
+    )
+    assert_same(pages.pages_to_wide_csv(spark, folder), wide_fields(folder, "quali"))

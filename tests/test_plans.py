@@ -7,13 +7,15 @@ import sys
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rankcast.functions import markup, names
-from rankcast.models.learners import shard_trees
 from rankcast.operators.ordered import last_rows
-from rankcast.operators.panel import join_sessions
+from rankcast.operators.panel import join_sessions, numeric_panel
 from rankcast.queries import cleaning, evaluation, features, form, inputs, pages, panel
 from rankcast.schemas import FIELDS
+from rankcast.sources.workspace import scratch_path
+from rankcast.streaming.results import LivePanel
 from tests.helpers import settings
 
 PYTHON = "MapInArrow|EvalPython|InPandas|FlatMapGroups"
@@ -61,6 +63,35 @@ def test_pages_are_filtered_at_the_scan_and_parsed_once(plans_of):
     assert plans.count("MapInArrow") == 1 and "EqualTo(status,200)" in plans
 
 
+def columns_moved(plan):
+    """The names of all columns that pass through a sort or an exchange."""
+    children, moved = plan.children(), set()
+    if re.search("Exchange|Sort", plan.nodeName()):
+        moved.update(re.findall(r"\w+", plan.schema().catalogString()))
+    return moved.union(*(columns_moved(children.apply(at)) for at in range(children.size())))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [pages.page_outcomes, pages.extract_race, pages.extract_quali, pages.page_revision_changes],
+)
+def test_html_is_neither_shuffled_nor_sorted(spark, sample, monkeypatch, query):
+    write, moved = DataFrameWriter.parquet, set()
+
+    def note(rows):
+        moved.update(columns_moved(rows._jdf.queryExecution().executedPlan()))
+
+    def noted_write(writer, *args):
+        note(writer._df)
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, at_scale):
+        note(query(spark, sample))
+    assert "url" in moved and "html" not in moved
+
+
 def test_only_needed_columns_are_read(plans_of):
     scans = re.findall(r"_results\.parquet.*ReadSchema: (\S+)", plans_of(panel.event_ordinal))
     assert scans == ["struct<season:int,event:string,entrant:string>"] * 2
@@ -97,7 +128,28 @@ def test_a_hot_null_key_is_split_in_the_session_join(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("helper", [markup.read_tables, names.wildcard_patterns, shard_trees.Shard])
+def live_pairs(quali, race):
+    job = LivePanel(quali.sparkSession, scratch_path(quali.sparkSession, "panel"))
+    return job.changes(LivePanel.source(quali, race))[LivePanel.PAIRS]
+
+
+@pytest.mark.parametrize("join", [join_sessions, numeric_panel, live_pairs])
+def test_a_key_that_repeats_on_both_sides_is_paired_by_many_tasks(spark, join):
+    def results(kind):
+        name = "if(id < 4000, 'Convidado', string(id))"
+        fields = (f"{name if f == 'entrant' else 'string(1)'} AS {f}" for f in FIELDS[kind])
+        key = ("id AS src_order", "2024 AS season", "string(NULL) AS event")
+        return spark.range(5000, numPartitions=1).selectExpr(*key, *fields)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = join(results("quali"), results("race")).groupBy(F.spark_partition_id())
+        tasks = pairs.agg(F.count("*"), F.expr("sum(quali_order * race_order)")).collect()
+    _, sizes, checksums = zip(*tasks, strict=True)
+    assert sum(sizes) == 4000**2 + 1000 and max(sizes) < sum(sizes) / 4
+    assert sum(checksums) == sum(range(4000)) ** 2 + sum(n * n for n in range(4000, 5000))
+
+
+@pytest.mark.parametrize("helper", [markup.read_tables, names.wildcard_patterns])
 def test_task_helpers_load_where_the_package_is_absent(helper):
     load = "import pickle, sys; sys.modules['rankcast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helper), check=True)
