@@ -1,9 +1,9 @@
 """Encoding documents with a SentencePiece vocabulary by streaming Viterbi, and decoding them.
 
 The SentencePiece library only reads the model file and normalises text. For a unigram model the ids
-are the library's own. A BPE model stores ranks and no probabilities, so there the best cut is the one
-with the fewest pieces, and then the commonest. It decodes to the same text as the cut that merging
-gives and is no longer, but its ids can differ.
+are the library's own. A BPE model stores ranks and no probabilities, so there the best cut has the
+fewest pieces, and then the commonest. It decodes to the same text as the cut that merging gives and
+is no longer, but its ids can differ.
 """
 
 import math

@@ -47,7 +47,7 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and failed rules. ``base_failed`` marks the short and repetitive."""
-    judged = judge_quality(texts_of(_documents(spark, sf_dir)))
+    judged = judge_quality(_documents(spark, sf_dir))
     return judged.selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         "n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed",

@@ -42,8 +42,10 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     marked = docs.selectExpr("doc_id", "struct(*) AS doc").join(listed, "doc_id", "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("doc.text"))
     ship_package(docs.sparkSession)
-    cut = marked.select("doc", F.arrow_udf(_cut_texts, _CUT_TEXT)(affected, "spans").alias("cut"))
-    return cut.selectExpr("doc", "coalesce(cut.text, doc.text) AS text", "cut.cuts")
+    cut = F.arrow_udf(_cut_texts, _CUT_TEXT)(affected, "spans")
+    # A generator keeps a later filter on the new text from cutting every text a second time.
+    rows = marked.select("doc", F.inline(F.array(cut)))
+    return rows.withColumn("text", F.coalesce("text", "doc.text"))
 
 
 def _shingles(batch: pa.RecordBatch, tag: str, shingle_words: int) -> dict:

@@ -106,7 +106,8 @@ def test_odd_texts_come_back_as_they_were(spark, model_path):
 
 
 def test_odd_ids_lost_text_and_empty_tables(spark, model_path):
-    cases = [(None, None), ([], ""), ([1, 2], ""), ([-1, None, 10**6], "⁇  ⁇  ⁇ "), ([258], "\ufffd")]
+    cases = [(None, None), ([], ""), ([1, 2], ""), ([258], "\ufffd")]
+    cases.append(([-1, None, 10**6], "⁇  ⁇  ⁇ "))
     rows = local_rows(spark, cases, "ids array<int>, expected string")
     decoded = rows.select(decode_ids("ids", model_path)).collect()
     assert [text for (text,) in decoded] == [text for _, text in cases]
@@ -116,7 +117,7 @@ def test_odd_ids_lost_text_and_empty_tables(spark, model_path):
 
 
 def test_a_full_cache_forgets_but_stays_right():
-    cache = WordCache(lambda words: [[int(word)] * (int(word) % 3) for word in words], max_bytes=300)
+    cache = WordCache(lambda words: [[n] * (n % 3) for n in map(int, words)], max_bytes=300)
     for start in range(0, 200, 7):
         numbers = [*range(start, start + 20), 1, 2]
         words = Words.between_spaces(pa.array([" ".join(map(str, numbers)), None]))

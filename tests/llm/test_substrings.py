@@ -46,10 +46,10 @@ def test_clusters_agree_with_all_pairs(spark, block_paragraphs):
     chance, base, other = random.Random(6), prose(6, 120), prose(7, 49)
     family = [edited(base, *chance.sample(range(0, 120, 10), n % 6)) for n in range(90)]
     chain = [edited(prose(8, 70), *range(5, 10 * n, 10)) for n in range(7)]
-    just_alike = [f"{other} a b c d e", f"{other} v w x y z", f"{other} f g h i j k l", other, other]
-    lines = [*family, *chain, *just_alike, base.upper(), base.replace(" ", " \t")]
+    just_alike = [f"{other} a b c d e", f"{other} v w x y z", f"{other} f g h i j k l"]
+    lines = [*family, *chain, *just_alike, other, other, base.upper(), base.replace(" ", " \t")]
     chance.shuffle(lines)
-    texts = ODD_TEXTS + ["\nshort line\n".join(lines[at : at + 3]) for at in range(0, len(lines), 3)]
+    texts = ODD_TEXTS + ["\nin brief\n".join(lines[at : at + 3]) for at in range(0, len(lines), 3)]
     found = paragraph_clusters(texts_of(documents(spark, texts)), 50, 5, 0.8, block_paragraphs)
     expected = plain_clusters(texts)
     assert len({first for *_, first in expected}) >= 3

@@ -33,7 +33,7 @@ def test_cascade_is_exact_on_its_universe_and_small(spark):
 
 def test_hand_written_cases(spark):
     cases = [
-        ("https://WWW.Example.ORG/es/a?x#y", "www.example.org", "/es/a", "example.org/es/", "block"),
+        ("https://M.Example.ORG/es/a?x#y", "m.example.org", "/es/a", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/en/21", "example.org", "/en/21", "org/", "allow"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
