@@ -3,7 +3,6 @@
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankcast.models.baselines import LabelSummary
 from rankcast.models.forecaster import Forecaster

@@ -25,8 +25,8 @@ STRETCH_ROWS = 1024
 class LiveCleaning(IncrementalJob):
     """The clean table of one kind. A late row can revise repairs made to rows already stored.
 
-    Each stored row keeps its ``own`` values beside the repaired ones. Two small tables tell in which
-    stretches a race has rows, and in which an entrant has rows or details to give. A batch repairs
+    Each stored row keeps its ``own`` values beside the repaired ones. Two more tables tell in what
+    stretches a race has rows, and in what an entrant has rows or details to give. A batch repairs
     afresh the races that it adds to and, of an entrant's season, only the stretches between the
     neighbouring donors. It writes only the rows that come out different.
     """

@@ -121,7 +121,7 @@ class Store:
 
 
 def _in_ranges_of(keys: DataFrame) -> Column:
-    """A filter that Parquet can push down, and that holds for all ``keys`` and few far from them."""
+    """A filter that Parquet can push down, true for all ``keys`` and for those between."""
 
     def within(name: str, bounds: Row) -> Column:
         least, greatest, has_null = bounds
