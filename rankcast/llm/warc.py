@@ -1,9 +1,12 @@
 """Reading the fields of WARC records (ISO 28500) with built-in functions."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.llm.expressions import ascii_lower, bind
+from rankcast.llm.expressions import bind
 
 _BLANK_LINE = "\r\n\r\n"
 
@@ -15,28 +18,8 @@ def parse_records(rows: DataFrame, column: str = "record") -> DataFrame:
     ``payload_digest``, ``truncated``, and the HTTP ``status``, ``headers`` and ``payload``. What a
     null or damaged record lacks is null. A record shorter than it declares is ``truncated``.
     """
-    warc = rows.select(_message(F.col(column)).alias("warc"))
-    warc = warc.select(_header_fields(F.col("warc.head")).alias("fields"), "warc.body")
-
-    def field(name: str) -> Column:
-        return header_value(F.col("fields"), name)
-
-    declared = field("content-length").try_cast("int")
-    cut_short = F.coalesce(F.length("body") < declared, F.lit(True))
-    records = warc.select(
-        field("warc-record-id").alias("record_id"),
-        ascii_lower(field("warc-type")).alias("record_type"),
-        field("warc-target-uri").alias("url"),
-        field("warc-date").try_cast("timestamp").alias("fetched_at"),
-        field("warc-profile").alias("profile"),
-        field("warc-payload-digest").alias("payload_digest"),
-        (cut_short | field("warc-truncated").isNotNull()).alias("truncated"),
-        _message(F.substring("body", 1, declared)).alias("http"),
-    )
-    status = F.regexp_extract("http.head", r"^HTTP/[\d.]+ +(\d{3})\b", 1).try_cast("int")
-    http = {"headers": _header_fields(F.col("http.head")), "payload": F.col("http.body")}
-    found = {name: F.when(status.isNotNull(), value) for name, value in http.items()}
-    return records.withColumns({"status": status, **found}).drop("http")
+    # A generator keeps Spark from parsing a record anew for each column that a filter mentions.
+    return rows.select(F.inline(F.array(_message(F.col(column), _record))))
 
 
 def header_value(headers: Column, name: str) -> Column:
@@ -44,21 +27,45 @@ def header_value(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda header: F.lower(header["name"]) == name), 0)["value"]
 
 
-def _message(content: Column) -> Column:
-    """The text ``head`` before the first blank line of some bytes, and the ``body`` after it."""
+def _record(_head: Column, fields: Column, block: Column) -> Column:
+    def field(name: str) -> Column:
+        return header_value(fields, name)
+
+    def with_http(head: Column, headers: Column, payload: Column) -> Column:
+        status = F.regexp_extract(head, r"^HTTP/[\d.]+ +(\d{3})\b", 1).try_cast("int")
+        cut_short = F.coalesce(F.length(block) < declared, F.lit(True))
+        return F.struct(
+            field("warc-record-id").alias("record_id"),
+            F.lower(field("warc-type")).alias("record_type"),
+            field("warc-target-uri").alias("url"),
+            field("warc-date").try_cast("timestamp").alias("fetched_at"),
+            field("warc-profile").alias("profile"),
+            field("warc-payload-digest").alias("payload_digest"),
+            (cut_short | field("warc-truncated").isNotNull()).alias("truncated"),
+            status.alias("status"),
+            F.when(status.isNotNull(), headers).alias("headers"),
+            F.when(status.isNotNull(), payload).alias("payload"),
+        )
 
-    def parts(octets: Column) -> Column:
+    declared = field("content-length").try_cast("int")
+    return _message(F.substring(block, 1, declared), with_http)
+
+
+def _message(content: Column, read: Callable[[Column, Column, Column], Column]) -> Column:
+    """``read`` of the text before the first blank line of some bytes, its fields, and the rest."""
+
+    def parts(octets: Column, raw_head: Column) -> Column:
+        body = F.substr(octets, F.length(raw_head) + len(_BLANK_LINE) + 1)
+        head = _decoded(raw_head)
+        found = head.alias("head"), _header_fields(head).alias("fields"), body.alias("body")
+        return bind(F.struct(*found), lambda own: read(own["head"], own["fields"], own["body"]))
+
+    def split(octets: Column) -> Column:
         # The search runs on the bytes as they are, so a body need not be text.
-        head = F.substring_index(octets.cast("string"), _BLANK_LINE, 1).cast("binary")
-        return bind(
-            head,
-            lambda head: F.struct(
-                _decoded(head).alias("head"),
-                F.substr(octets, F.length(head) + len(_BLANK_LINE) + 1).alias("body"),
-            ),
-        )
+        raw_head = F.substring_index(octets.cast("string"), _BLANK_LINE, 1).cast("binary")
+        return bind(raw_head, partial(parts, octets))
 
-    return bind(content, parts)
+    return bind(content, split)
 
 
 def _decoded(octets: Column) -> Column:
