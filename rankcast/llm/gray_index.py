@@ -48,8 +48,8 @@ def near_links(items: DataFrame, max_distance: int, page_size: int = PAGE_SIZE)
     ``items`` is a stored table of ``id`` and distinct ``fingerprint``. A dense cluster yields a
     spanning set of links and not all its pairs.
     """
-    if not 0 <= max_distance < 64:
-        raise RankcastError("The distance must be from 0 to 63 bits")
+    if not 0 <= max_distance < 64 or page_size < 2:
+        raise RankcastError("The distance must be from 0 to 63 bits, and a page hold two or more")
     bits = F.col("fingerprint")
     masks = shard_masks(items.count(), max_distance)
     shards = F.array(*(F.xxhash64(F.lit(mask), bits.bitwiseAND(mask)) for mask in masks))
