@@ -4,8 +4,8 @@
 2. Those that agree on a band of their MinHash signatures collide in a bucket.
 3. Each is verified against the pivot of its bucket, the member that collides most. That settles a
    family of near copies in linear work.
-4. Members unlike their pivot are verified against all the others, in tiles of bounded size that
-   return spanning links only. So no colliding pair is lost and no bucket goes to one task.
+4. Members unlike their pivot are verified against all that they could match, in tiles of bounded
+   size that return spanning links only. So no colliding pair is lost, and no task gets a crowd.
 5. Verified links are merged into connected components.
 """
 
@@ -36,6 +36,7 @@ from rankcast.llm.batches import map_slices, sizes_of
 from rankcast.llm.spans import SPAN, SPAN_SCHEMA, shingles_of
 from rankcast.llm.words import WordHashes
 from rankcast.operators.components import connected_components
+from rankcast.operators.ordered import with_running_total
 from rankcast.sources.workspace import materialize, materialize_steps
 
 # A tile compares two blocks, each of about so many paragraphs or shingles at most.
@@ -139,8 +140,9 @@ def _pivot_groups(distinct: DataFrame) -> DataFrame:
     crowds = entries.groupBy("bucket").agg(F.expr("sum(n_copies) crowd"), F.expr("count(*) n"))
     shared = materialize(crowds.where("n > 1").drop("n"))
     own = Window.partitionBy("node")
-    # Paragraphs that tie on both terms are in the same buckets, so either makes the same groups.
-    centrality = F.struct(F.sum("crowd").over(own), F.bit_xor("bucket").over(own), "node")
+    # Paragraphs that tie up to the node are in the same buckets, so either makes the same groups.
+    crowding, signature = F.sum("crowd").over(own), F.bit_xor("bucket").over(own)
+    centrality = F.struct(crowding, "n_copies", signature, "node")
     colliding = materialize(entries.join(shared, "bucket").withColumn("centrality", centrality))
     pivots = materialize(colliding.groupBy("bucket").agg(F.expr("max(centrality).node AS pivot")))
     return materialize(colliding.join(pivots, "bucket").select("pivot", "node").distinct())
@@ -149,43 +151,59 @@ def _pivot_groups(distinct: DataFrame) -> DataFrame:
 def _verified_links(
     members: DataFrame, sets: DataFrame, similarity: float, block_paragraphs: int
 ) -> DataFrame:
+    jaccard = F.expr("(size - size(extras)) / (size(central) + size(extras))")
     compared = materialize(
         members.where("node != pivot")
         .join(sets, "node")
         .join(sets.selectExpr("node AS pivot", "shingles AS central"), "pivot")
-        .withColumn("size", F.size("shingles"))
-        .withColumn("common", F.size(F.array_intersect("shingles", "central")))
-        .withColumn("alike", F.expr("common / (size + size(central) - common)") >= similarity)
-        .select("pivot", "node", "size", "alike")
+        .withColumns({"size": F.size("shingles"), "extras": F.array_except("shingles", "central")})
+        .withColumn("load", F.expr(f"greatest(1 / {block_paragraphs}, size / {BLOCK_SHINGLES})"))
+        .select("pivot", "node", "size", "load", "extras", (jaccard >= similarity).alias("alike"))
     )
-    tiles = _tiles(compared, block_paragraphs).join(sets, "node")
-    tiles = tiles.selectExpr("pivot", "explode(tiles) AS tile", "struct(node, shingles) AS member")
-    tiles = tiles.groupBy("pivot", "tile").agg(F.collect_list("member").alias("members"))
+    groups = compared.groupBy("pivot").agg(
+        F.expr("count(*) > 1 AND NOT every(alike) AS unsettled"), F.expr("sum(load) > 2 AS crowded")
+    )
+    groups = materialize(groups.where("unsettled"))
+    small = compared.join(groups.where("NOT crowded"), "pivot")
+    tiles = small.selectExpr("pivot", "node", "0L AS tile")
+    if not groups.where("crowded").isEmpty():
+        tiles = tiles.union(_tiles(compared.join(groups.where("crowded"), "pivot"), similarity))
+    listed = F.collect_list(F.struct("node", "shingles")).alias("members")
+    tiles = tiles.join(sets, "node").groupBy("pivot", "tile").agg(listed)
     verify = partial(_links_in_tiles, similarity=similarity)
     others = map_slices(tiles, verify, "a long, b long", by="members", size=10_000)
     return compared.where("alike").select("pivot", "node").union(others)
 
 
-def _tiles(compared: DataFrame, block_paragraphs: int) -> DataFrame:
-    """The tiles of each member. A group's first blocks hold those unlike the pivot.
+def _tiles(crowded: DataFrame, similarity: float) -> DataFrame:
+    """Cut large groups into blocks, with a tile for each two that might hold a new link.
 
-    Two of the later blocks need no tile, since the pivot already joins their members.
+    Members like the pivot are joined already. And a shingle that one member alone has is in no
+    intersection, which bounds similarity well enough to rule out copies with edits of their own.
     """
-    load = f"greatest(1 / {block_paragraphs}, size / {BLOCK_SHINGLES})"
-    blocks = compared.groupBy("pivot").agg(
-        F.expr(f"ceil(sum(if(alike, 0, {load}))) AS n_unlike"),
-        F.expr(f"ceil(sum(if(alike, {load}, 0))) AS n_alike"),
-        F.expr("count(*) AS n_members"),
+    crowded, member = materialize(crowded), ["pivot", "node"]
+    unique = (
+        crowded.select(*member, F.explode("extras").alias("shingle"))
+        .groupBy("pivot", "shingle")
+        .agg(F.expr("if(count(*) = 1, min(node), NULL) AS node"))
+        .groupBy(*member)
+        .agg(F.expr("count(*) AS n_unique"))
     )
-    unsettled = materialize(blocks.where("n_unlike > 0 AND n_members > 1"))
-    block = "if(alike, n_unlike + pmod(hash(node), n_alike), pmod(hash(node), n_unlike)) AS block"
-    partners = (
-        "filter(sequence(0, if(alike, n_unlike, n_unlike + n_alike) - 1),"
-        " other -> other != block OR n_unlike + n_alike = 1)"
+    rows = crowded.drop("extras").join(unique, member, "left")
+    rows = materialize(rows.withColumn("shareable", F.expr("size - coalesce(n_unique, 0)")))
+    rows = with_running_total(rows, ["pivot"], ["alike", "size", "shareable", "node"], "load", "at")
+    rows = materialize(rows.withColumn("block", F.floor("at")))
+    summary = "struct(block, every(alike) alike, min(size) size, max(shareable) shareable) AS a"
+    blocks = rows.groupBy("pivot", "block").agg(F.expr(summary)).drop("block")
+    common = F.least("a.shareable", "b.shareable")
+    pairs = (
+        blocks.join(blocks.toDF("pivot", "b"), "pivot")
+        .where("a.block <= b.block AND NOT (a.alike AND b.alike)")
+        .where(common / F.greatest(F.expr("a.size + b.size") - common, F.lit(1)) >= similarity)
+        .selectExpr("pivot", "shiftleft(a.block, 32) + b.block AS tile", "a", "b")
+        .withColumn("block", F.expr("explode(array_distinct(array(a.block, b.block)))"))
     )
-    tiles = f"transform({partners}, other -> struct(least(block, other), greatest(block, other)))"
-    placed = compared.join(unsettled, "pivot").selectExpr("*", block)
-    return placed.selectExpr("pivot", "node", f"{tiles} AS tiles")
+    return rows.join(pairs, ["pivot", "block"]).select(*member, "tile")
 
 
 def _links_in_tiles(batch: pa.RecordBatch, similarity: float) -> dict:

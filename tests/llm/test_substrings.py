@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from rankcast.llm import paragraphs
 from rankcast.llm.arrays import scramble
 from rankcast.llm.paragraphs import Banding, paragraph_clusters
 from rankcast.llm.passages import repeated_passages
@@ -56,6 +57,19 @@ def test_clusters_agree_with_all_pairs(spark, block_paragraphs):
     assert_same(found, expected)
 
 
+def test_copies_with_edits_of_their_own_need_hardly_any_tiles(spark, monkeypatch):
+    def counted(*args, tiles=paragraphs._tiles):
+        sizes.append((found := tiles(*args)).count())
+        return found
+
+    monkeypatch.setattr(paragraphs, "_tiles", counted)
+    base, sizes = prose(6, 70), []
+    texts = [base] * 9 + [edited(base, 10 + n % 20, 50, mark=f"x{n}-") for n in range(3_000)]
+    found = paragraph_clusters(texts_of(documents(spark, texts)), 50, 5, 0.8, block_paragraphs=20)
+    # Without the bound, each copy would be sent to each of 150 blocks.
+    assert found.count() == 9 and sizes[0] < 100
+
+
 def test_passages_cover_exactly_the_windows_seen_before(spark):
     chance, source, width = random.Random(7), prose(9, 150).split(), 12
     texts = [*ODD_TEXTS, "again " * 20, "a b " * 9, "b a " * 6, "b a " * 5]
