@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rankcast.errors import RankcastError
 from rankcast.llm.arrays import offsets_of, owners, ranges, scramble
-from rankcast.llm.batches import map_slices, sizes_of
+from rankcast.llm.batches import SLICE_SIZE, map_slices, sizes_of
 from rankcast.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
 from rankcast.llm.tables import texts_of
 from rankcast.llm.tokens import id_count, text_encoder
@@ -62,7 +62,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     n_terms = max(id_count(definition), settings.end_id + 1)
     tokenize = partial(_tokenize, definition=definition, n_terms=n_terms, settings=settings)
     schema = "doc_id long, start long, doc_tokens long, topic long, load long, ids binary"
-    parts = materialize(map_slices(texts_of(docs), tokenize, schema))
+    # Every slice costs a pass over the remembered words, so these are larger than usual.
+    parts = materialize(map_slices(texts_of(docs), tokenize, schema, size=2 * SLICE_SIZE))
     counts = _corpus_counts(parts, n_terms)
     n_parts, n_tokens = counts["parts"].sum(), counts["tokens"].sum()
     statistics = CorpusStatistics.of(counts["holders"], n_parts, n_tokens)

@@ -3,15 +3,18 @@
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from rankcast.errors import MissingInputError
+from rankcast.llm.arrays import as_lists
 from rankcast.llm.words import WordCache, Words
 
 _PROBE = " One two,\tthree's  4 5\n\nsix ? !\x0b\x0c\r"
-_STRINGS_AT_ONCE = 2_000
+_STRINGS_AT_ONCE = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,7 +38,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._ids) if self._ignores_spaces() else None
+        self._cache = None
+        if self._ignores_spaces():
+            self._cache = WordCache(self._ids_of_words, max_bytes=64 << 20)
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts."""
@@ -44,11 +50,17 @@ class TextEncoder:
         return pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
 
     def _ids(self, strings: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(strings), _STRINGS_AT_ONCE):
-            some = strings[start : start + _STRINGS_AT_ONCE]
+        for some in _batches(strings):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield encoding.ids
 
+    def _ids_of_words(self, words: list[str]) -> pa.ListArray:
+        """Many words share a string. A line break, which no word holds, is a token between them."""
+        lines = ["\n".join([*some, ""]) for some in _batches(words)]
+        ids = np.fromiter(chain.from_iterable(self._ids(lines)), np.int32)
+        ends = ids == self._tokenizer.token_to_id("\n")
+        return as_lists(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+
     def _ignores_spaces(self) -> bool:
         whole, *by_word = self._ids([_PROBE, *_PROBE.split()])
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -65,3 +77,7 @@ def text_encoder(definition: str) -> TextEncoder:
 def id_count(definition: str) -> int:
     """One more than the tokenizer's greatest id."""
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+
+
+def _batches(strings: list[str]) -> Iterator[list[str]]:
+    return (strings[at : at + _STRINGS_AT_ONCE] for at in range(0, len(strings), _STRINGS_AT_ONCE))
