@@ -23,6 +23,7 @@ from rankcast.llm.arrays import offsets_of, owners, ranges
 from rankcast.llm.batches import map_slices, sliced_function
 from rankcast.llm.tables import texts_of
 from rankcast.llm.words import Words
+from rankcast.sources.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 N_DIMENSIONS = 16
@@ -81,7 +82,8 @@ class LanguageModel:
 
         The fit does not depend on partitioning. A model without examples rejects every text.
         """
-        table = _sample(docs, settings)
+        with scratch_scope(docs.sparkSession):
+            table = _sample(docs, settings)
         languages = tuple(sorted(table["lang"].unique().to_pylist()))
         learned, held_back = [], []
         for lang, turn, _, is_whole, n_words, buckets, shares in zip(*table.columns, strict=True):
@@ -150,11 +152,17 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
-    """The examples in a fixed order. Each task trims a language to its quota before the shuffle."""
+    """The examples in a fixed order."""
     usable = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
+    draw = "(xxhash64(doc_id) >>> 1) / pow(2, 63) AS draw"
+    usable = materialize(usable.selectExpr("doc_id", "string(lang) AS lang", draw))
+    sizes = materialize(usable.groupBy("lang").count())
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
     chosen = (
-        usable.select("doc_id", F.col("lang").cast("string"), turn.alias("turn"))
+        usable.join(sizes, "lang")
+        # However common a language is, only about twice its quota go on to be ranked by one task.
+        .where(f"draw * count < {2 * settings.max_per_language + 20}")
+        .select("doc_id", "lang", turn.alias("turn"))
         .where(F.col("turn") <= settings.max_per_language)
         .orderBy("turn", "lang")
         .limit(settings.max_examples)
