@@ -8,7 +8,9 @@ from rankcast.llm import queries
 from rankcast.session import build_session
 
 JOBS = {
+    "revisits": queries.resolved_revisits,
     "urls": queries.url_verdicts,
+    "fingerprints": queries.merkle_trees,
     "quality": queries.quality_verdicts,
     "toxicity": queries.toxicity_scores,
     "language": queries.language_predictions,

@@ -1,18 +1,21 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``labels`` and ``pages``."""
+"""Ready-made jobs over a folder of ``documents``, ``labels``, ``pages`` and ``warc_records``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.language import LanguageModel
+from rankcast.llm.merkle import fingerprint_documents
 from rankcast.llm.packing import PackingSettings, pack_documents
 from rankcast.llm.pieces import encode_documents
 from rankcast.llm.quality import judge_quality
+from rankcast.llm.revisits import resolve_revisits
 from rankcast.llm.simhash import near_duplicate_groups
 from rankcast.llm.substrings import removal_report
 from rankcast.llm.tables import read_corpus_table, texts_of
 from rankcast.llm.tokens import tokenizer_file
 from rankcast.llm.toxicity import THRESHOLD, ToxicityModel
 from rankcast.llm.url_filter import RULES_SCHEMA, judge_urls
+from rankcast.llm.warc import parse_records
 from rankcast.sources.tables import local_rows
 
 URL_RULES = (
@@ -27,6 +30,11 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING = PackingSettings(end_id=1, sequence_tokens=2048)
 
 
+def resolved_revisits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each not-modified revisit among the binary ``record`` values, with what it stands for."""
+    return resolve_revisits(parse_records(read_corpus_table(spark, sf_dir, "warc_records")))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's host and path, the longest of ``URL_RULES`` that fits, and allow or block."""
     pages = read_corpus_table(spark, sf_dir, "pages").select("page_id", "url")
@@ -34,6 +42,11 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def merkle_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's tree of hashes, to be stored and compared with a later version's."""
+    return fingerprint_documents(_documents(spark, sf_dir))
+
+
 def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages that came before, and what was cut."""
     return removal_report(_documents(spark, sf_dir))

@@ -8,7 +8,7 @@ from rankcast.sources.tables import spread, table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels`` or ``pages`` of a folder of Parquet tables."""
+    """The table ``name``, such as ``documents``, of a folder of Parquet tables."""
     path = table_path(data_dir, name)
     Location(spark, path).require(name)
     return spark.read.parquet(path)

@@ -1,17 +1,29 @@
 """Running a corpus job by name."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from rankcast.llm.__main__ import main
 from tests.helpers import records
+from tests.llm.test_revisits import A, response, revisit
 
 
-def test_a_job_leaves_a_row_for_every_document(spark, sample, tmp_path):
-    main(["quality", f"--data={sample}", f"--output={tmp_path / 'out'}"])
+@pytest.mark.parametrize("job", ["quality", "fingerprints"])
+def test_a_job_leaves_a_row_for_every_document(spark, sample, tmp_path, job):
+    main([job, f"--data={sample}", f"--output={tmp_path / 'out'}"])
     assert len(pq.read_table(tmp_path / "out")) == len(records(sample, "documents"))
 
 
+def test_revisits_are_resolved_from_a_table_of_records(spark, tmp_path):
+    # Both records are made up for the test.
+    archive = [response("stored", "a.example", 1, A), revisit("again", "a.example", 2, A)]
+    pq.write_table(pa.table({"record": archive}), tmp_path / "warc_records.parquet")
+    main(["revisits", f"--data={tmp_path}", f"--output={tmp_path / 'out'}"])
+    (row,) = pq.read_table(tmp_path / "out").to_pylist()
+    assert (row["record_id"], row["outcome"], row["payload"]) == ("again", "resolved", b"stored")
+
+
 def test_a_missing_table_ends_the_job_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["urls", f"--data={tmp_path}", f"--output={tmp_path / 'out'}"])
