@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rankcast.operators.extraction import raw_results
 from rankcast.operators.html_tables import choose_tables, count_tables, each_cell, parse_pages
-from rankcast.operators.pages import SUCCEEDED, listed_pages
+from rankcast.operators.pages import SUCCEEDED, listed_pages, read_fetches
 from rankcast.schemas import CELL, ENTRY
 from rankcast.sources.tables import spread
 from rankcast.sources.workspace import materialize
@@ -16,7 +16,8 @@ from rankcast.streaming.store import Table
 class LiveExtraction(IncrementalJob):
     """The raw results of every calendar entry, replaced whenever a newer fetch of its page comes.
 
-    A page's tables are stored as one row, so a revision displaces all of its cells at once.
+    A page's tables are stored as one row, so a revision displaces all of its cells at once. The
+    fetches that displace a stored one are chosen on narrow rows, so no HTML is shuffled or written.
     """
 
     PAGES = Table(
@@ -32,15 +33,17 @@ class LiveExtraction(IncrementalJob):
         self._entries = entries
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return listed_pages(self._entries, batch)
-
-    def changes(self, arrived: DataFrame) -> dict[Table, DataFrame]:
-        stored = self.store.lookup(self.PAGES, arrived.select("url"))
+        newest = materialize(listed_pages(self._entries, batch.drop("html")), self.spark)
+        stored = self.store.lookup(self.PAGES, newest.select("url"))
         stored = stored.selectExpr("url", "struct(fetched_at, page_id) AS stored")
-        newer = arrived.join(stored, "url", "left").where(
+        newer = newest.join(stored, "url", "left").where(
             "stored IS NULL OR struct(fetched_at, page_id) > stored"
         )
-        return {self.PAGES: choose_tables(parse_pages(newer.drop("stored")))}
+        wanted = materialize(newer.select("page_id"))
+        return read_fetches(batch, wanted, lambda html: choose_tables(parse_pages(html)))
+
+    def changes(self, arrived: DataFrame) -> dict[Table, DataFrame]:
+        return {self.PAGES: arrived}
 
     def result(self) -> DataFrame:
         cells = each_cell(raw_results(self._entries, self.store.read(self.PAGES)))

@@ -25,7 +25,7 @@ class IncrementalJob(ABC):
         self._checkpoint = f"{folder}/_stream"
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        """Cut a batch down to what ``changes`` needs, in the one pass made over the source."""
+        """Cut a batch down to what ``changes`` needs, which then never reads the source again."""
         return batch
 
     @abstractmethod

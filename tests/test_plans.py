@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankcast.functions import markup, names
 from rankcast.operators.ordered import last_rows
 from rankcast.operators.panel import join_sessions, numeric_panel
-from rankcast.queries import cleaning, evaluation, features, form, inputs, pages, panel
+from rankcast.queries import cleaning, evaluation, features, form, inputs, pages, panel, streams
 from rankcast.schemas import FIELDS
 from rankcast.sources.workspace import scratch_path
 from rankcast.streaming.results import LivePanel
@@ -73,7 +73,13 @@ def columns_moved(plan):
 
 @pytest.mark.parametrize(
     "query",
-    [pages.page_outcomes, pages.extract_race, pages.extract_quali, pages.page_revision_changes],
+    [
+        pages.page_outcomes,
+        pages.extract_race,
+        pages.extract_quali,
+        pages.page_revision_changes,
+        streams.stream_extract_results,
+    ],
 )
 def test_html_is_neither_shuffled_nor_sorted(spark, sample, monkeypatch, query):
     write, moved = DataFrameWriter.parquet, set()
