@@ -4,6 +4,9 @@ A text is the mean of its n-grams' vectors, and a linear softmax over that names
 (Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017). Both are learned by
 stochastic gradient descent. A fifth of the examples is held back to turn the softmax into honest
 probabilities and to set the score below which a text is rejected.
+
+A text that quotes a second language at length divides its score between the two, although all of it
+is in known languages. So a low score is final only if the text's stretches are doubtful too.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ UNDETERMINED = "und"
 N_DIMENSIONS = 16
 BUCKET_BITS = 17
 LONGEST_NGRAM = 4
+# A doubtful text stays if this share of its stretches, of about so many words, is surely named.
+SURE_SHARE, STRETCH_WORDS = 0.75, 20
 
 # The bucket after the last stands for "no n-gram here"; its vector stays zero.
 _NO_NGRAM = 1 << BUCKET_BITS
@@ -97,7 +102,8 @@ class LanguageModel:
         """A struct of the whole text's likeliest ``lang``, its chance ``score``, and ``rejected``.
 
         A null text, or one without a letter, is ``und`` with score 0 and is rejected. Of equally
-        likely languages the first by name is given.
+        likely languages the first by name is given. A text that scores below the threshold is
+        rejected unless ``SURE_SHARE`` of its stretches reach it, each in any known language.
         """
         return sliced_function(self.predict_texts, text, _PREDICTION, size=1 << 20)
 
@@ -106,13 +112,28 @@ class LanguageModel:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         if self.languages and lettered.any():
-            words = Words.of_letters(texts.filter(lettered))
-            chances = self._chances(self._mean_embeddings(words) @ self.output, words.sizes)
+            chances = self._chances_of(Words.of_letters(texts.filter(lettered)))
             names[lettered] = np.array(self.languages, object)[chances.argmax(axis=1)]
             scores[lettered] = chances.max(axis=1)
-        columns = [pa.array(names, pa.string()), scores, (scores < self.threshold) | (scores == 0)]
+        rejected, doubtful = scores == 0, (scores > 0) & (scores < self.threshold)
+        if doubtful.any():
+            shares = self._sure_shares(Words.of_letters(texts.filter(doubtful)))
+            rejected[doubtful] = shares < SURE_SHARE
+        columns = [pa.array(names, pa.string()), scores, rejected]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "rejected"])
 
+    def _sure_shares(self, words: Words) -> np.ndarray:
+        """Cut each text into even stretches, and give the share that reach the threshold."""
+        counts = np.maximum(words.sizes // STRETCH_WORDS, 1)
+        texts = owners(counts)
+        starts = words.offsets[texts] + ranges(0, counts) * words.sizes[texts] // counts[texts]
+        stretches = words._replace(offsets=np.append(starts, words.offsets[-1]))
+        sure = self._chances_of(stretches).max(axis=1) >= self.threshold
+        return np.bincount(texts, sure) / counts
+
+    def _chances_of(self, words: Words) -> np.ndarray:
+        return self._chances(self._mean_embeddings(words) @ self.output, words.sizes)
+
     def _mean_embeddings(self, words: Words) -> np.ndarray:
         """Sum the vectors once for each distinct word, then over the words of each text."""
         buckets, offsets = _ngram_buckets(words.vocabulary)

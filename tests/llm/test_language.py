@@ -49,6 +49,16 @@ def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, model):
     assert_same(drop_unidentified(twice, model), twice.where("doc_id = 0"))
 
 
+def test_a_mix_of_known_languages_stays_but_not_one_with_an_unknown_script(model):
+    mixed = [f"{prose(1, n, 'en')}\n{prose(2, 300 - n, 'fr')}" for n in range(60, 240, 5)]
+    found = model.predict_texts(pa.array(mixed)).to_pylist()
+    assert min(each["score"] for each in found) < model.threshold
+    assert not any(each["rejected"] for each in found)
+    foreign = f"{prose(1, 20)} {'это другой язык ' * 300}"
+    together = model.predict_texts(pa.array([None, foreign, *mixed, "", "язык"]))
+    assert together.field("rejected").tolist() == [True, True, *[False] * len(mixed), True, True]
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = documents(spark, ODD_TEXTS).select("text", model.predict("text")).collect()
     for text, (lang, score, rejected) in rows:
