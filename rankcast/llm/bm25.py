@@ -10,6 +10,11 @@ from rankcast.llm.arrays import offsets_of, owners, ranges
 
 # The customary saturation of term counts, and weight of document length.
 K1, B = 1.2, 0.75
+POSTING = np.dtype([("term", "<u4"), ("doc", "<u2"), ("weight", "<f4")])
+# Weights are rounded up to so many levels for a bound on scores; 32 of them add up in 16 bits.
+_LEVELS = 2047
+# Pairs of a query and a document scored at once, few enough to stay in the processor's cache.
+_PAIRS_AT_ONCE = 1 << 17
 
 
 class CorpusStatistics(NamedTuple):
@@ -17,11 +22,13 @@ class CorpusStatistics(NamedTuple):
 
     idf: np.ndarray
     mean_length: float
+    shared: np.ndarray
 
     @classmethod
     def of(cls, holders: np.ndarray, n_docs: int, n_tokens: int) -> CorpusStatistics:
         """From the number of documents that hold each term."""
-        return cls(np.log1p((n_docs - holders + 0.5) / (holders + 0.5)), n_tokens / max(n_docs, 1))
+        idf = np.log1p((n_docs - holders + 0.5) / (holders + 0.5))
+        return cls(idf, n_tokens / max(n_docs, 1), holders > 1)
 
 
 def term_counts(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,11 +49,12 @@ class Bm25Index:
         self._posted_docs, self._posted_weights = docs[by_term], self._weights[by_term]
         self._n_posted = np.bincount(self._terms)
         self._term_starts = offsets_of(self._n_posted)
+        self._shared = statistics.shared
 
     def query(self, doc: int, n_terms: int) -> np.ndarray:
-        """The document's weightiest terms among those that some other document here has."""
+        """The document's weightiest terms among those that another in the corpus has."""
         own = np.arange(self._doc_starts[doc], self._doc_starts[doc + 1])
-        own = own[self._n_posted[self._terms[own]] > 1]
+        own = own[self._shared[self._terms[own]]]
         return self._terms[own[np.argsort(-self._weights[own], kind="stable")[:n_terms]]]
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
@@ -54,3 +62,45 @@ class Bm25Index:
         posted = ranges(self._term_starts[terms], self._n_posted[terms])
         n_docs = len(self._doc_starts) - 1
         return np.bincount(self._posted_docs[posted], self._posted_weights[posted], n_docs)
+
+    def postings(self) -> np.ndarray:
+        """A ``POSTING`` for each distinct term of each document, in the order of terms."""
+        terms = owners(self._n_posted)
+        return np.rec.fromarrays([terms, self._posted_docs, self._posted_weights], POSTING)
+
+
+def best_matches(
+    askers: np.ndarray, queries: np.ndarray, names: np.ndarray, postings: np.ndarray, n_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each asker, the first of the other ``names`` with the best score, and that score.
+
+    ``queries`` has a row of terms per asker, filled up with ``n_terms``. An asker without a match
+    gets itself and 0. Sums of small integers rule out all that cannot win; the rest is scored.
+    """
+    opens = np.diff(postings["term"].astype(np.int64), prepend=-1) > 0
+    rows, row_of = np.cumsum(opens), np.zeros(n_terms + 1, np.intp)
+    row_of[postings["term"][opens]] = rows[opens]
+    cells, posted = rows * len(names) + postings["doc"], postings["weight"].astype(float)
+    weights = np.zeros((rows[-1] + 1, len(names)), np.float32)
+    slack = queries.shape[1]
+    levels = np.zeros(weights.shape, np.min_scalar_type(slack * _LEVELS))
+    weights.ravel()[cells] = posted
+    levels.ravel()[cells] = np.ceil(posted / posted.max() * _LEVELS)
+    found, best, present = askers.copy(), np.zeros(len(askers)), np.isin(askers, names)
+    step = max(_PAIRS_AT_ONCE // len(names), 1)
+    for first in range(0, len(askers), step):
+        asked = row_of[queries[first : first + step]]
+        bounds = np.zeros((len(asked), len(names)), levels.dtype)
+        taken = np.empty_like(bounds)
+        for terms in asked.T.copy():
+            bounds += levels.take(terms, axis=0, out=taken, mode="clip")
+        own = np.flatnonzero(present[first : first + step])
+        bounds[own] *= askers[first + own, None] != names
+        floor = np.maximum(bounds.max(axis=1, keepdims=True), slack + 1) - slack
+        who, docs = np.divmod(np.flatnonzero(bounds >= floor), len(names))
+        scores = weights.take(asked[who] * len(names) + docs[:, None]).sum(axis=1, dtype=float)
+        ranked = np.lexsort((-scores, who))
+        winners = ranked[np.diff(who[ranked], prepend=-1) > 0]
+        found[first + who[winners]] = names[docs[winners]]
+        best[first + who[winners]] = scores[winners]
+    return found, best

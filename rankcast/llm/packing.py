@@ -1,11 +1,11 @@
 """Packing documents into training sequences in which related texts stand together.
 
-Documents are tokenized once and dealt into shards of bounded size by the MinHash of their terms, so
-that alike vocabularies tend to meet. In each shard a BM25 index, weighted by the whole corpus,
-returns the unused neighbours of a seed, and these fill its sequence, best first. The one that
-overflows is cut, and its rest is the seed of the next sequence (Staniszewski et al., "Structured
-Packing in LLM Training Improves Long Context Utilization", 2023). So only the last sequence of a
-shard has padding.
+Documents are tokenized once, and each asks the whole corpus for its best BM25 neighbour. They are
+laid out beside those neighbours and cut into shards of bounded size. In each shard a BM25 index,
+weighted by the whole corpus, returns the unused neighbours of a seed, and these fill its sequence,
+best first. The one that overflows is cut, and its rest is the seed of the next sequence
+(Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization", 2023).
+So only the last sequence of a shard has padding.
 """
 
 from dataclasses import dataclass
@@ -21,9 +21,10 @@ from rankcast.errors import RankcastError
 from rankcast.llm.arrays import offsets_of, owners, ranges, scramble
 from rankcast.llm.batches import SLICE_SIZE, map_slices, sizes_of
 from rankcast.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
+from rankcast.llm.neighbours import best_neighbours, places_near_neighbours
 from rankcast.llm.tables import texts_of
-from rankcast.llm.tokens import id_count, text_encoder
-from rankcast.sources.workspace import materialize
+from rankcast.llm.tokens import id_count, id_type, ids_from_bytes, ids_to_bytes, text_encoder
+from rankcast.sources.workspace import materialize, materialize_steps, short_lived_shuffles
 
 # A longer document travels and is indexed in parts, so that it cannot swell a shard.
 _SEQUENCES_PER_PART = 32
@@ -71,7 +72,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, statistics, settings)
 
-    sharded = _with_shard(parts, counts["load"], settings.shard_tokens)
+    sharded = _with_shard(parts, statistics, settings)
     return sharded.groupBy("shard").applyInArrow(pack, _PIECES)
 
 
@@ -113,24 +114,24 @@ def _tokenize(
         "doc_tokens": doc_tokens[rows],
         "topic": np.minimum.reduceat(shuffled_terms[ids], offsets_of(lengths)[:-1]),
         "load": np.maximum(lengths, settings.shard_tokens // _PARTS_PER_SHARD),
-        "ids": _to_bytes(ids.astype(_id_type(n_terms)), lengths),
+        "ids": ids_to_bytes(ids.astype(id_type(n_terms)), lengths),
     }
 
 
 def _corpus_counts(parts: DataFrame, n_terms: int) -> dict[str, np.ndarray]:
-    """By term, the parts that hold it; by topic, the parts, their tokens and their load."""
+    """By term, the parts that hold it; by topic, the parts and their tokens."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        ids, lengths = _from_bytes(batch["ids"], n_terms)
+        ids, lengths = ids_from_bytes(batch["ids"], n_terms)
         by_topic = partial(np.bincount, batch["topic"].to_numpy(), minlength=n_terms)
         holders = np.bincount(term_counts(ids, lengths)[1], minlength=n_terms)
-        sums = np.array([holders, by_topic(), by_topic(lengths), by_topic(batch["load"])], np.int64)
+        sums = np.array([holders, by_topic(), by_topic(lengths)], np.int64)
         met = np.flatnonzero(sums.any(axis=0))
         return {"number": met} | dict(zip(names, sums[:, met], strict=True))
 
-    names = ("holders", "parts", "tokens", "load")
+    names = ("holders", "parts", "tokens")
     schema = ", ".join(f"{name} long" for name in ("number", *names))
-    by_slice = map_slices(parts.select("topic", "load", "ids"), count, schema, by="ids")
+    by_slice = map_slices(parts.select("topic", "ids"), count, schema, by="ids")
     sums = by_slice.groupBy("number").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     counts = {name: np.zeros(n_terms, np.int64) for name in names}
     for name, values in counts.items():
@@ -138,23 +139,28 @@ def _corpus_counts(parts: DataFrame, n_terms: int) -> dict[str, np.ndarray]:
     return counts
 
 
-def _with_shard(parts: DataFrame, loads: np.ndarray, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end, scatter each one's parts over its stretch, and cut evenly.
+def _with_shard(
+    parts: DataFrame, statistics: CorpusStatistics, settings: PackingSettings
+) -> DataFrame:
+    """Lay all parts end to end, each near its best neighbour in the corpus, and cut evenly."""
+    parts = parts.withColumn("node", F.xxhash64("doc_id", "start", "ids"))
 
-    A topic that holds much of the corpus thus spans many shards. There is a topic per term at most.
-    """
-    topics = np.flatnonzero(loads)
-    stretches = {"topic": topics, "before": offsets_of(loads)[topics], "width": loads[topics]}
-    stretches = F.broadcast(parts.sparkSession.createDataFrame(pa.table(stretches)))
-    shard = f"(before + pmod(xxhash64(doc_id, start), width)) div {shard_tokens} AS shard"
-    return parts.join(stretches, "topic").selectExpr(shard, "doc_id", "start", "doc_tokens", "ids")
+    def steps() -> DataFrame:
+        links = best_neighbours(parts, statistics, settings.query_terms)
+        nodes = parts.groupBy("node").agg(F.expr("min(topic) topic"), F.expr("sum(load) load"))
+        places = places_near_neighbours(materialize(nodes.join(links, "node")))
+        return places.selectExpr("node", f"place div {settings.shard_tokens} AS shard")
+
+    with short_lived_shuffles(parts.sparkSession):
+        shards = materialize_steps(parts.sparkSession, steps)
+    return parts.join(shards, "node").select("shard", "doc_id", "start", "doc_tokens", "ids")
 
 
 def _pack_shard(
     shard: pa.Table, statistics: CorpusStatistics, settings: PackingSettings
 ) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    ids, lengths = _from_bytes(shard["ids"].combine_chunks(), len(statistics.idf))
+    ids, lengths = ids_from_bytes(shard["ids"].combine_chunks(), len(statistics.idf))
     index = Bm25Index(ids, lengths, statistics)
     order = retrieval_order(index, lengths, settings.sequence_tokens, settings.query_terms)
     bounds = offsets_of(lengths[order])
@@ -171,22 +177,6 @@ def _pack_shard(
             "doc_tokens": shard["doc_tokens"].take(rows),
             "sequence_id": (shard["shard"][0].as_py() << 32) + sequences,
             "offset": offsets,
-            "ids": _to_bytes(laid_down.astype("<u4"), np.diff(cuts)),
+            "ids": ids_to_bytes(laid_down.astype("<u4"), np.diff(cuts)),
         }
     )
-
-
-def _id_type(n_terms: int) -> np.dtype:
-    """Ids are stored and shuffled in as few bytes as the vocabulary allows."""
-    return np.min_scalar_type(n_terms - 1)
-
-
-def _to_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = (offsets_of(lengths) * ids.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-
-
-def _from_bytes(packed: pa.Array, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    kind = _id_type(n_terms)
-    return np.frombuffer(b"".join(packed.to_pylist()), kind), sizes_of(packed) // kind.itemsize

@@ -10,7 +10,8 @@ import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
 from rankcast.errors import MissingInputError
-from rankcast.llm.arrays import as_lists
+from rankcast.llm.arrays import as_lists, offsets_of
+from rankcast.llm.batches import sizes_of
 from rankcast.llm.words import WordCache, Words
 
 _PROBE = " One two,\tthree's  4 5\n\nsix ? !\x0b\x0c\r"
@@ -79,5 +80,23 @@ def id_count(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
 
+def id_type(n_terms: int) -> np.dtype:
+    """Ids are stored and shuffled in as few bytes as the vocabulary allows."""
+    return np.min_scalar_type(n_terms - 1)
+
+
+def ids_to_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value for each of some lists of ids laid end to end."""
+    offsets = (offsets_of(lengths) * ids.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def ids_from_bytes(packed: pa.Array, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all values laid end to end, and how many each value has."""
+    kind = id_type(n_terms)
+    return np.frombuffer(b"".join(packed.to_pylist()), kind), sizes_of(packed) // kind.itemsize
+
+
 def _batches(strings: list[str]) -> Iterator[list[str]]:
     return (strings[at : at + _STRINGS_AT_ONCE] for at in range(0, len(strings), _STRINGS_AT_ONCE))

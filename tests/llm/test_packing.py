@@ -15,8 +15,10 @@ from tokenizers import Tokenizer
 
 from rankcast.llm import queries
 from rankcast.llm.bm25 import Bm25Index, CorpusStatistics
+from rankcast.llm.neighbours import best_neighbours, places_near_neighbours
 from rankcast.llm.packing import PackingSettings, pack_documents
 from rankcast.llm.tokens import TextEncoder, tokenizer_file
+from rankcast.sources.tables import local_rows
 from tests.helpers import assert_same, records
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 
@@ -33,6 +35,18 @@ def plain_ids(path, texts):
     return [encoding.ids for encoding in encodings]
 
 
+def plain_scores(docs):
+    """The BM25 score of every other document for each document's 32 weightiest shared terms."""
+    terms = sorted({term for doc in docs for term in doc})
+    counts = np.array([[own[term] for term in terms] for own in map(Counter, docs)])
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log(1 + (len(docs) - holders + 0.5) / (holders + 0.5))
+    weights = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    shared = weights * (holders > 1)
+    asked = (np.argsort(-shared, kind="stable").argsort() < 32) & (shared > 0)
+    return (asked @ weights.T) * (1 - np.eye(len(docs)))
+
+
 def sequences(pieces):
     grouped = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -91,6 +105,39 @@ def test_neighbours_are_on_the_same_subject(spark, path):
     assert fmean(one.doc_id % 3 == other.doc_id % 3 for one, other in pairs) > 0.9
 
 
+def test_best_neighbours_in_the_corpus_share_a_shard(spark, path):
+    texts = [prose(seed, 40) for seed in range(1_500)]
+    pieces = pack_documents(documents(spark, texts), path, SMALL).collect()
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    best = plain_scores([[*ids, 1] for ids in plain_ids(path, texts)]).argmax(axis=1)
+    assert len(set(shards.values())) > 10
+    assert fmean(shards[doc] == shards[other] for doc, other in enumerate(best)) >= 0.9
+
+
+def test_search_agrees_with_scoring_all_pairs(spark):
+    chance = random.Random(12)
+    docs = [chance.choices(range(199), k=chance.randint(1, 90)) for _ in range(1_500)]
+    docs += [docs[0], docs[0], [199]]
+    holders = np.bincount([term for doc in docs for term in set(doc)])
+    corpus = CorpusStatistics.of(holders, len(docs), sum(map(len, docs)))
+    rows = spark.createDataFrame(pa.table({"node": range(len(docs)), "ids": [*map(bytes, docs)]}))
+    found = dict(best_neighbours(rows.repartition(2), corpus, 32).collect())
+    scores = plain_scores(docs)
+    reached = [own[found[doc]] for doc, own in enumerate(scores)]
+    assert reached == pytest.approx(scores.max(axis=1))
+    assert [found[doc] for doc in (0, 1_500, 1_501, 1_502)] == [1_500, 0, 0, 1_502]
+
+
+def test_places_leave_no_gaps_and_keep_linked_nodes_together(spark):
+    chain = [(node, max(node - 1, 0), 0) for node in range(12)]
+    ring_with_leaves = [(node, 20 + (node - 19) % 3, 1) for node in range(20, 30)]
+    nodes = [(*link, 1 + link[0] % 4) for link in [*chain, *ring_with_leaves, (40, 40, 2)]]
+    rows = local_rows(spark, nodes, "node long, neighbour long, topic long, load long")
+    places = dict(places_near_neighbours(rows).collect())
+    starts, topics, loads = zip(*sorted((places[n], *rest) for n, _, *rest in nodes), strict=True)
+    assert list(starts) == [0, *np.cumsum(loads)[:-1]] and list(topics) == sorted(topics)
+
+
 def test_copies_are_spread_over_shards(spark, path):
     copies = spark.range(3_000).selectExpr("id AS doc_id", f"'{prose(1, 20)}' AS text")
     pieces = pack_documents(copies, path, SMALL).selectExpr("sequence_id >> 32 AS shard", "length")
