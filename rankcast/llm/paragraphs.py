@@ -86,9 +86,10 @@ def paragraph_clusters(
     """The span of every line of ``min_words`` or more that has a copy or near copy anywhere.
 
     ``first``, a struct of ``doc_id`` and ``first_word``, names the cluster by its earliest member.
+    A line shorter than a shingle is its own only shingle.
     """
-    if not 0 < shingle_words <= min_words:
-        raise RankcastError("A paragraph must be at least as long as a shingle")
+    if min(min_words, shingle_words) < 1:
+        raise RankcastError("A paragraph and a shingle must have at least one word")
     sign = partial(
         _signatures,
         min_words=min_words,
@@ -122,8 +123,9 @@ def _signatures(
     long_lines = np.flatnonzero(hashes.sizes >= min_words)
     rows, starts = owners(n_lines)[long_lines], hashes.offsets[long_lines]
     sizes = hashes.sizes[long_lines]
-    counts = sizes - shingle_words + 1
-    buckets = banding.buckets(hashes.of(ranges(starts, counts), shingle_words), counts)
+    widths = np.minimum(sizes, shingle_words)
+    counts = sizes - widths + 1
+    buckets = banding.buckets(hashes.of(ranges(starts, counts), widths.repeat(counts)), counts)
     contents = (hashes.each[at : at + size] for at, size in zip(starts, sizes, strict=True))
     return {
         "doc_id": batch["doc_id"].take(rows),

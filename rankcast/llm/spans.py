@@ -52,9 +52,11 @@ def _shingles(batch: pa.RecordBatch, tag: str, shingle_words: int) -> dict:
     hashes, spans = WordHashes(batch["text"]), batch["spans"].flatten()
     rows = owners(sizes_of(batch["spans"]))
     starts = hashes.offsets[rows] + spans.field("first_word").to_numpy()
-    ends = np.minimum(starts + spans.field("n_words").to_numpy(), hashes.offsets[rows + 1])
-    counts = np.maximum(ends - starts - shingle_words + 1, 0)
-    shingles = hashes.of(ranges(starts, counts), shingle_words).view(np.int64)
+    sizes = spans.field("n_words").to_numpy()
+    ends = np.minimum(starts + sizes, hashes.offsets[rows + 1])
+    widths = np.minimum(sizes, shingle_words)
+    counts = np.maximum(ends - starts - widths + 1, 0)
+    shingles = hashes.of(ranges(starts, counts), widths.repeat(counts)).view(np.int64)
     return {
         "doc_id": batch["doc_id"].take(rows),
         "first_word": spans.field("first_word"),

@@ -1,6 +1,6 @@
 """Cutting repeated paragraphs and passages out of documents, so that only the first stays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.llm.paragraphs import paragraph_clusters
@@ -9,8 +9,10 @@ from rankcast.llm.spans import SPAN, cut_spans
 from rankcast.llm.tables import texts_of
 from rankcast.sources.workspace import short_lived_shuffles
 
-# Shorter repeats are stock phrases, headings and sign-offs, which belong to ordinary text.
+# The length of a passage, and the least that a document must repeat to lose anything.
 MIN_WORDS = 50
+# Shorter repeats amid new text are stock phrases, headings and sign-offs, which belong to it.
+STOCK_WORDS = 25
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
@@ -20,19 +22,24 @@ def repeated_spans(
     min_words: int = MIN_WORDS,
     shingle_words: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
+    stock_words: int = STOCK_WORDS,
 ) -> DataFrame:
-    """What should go, as ``doc_id``, ``first_word`` and ``n_words``. Spans may overlap.
+    """What should go, as ``doc_id``, ``first_word`` and ``n_words``.
 
-    Lines of at least ``min_words`` are linked if their shingles reach the Jaccard ``similarity``,
-    and each cluster keeps its earliest line, by ``doc_id`` and then position. Apart from that, any
-    ``min_words`` words in a row go if a document with a lesser id has them. White space and the
-    case of A to Z make no difference.
+    Lines of any length are linked if their shingles reach the Jaccard ``similarity``, and all but
+    the earliest of a cluster, by ``doc_id`` and then position, are repeats. So are any
+    ``min_words`` words in a row that a document with a lesser id has. Repeats that touch form one
+    stretch. Those of ``stock_words`` or more go, if they come to ``min_words`` in their document.
+    White space and the case of A to Z make no difference.
     """
     texts = texts_of(docs)
     with short_lived_shuffles(docs.sparkSession):
-        clusters = paragraph_clusters(texts, min_words, shingle_words, similarity)
+        clusters = paragraph_clusters(texts, 1, shingle_words, similarity)
         passages = repeated_passages(texts, min_words)
-    return clusters.where("struct(doc_id, first_word) != first").select(*SPAN).union(passages)
+    repeats = clusters.where("struct(doc_id, first_word) != first").select(*SPAN).union(passages)
+    long = _stretches(repeats).where(F.col("n_words") >= min(stock_words, min_words))
+    counted = long.withColumn("total", F.sum("n_words").over(Window.partitionBy("doc_id")))
+    return counted.where(F.col("total") >= min_words).select(*SPAN)
 
 
 def remove_repeats(docs: DataFrame, **settings) -> DataFrame:
@@ -50,3 +57,17 @@ def removal_report(docs: DataFrame, **settings) -> DataFrame:
     removed = "aggregate(cuts, 0L, (total, cut) -> total + cut.end - cut.start) AS removed_chars"
     cut = cut_spans(docs.select("doc_id", "text"), repeated_spans(docs, **settings))
     return cut.selectExpr("doc.doc_id", "text", removed, "size(cuts) AS n_cuts", "cuts")
+
+
+def _stretches(spans: DataFrame) -> DataFrame:
+    """Merge the spans that touch or overlap."""
+    in_order = Window.partitionBy("doc_id").orderBy("first_word", "n_words")
+    end = F.col("first_word") + F.col("n_words")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("first_word") > reached)
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .groupBy("doc_id", "stretch")
+        .agg(F.min("first_word").alias("first_word"), F.max(end).alias("end"))
+        .selectExpr("doc_id", "first_word", "end - first_word AS n_words")
+    )

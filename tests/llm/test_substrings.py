@@ -126,5 +126,23 @@ def test_first_occurrences_and_clean_documents_stay(spark):
     assert_same(cleaned, expected.union(expected))
 
 
+def test_edited_copies_of_short_paragraphs_go_and_stock_lines_stay(spark):
+    # Made up for the test: each paragraph's last word is changed, so no 50 words in a row agree.
+    sizes = [20, 14, 20, 30, 30]
+    lines = [prose(20 + at, size) for at, size in enumerate(sizes)]
+    a, b, c, d, e = (edited(line, size - 1) for line, size in zip(lines, sizes, strict=True))
+    heading = prose(30, 3)
+    scattered = f"{a}\none\n{b}\ntwo\n{c}\nthree\n{heading}"
+    cases = {
+        1: ("\n".join([*lines, heading]),) * 2,
+        2: (f"top\n{a}\n\n{heading}\n{b}\n{c}\nend", "top\nend"),
+        3: (f"{d}\nnew words\n{e}\nmore of them\n{b}", f"new words\nmore of them\n{b}"),
+        4: (scattered, scattered),
+    }
+    docs = documents(spark, {doc_id: before for doc_id, (before, _) in cases.items()})
+    expected = [(doc_id, after) for doc_id, (_, after) in cases.items()]
+    assert_same(remove_repeats(docs).select("doc_id", "text"), expected)
+
+
 def test_empty_table(spark):
     assert removal_report(documents(spark, [])).collect() == []
