@@ -13,11 +13,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from rankcast.llm import queries
+from rankcast.llm import packing, queries
 from rankcast.llm.bm25 import Bm25Index, CorpusStatistics
 from rankcast.llm.neighbours import best_neighbours, places_near_neighbours
 from rankcast.llm.packing import PackingSettings, pack_documents
-from rankcast.llm.tokens import TextEncoder, tokenizer_file
+from rankcast.llm.tokens import TextEncoder, text_encoder, tokenizer_file
 from rankcast.sources.tables import local_rows
 from tests.helpers import assert_same, records
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
@@ -138,6 +138,16 @@ def test_places_leave_no_gaps_and_keep_linked_nodes_together(spark):
     assert list(starts) == [0, *np.cumsum(loads)[:-1]] and list(topics) == sorted(topics)
 
 
+def test_workers_let_go_of_the_tokenizer_before_the_search(spark, path, monkeypatch):
+    def in_this_process(rows, work, schema, **_):
+        (batch,) = rows.toArrow().combine_chunks().to_batches()
+        return spark.createDataFrame(pa.table(work(batch)), schema)
+
+    monkeypatch.setattr(packing, "map_slices", in_this_process)
+    assert pack_documents(documents(spark, ["one two", "two three"]), path, SMALL).count() == 2
+    assert text_encoder.cache_info().currsize == 0
+
+
 def test_copies_are_spread_over_shards(spark, path):
     copies = spark.range(3_000).selectExpr("id AS doc_id", f"'{prose(1, 20)}' AS text")
     pieces = pack_documents(copies, path, SMALL).selectExpr("sequence_id >> 32 AS shard", "length")
