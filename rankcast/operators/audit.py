@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import to_number
-from rankcast.operators.joins import stack, stack_kinds
+from rankcast.operators.joins import never_broadcast, stack, stack_kinds
 from rankcast.operators.ordered import with_extremes_before
 from rankcast.schemas import QUALI, RACE, RACE_KEY, RESULT_KEY
 from rankcast.sources.workspace import materialize
@@ -29,7 +29,8 @@ def audit_races(quali: DataFrame, race: DataFrame) -> DataFrame:
 
 def suspect_results(race: DataFrame, audit: DataFrame) -> DataFrame:
     """All rows of the races that an audit finds suspect."""
-    return race.join(audit.where("suspect"), list(RACE_KEY), "semi").select(*race.columns)
+    suspects = never_broadcast(audit.where("suspect"))
+    return race.join(suspects, list(RACE_KEY), "semi").select(*race.columns)
 
 
 def _place_counts(race: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def _place_counts(race: DataFrame) -> DataFrame:
         "int(n > 1) AS n_shared",
         "int(pos - coalesce(place_ahead, 0) > 1) AS n_gaps",
     )
-    richer = scores.join(places.drop("n"), [*RACE_KEY, "pos"]).where("points > fewest_ahead")
+    compared = scores.join(never_broadcast(places.drop("n")), [*RACE_KEY, "pos"])
+    richer = compared.where("points > fewest_ahead")
     return stack([by_place, richer.selectExpr(*RACE_KEY, "n AS n_points_conflicts")])
 
 

@@ -30,6 +30,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join with these rows shuffle both its sides.
+
+    Spark judges a stored table by its files. Keys and places repeat so much that millions of rows
+    can pass for a small table, and would then be unfolded on the driver.
+    """
+    return rows.hint("merge")
+
+
 def join_repeating(
     left: DataFrame, right: DataFrame, keys: Sequence[str], ids: Sequence[str]
 ) -> DataFrame:

@@ -58,6 +58,11 @@ def test_no_python_single_partition_cross_join_or_forced_broadcast(spark, plans_
     assert not re.search(f"{PYTHON}|{ALL_PAIRS}|SinglePartition|BroadcastExchange", plans)
 
 
+def test_audit_broadcasts_no_places_however_small_their_files_are(plans_of):
+    plans = plans_of(panel.audit_races)
+    assert "SortMergeJoin" in plans and "BroadcastExchange" not in plans
+
+
 def test_pages_are_filtered_at_the_scan_and_parsed_once(plans_of):
     plans = plans_of(pages.header_drift)
     assert plans.count("MapInArrow") == 1 and "EqualTo(status,200)" in plans
