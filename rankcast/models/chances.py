@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankcast.models.forecaster import Forecaster
 from rankcast.models.settings import DEFAULT_SETTING, Setting
 from rankcast.operators.features import LABEL, Features
+from rankcast.operators.joins import never_broadcast
 from rankcast.operators.ordered import with_row_numbers
 from rankcast.operators.splits import hold_out
 from rankcast.racing import HOLDOUT_SEASON, TOP_PLACES
@@ -67,7 +68,7 @@ def _with_chances(rows: DataFrame) -> DataFrame:
         name: F.when(F.col("n_field") <= k, 1.0).otherwise(_chance(F.col(name), F.col("level")))
         for name, k in CHANCES.items()
     }
-    return rows.join(materialize(shifts), race).withColumns(chances)
+    return rows.join(never_broadcast(materialize(shifts)), race).withColumns(chances)
 
 
 def _shift(k: int) -> Column:

@@ -303,3 +303,9 @@ def test_chances_add_up_rise_with_k_and_beat_even_odds(spark):
         even = fmean((min(k / row.n_field, 1) - (row.actual_rank <= k)) ** 2 for row in rows)
         assert error < even
     assert finish_chances(table, 2099, Setting(n_trees=1)).collect() == []
+
+
+def test_chances_broadcast_neither_rows_nor_races(features, capsys):
+    finish_chances(features, setting=Setting(n_trees=1)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
