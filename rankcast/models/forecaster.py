@@ -1,4 +1,4 @@
-"""One boosted-tree model over all training rows, fitted by MLlib."""
+"""One boosted-tree model over all training rows, scored and stored by MLlib."""
 
 from __future__ import annotations
 
@@ -6,22 +6,20 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankcast.errors import MissingInputError, NotEnoughDataError
+from rankcast.models.boosting import boost
 from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
+from rankcast.models.trees import save_trees
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, FeatureLayout, Features
 from rankcast.operators.medians import impute
 from rankcast.schemas import PAIR_KEY
 from rankcast.sources.ledger import Ledger
 from rankcast.sources.tables import local_rows
-from rankcast.sources.workspace import enable_checkpoints
-
-# Partitions follow from the row count alone, so that a fit is repeatable on any cluster.
-PARTITION_ROWS = 100_000
-MIN_PARTITIONS = 3
-TREES_PER_CHECKPOINT = 10
+from rankcast.sources.workspace import scratch_path
 
 _VECTOR = "_inputs"
 
@@ -47,15 +45,17 @@ class Forecaster:
         n_rows = train.count()
         if not n_rows:
             raise NotEnoughDataError("Cannot fit a model: there are no training rows")
-        enable_checkpoints(train.sparkSession)
         layout = replace(features.layout, numeric=tuple(numeric))
-        dealt = (
-            layout.with_team_index(train)
-            .repartition(max(MIN_PARTITIONS, math.ceil(n_rows / PARTITION_ROWS)), *PAIR_KEY)
-            .sortWithinPartitions(*PAIR_KEY)
+        examples = layout.with_team_index(train).select(
+            F.col(LABEL).cast("double").alias("label"),
+            layout.numbers().alias("numbers"),
+            F.expr("coalesce(team_index, -1) AS team"),
+            F.xxhash64(*PAIR_KEY, F.lit(seed)).alias("draw"),
         )
-        examples = layout.with_vector(dealt, _VECTOR).select(LABEL, _VECTOR)
-        return cls(_estimator(setting, seed, n_rows).fit(examples), layout, features.medians)
+        trees = boost(examples, n_rows, layout.width, setting, seed)
+        path = scratch_path(train.sparkSession, "trees")
+        save_trees(train.sparkSession, trees, layout.width, _params(setting, seed), path)
+        return cls(GBTRegressionModel.load(path), layout, features.medians)
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the forecast place, unclipped. Missing form is filled with the fitted medians."""
@@ -104,19 +104,16 @@ class Forecaster:
         return self.layout.with_vector(indexed, _VECTOR).drop("team_index")
 
 
-def _estimator(setting: Setting, seed: int, n_rows: int) -> GBTRegressor:
-    # MLlib fits each tree to twice the residual, so the step is halved and gains are four times
-    # as large. It measures a gain per row, so the threshold is exact for a split of all rows.
-    return GBTRegressor(
-        featuresCol=_VECTOR,
-        labelCol=LABEL,
-        lossType="squared",
-        maxIter=setting.n_trees,
-        stepSize=setting.learning_rate / 2,
-        maxDepth=setting.max_depth,
-        subsamplingRate=setting.row_fraction,
-        featureSubsetStrategy=str(float(setting.feature_fraction)),
-        minInfoGain=4 * setting.min_split_gain / n_rows,
-        checkpointInterval=TREES_PER_CHECKPOINT,
-        seed=seed,
-    )
+def _params(setting: Setting, seed: int) -> dict:
+    # MLlib's trees stand for twice the residual, so its step is half the learning rate.
+    return {
+        "featuresCol": _VECTOR,
+        "labelCol": LABEL,
+        "lossType": "squared",
+        "maxIter": setting.n_trees,
+        "stepSize": setting.learning_rate / 2,
+        "maxDepth": setting.max_depth,
+        "subsamplingRate": float(setting.row_fraction),
+        "featureSubsetStrategy": str(float(setting.feature_fraction)),
+        "seed": seed,
+    }

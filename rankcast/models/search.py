@@ -1,6 +1,6 @@
 """Random search for boosted-tree settings, judged by R² on expanding folds.
 
-Every candidate is fitted once per fold, by MLlib, on all of that fold's training rows. MLlib makes
+Every candidate is fitted once per fold, on all of that fold's training rows. Each fit makes
 a pass over the rows for each level of each tree, so the space and the number of candidates set the
 cost: about 700,000 passes for the default search, and 1,200 for the brief one.
 """

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _shipped: set[str] = set()
+_shipping = Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -73,24 +75,17 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package, whether or not it is installed on them."""
-    if spark.sparkContext.applicationId in _shipped:
-        return
-    package, archive = Path(__file__).parent.parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{_run_folder(spark, _shared_folder(spark))}/code-{uuid4().hex}.zip"
-    Location(spark, path).write(archive.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped.add(spark.sparkContext.applicationId)
-
-
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Point Spark's own checkpoints, which MLlib uses between trees, at the shared folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    shared = _shared_folder(spark)
-    if not (current and current.startswith(str(Location(spark, shared)))):
-        spark.sparkContext.setCheckpointDir(_run_folder(spark, shared))
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped:
+            return
+        package, archive = Path(__file__).parent.parent, io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{_run_folder(spark, _shared_folder(spark))}/code-{uuid4().hex}.zip"
+        Location(spark, path).write(archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped.add(spark.sparkContext.applicationId)
 
 
 def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
