@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from rankcast.functions import names
 from rankcast.functions.shipping import ship_with_tasks
 from rankcast.operators.components import connected_components
+from rankcast.operators.joins import never_broadcast
 from rankcast.operators.ordered import number_rows
 from rankcast.operators.panel import join_sessions, unmatched_results
 from rankcast.schemas import QUALI, RACE, RACE_KEY, RESULT_KEY
 from rankcast.sources.tables import spread
-from rankcast.sources.workspace import materialize
+from rankcast.sources.workspace import materialize, materialize_steps, short_lived_shuffles
 
 ship_with_tasks(names)
 
@@ -39,6 +40,18 @@ def recovered_pairs(quali: DataFrame, race: DataFrame) -> DataFrame:
     Within a race, unmatched names that are equal once folded belong together. Of the others, two
     that are one edit apart are paired only if neither is that near to any third.
     """
+    with short_lived_shuffles(quali.sparkSession):
+        known = materialize_steps(quali.sparkSession, lambda: _usual_names(quali, race))
+
+    def renamed(rows: DataFrame, kind: str) -> DataFrame:
+        own = known.where(f"kind = '{kind}'").select(*RESULT_KEY, "usual")
+        return rows.join(own, list(RESULT_KEY)).withColumn("entrant", F.col("usual")).drop("usual")
+
+    return join_sessions(renamed(quali, QUALI), renamed(race, RACE))
+
+
+def _usual_names(quali: DataFrame, race: DataFrame) -> DataFrame:
+    """The unmatched names that may belong to another of their race, with the ``usual`` spelling."""
 
     @F.arrow_udf("string")
     def fold(entrants: pa.Array) -> pa.Array:
@@ -48,17 +61,12 @@ def recovered_pairs(quali: DataFrame, race: DataFrame) -> DataFrame:
     form, person = [*RACE_KEY, "folded"], [*RACE_KEY, "person"]
     sides = F.expr(f"min(kind) = '{RACE}' AS raced"), F.expr("min(kind) != max(kind) AS paired")
     forms = strays.where("folded != ''").groupBy(*form).agg(*sides)
-    equal = forms.where("paired").selectExpr(*form, "folded AS person")
-    people = equal.union(_sole_partners(forms.where("NOT paired")))
+    forms = materialize(forms.withColumn("node", F.monotonically_increasing_id()))
+    equal = forms.where("paired").selectExpr(*form, "array(node) AS person")
+    people = never_broadcast(equal.union(_sole_partners(forms.where("NOT paired"))))
     known = materialize(strays.join(people, form).join(_uses(quali, race), "entrant"))
     usual = known.groupBy(*person).agg(F.expr("min(struct(-n_rows, entrant)).entrant AS usual"))
-    known = materialize(known.join(usual, person))
-
-    def renamed(rows: DataFrame, kind: str) -> DataFrame:
-        own = known.where(f"kind = '{kind}'").select(*RESULT_KEY, "usual")
-        return rows.join(own, list(RESULT_KEY)).withColumn("entrant", F.col("usual")).drop("usual")
-
-    return join_sessions(renamed(quali, QUALI), renamed(race, RACE))
+    return known.join(never_broadcast(usual), person).select("kind", *RESULT_KEY, "usual")
 
 
 def _strays(quali: DataFrame, race: DataFrame) -> DataFrame:
@@ -73,17 +81,38 @@ def _uses(quali: DataFrame, race: DataFrame) -> DataFrame:
 
 
 def _sole_partners(forms: DataFrame) -> DataFrame:
-    """Each ``folded`` name with just one near name in the other table, and the two together."""
-    entries = materialize(forms.select("*", _each_pattern("folded")))
+    """Each ``folded`` name with just one near name in the other table, and the nodes of the two.
+
+    A name has two patterns per character, so these carry its ``node`` and not its text.
+    """
+    hopeful = _sharing_a_half(forms)
+    entries = materialize(hopeful.select(*RACE_KEY, "node", "raced", _each_pattern("folded")))
     offers = entries.groupBy(*RACE_KEY, "pattern", F.expr("NOT raced AS raced"))
-    offers = offers.agg(F.expr("min(folded) AS least"), F.expr("max(folded) AS greatest"))
+    offers = offers.agg(F.expr("min(node) AS least"), F.expr("max(node) AS greatest"))
     return (
-        entries.join(materialize(offers), [*RACE_KEY, "pattern", "raced"])
-        .groupBy(*RACE_KEY, "folded")
+        entries.join(never_broadcast(materialize(offers)), [*RACE_KEY, "pattern", "raced"])
+        .groupBy("node")
         .agg(F.expr("min(least) AS partner"), F.expr("min(least) = max(greatest) AS sole"))
         .where("sole")
-        .selectExpr(*RACE_KEY, "folded", "array_join(sort_array(array(folded, partner)), ' ')")
+        .join(never_broadcast(forms), "node")
+        .selectExpr(*RACE_KEY, "folded", "sort_array(array(node, partner))")
+    )
+
+
+def _sharing_a_half(forms: DataFrame) -> DataFrame:
+    """The names that start or end like one of about their length in their race's other table.
+
+    One edit leaves a half of the shorter name untouched, so no name with a near one is lost.
+    """
+    hashes = (
+        F.xxhash64(*RACE_KEY, F.lit(end), F.expr(size), F.expr(f"{end}(folded, int({size} / 2))"))
+        for size in ("length(folded)", "(length(folded) - 1)")
+        for end in ("left", "right")
     )
+    halves = forms.select("node", "raced", F.explode(F.array(*hashes)).alias("half"))
+    opposite = never_broadcast(halves.selectExpr("half", "NOT raced AS raced"))
+    shared = halves.join(opposite, ["half", "raced"], "semi").select("node")
+    return forms.join(never_broadcast(shared), "node", "semi")
 
 
 def _each_pattern(name: str) -> Column:

@@ -1,6 +1,10 @@
 """The Spark session and the input tables shared by all tests."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rankcast.operators.ordered import HOT_GROUP_ROWS
 from rankcast.session import build_session
@@ -51,3 +55,16 @@ def tiny_slices(spark):
     changed = {HOT_GROUP_ROWS: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, changed):
         yield
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch) -> list[int]:
+    """The uncompressed bytes of each Parquet table that is written during a test."""
+    write, sizes = DataFrameWriter.parquet, []
+
+    def measured_write(writer, path):
+        write(writer, path)
+        sizes.append(pq.read_table(urlparse(path).path).nbytes)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    return sizes

@@ -94,6 +94,27 @@ def test_only_unambiguous_spellings_are_paired(spark):
     assert_same(pairs, [(at, at + 10, name) for at, name in names.items()])
 
 
+def one_name_a_race(spark, kind, entrants):
+    rows = [(at, 2024, str(at), "1", None, name, *[None] * 5) for at, name in enumerate(entrants)]
+    return local_rows(spark, rows, TABLES[f"{kind}_results"])
+
+
+def test_every_single_edit_is_recovered(spark):
+    spellings = ["".join(chars) for size in range(1, 6) for chars in product("aж", repeat=size)]
+    ones, others = zip(*product(spellings, repeat=2), strict=True)
+    quali, race = one_name_a_race(spark, "quali", ones), one_name_a_race(spark, "race", others)
+    expected = [(at, at) for at, (a, b) in enumerate(zip(ones, others)) if a != b and near(a, b)]
+    assert_same(recovered_pairs(quali, race).select("quali_order", "race_order"), expected)
+
+
+def test_long_names_take_room_in_proportion_to_their_length(spark, stored_sizes):
+    note = "".join(random.Random(3).choices("abcdefgh", k=2_000))
+    quali = one_name_a_race(spark, "quali", [note])
+    race = one_name_a_race(spark, "race", [f"{note[:700]}z{note[700:]}"])
+    assert recovered_pairs(quali, race).count() == 1
+    assert sum(stored_sizes) < 1_000 * len(note)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(2).sample(range(100), 100)
     edges = [*pairwise(chain), *((300, spoke) for spoke in range(200, 260))]
