@@ -8,11 +8,18 @@ from collections import Counter
 import pytest
 
 from rankcast.errors import RankcastError
-from rankcast.operators.exports import accepted_records, read_records, rejected_records
+from rankcast.operators.exports import (
+    accepted_records,
+    read_records,
+    record_cells,
+    rejected_records,
+)
 from rankcast.plans import clean
 from rankcast.plans.loading import load_clean, load_wide_table
+from rankcast.plans.stacking import write_stacked
 from rankcast.queries import exports
 from rankcast.schemas import KINDS, TABLES
+from rankcast.sources import csv_files
 from rankcast.sources.csv_files import read_lines
 from rankcast.sources.tables import local_rows, read_table
 from tests import plain_cleaning
@@ -113,6 +120,33 @@ def test_one_file_is_read_by_many_tasks_whatever_its_quotes(spark, tmp_path):
     assert_same(rejected_records(split), rejected_records(whole))
 
 
+def test_sparse_reading_skips_empty_fields_and_nothing_else(spark, tmp_path):
+    pieces = ["a", "é", ",", "," * 300, '"', '""', ',"', "N/A", "\n", "\r\n"]
+    header = ",".join(f"h{at}" for at in range(700))
+    text = f"{header}\n" + "".join(random.Random(2).choices(pieces, k=3_000)) + "\n"
+    (tmp_path / "raw.csv").write_bytes(text.encode())
+    whole = read_records(local_rows(spark, [(1, "race", text)], TABLES["raw_exports"]))
+    sparse = load_wide_table(spark, str(tmp_path), "race", sparse=True)
+    assert_same(record_cells(sparse), record_cells(whole))
+    assert_same(rejected_records(sparse), rejected_records(whole))
+    assert sparse.selectExpr("max(size(cells) + size(headers))").first()[0] < 100
+
+
+@pytest.mark.parametrize(
+    "text, lines",
+    [
+        ('"a,b",c', []),
+        ('"a,b"\nN/A\nx', [[""], ["x"]]),
+        ('"a,b",c,c\n' + '"1\r\n""2""", x ,y\n' * 5, [['1\r\n"2"', " x "]] * 5),
+    ],
+)
+def test_every_stacked_file_is_headed(spark, tmp_path, monkeypatch, text, lines):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    exported = local_rows(spark, [(1, "race", text)], TABLES["raw_exports"])
+    write_stacked(read_records(exported), str(tmp_path))
+    assert csv_lines(tmp_path) == (["a,b", "c"] if "c" in text else ["a,b"], lines)
+
+
 def test_clean_files_from_elsewhere_are_numbered_in_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"{QUALI_HEADER}N/A,Beta,2,,nan\n", "utf-8-sig")
     line = '2024,Alfa,1,07," Ana\nLima",Azul,53.900,,,1\n'
