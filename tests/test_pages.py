@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from rankcast.functions import markup
@@ -171,6 +172,19 @@ def test_streamed_fetch_health(spark, odd):
     assert_same(streams.stream_fetch_health(spark, odd), expected)
 
 
+def test_a_large_batch_is_parsed_a_few_pages_at_a_time(spark, monkeypatch):
+    rows = spark.range(1).selectExpr("id AS page_id", "'' AS html")
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _rows, parse, _schema: parse)
+    texts = [f"{at:x>50000}" for at in range(100)]
+    html = [f'<table class="wikitable"><tr><td>{text}</td></tr></table>' for text in texts]
+    batch = pa.record_batch({"page_id": range(101), "html": [*html, None]})
+    parts = list(parse_pages(rows)([batch]))
+    assert max(map(len, parts)) < 10
+    *parsed, empty = pa.Table.from_batches(parts).to_pylist()
+    found = [(page["page_id"], page["tables"][0]["rows"][0][0]) for page in parsed]
+    assert found == list(enumerate(texts)) and empty == {"page_id": 100, "tables": []}
+
+
 def test_invalid_utf8_does_not_fail_the_job(spark):
     # A made-up page with a byte that no UTF-8 text contains.
     page = spark.sql("SELECT concat('<table class=wikitable><td>a', string(X'FF')) AS html")
