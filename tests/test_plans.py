@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rankcast.functions import markup, names
+from rankcast.operators.audit import audit_races, suspect_results
 from rankcast.operators.ordered import last_rows
 from rankcast.operators.panel import join_sessions, numeric_panel
 from rankcast.queries import cleaning, evaluation, features, form, inputs, pages, panel, streams
@@ -58,8 +59,10 @@ def test_no_python_single_partition_cross_join_or_forced_broadcast(spark, plans_
     assert not re.search(f"{PYTHON}|{ALL_PAIRS}|SinglePartition|BroadcastExchange", plans)
 
 
-def test_audit_broadcasts_no_places_however_small_their_files_are(plans_of):
-    plans = plans_of(panel.audit_races)
+def test_audit_broadcasts_no_places_however_small_their_files_are(spark, sample, capsys):
+    tables = inputs.results(spark, sample)
+    suspect_results(tables["race"], audit_races(**tables)).explain()
+    plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "BroadcastExchange" not in plans
 
 
