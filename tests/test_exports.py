@@ -183,3 +183,10 @@ def test_cleaning(spark, folder):
         }
         expected += [(*key, kind, *rest) for key, *rest in plain_cleaning.cleaned(values, kind)]
     assert_same(exports.clean_exports(spark, folder), expected)
+
+
+def test_loading_clean_files_stores_their_text_at_most_four_times(spark, tmp_path, stored_sizes):
+    text = QUALI_HEADER + "".join(f"2024,Alfa,1,7,{at:x>9999},Azul,,,,1\n" for at in range(100))
+    (tmp_path / "a.csv").write_text(text, "utf-8-sig")
+    assert load_clean(spark, str(tmp_path), "quali").count() == 100
+    assert sum(stored_sizes) < 4.5 * len(text)
