@@ -3,13 +3,15 @@
 MLlib's own fit unfolds every row to all its inputs, and so costs rows times teams. Here Spark sorts
 the rows by team and caches them. Each level of a tree is one pass, which counts rows and sums their
 residuals by node and bin, and by node and team. Every row counts and every team can be split on.
-The sums are exact, so the trees do not depend on how the rows are partitioned.
+The sums are exact, so the trees do not depend on how the rows are partitioned. Models of the same
+rows, such as those of expanding folds, share one sort and all their passes.
 """
 
 import math
 import pickle
 import random
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -23,60 +25,114 @@ from pyspark.sql import DataFrame
 from rankcast.errors import RankcastError
 from rankcast.models.settings import Setting
 from rankcast.models.trees import Split, Tree
+from rankcast.session import concurrently
 from rankcast.sources.workspace import ship_package
 
 N_BINS = 32
 # As in MLlib, the edges of the bins are quantiles of about so many rows.
 EDGE_ROWS = 10_000
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 200_000, 2_000_000
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 200_000, 6_000_000
 # Residuals are cached anew after so many trees. In between, each pass applies the latest ones.
-TREES_PER_CACHE = 10
+TREES_PER_CACHE = 4
 
+# A cache is made from the last one, but after so many trees from the labels, to bound its lineage.
+_TREES_PER_LINEAGE = 25 * TREES_PER_CACHE
+# Blocks are bytes already. Any other level would decompress them in every pass.
+_CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 _BATCHES_PER_BLOCK = 8
 # Residuals are summed in whole units, so small that all labels together take so many bits.
 _SUM_BITS = 49
 
+# The number of a subset, its counts and sums by bin, and its cells of teams.
+_Sums = tuple[int, np.ndarray, np.ndarray]
+
+
+class Subset(NamedTuple):
+    """A model's part of the examples: the ``n_rows`` before ``fold``, and some of their numbers."""
+
+    fold: int
+    n_rows: int
+    columns: list[int]
+
 
 class _Block(NamedTuple):
-    """Some rows in order of their team; ``bins`` has a line for each numeric feature."""
+    """Some rows of a subset in order of their team; ``bins`` has a line for each numeric feature.
 
+    The rows of each of the distinct ``teams`` lie between two ``team_bounds``.
+    """
+
+    subset: int
     bins: np.ndarray
     teams: np.ndarray
-    draws: np.ndarray
+    team_bounds: np.ndarray
+    draws: np.ndarray | None
     residuals: np.ndarray
 
 
-def boost(examples: DataFrame, n_rows: int, width: int, setting: Setting, seed: int) -> list[Tree]:
-    """Fit trees to the ``label`` of ``n_rows`` examples. The first tree counts in full.
-
-    The ``width`` inputs are the list ``numbers``, then indicators of which that at ``team`` is set,
-    or none for -1. ``draw`` is a hash of the row's key.
-    """
+def check_setting(setting: Setting) -> None:
+    """Refuse a setting with which no trees can be grown."""
     fractions = setting.learning_rate / 2, setting.row_fraction, setting.feature_fraction
     sizes = setting.n_trees - 1, setting.max_depth, setting.min_split_gain
     if min(sizes) < 0 or not all(0 < fraction <= 1 for fraction in fractions):
         raise RankcastError(f"Cannot fit a model: a value of {setting} is out of range")
-    ship_package(examples.sparkSession)
-    some = examples.where(f"pmod(draw, {n_rows}) < {EDGE_ROWS}").select("numbers").toArrow()
-    edges = [_bin_edges(values) for values in _numbers(some)]
-    labelled = _blocks(examples, n_rows, edges).persist(StorageLevel.MEMORY_AND_DISK)
-    cached, trees, chance = labelled, [], random.Random(seed)
-    try:
-        magnitude = labelled.map(lambda block: np.abs(block.residuals).sum()).sum()
-        fit = _Fit(setting, edges, width, 2.0 ** (math.frexp(magnitude)[1] - _SUM_BITS))
-        for number in range(setting.n_trees):
-            n_latest = number % TREES_PER_CACHE
-            if number and not n_latest:
-                if cached is not labelled:
-                    cached.unpersist()
-                cached = labelled.map(partial(_less, trees[:]))
-                cached.persist(StorageLevel.MEMORY_AND_DISK)
-            blocks = cached.map(partial(_less, trees[number - n_latest :]))
-            trees.append(_grow(blocks, fit, setting.learning_rate if number else 1.0, chance))
-    finally:
-        cached.unpersist()
-        labelled.unpersist()
-    return trees
+
+
+class Booster:
+    """Examples that stay binned and cached until closed, to be fitted with any number of settings.
+
+    The inputs are the list ``numbers``, then ``n_teams`` indicators of which that at ``team`` is
+    set, or none for -1. ``draw`` is a hash of the row's key, and ``valid_fold`` its own fold.
+    """
+
+    def __init__(self, examples: DataFrame, subsets: Sequence[Subset], n_teams: int):
+        spark = examples.sparkSession
+        ship_package(spark)
+        self._n_teams = n_teams
+        self._edges = concurrently(spark, partial(_edges_of, examples), subsets)
+        self._labelled = _blocks(examples, subsets, self._edges).persist(_CACHED)
+
+    @property
+    def fits_at_once(self) -> int:
+        """As many fits as keep all cores busy. More would only take room for their residuals."""
+        return self._labelled.context.defaultParallelism // self._labelled.getNumPartitions() + 1
+
+    def boost(self, setting: Setting, seed: int) -> list[Sequence[Tree]]:
+        """For each subset, trees fitted to its ``label``. The first tree counts in full."""
+        units = (2.0 ** (math.frexp(total)[1] - _SUM_BITS) for total in self._magnitudes())
+        fits = [
+            _Fit(setting, edges, len(edges) + self._n_teams, unit)
+            for edges, unit in zip(self._edges, units, strict=True)
+        ]
+        chances, less = [random.Random(seed) for _ in fits], partial(_less, setting)
+        cached, caches, steps = self._labelled, [], []
+        try:
+            for number in range(setting.n_trees):
+                n_latest = number % TREES_PER_CACHE
+                if number and not n_latest:
+                    if number % _TREES_PER_LINEAGE:
+                        cached = cached.map(partial(less, steps[-TREES_PER_CACHE:]))
+                    else:
+                        cached = self._labelled.map(partial(less, steps[:]))
+                    caches.append(cached.persist(_CACHED))
+                weight = setting.learning_rate if number else 1.0
+                growths = [_Growth(weight, *own) for own in zip(fits, chances, strict=True)]
+                _grow(cached.map(partial(less, steps[number - n_latest :])), growths)
+                steps.append([growth.tree for growth in growths])
+                if len(caches) > 1:
+                    caches.pop(0).unpersist()
+        finally:
+            for cache in caches:
+                cache.unpersist()
+        return list(zip(*steps, strict=True))
+
+    def close(self) -> None:
+        self._labelled.unpersist()
+
+    def _magnitudes(self) -> np.ndarray:
+        subsets = np.arange(len(self._edges))
+        return self._labelled.map(
+            lambda block: np.where(subsets == block.subset, np.abs(block.residuals).sum(), 0)
+        ).sum()
 
 
 class _Fit(NamedTuple):
@@ -88,38 +144,30 @@ class _Fit(NamedTuple):
 
 @dataclass(frozen=True)
 class _Level:
-    """The open nodes of a tree, which are numbered from ``first``, and what is drawn for them."""
+    """The open nodes of a tree, which are numbered from ``first``, and what is drawn for them.
+
+    Of two siblings only the smaller is ``summed`` by bin; the other has the rest of their parent.
+    """
 
     fit: _Fit
     splits: list[Split]
     first: int
     row_draw: int
     feature_draws: np.ndarray
+    summed: np.ndarray
+
+    def sums(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+        """A block's counts and sums: by feature, summed node and bin, and as cells of teams."""
+        slots, units = self._slots(block), np.rint(block.residuals * (1 / self.fit.unit))
+        return self._by_bin(block.bins, slots, units), self._by_team(block, slots, units)
 
-    def sums(self, blocks: Iterable[_Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A partition's counts and sums: by feature, node and bin, and as cells of teams."""
-        n_numeric, size = len(self.fit.edges), (len(self.feature_draws) + 1) * N_BINS
-        by_bin, cells, ends = np.zeros((2, n_numeric, size)), [np.empty((4, 0), np.int64)], []
-        for block in blocks:
-            slots, units = self._slots(block), np.rint(block.residuals / self.fit.unit)
-            starts = slots.astype(np.intp) * N_BINS
-            for feature, bins in enumerate(block.bins):
-                places = starts + bins
-                by_bin[0, feature] += np.bincount(places, minlength=size)
-                by_bin[1, feature] += np.bincount(places, units, size)
-            order = np.argsort(slots, kind="stable")
-            slots, inputs = slots[order], block.teams[order] + n_numeric
-            runs = _run_starts(slots, inputs)
-            totals = np.add.reduceat(units[order], runs).astype(np.int64)
-            counts = np.diff(runs, append=len(order))
-            cells.append(np.array([slots[runs].astype(int) - 1, inputs[runs], counts, totals]))
-            ends += [block.teams[0] + n_numeric, block.teams[-1] + n_numeric]
-        cells = _summed(cells)
-        cells = cells[:, (cells[0] >= 0) & (cells[1] >= n_numeric) & self._offers(*cells[:2])]
+    def worth_trying(self, cells: np.ndarray) -> np.ndarray:
+        """Those of a partition's summed cells that could be their node's best split."""
         # Only the first and the last team can have more rows in other partitions.
-        shared = np.isin(cells[1], ends[:1] + ends[-1:])
-        by_team = np.hstack([cells[:, shared], _contenders(cells[:, ~shared])])
-        yield by_bin.reshape(2, n_numeric, -1, N_BINS)[:, :, 1:], by_team
+        ends = np.append(cells[1, :1], cells[1, -1:])
+        cells = cells[:, self._offers(*cells[:2])]
+        shared = np.isin(cells[1], ends)
+        return np.hstack([cells[:, shared], _contenders(cells[:, ~shared])])
 
     def best_split(self, slot: int, up_to: np.ndarray, by_team: np.ndarray) -> tuple | None:
         """The first best split of an open node, with the counts and means of its two sides."""
@@ -140,6 +188,31 @@ class _Level:
         split = Split(self.first + slot, feature, last_bin, threshold, float(gains[best]))
         return split, counts[:, best].astype(int).tolist(), means[:, best].tolist()
 
+    def _by_bin(self, bins: np.ndarray, slots: np.ndarray, units: np.ndarray) -> np.ndarray:
+        if self.first or not slots.all():
+            rows = np.flatnonzero(np.append(False, self.summed).take(slots))
+            bins, slots, units = (values.take(rows, axis=-1) for values in (bins, slots, units))
+        # One addition serves both: the imaginary part counts the rows.
+        sums, counted = np.zeros((len(bins), self.summed.sum() * N_BINS), complex), units + 1j
+        starts = ((slots - 1) >> 1).astype(np.min_scalar_type(sums.shape[1])) * N_BINS
+        for own_sums, own_bins in zip(sums, bins, strict=True):
+            np.add.at(own_sums, (starts + own_bins).astype(np.intp), counted)
+        return np.array([sums.imag, sums.real]).reshape(2, len(bins), -1, N_BINS)
+
+    def _by_team(self, block: _Block, slots: np.ndarray, units: np.ndarray) -> np.ndarray:
+        n_slots = len(self.summed) + 1
+        size = len(block.teams) * n_slots
+        places = np.arange(0, size, n_slots).repeat(np.diff(block.team_bounds))
+        places += slots
+        if size > len(places):
+            cells, places = np.unique(places, return_inverse=True)
+        else:
+            cells = np.arange(size)
+        counts, totals = (np.bincount(places, weights, len(cells)) for weights in (None, units))
+        teams, slots = block.teams[cells // n_slots], cells % n_slots - 1
+        cells = np.array([slots, teams + len(block.bins), counts, totals.astype(np.int64)])
+        return cells[:, (slots >= 0) & (teams >= 0) & (counts > 0)]
+
     def _slots(self, block: _Block) -> np.ndarray:
         """Each row's open node, from 1; 0 for a row that is in a leaf or was not drawn."""
         nodes, fraction = _nodes(block, self.splits), self.fit.setting.row_fraction
@@ -154,48 +227,101 @@ class _Level:
         return (steps * inputs + shifts) % width < self.fit.setting.feature_fraction * width
 
 
-def _grow(blocks: RDD, fit: _Fit, weight: float, chance: random.Random) -> Tree:
-    tree, first, row_draw = Tree(weight, [], [], []), 0, chance.getrandbits(32) | 1
-    for _ in range(max(fit.setting.max_depth, 1)):
-        n_open = 2 * len(tree.splits) + 1 - first
-        if not n_open:
-            break
-        shuffles = np.array([_shuffle(fit.width, chance) for _ in range(n_open)])
-        level = _Level(fit, tree.splits[:], first, row_draw, shuffles)
-        by_bin, cells = zip(*blocks.mapPartitions(level.sums).collect(), strict=True)
-        up_to, by_team = sum(by_bin).cumsum(axis=-1), _summed(cells)
-        if not first:
+class _Growth:
+    """A tree that gains a level with each pass."""
+
+    def __init__(self, weight: float, fit: _Fit, chance: random.Random):
+        self.tree = Tree(weight, [], [], [])
+        self._fit, self._chance, self._row_draw = fit, chance, chance.getrandbits(32) | 1
+        self._depth, self._first, self._parents = 0, 0, None
+
+    def next_level(self) -> _Level | None:
+        """The nodes that are yet to be tried, if any."""
+        n_open = 2 * len(self.tree.splits) + 1 - self._first
+        if not n_open or self._depth >= max(self._fit.setting.max_depth, 1):
+            return None
+        shuffles = np.array([_shuffle(self._fit.width, self._chance) for _ in range(n_open)])
+        summed = np.ones(1, bool)
+        if self._first:
+            left, right = np.reshape(self.tree.counts[self._first :], (-1, 2)).T
+            summed = np.column_stack([left <= right, left > right]).ravel()
+        return _Level(self._fit, self.tree.splits[:], self._first, self._row_draw, shuffles, summed)
+
+    def split(self, level: _Level, by_bin: np.ndarray, by_team: np.ndarray) -> None:
+        """Split the nodes of ``level`` by the sums over all their rows."""
+        tree, up_to = self.tree, by_bin.cumsum(axis=-1)
+        if level.first:
+            smaller, up_to = up_to, (self._parents - up_to).repeat(2, axis=2)
+            up_to[:, :, level.summed] = smaller
+        else:
             count, total = up_to[:, 0, 0, -1].tolist()
             tree.counts.append(int(count))
-            tree.means.append(total * fit.unit / max(count, 1))
-        for slot in range(n_open if fit.setting.max_depth else 0):
+            tree.means.append(total * self._fit.unit / max(count, 1))
+        parents = []
+        for slot in range(len(level.summed) if self._fit.setting.max_depth else 0):
             if found := level.best_split(slot, up_to, by_team):
                 split, counts, means = found
+                parents.append(slot)
                 tree.splits.append(split)
                 tree.counts.extend(counts)
                 tree.means.extend(means)
-        first += n_open
-    return tree
+        self._depth, self._first = self._depth + 1, level.first + len(level.summed)
+        self._parents = up_to[:, :, parents]
+
 
+def _grow(blocks: RDD, growths: Sequence[_Growth]) -> None:
+    """Grow a tree for each subset, all in the same passes."""
+    while levels := {at: level for at, own in enumerate(growths) if (level := own.next_level())}:
+        sums = blocks.mapPartitions(partial(_partition_sums, levels)).collect()
+        for subset, by_bin, by_team in _by_subset(sums):
+            growths[subset].split(levels[subset], by_bin, by_team)
 
-def _blocks(examples: DataFrame, n_rows: int, edges: list[np.ndarray]) -> RDD:
+
+def _partition_sums(levels: Mapping[int, _Level], blocks: Iterable[_Block]) -> Iterator[_Sums]:
+    sums = ((own.subset, *levels[own.subset].sums(own)) for own in blocks if own.subset in levels)
+    for subset, by_bin, cells in _by_subset(sums):
+        yield subset, by_bin, levels[subset].worth_trying(cells)
+
+
+def _by_subset(sums: Iterable[_Sums]) -> list[_Sums]:
+    by_bin, cells = defaultdict(int), defaultdict(list)
+    for subset, more_by_bin, more_cells in sums:
+        by_bin[subset] += more_by_bin
+        cells[subset].append(more_cells)
+    return [(subset, by_bin[subset], _summed(cells[subset])) for subset in cells]
+
+
+def _blocks(examples: DataFrame, subsets: Sequence[Subset], edges: list[list[np.ndarray]]) -> RDD:
     """The examples in binned blocks. A large team is spread over partitions like any other rows."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_PER_BLOCK)):
             rows = pa.Table.from_batches(some)
-            bins = np.array([*map(np.searchsorted, edges, _numbers(rows))], np.uint8)
+            numbers, folds = _numbers(rows), rows["valid_fold"].to_numpy()
             teams, draws, labels = (rows[name].to_numpy() for name in ("team", "draw", "label"))
-            block = _Block(bins, teams, draws.astype(np.uint32), labels)
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+            for at, (fold, _, columns) in enumerate(subsets):
+                if len(own := np.flatnonzero(folds < fold)):
+                    values = (numbers[column, own] for column in columns)
+                    bins = np.array([*map(np.searchsorted, edges[at], values)], np.uint8)
+                    distinct, starts = np.unique(teams[own], return_index=True)
+                    by_team = distinct, np.append(starts, len(own))
+                    block = _Block(at, bins, *by_team, draws[own].astype(np.uint32), labels[own])
+                    yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_rows = sum(subset.n_rows for subset in subsets)
     n_waves = math.ceil(n_rows / (cores * MAX_PARTITION_ROWS))
     n_partitions = min(cores * n_waves, math.ceil(n_rows / MIN_PARTITION_ROWS))
     dealt = examples.repartitionByRange(n_partitions, "team", "draw").sortWithinPartitions("team")
     return dealt.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
+def _edges_of(examples: DataFrame, subset: Subset) -> list[np.ndarray]:
+    drawn = f"valid_fold < {subset.fold} AND pmod(draw, {subset.n_rows}) < {EDGE_ROWS}"
+    some = examples.where(drawn).select("numbers").toArrow()
+    return [_bin_edges(values) for values in _numbers(some)[subset.columns]]
+
+
 def _numbers(rows: pa.Table) -> np.ndarray:
     return rows["numbers"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
 
@@ -216,35 +342,42 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 def _nodes(block: _Block, splits: Sequence[Split]) -> np.ndarray:
     """The node in which each row ends."""
     kind, n_numeric = np.min_scalar_type(2 * len(splits)).type, len(block.bins)
-    nodes = np.zeros(len(block.teams), kind)
+    nodes = np.zeros(len(block.residuals), kind)
     for k, (node, feature, last_bin, *_) in enumerate(splits):
-        numeric = feature < n_numeric
-        right = block.bins[feature] > last_bin if numeric else block.teams == feature - n_numeric
+        if feature < n_numeric:
+            right = block.bins[feature] > last_bin
+        else:
+            right, team = np.zeros(len(nodes), bool), feature - n_numeric
+            right[slice(*block.team_bounds[block.teams.searchsorted([team, team + 1])])] = True
         nodes += (nodes == node).view(np.uint8) * (right.view(np.uint8) + kind(2 * k + 1 - node))
     return nodes
 
 
-def _less(trees: Sequence[Tree], block: _Block) -> _Block:
-    """The block with what the trees predict taken off its residuals."""
-    residuals = block.residuals.copy()
-    for tree in trees:
-        residuals -= np.multiply(tree.means, tree.weight).take(_nodes(block, tree.splits))
-    return block._replace(residuals=residuals)
+def _less(setting: Setting, steps: Sequence[Sequence[Tree]], block: _Block) -> _Block:
+    """The block with what its subset's tree of each step predicts taken off its residuals."""
+    residuals = block.residuals
+    for tree in (trees[block.subset] for trees in steps):
+        predicted = np.multiply(tree.means, tree.weight).take(_nodes(block, tree.splits))
+        residuals = np.subtract(residuals, predicted, out=predicted)
+    draws = block.draws if setting.row_fraction < 1 else None
+    return block._replace(draws=draws, residuals=residuals)
 
 
 def _summed(parts: Sequence[np.ndarray]) -> np.ndarray:
-    """Cells are columns of open node, input, count and sum. Add up those of one node and input."""
+    """Cells are columns of open node, input, count and sum. Add up those of one input and node."""
     cells = np.hstack(parts)
-    cells = cells[:, np.lexsort((cells[1], cells[0]))]
-    runs = _run_starts(cells[0], cells[1])
+    cells = cells.take(np.argsort(cells[1] << 32 | cells[0], kind="stable"), axis=1)
+    runs = _run_starts(cells[1], cells[0])
     return np.vstack([cells[:2, runs], np.add.reduceat(cells[2:], runs, axis=1)])
 
 
 def _contenders(cells: np.ndarray) -> np.ndarray:
-    """Among a node's teams of equal size, the greatest gain has the least or the greatest sum."""
-    slots, _, counts, totals = cells
-    orders = (np.lexsort((sign * totals, counts, slots)) for sign in (1, -1))
-    return cells[:, np.union1d(*(at[_run_starts(slots[at], counts[at])] for at in orders))]
+    """A team can only gain most if its mean lies beyond those of its node's larger teams."""
+    cells = cells.take(np.argsort((cells[0] << 32) - cells[2], kind="stable"), axis=1)
+    slots, means = cells[0], cells[3] / cells[2]
+    # Complex numbers are ordered by their real part first, so each node starts afresh.
+    extremes = (np.maximum.accumulate(slots + sign * means) for sign in (1j, -1j))
+    return cells[:, _run_starts(*extremes)]
 
 
 def _run_starts(major: np.ndarray, minor: np.ndarray) -> np.ndarray:

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
+from itertools import chain, product
+from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.errors import MissingInputError, NotEnoughDataError
-from rankcast.models.boosting import boost
+from rankcast.models.boosting import Booster, Subset, check_setting
 from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.models.trees import save_trees
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, FeatureLayout, Features
 from rankcast.operators.medians import impute
 from rankcast.schemas import PAIR_KEY
+from rankcast.session import Result, concurrently
 from rankcast.sources.ledger import Ledger
 from rankcast.sources.tables import local_rows
 from rankcast.sources.workspace import scratch_path
@@ -24,6 +29,13 @@ from rankcast.sources.workspace import scratch_path
 _VECTOR = "_inputs"
 
 
+class Lesson(NamedTuple):
+    """What a model learns from: the teams and ``numeric`` features of the rows before ``fold``."""
+
+    fold: int = 0
+    numeric: tuple[str, ...] = NUMERIC_FEATURES
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """Fitted trees, together with the medians and team vocabulary that their inputs need."""
@@ -42,24 +54,56 @@ class Forecaster:
         numeric: Sequence[str] = NUMERIC_FEATURES,
     ) -> Forecaster:
         """Learn the finishing position from ``train``, a part of the labelled ``features``."""
-        n_rows = train.count()
-        if not n_rows:
-            raise NotEnoughDataError("Cannot fit a model: there are no training rows")
-        layout = replace(features.layout, numeric=tuple(numeric))
-        examples = layout.with_team_index(train).select(
-            F.col(LABEL).cast("double").alias("label"),
-            layout.numbers().alias("numbers"),
-            F.expr("coalesce(team_index, -1) AS team"),
-            F.xxhash64(*PAIR_KEY, F.lit(seed)).alias("draw"),
-        )
-        trees = boost(examples, n_rows, layout.width, setting, seed)
-        path = scratch_path(train.sparkSession, "trees")
-        save_trees(train.sparkSession, trees, layout.width, _params(setting, seed), path)
-        return cls(GBTRegressionModel.load(path), layout, features.medians)
+        rows, lesson = train.withColumn("valid_fold", F.lit(-1)), Lesson(0, tuple(numeric))
+        return cls.fit_each(features, rows, [lesson], [setting], seed)[0]
+
+    @classmethod
+    def fit_each(
+        cls,
+        features: Features,
+        rows: DataFrame,
+        lessons: Sequence[Lesson],
+        settings: Sequence[Setting],
+        seed: int = SEED,
+        use: Callable[[Forecaster, Lesson], Result] = lambda model, _: model,
+    ) -> list[Result]:
+        """What ``use`` makes of the model of each setting and lesson, in that order.
+
+        ``rows`` have their ``valid_fold``. Each model is the one that ``fit`` would give, but the
+        rows are sorted once and all lessons share each pass. Of settings that differ only in their
+        number of trees, the shorter take the first trees of the longest.
+        """
+        spark, families = rows.sparkSession, defaultdict(list)
+        examples, subsets = _examples(features, rows, lessons, seed)
+        for setting in settings:
+            check_setting(setting)
+            families[setting._replace(n_trees=0)].append(setting)
+
+        def fit_family(family: list[Setting]) -> list[tuple]:
+            grown = dict(zip(lessons, booster.boost(max(family), seed), strict=True))
+
+            def finish(trial: tuple[Setting, Lesson]) -> tuple:
+                setting, lesson = trial
+                layout = replace(features.layout, numeric=lesson.numeric)
+                trees, path = grown[lesson][: setting.n_trees], scratch_path(spark, "trees")
+                save_trees(spark, trees, layout.width, _params(setting, seed), path)
+                model = cls(GBTRegressionModel.load(path), layout, features.medians)
+                return trial, use(model, lesson)
+
+            return concurrently(spark, finish, product(family, lessons), len(lessons))
+
+        with closing(Booster(examples, subsets, features.layout.n_teams)) as booster:
+            fitted = concurrently(spark, fit_family, families.values(), booster.fits_at_once)
+        results = dict(chain.from_iterable(fitted))
+        return [results[trial] for trial in product(settings, lessons)]
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the forecast place, unclipped. Missing form is filled with the fitted medians."""
-        scored = self.trees.transform(self._with_vector(rows))
+        return self.predict_encoded(self._with_vector(rows), name)
+
+    def predict_encoded(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
+        """The same for rows that were ``encoded`` with this model's layout and medians."""
+        scored = self.trees.transform(rows)
         return scored.withColumnRenamed(self.trees.getPredictionCol(), name).drop(_VECTOR)
 
     def rmse_by_size(self, rows: DataFrame) -> list[float]:
@@ -100,8 +144,36 @@ class Forecaster:
         return cls(GBTRegressionModel.load(f"{path}/trees"), layout, medians)
 
     def _with_vector(self, rows: DataFrame) -> DataFrame:
-        indexed = self.layout.with_team_index(impute(rows, self.medians).drop("n_imputed"))
-        return self.layout.with_vector(indexed, _VECTOR).drop("team_index")
+        return encoded(rows, self.layout, self.medians)
+
+
+def encoded(rows: DataFrame, layout: FeatureLayout, medians: Mapping[str, float]) -> DataFrame:
+    """Add the inputs of a model. That costs more than scoring them, so models can share it."""
+    indexed = layout.with_team_index(impute(rows, medians).drop("n_imputed"))
+    return layout.with_vector(indexed, _VECTOR).drop("team_index")
+
+
+def _examples(
+    features: Features, rows: DataFrame, lessons: Sequence[Lesson], seed: int
+) -> tuple[DataFrame, list[Subset]]:
+    train = rows.where(f"valid_fold < {max(lesson.fold for lesson in lessons)}")
+    sizes = train.groupBy("valid_fold").count().collect()
+    names = tuple(dict.fromkeys(name for lesson in lessons for name in lesson.numeric))
+    subsets = [
+        Subset(fold, sum(n for own, n in sizes if own < fold), [*map(names.index, numeric)])
+        for fold, numeric in lessons
+    ]
+    if not all(subset.n_rows for subset in subsets):
+        raise NotEnoughDataError("Cannot fit a model: there are no training rows")
+    layout = replace(features.layout, numeric=names)
+    examples = layout.with_team_index(train).select(
+        "valid_fold",
+        F.col(LABEL).cast("double").alias("label"),
+        layout.numbers().alias("numbers"),
+        F.expr("coalesce(team_index, -1) AS team"),
+        F.xxhash64(*PAIR_KEY, F.lit(seed)).alias("draw"),
+    )
+    return examples, subsets
 
 
 def _params(setting: Setting, seed: int) -> dict:

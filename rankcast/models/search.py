@@ -1,18 +1,18 @@
 """Random search for boosted-tree settings, judged by R² on expanding folds.
 
-Every candidate is fitted once per fold, on all of that fold's training rows. Each fit makes
-a pass over the rows for each level of each tree, so the space and the number of candidates set the
-cost: about 700,000 passes for the default search, and 1,200 for the brief one.
+Every candidate gets a model per fold, of all of that fold's training rows. Its folds share a pass
+over the rows for each level of each tree, so the space and the number of candidates set the cost:
+about 140,000 passes for the default search, and 160 for the brief one.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.models.forecaster import Forecaster
+from rankcast.models.forecaster import Forecaster, Lesson, encoded
 from rankcast.models.settings import (
     BRIEF_SPACE,
     N_CANDIDATES,
@@ -22,7 +22,7 @@ from rankcast.models.settings import (
     Setting,
     draw_settings,
 )
-from rankcast.operators.features import Features
+from rankcast.operators.features import LABEL, Features
 from rankcast.operators.forecast_errors import regression_metrics
 from rankcast.operators.splits import N_FOLDS, row_folds
 from rankcast.session import concurrently
@@ -54,17 +54,23 @@ class Search:
         """Search on ``rows``, a part of the labelled ``features``."""
         folds = row_folds(rows, self.n_folds)
         settings = draw_settings(self.space, self.n_candidates, self.seed)
+        spark = features.fitted().panel.sparkSession
+        inputs = encoded(folds.rows.where("valid_fold >= 0"), features.layout, features.medians)
+        unused = set(folds.rows.columns) - {"valid_fold", LABEL}
+        judged = replace(folds, rows=materialize(inputs.drop(*unused)))
 
-        def score(trial: tuple[tuple[int, Setting], int]) -> tuple:
-            (candidate, setting), fold = trial
-            model = Forecaster.fit(features, folds.train(fold), setting, self.seed)
-            metrics = regression_metrics(model.predict(folds.valid(fold)))
+        def score(model: Forecaster, lesson: Lesson) -> tuple:
+            metrics = regression_metrics(model.predict_encoded(judged.valid(lesson.fold)))
             # The last digits of a sum depend on how its rows were split.
-            n_valid, r2 = metrics.select("n_rows", F.round("r2", 10)).first()
-            return candidate, fold, *setting, folds.n_train(fold), n_valid, r2
-
-        spark = features.fitted().panel.sparkSession
-        trials = concurrently(spark, score, product(enumerate(settings, 1), range(self.n_folds)))
+            return metrics.select("n_rows", F.round("r2", 10)).first()
+
+        lessons = [Lesson(fold) for fold in range(self.n_folds)]
+        figures = Forecaster.fit_each(features, folds.rows, lessons, settings, self.seed, score)
+        tried = product(enumerate(settings, 1), range(self.n_folds))
+        trials = [
+            (candidate, fold, *setting, folds.n_train(fold), *own)
+            for ((candidate, setting), fold), own in zip(tried, figures, strict=True)
+        ]
         scores = materialize(with_best_candidate(local_rows(spark, trials, _SCORES)))
         best = scores.where("is_best").first()
         setting = Setting(*(best[name] for name in Setting._fields))

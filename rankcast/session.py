@@ -44,10 +44,13 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
     """Run a Spark action for each item side by side, and return the results in item order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items

@@ -1,14 +1,18 @@
 """Boosting against MLlib's own fit, and with more teams than that could hold."""
 
+import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from rankcast.errors import RankcastError
-from rankcast.models import boosting
-from rankcast.models.forecaster import Forecaster
+from rankcast.models import boosting, experiments
+from rankcast.models.forecaster import Forecaster, Lesson
+from rankcast.models.search import Search
 from rankcast.models.settings import Setting
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, Features
+from rankcast.operators.splits import season_folds
 from rankcast.sources.workspace import materialize
 from tests.helpers import assert_same
 
@@ -45,6 +49,19 @@ def many_teams(spark):
     return panel(spark, 150_000, "id div 3", label)
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list[RDD]:
+    """Every pass over cached rows: one to size up the labels, and one for each level of a tree."""
+    collect, made = RDD.collect, []
+
+    def counted(rows):
+        made.append(rows)
+        return collect(rows)
+
+    monkeypatch.setattr(RDD, "collect", counted)
+    return made
+
+
 def test_trees_are_those_of_mllib(few_teams):
     rows, layout = few_teams.labelled, few_teams.layout
     model = Forecaster.fit(few_teams, rows, Setting(n_trees=12, learning_rate=0.4, max_depth=2))
@@ -75,3 +92,32 @@ def test_least_gain_and_impossible_settings(few_teams):
 def test_one_small_team_is_found_among_very_many(many_teams):
     scored = Forecaster.fit(many_teams, many_teams.labelled, BRIEF).predict(many_teams.labelled)
     assert_same(scored.where("predicted > 1000").select("team"), [("031415",)] * 3)
+
+
+def test_models_fitted_together_are_those_fitted_alone(few_teams):
+    folds = season_folds(few_teams.labelled)
+    lessons = [Lesson(0), Lesson(1, ("form_points", "start_pos"))]
+    settings = [Setting(n_trees, 0.5, 2, 0.8, 0.8) for n_trees in (1, 2)]
+    together = Forecaster.fit_each(few_teams, folds.rows, lessons, settings)
+    alone = [
+        Forecaster.fit(few_teams, folds.train(fold), setting, numeric=numeric)
+        for setting in settings
+        for fold, numeric in lessons
+    ]
+    assert list(map(shape, together)) == list(map(shape, alone))
+
+
+def test_few_teams_contend_and_the_best_is_among_them():
+    chance, n_cells = np.random.default_rng(1), 6_000
+    slots, counts = np.arange(n_cells) % 2, chance.integers(1, 3_000, n_cells)
+    totals = (chance.normal(0, 1_000, n_cells) * counts**0.5).astype(int)
+    kept = boosting._contenders(np.array([slots, np.arange(n_cells), counts, totals]))[1]
+    assert len(kept) < n_cells / 20
+    for mean in range(-200, 201, 5):
+        gains = (totals - mean * counts) ** 2 / (counts * (counts.sum() - counts))
+        assert all((gains * (slots == slot)).argmax() in kept for slot in (0, 1))
+
+
+def test_folds_and_tree_counts_of_a_search_share_their_passes(few_teams, passes):
+    Search({"n_trees": (1, 2), "max_depth": (2,)}, n_folds=2).run(few_teams, few_teams.labelled)
+    assert len(passes) == 1 + 2 * 2
