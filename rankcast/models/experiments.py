@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from rankcast.models.baselines import LabelSummary
-from rankcast.models.forecaster import Forecaster
+from rankcast.models.forecaster import Forecaster, Lesson
 from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, QUALI_FEATURES, Features
 from rankcast.operators.forecast_errors import with_rounded
@@ -51,14 +51,14 @@ def fold_forecasts(
 ) -> DataFrame:
     """Each validation row with its ``fold``, forecast by one model of all that fold trains on."""
 
-    def forecast(fold: int) -> DataFrame:
-        model = Forecaster.fit(features, folds.train(fold), setting, seed)
-        scored = model.predict(folds.valid(fold))
+    def forecast(model: Forecaster, lesson: Lesson) -> DataFrame:
+        scored = model.predict(folds.valid(lesson.fold))
         return materialize(scored.selectExpr(*RESULT, "valid_fold AS fold", "predicted"))
 
     if not any(folds.stretches[1:]):
         return folds.rows.limit(0).selectExpr(*RESULT, "valid_fold AS fold", "0D AS predicted")
-    return stack(concurrently(features.fitted().panel.sparkSession, forecast, range(folds.n_folds)))
+    features, lessons = features.fitted(), [Lesson(fold) for fold in range(folds.n_folds)]
+    return stack(Forecaster.fit_each(features, folds.rows, lessons, [setting], seed, forecast))
 
 
 def form_ablation(

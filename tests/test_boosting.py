@@ -121,3 +121,8 @@ def test_few_teams_contend_and_the_best_is_among_them():
 def test_folds_and_tree_counts_of_a_search_share_their_passes(few_teams, passes):
     Search({"n_trees": (1, 2), "max_depth": (2,)}, n_folds=2).run(few_teams, few_teams.labelled)
     assert len(passes) == 1 + 2 * 2
+
+
+def test_seasons_of_a_backtest_share_their_passes(few_teams, passes):
+    assert experiments.walk_forward(few_teams, BRIEF).count() == 2_000
+    assert len(passes) == 1 + BRIEF.n_trees * BRIEF.max_depth
