@@ -19,7 +19,7 @@ from rankcast.llm.neighbours import best_neighbours, places_near_neighbours
 from rankcast.llm.packing import PackingSettings, pack_documents
 from rankcast.llm.tokens import TextEncoder, text_encoder, tokenizer_file
 from rankcast.sources.tables import local_rows
-from tests.helpers import assert_same, records
+from tests.helpers import assert_same, records, settings
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 
 SMALL = PackingSettings(end_id=1, sequence_tokens=128, shard_tokens=10_000)
@@ -128,6 +128,28 @@ def test_search_agrees_with_scoring_all_pairs(spark):
     assert [found[doc] for doc in (0, 1_500, 1_501, 1_502)] == [1_500, 0, 0, 1_502]
 
 
+def test_search_does_not_report_a_match_from_every_task(spark, monkeypatch):
+    chance, n_files, reported = random.Random(13), 40, []
+    docs = [chance.choices(range(199), k=chance.randint(20, 90)) for _ in range(400)] * 2
+    holders = np.bincount([term for doc in docs for term in set(doc)])
+    corpus = CorpusStatistics.of(holders, len(docs), sum(map(len, docs)))
+    rows = spark.createDataFrame(pa.table({"node": range(len(docs)), "ids": [*map(bytes, docs)]}))
+    map_in_arrow = type(rows).mapInArrow
+
+    def counted(frame, work, schema):
+        made = map_in_arrow(frame, work, schema)
+        if "score" in made.columns:
+            reported.append(made.count())
+        return made
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counted)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        found = dict(best_neighbours(rows.repartition(n_files, "node"), corpus, 32).collect())
+    scores = plain_scores(docs)
+    assert [own[found[doc]] for doc, own in enumerate(scores)] == pytest.approx(scores.max(axis=1))
+    assert 0 < sum(reported) < len(docs) * n_files / 2
+
+
 def test_places_leave_no_gaps_and_keep_linked_nodes_together(spark):
     chain = [(node, max(node - 1, 0), 0) for node in range(12)]
     ring_with_leaves = [(node, 20 + (node - 19) % 3, 1) for node in range(20, 30)]
