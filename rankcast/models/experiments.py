@@ -10,7 +10,7 @@ from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, QUALI_FEATURES, Features
 from rankcast.operators.forecast_errors import with_rounded
 from rankcast.operators.joins import stack
-from rankcast.operators.splits import Folds, hold_out, season_folds
+from rankcast.operators.splits import Folds, hold_out, holdout_fold, season_folds
 from rankcast.racing import HOLDOUT_SEASON
 from rankcast.schemas import PAIR_KEY, RESULT_KEY
 from rankcast.session import concurrently
@@ -65,13 +65,10 @@ def form_ablation(
     features: Features, season: int = HOLDOUT_SEASON, setting: Setting = DEFAULT_SETTING
 ) -> DataFrame:
     """Forecast ``season`` with and without the form features, and give both errors on every row."""
-    train, test = hold_out(features.fitted().labelled, season)
-    informed, blind = concurrently(
-        train.sparkSession,
-        lambda numeric: Forecaster.fit(features, train, setting, numeric=numeric),
-        (NUMERIC_FEATURES, QUALI_FEATURES),
-    )
-    both = blind.predict(informed.predict(test, "predicted_with"), "predicted_without")
+    split = holdout_fold(features.fitted().labelled, season)
+    lessons = Lesson(numeric=NUMERIC_FEATURES), Lesson(numeric=QUALI_FEATURES)
+    informed, blind = Forecaster.fit_each(features, split.rows, lessons, [setting])
+    both = blind.predict(informed.predict(split.valid(0), "predicted_with"), "predicted_without")
     scored = materialize(both.select(*RESULT, "predicted_with", "predicted_without"))
     errors = {
         f"rmse_{side}": scored.selectExpr(f"sqrt(avg(pow({LABEL} - predicted_{side}, 2)))").scalar()

@@ -126,3 +126,8 @@ def test_folds_and_tree_counts_of_a_search_share_their_passes(few_teams, passes)
 def test_seasons_of_a_backtest_share_their_passes(few_teams, passes):
     assert experiments.walk_forward(few_teams, BRIEF).count() == 2_000
     assert len(passes) == 1 + BRIEF.n_trees * BRIEF.max_depth
+
+
+def test_models_with_and_without_form_share_their_passes(few_teams, passes):
+    assert experiments.form_ablation(few_teams, setting=BRIEF).count() == 1_000
+    assert len(passes) == 1 + BRIEF.n_trees * BRIEF.max_depth
