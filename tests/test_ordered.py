@@ -127,3 +127,18 @@ def test_exact_medians(spark, tiny_slices, monkeypatch, max_listed):
 def test_approximate_medians_list_columns_without_rows(spark):
     frame = local_rows(spark, [], "a double, b double")
     assert_same(approximate_medians(frame, ["a", "b"]), [("a", 0, None), ("b", 0, None)])
+
+
+def test_looking_back_computes_a_costly_input_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def costly_key(number):
+        calls.add(1)
+        return number % 4
+
+    frame = spark.range(40, numPartitions=2).withColumn("key", costly_key("id"))
+    looking_back = ordered.with_previous(frame, ["key"], ["id"], ["id"], 1)
+    expected = [(number, number - 4 if number >= 4 else None) for number in range(40)]
+    assert_same(looking_back.select("id", "previous_1.id"), expected)
+    assert calls.value == 40

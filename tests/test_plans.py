@@ -17,7 +17,7 @@ from rankcast.queries import cleaning, evaluation, features, form, inputs, pages
 from rankcast.schemas import FIELDS
 from rankcast.sources.workspace import scratch_path
 from rankcast.streaming.results import LivePanel
-from tests.helpers import settings
+from tests.helpers import assert_same, settings
 
 PYTHON = "MapInArrow|EvalPython|InPandas|FlatMapGroups"
 ALL_PAIRS = "CartesianProduct|BroadcastNestedLoopJoin"
@@ -142,6 +142,15 @@ def test_a_hot_null_key_is_split_in_the_session_join(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_session_join_sorts_by_a_hash_and_still_pairs_keys_of_other_types(spark, sample, capsys):
+    quali, race = inputs.results(spark, sample).values()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = join_sessions(quali, race)
+        pairs.explain()
+    assert len(re.findall(r"Sort \[[^#]*_hash#", capsys.readouterr().out)) == 2
+    assert_same(join_sessions(quali, race.withColumn("season", F.expr("bigint(season)"))), pairs)
+
+
 def live_pairs(quali, race):
     job = LivePanel(quali.sparkSession, scratch_path(quali.sparkSession, "panel"))
     return job.changes(LivePanel.source(quali, race))[LivePanel.PAIRS]
