@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
@@ -11,11 +10,12 @@ from itertools import chain, product
 from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.errors import MissingInputError, NotEnoughDataError
 from rankcast.models.boosting import Booster, Subset, check_setting
+from rankcast.models.curves import error_curve
 from rankcast.models.settings import DEFAULT_SETTING, SEED, Setting
 from rankcast.models.trees import save_trees
 from rankcast.operators.features import LABEL, NUMERIC_FEATURES, FeatureLayout, Features
@@ -108,8 +108,9 @@ class Forecaster:
 
     def rmse_by_size(self, rows: DataFrame) -> list[float]:
         """The error on ``rows`` of the first tree, the first two, and so on, from one pass."""
-        losses = self.trees.evaluateEachIteration(self._with_vector(rows), "squared")
-        return [math.sqrt(loss) for loss in losses]
+        indexed = self.layout.with_team_index(impute(rows, self.medians))
+        examples = indexed.select(*_label_and_inputs(self.layout))
+        return error_curve(self.trees, examples, len(self.layout.numeric))
 
     def importances(self) -> DataFrame:
         """Each input's share of the error that the splits remove; 0 if no split uses it."""
@@ -167,13 +168,17 @@ def _examples(
         raise NotEnoughDataError("Cannot fit a model: there are no training rows")
     layout = replace(features.layout, numeric=names)
     examples = layout.with_team_index(train).select(
-        "valid_fold",
+        "valid_fold", *_label_and_inputs(layout), F.xxhash64(*PAIR_KEY, F.lit(seed)).alias("draw")
+    )
+    return examples, subsets
+
+
+def _label_and_inputs(layout: FeatureLayout) -> list[Column]:
+    return [
         F.col(LABEL).cast("double").alias("label"),
         layout.numbers().alias("numbers"),
         F.expr("coalesce(team_index, -1) AS team"),
-        F.xxhash64(*PAIR_KEY, F.lit(seed)).alias("draw"),
-    )
-    return examples, subsets
+    ]
 
 
 def _params(setting: Setting, seed: int) -> dict:

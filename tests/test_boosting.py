@@ -131,3 +131,15 @@ def test_seasons_of_a_backtest_share_their_passes(few_teams, passes):
 def test_models_with_and_without_form_share_their_passes(few_teams, passes):
     assert experiments.form_ablation(few_teams, setting=BRIEF).count() == 1_000
     assert len(passes) == 1 + BRIEF.n_trees * BRIEF.max_depth
+
+
+@pytest.mark.parametrize("setting", [Setting(4, 0.5, 5, min_split_gain=900), Setting(2, 0.5, 0)])
+def test_error_curve_is_that_of_mllib_without_a_vector_per_row(few_teams, monkeypatch, setting):
+    model, layout = Forecaster.fit(few_teams, few_teams.labelled, setting), few_teams.layout
+    rows = few_teams.labelled.withColumn("team", F.expr("if(race_order % 7 = 0, 'new', team)"))
+    inputs = layout.with_vector(layout.with_team_index(rows), model.trees.getFeaturesCol())
+    expected = np.sqrt(model.trees.evaluateEachIteration(inputs, "squared"))
+    monkeypatch.delattr(type(layout), "with_vector")
+    assert model.rmse_by_size(rows) == pytest.approx(expected, rel=1e-12)
+    with pytest.raises(RankcastError, match="no rows"):
+        model.rmse_by_size(rows.where("season < 0"))
