@@ -17,6 +17,8 @@ from rankcast.sources.workspace import materialize
 
 # A tile of a key that repeats on both sides of a join pairs about so many rows of each.
 TILE_ROWS = 250
+# With more crowded leading parts of keys than this, they are not singled out: all keys are counted.
+MAX_LISTED_PARTS = 10_000
 # A Bloom filter has at most 2**21 words of 64 bits, which serve some 30 million keys well.
 _FILTER_WORD_BITS = 21
 
@@ -46,9 +48,9 @@ def join_repeating(
 
     Such a key has few rows but very many pairs, and adaptive execution looks only at the rows. So
     each side's rows are dealt into blocks by its column in ``ids``, and any two blocks make a tile
-    that is joined on its own. Without such keys this is a plain join after one narrow count.
+    that is joined on its own. Without such keys this is a plain join after narrow counts.
     """
-    if left.groupBy(F.xxhash64(*keys)).count().where(f"count > {TILE_ROWS}").isEmpty():
+    if not _overfills_a_tile(left, keys):
         return _join_hash_first(left, right, keys)
     n_blocks = F.expr(f"int(ceil(count(*) / {TILE_ROWS}))")
     across = left.groupBy(*keys).agg(n_blocks.alias("_across")).where("_across > 1")
@@ -95,6 +97,21 @@ def stack_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in tables.items())
 
 
+def _overfills_a_tile(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more than ``TILE_ROWS`` rows.
+
+    Counting all keys would shuffle nearly every row. But a key has no more rows than its leading
+    part, and those parts are few, so whole keys are counted only within the crowded ones.
+    """
+    leading, crowded = F.xxhash64(*(keys[:-1] or keys)), f"count > {TILE_ROWS}"
+    parts = rows.groupBy(leading).count().where(crowded).take(MAX_LISTED_PARTS + 1)
+    if not parts:
+        return False
+    if len(parts) <= MAX_LISTED_PARTS:
+        rows = rows.where(leading.isin([part for part, _ in parts]))
+    return not rows.groupBy(F.xxhash64(*keys)).count().where(crowded).isEmpty()
+
+
 def _join_hash_first(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A null-safe inner join that sorts by a hash of the keys, and then by the keys themselves.
 

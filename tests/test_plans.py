@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rankcast.functions import markup, names
+from rankcast.operators import joins
 from rankcast.operators.audit import audit_races, suspect_results
 from rankcast.operators.ordered import last_rows
 from rankcast.operators.panel import join_sessions, numeric_panel
@@ -151,6 +152,22 @@ def test_session_join_sorts_by_a_hash_and_still_pairs_keys_of_other_types(spark,
     assert_same(join_sessions(quali, race.withColumn("season", F.expr("bigint(season)"))), pairs)
 
 
+@pytest.mark.parametrize(("n_listed", "n_counted"), [(1, 300), (0, 1000)])
+def test_whole_keys_are_counted_only_in_crowded_races(spark, monkeypatch, n_listed, n_counted):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def entrant(number):
+        calls.add(1)
+        return number
+
+    monkeypatch.setattr(joins, "MAX_LISTED_PARTS", n_listed)
+    rows = spark.range(1000, numPartitions=2).selectExpr("id", "if(id < 700, id div 20, NULL) race")
+    rows = rows.withColumn("entrant", entrant("id"))
+    joins.join_repeating(rows, rows, ["race", "entrant"], ["id", "id"])
+    assert calls.value == n_counted
+
+
 def live_pairs(quali, race):
     job = LivePanel(quali.sparkSession, scratch_path(quali.sparkSession, "panel"))
     return job.changes(LivePanel.source(quali, race))[LivePanel.PAIRS]
