@@ -150,6 +150,28 @@ def test_search_does_not_report_a_match_from_every_task(spark, monkeypatch):
     assert 0 < sum(reported) < len(docs) * n_files / 2
 
 
+def test_small_batches_do_not_multiply_the_tiles_of_the_search(spark, monkeypatch):
+    chance, n_tiles = random.Random(14), []
+    docs = [chance.choices(range(199), k=chance.randint(20, 90)) for _ in range(400)]
+    holders = np.bincount([term for doc in docs for term in set(doc)])
+    corpus = CorpusStatistics.of(holders, len(docs), sum(map(len, docs)))
+    rows = spark.createDataFrame(pa.table({"node": range(len(docs)), "ids": [*map(bytes, docs)]}))
+    map_in_arrow = type(rows).mapInArrow
+
+    def counted(frame, work, schema):
+        made = map_in_arrow(frame, work, schema)
+        if "score" in made.columns:
+            n_tiles.append(frame.count())
+        return made
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counted)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        found = dict(best_neighbours(rows.repartition(2), corpus, 32).collect())
+    scores = plain_scores(docs)
+    assert [own[found[doc]] for doc, own in enumerate(scores)] == pytest.approx(scores.max(axis=1))
+    assert 0 < sum(n_tiles) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_places_leave_no_gaps_and_keep_linked_nodes_together(spark):
     chain = [(node, max(node - 1, 0), 0) for node in range(12)]
     ring_with_leaves = [(node, 20 + (node - 19) % 3, 1) for node in range(20, 30)]
