@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from rankcast.errors import RankcastError
+from rankcast.operators.csv_lines import records_of_lines
 from rankcast.operators.exports import (
     accepted_records,
     read_records,
@@ -190,3 +191,49 @@ def test_loading_clean_files_stores_their_text_at_most_four_times(spark, tmp_pat
     (tmp_path / "a.csv").write_text(text, "utf-8-sig")
     assert load_clean(spark, str(tmp_path), "quali").count() == 100
     assert sum(stored_sizes) < 4.5 * len(text)
+
+
+def test_loading_clean_files_stores_only_their_lines_and_cells(spark, tmp_path, stored_sizes):
+    text = QUALI_HEADER + "".join(f"2024,Alfa,1,7,{at:x>9999},Azul,,,,1\n" for at in range(100))
+    (tmp_path / "a.csv").write_text(text, "utf-8-sig")
+    assert load_clean(spark, str(tmp_path), "quali").count() == 100
+    assert sum(stored_sizes) < 2.5 * len(text)
+
+
+def test_headers_are_found_without_reading_the_lines_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n" + "1,2\n" * 100)
+    headers = records_of_lines(read_lines(spark, str(tmp_path))).where("is_header")
+    assert_same(headers.select("row_no", "record"), [(0, "a,b")])
+    assert spark.read.parquet(*headers.inputFiles()).count() == 1
+
+
+def test_numbers_run_on_through_blocks_and_odd_files(spark, tmp_path, tiny_slices):
+    # Made-up files: empty, blank, only a header, repeated and empty fields, cut off, and scrambled.
+    header = 'a,"' + "b\n" * 60 + '",c'
+    pieces = ["a", ",", '"', '""', ',"', "\n", "\n", "\r\n"]
+    texts = [
+        *("", "\n\r\n", header, "\n" * 150 + f"{header}\r\n\r\n" + "1,N/A,\n,,\n" * 20),
+        f'{header}\n1,2\n"cut' + "\noff" * 60,
+        *(f"{header}\n{''.join(random.Random(n).choices(pieces, k=300))}\n" for n in range(3)),
+    ]
+    for at, text in enumerate(texts):
+        (tmp_path / f"{at}.csv").write_bytes(text.encode())
+    files = [(at, "race", text) for at, text in enumerate(texts)]
+    whole = read_records(local_rows(spark, files, TABLES["raw_exports"])).where("row_no > 0")
+    expected = whole.orderBy("file_id", "row_no").select("headers", "cells", "problem").collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        loaded = load_wide_table(spark, str(tmp_path), "race")
+    accepted = [(n, *row[:2]) for n, row in enumerate(expected, 1) if not row.problem]
+    rejected = [(n, row.problem) for n, row in enumerate(expected, 1) if row.problem]
+    assert_same(accepted_records(loaded).select("row_no", "headers", "cells"), accepted)
+    assert_same(rejected_records(loaded).select("row_no", "problem"), rejected)
+
+
+def test_the_first_damaged_record_and_a_differing_header_are_reported(spark, tmp_path):
+    # Made-up records with too many fields, the first of them on two lines.
+    (tmp_path / "a.csv").write_text(f'{QUALI_HEADER}2024\n"a\nb"{"," * 10}\n{"," * 10}\n')
+    with pytest.raises(RankcastError, match="Record 2 .* too_many_fields"):
+        load_clean(spark, str(tmp_path), "quali")
+    (tmp_path / "b.csv").write_text("Ano,GP\n")
+    with pytest.raises(RankcastError, match="same header"):
+        load_wide_table(spark, str(tmp_path), "quali")
