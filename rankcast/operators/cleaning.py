@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankcast import racing
 from rankcast.functions.numbers import to_season
 from rankcast.operators.joins import stack_kinds
-from rankcast.operators.ordered import fill_gaps, with_row_numbers
+from rankcast.operators.ordered import fill_gaps, find_hot_groups, with_row_numbers
 from rankcast.operators.reconcile import reconcile_scraped
 from rankcast.schemas import FIELDS, QUALI, RACE_KEY
 from rankcast.sources.workspace import materialize
@@ -98,11 +98,12 @@ def _with_proposals(kept: DataFrame, kind: str, order: Sequence[str]) -> DataFra
         f"_{name}": F.when(_known(*FILL_GROUP, name), F.expr(f"struct({name} AS value, {donor})"))
         for name in FILLED_FIELDS
     }
-    proposed = fill_gaps(kept, FILL_GROUP, order, offers)
     if kind != QUALI:
-        return proposed
+        return fill_gaps(kept, FILL_GROUP, order, offers)
+    hot = find_hot_groups(kept, FILL_GROUP, RACE_KEY)
+    proposed = fill_gaps(kept, FILL_GROUP, order, offers, hot)
     place = F.when(_known(*RACE_KEY), F.expr("struct(string(_pos) AS value)"))
-    return with_row_numbers(proposed, RACE_KEY, {"_pos": order}).withColumn("_pos", place)
+    return with_row_numbers(proposed, RACE_KEY, {"_pos": order}, hot).withColumn("_pos", place)
 
 
 def _known(*columns: str) -> Column:

@@ -29,6 +29,9 @@ _SLICE = "_slice"
 _CARRY = "_carry"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
+# For each list of keys, a test for the rows of its hot groups; None if it has no such groups.
+HotGroups = Mapping[tuple[str, ...], Column | None]
+
 
 class Numbered(NamedTuple):
     """Rows with their numbers, and how many there are."""
@@ -76,11 +79,28 @@ def last_rows(
     return rows.withColumn(age, F.row_number().over(newest_first)).where(f"{age} <= {n}")
 
 
+def find_hot_groups(rows: DataFrame, *groupings: Sequence[str]) -> HotGroups:
+    """Count several groupings in one pass. Operations given this as ``hot`` do not count again."""
+    groups = [F.xxhash64(*keys) for keys in groupings]
+    sizes = rows.select(F.posexplode(F.array(*groups))).groupBy("pos", "col").count()
+    hot = sizes.where(f"count > {_hot_group_rows(rows)}").take(MAX_LISTED_GROUPS * len(groups) + 1)
+    if len(hot) > MAX_LISTED_GROUPS * len(groups):
+        return {tuple(keys): F.lit(True) for keys in groupings}
+    tests = {}
+    for at, keys in enumerate(groupings):
+        listed = [row.col for row in hot if row.pos == at]
+        tests[tuple(keys)] = groups[at].isin(listed) if listed else None
+    return tests
+
+
 def with_row_numbers(
-    rows: DataFrame, keys: Sequence[str], orders: Mapping[str, Sequence[str]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    orders: Mapping[str, Sequence[str]],
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """For each named order, add the row's 1-based place in its group."""
-    is_hot = _hot_groups(rows, keys)
+    is_hot = hot[tuple(keys)] if hot else _hot_groups(rows, keys)
     for name, order in orders.items():
         groups = _Groups(rows, keys, order, is_hot)
         place = F.row_number().over(groups.window).cast("long")
@@ -166,10 +186,14 @@ def with_previous_overall(
 
 
 def fill_gaps(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """Add each named value, nulls taken from the nearest earlier row, else the nearest later."""
-    groups = _Groups(rows, keys, order, _hot_groups(rows, keys))
+    groups = _Groups(rows, keys, order, hot[tuple(keys)] if hot else _hot_groups(rows, keys))
     so_far, whole = groups.window.rowsBetween(_START, 0), groups.window.rowsBetween(_START, _END)
     last = {name: F.last(value, True).over(so_far) for name, value in values.items()}
     first = {name: F.first(value, True).over(whole) for name, value in values.items()}

@@ -24,9 +24,12 @@ def write_clean_scraped(raw: DataFrame, aliases: DataFrame, kind: str, path: str
 
 
 def write_clean_extracted(raw: DataFrame, aliases: DataFrame, kind: str, path: str) -> DataFrame:
-    """Clean the rows of the extraction job into the CSV table at ``path``, and return it."""
+    """Clean the rows of the extraction job into the CSV table at ``path``, and return it.
+
+    ``raw`` is read once to rank its headers and once to pick the values.
+    """
     with scratch_scope(raw.sparkSession):
-        reconciled = reconcile_extracted(materialize(raw), aliases, FIELDS[kind])
+        reconciled = reconcile_extracted(raw, aliases, FIELDS[kind])
         return through_csv(clean(materialize(reconciled), kind, RAW_ORDER), path)
 
 
