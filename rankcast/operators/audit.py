Shuffle only doubtful rows with their text in audit_races

Symptom: Auditing 0.03 GB of results wrote and read 332 MB of shuffle.
Fix: Find the doubtful keys with narrow aggregates, and drop other rows before the wide shuffles with the size-capped Bloom filter. All place counts now come from one window, without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 863 -> 637 s, shuffle 3.82 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.70 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 136 MB; at 6 GB of input CPU 2117 -> 1875 s, shuffle 23.05 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.55 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 574 -> 718 s, shuffle 3.89 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.70 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 369 -> 219 MB.

@@ -1,10 +1,14 @@
-"""Checking each race's results for contradictions before they become training labels."""
+"""Checking each race's results for contradictions before they become training labels.
+
+Copies and contradictions are the exception. So a narrow aggregate first finds where they can be,
+and only those rows are shuffled with their text.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.numbers import to_number
-from rankcast.operators.joins import never_broadcast, stack, stack_kinds
+from rankcast.operators.joins import never_broadcast, probably_among, stack, stack_kinds
 from rankcast.operators.ordered import with_extremes_before
 from rankcast.schemas import QUALI, RACE, RACE_KEY, RESULT_KEY
 from rankcast.sources.workspace import materialize
@@ -21,43 +25,64 @@ def audit_races(quali: DataFrame, race: DataFrame) -> DataFrame:
     Rows that differ only in ``src_order`` count once.
     """
     known = race.dropna(subset=list(RACE_KEY))
-    counts = stack([known.select(*RACE_KEY), _place_counts(known), _grid_conflicts(quali, race)])
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("n_placed", "n_winners", *FAULTS))
-    races = counts.groupBy(*RACE_KEY).agg(*map(F.expr, sums))
+    counts = stack([_place_counts(known), _grid_conflicts(quali, race)])
+    totals = {name: f"coalesce(sum({name}), 0)" for name in ("n_placed", "n_winners", *FAULTS)}
+    totals["n_shared"] = "count(DISTINCT shared_place)"
+    races = counts.groupBy(*RACE_KEY).agg(*(F.expr(totals[name]).alias(name) for name in totals))
     return races.withColumn("suspect", F.expr(f"n_winners != 1 OR {' + '.join(FAULTS)} > 0"))
 
 
 def suspect_results(race: DataFrame, audit: DataFrame) -> DataFrame:
-    """All rows of the races that an audit finds suspect."""
-    suspects = never_broadcast(audit.where("suspect"))
-    return race.join(suspects, list(RACE_KEY), "semi").select(*race.columns)
+    """All rows of the races that an audit, which has one row per race, finds suspect."""
+    suspects = never_broadcast(audit.where("suspect").select(*RACE_KEY))
+    # Spark would move a semi join ahead of any join that has thinned out ``race``.
+    return race.join(suspects, list(RACE_KEY)).select(*race.columns)
 
 
 def _place_counts(race: DataFrame) -> DataFrame:
     """Parts of a race's counts, a row for each place and number of points."""
-    numbers = {name: to_number(name) for name in ("pos", "points")}
-    rows = race.drop("src_order").distinct().withColumns(numbers).where("pos >= 1 AND pos % 1 = 0")
-    scores = materialize(rows.groupBy(*RACE_KEY, "pos", "points").agg(F.expr("count(*) AS n")))
-    places = scores.groupBy(*RACE_KEY, "pos").agg(F.expr("sum(n) n"), F.expr("min(points) least"))
-    ahead = {"fewest_ahead": (F.min, "least"), "place_ahead": (F.max, "pos")}
-    places = materialize(with_extremes_before(places, RACE_KEY, ["pos"], ahead))
-    by_place = places.selectExpr(
+    # With the most points first, no row of a place has more than an earlier one of the same place.
+    ahead = {"fewest_ahead": (F.min, "score"), "place_ahead": (F.max, "place")}
+    return with_extremes_before(_scores(race), RACE_KEY, ["place", "-score"], ahead).selectExpr(
         *RACE_KEY,
         "n AS n_placed",
-        "if(pos = 1, n, 0) AS n_winners",
-        "int(n > 1) AS n_shared",
-        "int(pos - coalesce(place_ahead, 0) > 1) AS n_gaps",
+        "if(place = 1, n, 0) AS n_winners",
+        "if(n > 1 OR place = place_ahead, place, NULL) AS shared_place",
+        "int(place - coalesce(place_ahead, 0) > 1) AS n_gaps",
+        "if(score > fewest_ahead, n, 0) AS n_points_conflicts",
+    )
+
+
+def _scores(race: DataFrame) -> DataFrame:
+    """How many different placed rows, ``n``, a race has with each ``place`` and ``score``.
+
+    Rows that are not placed give a null place and an ``n`` of 0, so that every race appears.
+    """
+    numbers = {"place": to_number("pos"), "score": to_number("points")}
+    key = (*RACE_KEY, *numbers)
+    rows = race.drop("src_order").withColumns(numbers)
+    rows = rows.withColumn("place", F.expr("if(place >= 1 AND place % 1 = 0, place, NULL)"))
+    scores = materialize(rows.groupBy(*key).agg(F.expr("count(place) AS n")))
+    # Only rows that share their place and score can be copies. A place passes the filter whole.
+    recounted = (
+        probably_among(rows, scores.where("n > 1"), "season, event, place")
+        .groupBy(*rows.columns)
+        .agg(F.expr("count(place) AS copies"))
+        .groupBy(*key)
+        .agg(F.expr("count(*) AS n"), F.expr("sum(copies) AS with_copies"))
+        .where("with_copies > 1")
     )
-    compared = scores.join(never_broadcast(places.drop("n")), [*RACE_KEY, "pos"])
-    richer = compared.where("points > fewest_ahead")
-    return stack([by_place, richer.selectExpr(*RACE_KEY, "n AS n_points_conflicts")])
+    return stack([scores.where("n <= 1"), materialize(recounted.drop("with_copies"))])
 
 
 def _grid_conflicts(quali: DataFrame, race: DataFrame) -> DataFrame:
     rows = stack_kinds({QUALI: quali, RACE: race})
-    return (
-        rows.select(*RESULT_KEY, "kind", to_number("grid").alias("grid"))
-        .dropna()
+    grids = rows.select(*RESULT_KEY, "kind", to_number("grid").alias("grid")).dropna()
+    grids = grids.withColumn("key", F.xxhash64(*RESULT_KEY))
+    # Where all grid places of a hash are equal there is no conflict, even if entrants share it.
+    ranges = grids.groupBy("key").agg(F.expr("min(grid) < max(grid) AS differing"))
+    return materialize(
+        probably_among(grids, ranges.where("differing"), "key")
         .groupBy(*RESULT_KEY, "grid")
         .agg(F.expr("min(kind) AS one"), F.expr("max(kind) AS other"))
         .groupBy(*RESULT_KEY)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rankcast.operators.audit import audit_races, suspect_results
+from rankcast.operators.joins import probably_among
 from rankcast.plans.reports import publish
 from rankcast.sources.csv_files import write_csv
 
@@ -10,5 +11,7 @@ from rankcast.sources.csv_files import write_csv
 def review_races(quali: DataFrame, race: DataFrame, folder: str) -> DataFrame:
     """Write and return the ``race_audit``, and write the results of suspect races to ``review``."""
     audit = publish(audit_races(quali, race), folder, "race_audit")
-    write_csv(suspect_results(race, audit), f"{folder}/review")
+    # Most rows of sound races are dropped before the join. Seasons hash alike only in one type.
+    likely = probably_among(race, audit.where("suspect"), "bigint(season), event")
+    write_csv(suspect_results(likely, audit), f"{folder}/review")
     return audit
